@@ -1,0 +1,206 @@
+"""Predictors that learn from the archive up to a day and are scored on what comes after it.
+
+Their parameters are tables of counts, so training is an aggregation and prediction is a join.
+"""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from spokeflow.functions.columns import floor_div
+from spokeflow.functions.geo import has_fix, tile, tile_x, tile_y, zoom_out
+from spokeflow.functions.text import street_name
+from spokeflow.functions.times import DAY, HOUR, day_of, epoch_micros, hour_of_day, local_time
+from spokeflow.operators.ranking import last_rows, top_rows
+from spokeflow.sources.workspace import broadcast_if_small, materialize, materialize_measured
+from spokeflow.telemetry.tracks import battery_used, rides
+
+# The contexts that vote on a destination: the start tile's zoom, whether the part of the week
+# counts, and the weight of the vote.
+_DESTINATION_CONTEXTS = ((15, False, 1.0), (14, True, 0.5), (14, False, 0.5), (12, False, 0.05))
+
+_STREET_ZOOMS = (18, 17, 16, 15, 13, 10, 0)
+
+
+def _is_weekend(micros: Column) -> Column:
+    return F.weekday(day_of(micros)) >= 5
+
+
+def _week_slot(hour: Column) -> Column:
+    """One of 48: the hour of a working day, or of a weekend day."""
+    return hour_of_day(hour * HOUR) + 24 * _is_weekend(hour * HOUR).cast("int")
+
+
+def forecast_pickups(
+    reports: DataFrame, first_day: date, weeks_learned: int = 2, zoom: int = 14, prior_pickups: float = 12
+) -> DataFrame:
+    """Hourly pickups per tile for the week from `first_day`, next to the actual ones.
+
+    A tile's rate is its own level times the town's weekly rhythm, corrected by what the tile itself
+    did in that slot. Rhythm and correction are Poisson rates with a gamma prior, worth
+    `prior_pickups`, so that quiet tiles and small fleets fall back on the simpler model.
+    """
+    start = epoch_micros(first_day) // HOUR
+    week, hour = 7 * 24, F.col("hour")
+    pickups = rides(reports).select(
+        *tile("first.lon", "first.lat", zoom), floor_div("first.t", HOUR).alias("hour")
+    )
+    counts = materialize(
+        pickups.where(hour.between(start - weeks_learned * week, start + week - 1)).groupBy("x", "y", "hour").count()
+    )
+    learned = counts.where(hour < start).groupBy("x", "y", _week_slot(hour).alias("slot")).agg(
+        F.sum("count").alias("seen")
+    )
+    town = dict(learned.groupBy("slot").sum("seen").collect())
+    slot_hours = [weeks_learned * (5 if slot < 24 else 2) for slot in range(48)]
+    per_hour = sum(town.values()) / sum(slot_hours)
+    prior = prior_pickups / 3
+    rhythm = [(town.get(slot, 0) + prior) / (per_hour * hours + prior) for slot, hours in enumerate(slot_hours)]
+
+    slot = F.col("slot")
+    usual = F.col("level") * F.lit(rhythm)[slot]
+    correction = (F.col("seen") + prior_pickups) / (usual * F.lit(slot_hours)[slot] + prior_pickups)
+    return (
+        learned.groupBy("x", "y")
+        .agg((F.sum("seen") / sum(slot_hours)).alias("level"))
+        .withColumn("hour", F.explode(F.sequence(F.lit(start).cast("bigint"), F.lit(start + week - 1))))
+        .withColumn("slot", _week_slot(hour))
+        .join(learned, ["x", "y", "slot"], "left")
+        .join(counts, ["x", "y", "hour"], "left")
+        .fillna(0)
+        .select(
+            "x",
+            "y",
+            local_time(hour * HOUR).alias("hour_ts"),
+            F.col("count").alias("actual"),
+            (usual * correction).alias("predicted"),
+        )
+    )
+
+
+def predict_battery_use(reports: DataFrame, first_day: date, prior_m: int = 3000) -> DataFrame:
+    """The battery that each ride from `first_day` on should use, next to what it did.
+
+    Use is proportional to distance, at a rate that differs from bike to bike. A bike's rate starts
+    as the fleet's, worth `prior_m` metres of riding. No ride can use more than it starts with.
+    """
+    learning = F.col("t") < epoch_micros(first_day)
+    trips, fleet = materialize_measured(
+        rides(reports, "battery")
+        .select(
+            "bike_num",
+            "first.t",
+            "first.battery",
+            # Whole metres add up exactly, in any order.
+            F.ceil(F.round("distance_m", 3)).alias("metres"),
+            battery_used(F.col("first"), F.col("last")).alias("actual"),
+        )
+        .where("actual IS NOT NULL"),
+        rate=F.sum(F.when(learning, F.col("actual"))) / F.sum(F.when(learning, F.col("metres"))),
+    )
+    fleet_rate = F.lit(fleet["rate"]).cast("double")
+    rates = trips.where(learning).groupBy("bike_num").agg(
+        ((F.sum("actual") + prior_m * fleet_rate) / (F.sum("metres") + prior_m)).alias("rate")
+    )
+    needed = F.coalesce("rate", fleet_rate) * F.col("metres")
+    return trips.where(~learning).join(rates, "bike_num", "left").select(
+        "bike_num",
+        local_time("t").alias("start_ts"),
+        "actual",
+        F.when(needed > F.col("battery"), F.col("battery")).otherwise(needed).alias("predicted"),
+    )
+
+
+def guess_destinations(
+    reports: DataFrame, first_day: date, zoom: int = 14, guesses: int = 3, prior_rides: int = 10
+) -> DataFrame:
+    """Likely destination tiles of each ride from `first_day` on, from where and when it starts.
+
+    Earlier rides from the same surroundings vote, in contexts from fine to coarse; a context with
+    few rides has less say. The commonest destinations overall fill the places that are left.
+    """
+    finest = _DESTINATION_CONTEXTS[0][0]
+    start = F.col("first.t")
+    part_of_week = F.when(_is_weekend(start), 3).otherwise(floor_div(F.pmod(start - 4 * HOUR, F.lit(DAY)), 8 * HOUR))
+    trips = materialize(
+        rides(reports).select(
+            "bike_num",
+            start.alias("t"),
+            *tile("first.lon", "first.lat", finest),
+            part_of_week.alias("part"),
+            F.concat_ws("/", tile_x("last.lon", zoom), tile_y("last.lat", zoom)).alias("actual"),
+        )
+    )
+    situation = ["x", "y", "part"]
+    contexts = F.array(
+        *[
+            F.struct(
+                F.lit(level).alias("zoom"),
+                *[F.shiftright(axis, finest - level).alias(axis) for axis in ("x", "y")],
+                (F.col("part") if timed else F.lit(-1)).alias("part"),
+                F.lit(weight).alias("weight"),
+            )
+            for level, timed, weight in _DESTINATION_CONTEXTS
+        ]
+    )
+    learning = F.col("t") < epoch_micros(first_day)
+    learned, later = trips.where(learning), trips.where(~learning)
+    say = F.col("context.weight") / (F.sum("count").over(Window.partitionBy("context")) + prior_rides)
+    votes = (
+        learned.withColumn("context", F.explode(contexts))
+        .groupBy("context", "actual")
+        .count()
+        .select("context", "actual", (F.col("count") * say).cast("decimal(18,12)").alias("vote"))
+    )
+    scores = (
+        later.select(*situation)
+        .distinct()
+        .withColumn("context", F.explode(contexts))
+        .join(votes, "context")
+        .groupBy(*situation, "actual")
+        .agg(F.sum("vote").alias("score"))
+    )
+    best = top_rows(scores, situation, [F.desc("score"), "actual"], guesses, "place")
+    ranked = best.groupBy(*situation).agg(F.sort_array(F.collect_list(F.struct("place", "actual"))).actual.alias("best"))
+    commonest = learned.groupBy("actual").count().orderBy(F.desc("count"), "actual").take(guesses)
+    fillers = F.lit([row.actual for row in commonest]).cast("array<string>")
+    chosen = F.array_union(F.coalesce("best", fillers), fillers)
+    return later.join(broadcast_if_small(ranked), situation, "left").select(
+        "bike_num",
+        local_time("t").alias("start_ts"),
+        "actual",
+        *[F.get(chosen, place).alias(f"guess_{place + 1}") for place in range(guesses)],
+    )
+
+
+def predict_streets(reports: DataFrame, first_day: date) -> DataFrame:
+    """A street for each report received from `first_day` on, from its coordinates alone.
+
+    It is the commonest earlier street of the smallest tile around the position that has any.
+    """
+    finest = _STREET_ZOOMS[0]
+    learning = F.col("received_ts") < F.timestamp_micros(F.lit(epoch_micros(first_day)))
+
+    def streets(rows: DataFrame) -> DataFrame:
+        located = rows.where(has_fix("coord_x", "coord_y"))
+        street = street_name("address").alias("street")
+        return located.select("report_id", *tile("coord_x", "coord_y", finest), street).distinct()
+
+    def with_outer_tiles(tiles: DataFrame) -> DataFrame:
+        zoomed = tiles.withColumn("zoom", F.explode(F.lit(list(_STREET_ZOOMS))))
+        return zoomed.withColumns({f"outer_{axis}": zoom_out(axis, finest - F.col("zoom")) for axis in ("x", "y")})
+
+    outer = ["zoom", "outer_x", "outer_y"]
+    learned = streets(reports.where(learning)).where("street IS NOT NULL").groupBy("x", "y", "street").count()
+    votes = with_outer_tiles(learned).groupBy(*outer, "street").agg(F.sum("count").alias("votes"))
+    commonest = top_rows(votes, outer, [F.desc("votes"), "street"], 1, "place")
+    later = reports.where(~learning)
+    asked = later.where(has_fix("coord_x", "coord_y")).select(*tile("coord_x", "coord_y", finest)).distinct()
+    answers = last_rows(with_outer_tiles(asked).join(commonest, outer), ["x", "y"], ["zoom"], ["street"])
+    answers = broadcast_if_small(answers.withColumnRenamed("street", "predicted"), 1 + F.length("predicted") / 64)
+    return streets(later).join(answers, ["x", "y"], "left").select(
+        "report_id", F.col("street").alias("actual"), "predicted"
+    )
