@@ -1,18 +1,22 @@
-"""Strict reading of JSON payloads.
+"""Strict reading of JSON payloads, at close to the speed of a plain `from_json`.
 
-With ordinary field types, `from_json` turns objects and booleans into text and ignores whatever
-follows the first value. Here fields are read as variants, which remember their JSON type, and a
-payload is parsed inside a frame that only closes properly after exactly one value.
+`from_json` alone is too forgiving: it ignores whatever follows the first value, and turns objects
+and booleans into text. So a payload is parsed inside a frame that only closes properly after exactly
+one value, and the few payloads whose first reading leaves a doubt are read again as variants, which
+remember their JSON type.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokeflow.functions.columns import ColumnOrName, as_column
+from spokeflow.functions.columns import ColumnOrName, as_column, is_finite
 
 ANY_OBJECT = "map<string, variant>"
 
@@ -22,35 +26,26 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "unparsed",
 }
 
+# How other JSON values look once `from_json` has read them as text. It also respells fractions.
+_NOT_PLAIN_TEXT = r'[\[{]|(?:true|false|"-?Infinity"|-?\d++\.\d++(?:E-?\d++)?)\z'
+_WHOLE_NUMBER = r"-?\d++\z"
 
-def object_of(keys: Iterable[str]) -> str:
-    """The type of an object of which only `keys` are wanted; they match case-sensitively."""
-    return "struct<" + ", ".join(f"{key}: variant" for key in keys) + ">"
 
+class JsonType(NamedTuple):
+    """How to read a value that is null unless it is of the wanted JSON type.
 
-def parse_framed(payload: ColumnOrName, object_type: str) -> Column:
-    """Parse a payload for `framed_object`.
-
-    The frame ends in the payload's own hash, so no payload can supply the ending itself.
+    spark_type: what the first reading asks for.
+    doubtful: whether a value so read could have been of another JSON type.
+    exact: the same value from a variant.
     """
-    framed = F.concat(
-        F.lit('{"body":'), payload, F.lit(',"seal":'), F.hash(payload).cast("string"), F.lit("}")
-    )
-    return F.from_json(framed, f"body {object_type}, seal int, unparsed string", _STANDARD_JSON)
-
-
-def framed_object(parsed: ColumnOrName, payload: ColumnOrName) -> Column:
-    """The parsed object, or null unless the payload is exactly one standard JSON object."""
-    parsed = as_column(parsed)
-    return F.when(parsed.unparsed.isNull() & (parsed.seal == F.hash(payload)), parsed.body)
-
 
-def member(value: ColumnOrName, key: str, data_type: str = "variant") -> Column:
-    return F.try_variant_get(value, f"$.{key}", data_type)
+    spark_type: str
+    doubtful: Callable[[Column], Column]
+    exact: Callable[[Column], Column]
 
 
 def json_type(value: ColumnOrName) -> Column:
-    """'null', 'boolean', 'number', 'string', 'array' or 'object'."""
+    """A variant's type: 'null', 'boolean', 'number', 'string', 'array' or 'object'."""
     kind = F.schema_of_variant(value)
     return (
         F.when(kind == "STRING", "string")
@@ -62,29 +57,88 @@ def json_type(value: ColumnOrName) -> Column:
     )
 
 
-def number(value: Column) -> Column:
-    """A finite JSON number as a double. Anything else renders as text that is not a number."""
+def _never(value: Column) -> Column:
+    return F.lit(False)
+
+
+def _number(value: Column) -> Column:
+    # Every other value, infinity included, renders as text that is not a number.
     return F.to_json(value).try_cast("double")
 
 
-def integer(value: Column) -> Column:
-    """A whole JSON number that fits an int."""
-    text = F.to_json(value)
-    return F.when(~text.contains("."), text.try_cast("int"))
+def _integer(value: Column) -> Column:
+    return F.when(~F.to_json(value).contains("."), F.to_json(value).try_cast("int"))
+
+
+def _string(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+
 
+def _string_or_number(value: Column) -> Column:
+    text = F.when(json_type(value).isin("string", "number"), value.try_cast("string"))
+    # A variant drops the ".0" of 42.0, but keeps it apart from 42 by calling it a decimal.
+    whole_decimal = F.schema_of_variant(value).startswith("DECIMAL") & text.rlike(r"\A-?\d{1,18}\z")
+    return F.when(whole_decimal, F.concat(text, F.lit(".0"))).otherwise(text)
 
-def truncated(value: Column) -> Column:
-    """A double cut toward zero, or null if that does not fit an int."""
-    return value.try_cast("int")
+
+VARIANT = JsonType("variant", _never, lambda value: value)
+NUMBER = JsonType("double", lambda value: ~is_finite(value), _number)
+INTEGER = JsonType("int", _never, _integer)
+STRING = JsonType("string", lambda text: text.rlike(rf"\A(?:{_NOT_PLAIN_TEXT}|{_WHOLE_NUMBER})"), _string)
+STRING_OR_NUMBER = JsonType("string", lambda text: text.rlike(rf"\A(?:{_NOT_PLAIN_TEXT})"), _string_or_number)
+
+
+def array_of(number: JsonType) -> JsonType:
+    """An array of numbers, with null for each element that is not one."""
+    return JsonType(
+        f"array<{number.spark_type}>",
+        lambda array: number.doubtful(F.array_min(array)) | number.doubtful(F.array_max(array)),
+        lambda value: F.transform(value.try_cast("array<variant>"), number.exact),
+    )
+
+
+def object_of(members: Mapping[str, JsonType]) -> JsonType:
+    """An object of which only `members` are wanted. Keys match case-sensitively."""
+
+    def exact(value: Column) -> Column:
+        return exact_members(members, lambda key: F.try_variant_get(value, f"$.{key}", "variant"))
+
+    return JsonType(
+        "struct<" + ", ".join(f"{key}: {kind.spark_type}" for key, kind in members.items()) + ">",
+        lambda struct: reduce(or_, [kind.doubtful(struct[key]) for key, kind in members.items()]),
+        exact,
+    )
+
+
+def exact_members(members: Mapping[str, JsonType], variant_of: Callable[[str], Column]) -> Column:
+    return F.struct(*[kind.exact(variant_of(key)).alias(key) for key, kind in members.items()])
+
+
+def parse_framed(payload: ColumnOrName, object_type: str) -> Column:
+    """Parse a payload for `framed_object`.
+
+    The frame ends in the payload's own checksum, so no payload supplies the ending by accident.
+    """
+    seal = F.crc32(payload).cast("string")
+    framed = F.concat(F.lit('{"body":'), payload, F.lit(',"seal":'), seal, F.lit("}"))
+    return F.from_json(framed, f"body {object_type}, seal bigint, unparsed string", _STANDARD_JSON)
+
+
+def framed_object(parsed: ColumnOrName, payload: ColumnOrName) -> Column:
+    """The parsed object, or null unless the payload is exactly one standard JSON object of its type."""
+    parsed = as_column(parsed)
+    return F.when(parsed.unparsed.isNull() & (parsed.seal == F.crc32(payload)), parsed.body)
 
 
-def string(value: Column) -> Column:
-    """A JSON string, and nothing else."""
-    return F.when(F.to_json(value).startswith('"'), value.try_cast("string"))
+def checked_members(first_reading: Column, payload: ColumnOrName, members: Mapping[str, JsonType]) -> Column:
+    """`first_reading` of `members` if it is beyond doubt, else the result of an exact second one."""
 
+    def exactly(parsed: Column) -> Column:
+        found = framed_object(parsed, payload).isNotNull()
+        return F.when(found, exact_members(members, lambda key: parsed.body[key]))
 
-def string_or_number(value: Column) -> Column:
-    """A JSON string, or a number as its text. Only doubtful text pays for the type lookup."""
-    text = value.try_cast("string")
-    doubtful = text.startswith("{") | text.startswith("[") | text.isin("true", "false")
-    return F.when(~doubtful | (F.schema_of_variant(value) == "STRING"), text)
+    variants = parse_framed(payload, object_of(dict.fromkeys(members, VARIANT)).spark_type)
+    # Going through a one-element array parses once, however many members there are.
+    second_reading = F.get(F.transform(F.array(variants), exactly), 0)
+    doubtful = first_reading.isNull() | object_of(members).doubtful(first_reading)
+    return F.when(doubtful, second_reading).otherwise(first_reading)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokeflow import schemas
 from spokeflow.functions.times import utc_day
 from spokeflow.sources.snapshots import SnapshotTable
-from spokeflow.telemetry.reshape import DOCUMENT_COLUMNS
+from spokeflow.telemetry.reshape import DOCUMENT_COLUMNS, message_id
 
 INDEX_PREFIX = "bike-data-"
 
@@ -17,8 +17,6 @@ STORED_DOCUMENT = f"{schemas.INDEXED_DOCUMENT}, copies bigint"
 
 DIRECT_RECORD = f"index_name string, {schemas.TYPED_RECORD}"
 
-_PARTITION_BITS = 16
-
 
 def index_name(day: Column, prefix: str = INDEX_PREFIX) -> Column:
     """The prefix and the day as yyyy.MM.dd."""
@@ -40,7 +38,7 @@ def index_documents(documents: DataFrame, prefix: str = INDEX_PREFIX) -> DataFra
     files every document under the same day again.
     """
     return documents.select(
-        F.shiftleft("msg_offset", _PARTITION_BITS).bitwiseOR(F.col("msg_partition")).alias("document_id"),
+        message_id().alias("document_id"),
         index_name(utc_day("msg_ts"), prefix).alias("index_name"),
         F.col("msg_ts").alias("ingest_ts"),
         *DOCUMENT_COLUMNS,

@@ -54,7 +54,10 @@ def settle_sites(
         means = [Site(group.lon, group.lat) for group in groups]
         spare = sorted((group.farthest for group in groups if group.places > 1), reverse=True)
         added = [Site(place.lon, place.lat) for place in spare[: count - len(groups)]]
-        still = len(means) == len(sites) and max(map(math.dist, sites, means)) <= tolerance
+        still = len(means) == len(sites) and all(
+            math.dist(site, mean) <= (tolerance if group.places > 1 else 0)
+            for site, mean, group in zip(sites, means, groups)
+        )
         if still and not added:
             return [(site, group.points) for site, group in zip(sites, groups)]
         sites = means + added

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions import payloads
+from spokeflow.functions.payloads import JsonType
 
 
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -19,7 +22,20 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, values.alias("_values")).select(*kept, F.inline(F.array("_values")))
 
 
-def with_json_object(messages: DataFrame, object_type: str) -> DataFrame:
-    """Add `body`: the payload, or null unless it is exactly one standard JSON object."""
-    parsed = with_costly_columns(messages, body=payloads.parse_framed("msg_value", object_type))
+def with_json_members(messages: DataFrame, members: Mapping[str, JsonType]) -> DataFrame:
+    """Add `body`, a struct of `members` in which each is null unless it is of its type.
+
+    `body` itself is null unless the payload is exactly one standard JSON object.
+    """
+    first_reading = _read_payloads(messages, payloads.object_of(members).spark_type)
+    return with_costly_columns(first_reading, body=payloads.checked_members(F.col("body"), "msg_value", members))
+
+
+def with_json_map(messages: DataFrame) -> DataFrame:
+    """As `with_json_members`, but `body` maps every key to its value as a variant."""
+    return with_costly_columns(_read_payloads(messages, payloads.ANY_OBJECT), body=F.col("body"))
+
+
+def _read_payloads(messages: DataFrame, object_type: str) -> DataFrame:
+    parsed = messages.withColumn("body", payloads.parse_framed("msg_value", object_type))
     return parsed.withColumn("body", payloads.framed_object("body", "msg_value"))

@@ -16,14 +16,26 @@ from spokeflow.sources.tables import read_table
 from spokeflow.streaming import ingest
 from spokeflow.streaming.runner import await_jobs
 from spokeflow.telemetry import audits
-from spokeflow.telemetry.decode import decode_for_both_paths, rejected
+from spokeflow.telemetry.decode import accepted, decode_for_both_paths, decode_reports, decode_typed_reports, rejected
 from spokeflow.telemetry.denylist import without_keys
-from spokeflow.telemetry.reshape import RECORD_COLUMNS, read_record_messages, read_stage_messages
+from spokeflow.telemetry.reshape import RECORD_COLUMNS, as_records, read_record_messages, read_stage_messages, stage_messages
 
 _POSITION = ("bike_num", "battery", "location.lat", "location.lon")
 _TEXT = ("address", "date_position", "last_update")
 
 
+def stage_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the main job would publish for the whole raw topic, as a batch that writes nothing."""
+    reports = decode_reports(read_table(spark, data_dir, "raw_messages")).where(accepted())
+    return stage_messages(reports).select("msg_partition", "msg_offset", F.col("msg_value").alias("stage_json"))
+
+
+def typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed record of every good message of the raw topic, as a batch that writes nothing."""
+    reports = decode_typed_reports(read_table(spark, data_dir, "raw_messages")).where(accepted())
+    return as_records(reports).select("msg_partition", "msg_offset", *RECORD_COLUMNS)
+
+
 def raw_to_stage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: publish raw reports as geo documents. Returns the stage topic, decoded."""
     trial = Trial(spark, data_dir, "stage")
@@ -41,6 +53,14 @@ def raw_to_keyed_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_record_messages(records.read()).select(F.col("msg_key").alias("record_key"), *RECORD_COLUMNS)
 
 
+def raw_to_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append raw reports to the archive of typed records, each with an id and its arrival time."""
+    trial = Trial(spark, data_dir, "archive")
+    archive = trial.log("archive", schemas.ARCHIVED_REPORT)
+    await_jobs(ingest.start_archive_job(trial.source("raw_messages"), archive, trial.quarantine, trial.run))
+    return archive.read()
+
+
 def raw_to_direct_index_job(spark: SparkSession, data_dir: str, run_date: date = date(2024, 3, 25)) -> DataFrame:
     """Skip the stage topic: store typed records in one index, named for the day the job starts."""
     trial = Trial(spark, data_dir, "direct-index")

@@ -86,14 +86,32 @@ RECORD = (
     "position_time AS date_position, update_time AS last_update"
 )
 
+_PUBLISHED = f"""{RAW_REPORTS},
+published AS (
+    SELECT *, CAST(json_object(
+               'bikeNum', bike_num, 'battery', battery, 'location', json_object('lat', coord_y, 'lon', coord_x),
+               'coordX', coord_x, 'coordY', coord_y, 'address', address,
+               'datePosition', date_position, 'lastUpdate', last_update) AS VARCHAR) AS stage_json
+    FROM (SELECT * REPLACE (replace(address, ',', ' ') AS address) FROM reports WHERE stage_reason IS NULL)
+)"""
+
+STAGE_JSON_SQL = f"WITH {_PUBLISHED} SELECT msg_partition, msg_offset, stage_json FROM published"
+
+TYPED_RECORDS_SQL = f"""
+WITH {RAW_REPORTS} SELECT msg_partition, msg_offset, {RECORD} FROM reports WHERE typed_reason IS NULL
+"""
+
 PUBLISHED_DOCUMENTS_SQL = f"""
-WITH {RAW_REPORTS}, published AS (SELECT * REPLACE (replace(address, ',', ' ') AS address) FROM reports)
+WITH {_PUBLISHED}
 SELECT bike_num, battery, coord_y AS lat, coord_x AS lon, coord_x, coord_y, address, date_position, last_update,
-       CAST(json_object(
-           'bikeNum', bike_num, 'battery', battery, 'location', json_object('lat', coord_y, 'lon', coord_x),
-           'coordX', coord_x, 'coordY', coord_y, 'address', address,
-           'datePosition', date_position, 'lastUpdate', last_update) AS VARCHAR) AS stage_json
-FROM published WHERE stage_reason IS NULL
+       stage_json
+FROM published
+"""
+
+ARCHIVED_REPORTS_SQL = f"""
+WITH {RAW_REPORTS}
+SELECT msg_offset * 65536 + msg_partition AS report_id, arrived AS received_ts, {RECORD}
+FROM reports WHERE typed_reason IS NULL
 """
 
 KEYED_RECORDS_SQL = f"""

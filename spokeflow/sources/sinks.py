@@ -47,6 +47,10 @@ class BatchLog:
         self.schema = as_schema(schema)
         self.partition_columns = [partition] if partition else []
 
+    def prepare(self) -> None:
+        """Let readers subscribe before the first batch is written."""
+        self.folder.create()
+
     def write(self, rows: DataFrame, batch: Batch) -> None:
         target = self.folder / f"batch={batch.writer}-{batch.number:012d}"
         if target.exists():

@@ -54,6 +54,9 @@ class SnapshotTable:
         self._own_manifests: deque[Location] = deque()
         self._superseded: deque[tuple[float, str]] = deque()
 
+    def exists(self) -> bool:
+        return bool(self._manifests.names())
+
     def partitions(self) -> list[str]:
         return sorted({self.partition_of(folder) for folder in self.folders()})
 

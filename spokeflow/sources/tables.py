@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow import schemas
+from spokeflow.sources.snapshots import SnapshotTable
 from spokeflow.sources.topics import FolderTopic
 
 SCHEMAS = {
@@ -25,7 +26,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """A table with its declared columns, also where it is the output of one of the jobs."""
+    path, schema = table_path(data_dir, name), SCHEMAS[name]
+    if name == "indexed_docs" and (index := SnapshotTable(spark, path, schema, "index_name")).exists():
+        return index.read()
+    return spark.read.schema(schema).parquet(path).select(*schemas.column_names(schema))
 
 
 def table_topic(spark: SparkSession, data_dir: str, name: str) -> FolderTopic:

@@ -30,10 +30,6 @@ class FolderTopic(BatchLog):
         super().__init__(spark, path, schema)
         self.options = options or {}
 
-    def prepare(self) -> None:
-        """Let readers subscribe before the first message is published."""
-        self.folder.create()
-
     def read(self) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
         return reader.parquet(self.folder.path)
@@ -72,9 +68,6 @@ class KafkaTopic:
     name: str
     options: dict[str, str] = field(default_factory=dict)
 
-    def prepare(self) -> None:
-        """Topics are created by the brokers' administrators."""
-
     def source_options(self, from_latest: bool = False) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.brokers,

@@ -30,7 +30,7 @@ from spokeflow.telemetry.decode import (
     without_accepted_payloads,
 )
 from spokeflow.telemetry.repair import decode_leniently
-from spokeflow.telemetry.reshape import as_records, record_messages, stage_messages
+from spokeflow.telemetry.reshape import RECORD_COLUMNS, archived_reports, as_records, record_messages, stage_messages
 
 INVALID_MESSAGE = "strict mode met an invalid message"
 
@@ -93,6 +93,12 @@ def start_record_job(raw: Topic, records: Sink, quarantine: Sink, run: Run) -> S
     return start_decoded("records", decode_typed_reports(run.follow(raw)), quarantine, routes, run)
 
 
+def start_archive_job(raw: Topic, archive: Sink, quarantine: Sink, run: Run) -> StreamingQuery:
+    """Append the typed records to the archive, from which rides and fleet reports are computed."""
+    routes = [Route("archived", archive, accepted(), archived_reports)]
+    return start_decoded("archive", decode_typed_reports(run.follow(raw)), quarantine, routes, run)
+
+
 def start_fanout_job(
     raw: Topic, stage: Sink, records: Sink, quarantine: Sink, run: Run
 ) -> StreamingQuery:
@@ -114,7 +120,7 @@ def start_direct_index_job(
     name = index_name(F.lit(run_date.isoformat()), prefix)
 
     def indexed_records(reports: DataFrame) -> DataFrame:
-        return as_records(reports).select(name.alias("index_name"), *schemas.column_names(schemas.TYPED_RECORD))
+        return as_records(reports).select(name.alias("index_name"), *RECORD_COLUMNS)
 
     routes = [
         Route("stored", index, accepted(), indexed_records),
@@ -141,7 +147,6 @@ def run_hops(
     prefix: str = INDEX_PREFIX,
 ) -> None:
     """Run the stage job, the indexer or both. Each has its own checkpoint and resumes by itself."""
-    stage.prepare()
     running = []
     if "stage" in hops:
         first = replace(run, checkpoint=f"{run.checkpoint}/stage")
@@ -167,7 +172,6 @@ def start_redrive_job(
 
     The quarantine is left as it is; the checkpoint remembers which messages have been retried.
     """
-    quarantine.prepare()
     retried = decode_leniently(run.follow(quarantine).drop("reject_reason"))
     routes = [Route("recovered", recovered, accepted(), as_records)]
     return start_decoded("redrive", retried, still_rejected, routes, run)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokeflow.sources.sinks import Batch, Sink
+from spokeflow.sources.sinks import Batch, BatchLog, Sink
 from spokeflow.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -61,10 +61,15 @@ def start_routes(
     If it stops between two routes, Spark redoes the batch, and each sink skips what it already has.
     """
     spark = stream.sparkSession
+    for route in routes:
+        if isinstance(route.sink, BatchLog):
+            route.sink.prepare()
     tallies = [F.count("*"), *[F.count_if(route.condition) for route in routes]]
 
     def deliver(rows: DataFrame, number: int) -> None:
         batch = Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+        # This is the query's own copy of the session. The cache is too short-lived to compress.
+        rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
         rows.persist()
         try:
             received, *counts = rows.agg(*tallies).collect()[0]

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.functions import payloads
+from spokeflow.functions.payloads import json_type
 from spokeflow.functions.times import HOUR, SECOND, utc_day, utc_floor
-from spokeflow.operators.parsing import with_json_object
+from spokeflow.operators.parsing import with_json_map
 from spokeflow.operators.ranking import top_rows
 from spokeflow.operators.sequences import with_neighbours
 from spokeflow.telemetry.decode import accepted, decode_reports, rejected
@@ -63,25 +63,30 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 
     A payload that is not one JSON object counts under the field `$`.
     """
-    parsed = with_json_object(messages.select("msg_ts", "msg_value"), payloads.ANY_OBJECT)
-    shape = F.transform(
-        F.map_entries("body"),
-        lambda entry: F.struct(entry.key.alias("field"), payloads.json_type(entry.value).alias("json_type")),
-    )
-    malformed = F.expr("array(named_struct('field', '$', 'json_type', 'malformed'))")
-    # A field-less entry stands for the message itself, and so carries the day's total.
-    whole = F.expr("named_struct('field', string(null), 'json_type', string(null))")
-    entries = F.array_append(F.coalesce(F.array_distinct(shape), malformed), whole)
+    keys, members = F.map_keys("body"), F.map_entries("body")
+    last_of_each = F.filter(members, lambda member, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), member.key))
+    members = F.when(F.size(F.array_distinct(keys)) < F.size(keys), last_of_each).otherwise(members)
+    # A null member stands for the message itself, and so carries the day's total.
+    entries = F.array_append(members, F.lit(None))
+    broken = F.col("broken")
     counts = (
-        parsed.select(utc_day("msg_ts").alias("arrival_day"), F.inline(entries))
-        .groupBy("arrival_day", "field", "json_type")
+        with_json_map(messages.select("msg_ts", "msg_value"))
+        .select(utc_day("msg_ts").alias("arrival_day"), F.col("body").isNull().alias("broken"), F.explode_outer(entries).alias("member"))
+        .select(
+            "arrival_day",
+            F.when(broken, "$").otherwise(F.col("member.key")).alias("field"),
+            json_type("member.value").alias("json_type"),
+            "broken",
+        )
+        .groupBy("arrival_day", "field", "json_type", "broken")
         .agg(F.count("*").alias("messages"))
+        .withColumn("json_type", F.when(broken, "malformed").otherwise(F.col("json_type")))
     )
-    day_total = F.max("messages").over(Window.partitionBy("arrival_day"))
+    whole_messages = F.when(broken | F.col("field").isNull(), F.col("messages"))
+    day_total = F.sum(whole_messages).over(Window.partitionBy("arrival_day"))
     first_day = F.min("arrival_day").over(Window.partitionBy("field", "json_type"))
-    return counts.withColumns(
-        {"share": F.col("messages") / day_total, "first_day": first_day}
-    ).where("field IS NOT NULL")
+    shares = counts.withColumns({"share": F.col("messages") / day_total, "first_day": first_day})
+    return shares.where("field IS NOT NULL").drop("broken")
 
 
 def blocked_partitions(messages: DataFrame) -> DataFrame:

@@ -6,26 +6,49 @@ Every decoder keeps all messages and their columns. It adds the fields that are
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions import payloads
+from spokeflow.functions.payloads import (
+    INTEGER,
+    NUMBER,
+    STRING,
+    STRING_OR_NUMBER,
+    VARIANT,
+    JsonType,
+    array_of,
+    object_of,
+)
 from spokeflow.functions.times import parse_position_time, parse_update_time
-from spokeflow.operators.parsing import with_costly_columns, with_json_object
+from spokeflow.operators.parsing import with_costly_columns, with_json_members
 
 MALFORMED = "malformed_json"
 
-# The top-level keys that the feed's reports must have.
-REPORT_KEYS = (
-    "bike_in_station", "DeviceName", "porcBattery", "geometry", "Address", "datePosition", "lastUpdate"
-)
+
+def report_members(number: JsonType = NUMBER) -> dict[str, JsonType]:
+    """The keys that the feed's reports must have, spelled as the feed spells them."""
+    return {
+        "bike_in_station": number,
+        "DeviceName": STRING_OR_NUMBER,
+        "porcBattery": number,
+        "geometry": object_of({"coordinates": array_of(number)}),
+        "Address": STRING_OR_NUMBER,
+        "datePosition": STRING_OR_NUMBER,
+        "lastUpdate": STRING_OR_NUMBER,
+    }
+
 
 # The keys of a stage document, in the order in which they are published.
-DOCUMENT_KEYS = (
-    "bikeNum", "battery", "location", "coordX", "coordY", "address", "datePosition", "lastUpdate"
-)
+DOCUMENT_MEMBERS = {
+    "bikeNum": STRING,
+    "battery": INTEGER,
+    "location": object_of({"lat": NUMBER, "lon": NUMBER}),
+    "coordX": NUMBER,
+    "coordY": NUMBER,
+    "address": STRING,
+    "datePosition": STRING,
+    "lastUpdate": STRING,
+}
 
 # For each required field, in the order of checking: the reason given, and the decoded column.
 _REQUIRED = {
@@ -54,52 +77,51 @@ def without_accepted_payloads(decoded: DataFrame) -> DataFrame:
 
 def decode_reports(messages: DataFrame) -> DataFrame:
     """Add a raw report's seven fields. Both times stay unchecked text, and no range is checked."""
-    parsed = with_json_object(messages, payloads.object_of(REPORT_KEYS))
-    return read_report_fields(parsed, payloads.number)
+    return read_report_fields(with_json_members(messages, report_members()))
 
 
-def read_report_fields(parsed: DataFrame, number: Callable[[Column], Column]) -> DataFrame:
-    """Turn `body`, a struct of `REPORT_KEYS`, into report columns, with a rule for numbers."""
+def read_report_fields(parsed: DataFrame) -> DataFrame:
+    """Turn `body`, a struct of `report_members`, into report columns and a reject reason."""
     body = F.col("body")
-    axes = F.transform(payloads.member(body.geometry, "coordinates", "array<variant>"), number)
-    reports = with_costly_columns(
-        parsed,
-        bike_in_station=payloads.truncated(number(body.bike_in_station)),
-        bike_num=payloads.string_or_number(body.DeviceName),
-        battery=payloads.truncated(number(body.porcBattery)),
-        axes=axes,
-        address=payloads.string_or_number(body.Address),
-        date_position=payloads.string_or_number(body.datePosition),
-        last_update=payloads.string_or_number(body.lastUpdate),
-    )
+    axes = body.geometry.coordinates
     # Searching an array for an absent value gives null, not false, if the array holds a null.
-    all_numbers = F.array_contains("axes", float("inf")).isNotNull()
-    position = F.when((F.size("axes") >= 2) & all_numbers, F.col("axes"))
-    reports = reports.withColumns({"coord_x": F.get(position, 0), "coord_y": F.get(position, 1)})
+    all_numbers = F.array_contains(axes, float("inf")).isNotNull()
+    position = F.when((F.size(axes) >= 2) & all_numbers, axes)
+    reports = parsed.withColumns(
+        {
+            "bike_in_station": body.bike_in_station.try_cast("int"),
+            "bike_num": body.DeviceName,
+            "battery": body.porcBattery.try_cast("int"),
+            "coord_x": F.get(position, 0),
+            "coord_y": F.get(position, 1),
+            "address": body.Address,
+            "date_position": body.datePosition,
+            "last_update": body.lastUpdate,
+        }
+    )
     faults = [F.when(F.col(column).isNull(), reason) for reason, column in _REQUIRED.items()]
     nothing_usable = F.concat(*faults).isNotNull()
     reason = F.when(nothing_usable, MALFORMED).otherwise(F.coalesce(*faults))
-    return reports.withColumn("reject_reason", reason).drop("body", "axes")
+    return reports.withColumn("reject_reason", reason).drop("body")
 
 
 def decode_documents(messages: DataFrame) -> DataFrame:
     """Add a stage document's fields. A mistyped field is null and spoils no other."""
     body = F.col("body")
-    location = F.struct(
-        payloads.number(payloads.member(body.location, "lat")).alias("lat"),
-        payloads.number(payloads.member(body.location, "lon")).alias("lon"),
-    )
-    return with_costly_columns(
-        with_json_object(messages, payloads.object_of(DOCUMENT_KEYS)),
-        bike_num=payloads.string(body.bikeNum),
-        battery=payloads.integer(body.battery),
-        location=F.when(F.coalesce(location.lat, location.lon).isNotNull(), location),
-        coord_x=payloads.number(body.coordX),
-        coord_y=payloads.number(body.coordY),
-        address=payloads.string(body.address),
-        date_position=payloads.string(body.datePosition),
-        last_update=payloads.string(body.lastUpdate),
-        reject_reason=F.when(body.isNull(), MALFORMED),
+    # Bike numbers look like numbers, so read as text they would all need a second reading.
+    parsed = with_json_members(messages, DOCUMENT_MEMBERS | {"bikeNum": VARIANT})
+    return parsed.withColumns(
+        {
+            "bike_num": STRING.exact(body.bikeNum),
+            "battery": body.battery,
+            "location": F.when(F.coalesce(body.location.lat, body.location.lon).isNotNull(), body.location),
+            "coord_x": body.coordX,
+            "coord_y": body.coordY,
+            "address": body.address,
+            "date_position": body.datePosition,
+            "last_update": body.lastUpdate,
+            "reject_reason": F.when(body.isNull(), MALFORMED),
+        }
     ).drop("body")
 
 

@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions import payloads
-from spokeflow.operators.parsing import with_json_object
+from spokeflow.functions.payloads import VARIANT
+from spokeflow.operators.parsing import with_json_members
 from spokeflow.operators.workers import send_with_tasks
 
 # Keys of the feed that no consumer needs, spelled as the feed spells them.
@@ -39,7 +39,7 @@ def without_keys(messages: DataFrame, keys: Iterable[str] = UNWANTED_KEYS) -> Da
         results = [_cut_members(text, unwanted, next_suspect, decoder) for text in texts.to_pylist()]
         return pa.array(results, pa.struct([("document", pa.string()), ("removed", pa.int32())]))
 
-    objects = with_json_object(messages, payloads.object_of(["unused"])).where("body IS NOT NULL")
+    objects = with_json_members(messages, {"any_key": VARIANT}).where("body IS NOT NULL")
     kept_keys = F.sort_array(F.array_distinct(F.json_object_keys("cut.document")))
     return objects.withColumn("cut", cut("msg_value")).select(
         "msg_partition",

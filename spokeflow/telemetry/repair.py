@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions import payloads
+from spokeflow.functions.columns import is_finite
+from spokeflow.functions.payloads import NUMBER, STRING, exact_members
 from spokeflow.functions.text import ascii_lower
-from spokeflow.operators.parsing import with_costly_columns, with_json_object
-from spokeflow.telemetry.decode import REPORT_KEYS, check_times, read_report_fields
+from spokeflow.operators.parsing import with_costly_columns, with_json_map
+from spokeflow.telemetry.decode import check_times, read_report_fields, report_members
 
 _QUOTED_NUMBER = r"\A-?\d+(\.\d+)?\z"
 _LOOSE_TIME = r"\A(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?Z?\z"
@@ -21,10 +22,11 @@ def decode_leniently(messages: DataFrame) -> DataFrame:
     time may have a space for its T, a short fraction or a final Z. Nulls, impossible dates, zone
     offsets and broken JSON stay rejected, because repairing those would be guessing.
     """
-    parsed = with_json_object(messages, payloads.ANY_OBJECT)
-    members = F.map_entries("body")
-    body = F.struct(*[_find_member(members, key).alias(key) for key in REPORT_KEYS])
-    reports = read_report_fields(with_costly_columns(parsed, body=body), _number_or_quoted_number)
+    members = report_members(NUMBER._replace(exact=_number_or_quoted_number))
+    found = F.struct(*[_find_member(F.map_entries("body"), key).alias(key) for key in members])
+    variants = with_json_map(messages).withColumn("body", found)
+    body = exact_members(members, lambda key: F.col("body")[key])
+    reports = read_report_fields(with_costly_columns(variants, body=body))
     times = {
         "date_position": _respell_time("date_position", keep_fraction=False),
         "last_update": _respell_time("last_update", keep_fraction=True),
@@ -41,9 +43,9 @@ def _find_member(members: Column, key: str) -> Column:
 
 
 def _number_or_quoted_number(value: Column) -> Column:
-    text = payloads.string(value)
+    text = STRING.exact(value)
     quoted = F.when(text.rlike(_QUOTED_NUMBER), text.try_cast("double"))
-    return F.coalesce(payloads.number(value), F.when(F.abs(quoted) < float("inf"), quoted))
+    return F.coalesce(NUMBER.exact(value), F.when(is_finite(quoted), quoted))
 
 
 def _respell_time(column: str, keep_fraction: bool) -> Column:

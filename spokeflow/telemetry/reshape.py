@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.telemetry.decode import DOCUMENT_KEYS
+from spokeflow.telemetry.decode import DOCUMENT_MEMBERS
 
 DOCUMENT_COLUMNS = (
     "bike_num", "battery", "location", "coord_x", "coord_y", "address", "date_position", "last_update"
@@ -45,9 +45,21 @@ def as_records(reports: DataFrame) -> DataFrame:
     )
 
 
+def message_id() -> Column:
+    """One number for a message's offset and partition; there is room for 65,536 partitions."""
+    return F.shiftleft("msg_offset", 16).bitwiseOR(F.col("msg_partition"))
+
+
+def archived_reports(reports: DataFrame) -> DataFrame:
+    """Typed records with the id and the arrival time of their message: rows of the archive."""
+    return as_records(reports).select(
+        message_id().alias("report_id"), F.col("msg_ts").alias("received_ts"), *RECORD_COLUMNS
+    )
+
+
 def stage_messages(reports: DataFrame) -> DataFrame:
     """One unkeyed message per report, holding its stage document as compact JSON."""
-    document = [F.col(column).alias(key) for key, column in zip(DOCUMENT_KEYS, DOCUMENT_COLUMNS)]
+    document = [F.col(column).alias(key) for key, column in zip(DOCUMENT_MEMBERS, DOCUMENT_COLUMNS)]
     return _messages(as_documents(reports), "stage", F.lit(None), F.to_json(F.struct(*document)))
 
 
@@ -71,8 +83,8 @@ def _messages(rows: DataFrame, layer: str, key: Column, value: Column) -> DataFr
 
 def read_stage_messages(messages: DataFrame) -> DataFrame:
     """Add the document columns to messages from `stage_messages`, which need no validation."""
-    types = ("string", "int", "struct<lat: double, lon: double>", "double", "double") + ("string",) * 3
-    return _unpack(messages, dict(zip(DOCUMENT_KEYS, zip(DOCUMENT_COLUMNS, types))), {})
+    types = [member.spark_type for member in DOCUMENT_MEMBERS.values()]
+    return _unpack(messages, dict(zip(DOCUMENT_MEMBERS, zip(DOCUMENT_COLUMNS, types))), {})
 
 
 def read_record_messages(messages: DataFrame) -> DataFrame:
