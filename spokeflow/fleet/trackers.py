@@ -63,38 +63,28 @@ def quality_profile(reports: DataFrame) -> DataFrame:
 
 def tracker_health(reports: DataFrame) -> DataFrame:
     """Per bike: resends, missing fixes, the median delay, and its longest and current silence."""
-    deliveries = (
-        reports.where("bike_num IS NOT NULL")
-        .select(
-            "report_id",
-            "bike_num",
-            F.unix_micros("received_ts").alias("heard"),
-            local_micros("date_position").alias("t"),
-            report_faults()["no_fix"].alias("no_fix"),
-        )
-        .distinct()
-    )
-    counts = deliveries.groupBy("bike_num").agg(
-        F.count("*").alias("reports"),
-        (F.count("*") - F.count_distinct("t")).alias("resent"),
-        F.count_if("no_fix").alias("no_fix"),
-        F.max("heard").alias("last_heard"),
-    )
-    delays = deliveries.select("bike_num", (F.col("heard") - F.col("t")).alias("delay"))
-    arrivals = deliveries.select("bike_num", "heard").distinct()
+    named = reports.where("bike_num IS NOT NULL")
+    no_fix = report_faults()["no_fix"].alias("no_fix")
+    deliveries = named.select("report_id", "bike_num", delay().alias("delay"), no_fix).distinct()
+    counts = deliveries.groupBy("bike_num").agg(F.count("*").alias("reports"), F.count_if("no_fix").alias("no_fix"))
+    medians = exact_median(deliveries, ["bike_num"], "delay", bucket_bits=20)
+    # Doubled rows change no set of times, so these two need not wait for the distinct deliveries.
+    positions = named.groupBy("bike_num").agg(F.count_distinct("date_position").alias("positions"))
+    arrivals = named.select("bike_num", F.unix_micros("received_ts").alias("heard")).distinct()
     silences = (
-        with_neighbours(arrivals, ["bike_num"], "heard", floor_div("heard", HOUR), ["heard"], before=-1)
+        with_neighbours(arrivals, ["bike_num"], "heard", floor_div("heard", 6 * HOUR), ["heard"], before=-1)
         .groupBy("bike_num")
-        .agg(F.max(F.col("heard") - F.col("before.heard")).alias("silence"))
+        .agg(F.max(F.col("heard") - F.col("before.heard")).alias("silence"), F.max("heard").alias("last_heard"))
     )
     clock = reports.select(F.unix_micros(F.max("received_ts"))).scalar()
     return (
-        counts.join(exact_median(delays, ["bike_num"], "delay", bucket_bits=20), "bike_num")
+        counts.join(medians, "bike_num")
+        .join(positions, "bike_num")
         .join(silences, "bike_num")
         .select(
             "bike_num",
             "reports",
-            "resent",
+            (F.col("reports") - F.col("positions")).alias("resent"),
             "no_fix",
             (F.col("median") / SECOND).alias("median_delay_s"),
             F.when(F.col("reports") > 1, F.coalesce("silence", F.lit(0)) / SECOND).alias("longest_silence_s"),

@@ -4,50 +4,50 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.functions.columns import floor_div
 from spokeflow.functions.times import DAY, day_of, local_time
-from spokeflow.operators.ranking import last_rows
 from spokeflow.operators.sequences import Runs
-from spokeflow.sources.snapshots import KeyedTable, SnapshotTable
-from spokeflow.telemetry.tracks import NEWEST_VERSION, bike_reports, day_chunk
+from spokeflow.sources.snapshots import SnapshotTable
+from spokeflow.telemetry.tracks import day_chunk, readings
 
-_READING = "bike_num string, t bigint, last_update timestamp_ntz, report_id bigint, bike_in_station int, day string"
+_REPORT = (
+    "bike_num string, date_position timestamp_ntz, last_update timestamp_ntz, "
+    "report_id bigint, bike_in_station int, day string"
+)
 _END = "struct<t: bigint, bike_in_station: int>"
 _DAY_RUN = (
     f"bike_num string, chunk bigint, first {_END}, last {_END}, "
     "points bigint, following bigint, at_end boolean, day string"
 )
 
-_SAME_STATE = Runs("bike_num", "t", ["bike_in_station"], lambda a, b: a.bike_in_station == b.bike_in_station)
-
 
 class DockHistory:
     """Runs of an equal station flag, stored by position day and joined across midnight on reading.
 
-    A late report can split a run or change a state, so the readings are kept too. A load rewrites
+    A late report can split a run or change a state, so the reports are kept too. A load rewrites
     the runs of the days that it touches and no others, however long the history has become.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._readings = KeyedTable(spark, f"{path}/readings", _READING, _newest_readings, partition="day")
+        self._reports = SnapshotTable(spark, f"{path}/reports", _REPORT, partition="day")
         self._runs = SnapshotTable(spark, f"{path}/runs", _DAY_RUN, partition="day")
+        self._same_flag = Runs("bike_num", "t", ["bike_in_station"], _have_same_flag)
 
     def merge(self, reports: DataFrame) -> None:
-        """Merge a load of reports. Merging it again, also after a failure, changes nothing."""
-        day = day_of("t").cast("string")
-        loaded = self._readings.stage(bike_reports(reports).withColumn("day", day))
-        self._readings.commit(loaded)
-        days = {self._readings.partition_of(folder) for folder in loaded}
-        runs = _SAME_STATE.pieces(self._readings.read(days), day_chunk())
+        """Merge a load of reports. Merging it again, also after a failure, changes no run."""
+        loaded = self._reports.stage(reports.where("bike_num IS NOT NULL").withColumn("day", F.col("date_position").cast("date").cast("string")))
+        self._reports.commit(loaded)
+        days = {self._reports.partition_of(folder) for folder in loaded}
+        runs = self._same_flag.pieces(readings(self._reports.read(days), "bike_in_station"), day_chunk())
         old = self._runs.folders(days)
         self._runs.commit(self._runs.stage(runs.withColumn("day", day_of("first.t").cast("string"))), old)
 
     def read(self) -> DataFrame:
         """One row per run. `valid_to` is the start of the next, and null for the current one."""
-        return _SAME_STATE.join(self._runs.read()).select(
+        return self._same_flag.join(self._runs.read()).select(
             "bike_num",
             local_time("first.t").alias("valid_from"),
             local_time("following").alias("valid_to"),
@@ -56,8 +56,8 @@ class DockHistory:
         )
 
 
-def _newest_readings(rows: DataFrame) -> DataFrame:
-    return last_rows(rows, ["t", "bike_num", "day"], NEWEST_VERSION, [*NEWEST_VERSION, "bike_in_station"])
+def _have_same_flag(earlier: Column, later: Column) -> Column:
+    return earlier.bike_in_station == later.bike_in_station
 
 
 def daily_loads(reports: DataFrame) -> Iterator[DataFrame]:

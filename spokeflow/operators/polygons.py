@@ -21,8 +21,8 @@ class ZoneIndex:
     A zone contains the points on its ring, and those inside it by the even-odd rule. A ring with
     fewer than three points, or with a value that is null or not finite, contains nothing.
 
-    A cell lists the zones that reach it. Where the ring misses the cell, the answer is settled in
-    advance. Elsewhere the cell keeps the few edges that a horizontal ray from it could cross.
+    A cell lists the zones `covering` it whole, for which the answer is known in advance, and those
+    whose ring is `crossing` it, each with the few edges that a ray eastward from the cell could meet.
     """
 
     def __init__(self, zones: DataFrame):
@@ -36,18 +36,18 @@ class ZoneIndex:
         width = max(math.sqrt((measured["area"] or 0) / cells), 1e-6)
         # A power of two makes the cell of a coordinate exact.
         self._size = 2.0 ** math.ceil(math.log2(width))
-        edges = F.aggregate("zones", F.lit(0), lambda total, zone: total + 1 + F.size(zone.edges))
+        edges = F.aggregate("crossing", F.size("covering"), lambda total, zone: total + F.size(zone.edges))
         self._cells = broadcast_if_small(self._grid(rings), weight=edges)
+        around = F.filter("crossing", lambda zone: _contains(zone.edges, F.col("lon"), F.col("lat")))
+        self._zone_ids = F.coalesce(F.sort_array(F.concat("covering", around.zone_id)), F.array())
 
     def locate(self, points: DataFrame, column: str = "zone_ids") -> DataFrame:
         """Add the sorted ids of the zones around `lon` and `lat`, which must be a fix."""
-        lon, lat = F.col("lon"), F.col("lat")
-        around = F.filter("zones", lambda zone: (F.size(zone.edges) == 0) | _contains(zone.edges, lon, lat))
         return (
             with_point_cell(points, self._size)
             .join(self._cells, ["cell_x", "cell_y"], "left")
-            .withColumn(column, F.coalesce(around.zone_id, F.array()))
-            .drop("cell_x", "cell_y", "zones")
+            .withColumn(column, self._zone_ids)
+            .drop("cell_x", "cell_y", "covering", "crossing")
         )
 
     def _grid(self, rings: DataFrame) -> DataFrame:
@@ -59,19 +59,21 @@ class ZoneIndex:
 
         edges, x, y = F.col("edges"), F.col("cell_x"), F.col("cell_y")
         ends = F.concat(edges.x1, edges.x2)
-        crossed = F.exists(
-            edges, lambda e: x.between(cell(F.least(e.x1, e.x2)), cell(F.greatest(e.x1, e.x2)))
-        )
+        crossed = F.exists(edges, lambda e: cell(F.least(e.x1, e.x2)) <= x)
         covered = _contains(edges, (x + 0.5) * self._size, (y + 0.5) * self._size)
         return (
             rings.select("zone_id", _upward_edges(F.col("boundary")).alias("edges"))
             .withColumn("cell_y", cells_over(edges.y1, edges.y2))
             .withColumn("edges", F.filter(edges, lambda e: y.between(cell(e.y1), cell(e.y2))))
             .withColumn("cell_x", cells_over(ends, ends))
-            .withColumn("edges", F.when(crossed, edges).when(covered, F.array()))
-            .where(edges.isNotNull())
+            .withColumn("edges", F.filter(edges, lambda e: cell(F.greatest(e.x1, e.x2)) >= x))
+            .withColumn("crossed", crossed)
+            .where(F.col("crossed") | covered)
             .groupBy(x, y)
-            .agg(F.sort_array(F.collect_list(F.struct("zone_id", "edges"))).alias("zones"))
+            .agg(
+                F.collect_list(F.when(~F.col("crossed"), F.col("zone_id"))).alias("covering"),
+                F.collect_list(F.when(F.col("crossed"), F.struct("zone_id", "edges"))).alias("crossing"),
+            )
         )
 
 

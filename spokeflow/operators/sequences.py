@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -102,7 +102,7 @@ class Runs:
             }
         )
         at_end = F.max(F.col("previous").isNull() | F.col("following").isNull())
-        return self._merge(steps, "chunk", window, {}, at_end.alias("at_end"))
+        return self._merge(steps.withColumns(self._step), "chunk", window, at_end.alias("at_end"))
 
     def join(self, pieces: DataFrame) -> DataFrame:
         """Join up pieces across chunks. Only those at the chunks' ends meet by key."""
@@ -112,37 +112,29 @@ class Runs:
         steps = pieces.withColumn("_inside", F.when(~F.col("at_end"), F.col("chunk"))).withColumns(
             {"previous": previous, "following": F.coalesce("following", F.lead(start).over(window))}
         )
-        own = {name: F.col(name) for name in self.totals}
-        return self._merge(steps, "_inside", window, own).drop("_inside")
+        totals = {name: total.of_pair(F.col(name), self._step[name]) for name, total in self.totals.items()}
+        return self._merge(steps.withColumns(self._step | totals), "_inside", window).drop("_inside")
 
-    def _merge(
-        self, steps: DataFrame, part: str, window: WindowSpec, own: dict[str, Column], *extra: Column
-    ) -> DataFrame:
+    def _merge(self, steps: DataFrame, part: str, window: WindowSpec, *extra: Column) -> DataFrame:
+        run = F.sum("_starts").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return steps.withColumn("_run", run).groupBy(self.key, part, "_run").agg(*self._summary, *extra).drop("_run")
+
+    @cached_property
+    def _step(self) -> dict[str, Column]:
+        """From `previous` to `first`: whether a new run `_starts`, and what the step adds if not."""
         previous, first = F.col("previous"), F.col("first")
         linked = F.coalesce(previous.isNotNull() & self.linked(previous, first), F.lit(False))
-        totals = {}
-        for name, total in self.totals.items():
-            of_step = F.when(linked, total.of_step(previous, first))
-            totals[name] = total.of_pair(own[name], of_step) if name in own else of_step
-        run = F.sum("_starts").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        start = first[self.order]
-
-        def end_point(pick: Callable[[Column, Column], Column], name: str) -> Column:
-            # Field by field, the aggregate keeps to fixed-width buffers and needs no second sort.
-            fields = [self.order, *self.columns]
-            return F.struct(*[pick(F.col(name)[f], start).alias(f) for f in fields]).alias(name)
-
-        return (
-            steps.withColumns(totals | {"_starts": (~linked).cast("int")})
-            .withColumn("_run", run)
-            .groupBy(self.key, part, "_run")
-            .agg(
-                end_point(F.min_by, "first"),
-                end_point(F.max_by, "last"),
-                F.sum("points").alias("points"),
-                F.max_by("following", start).alias("following"),
-                *[total.over_rows(name).alias(name) for name, total in self.totals.items()],
-                *extra,
-            )
-            .drop("_run")
-        )
+        totals = {name: F.when(linked, total.of_step(previous, first)) for name, total in self.totals.items()}
+        return totals | {"_starts": (~linked).cast("int")}
+
+    @cached_property
+    def _summary(self) -> list[Column]:
+        start, fields = f"first.{self.order}", [self.order, *self.columns]
+        # Field by field, the aggregate keeps to fixed-width buffers and needs no second sort.
+        return [
+            F.struct(*[F.min_by(f"first.{name}", start).alias(name) for name in fields]).alias("first"),
+            F.struct(*[F.max_by(f"last.{name}", start).alias(name) for name in fields]).alias("last"),
+            F.sum("points").alias("points"),
+            F.max_by("following", start).alias("following"),
+            *[total.over_rows(name).alias(name) for name, total in self.totals.items()],
+        ]

@@ -12,7 +12,7 @@ from spokeflow import schemas
 from spokeflow.functions.times import utc_day
 from spokeflow.indices.daily import open_direct_index, open_index
 from spokeflow.plans.trial import Trial
-from spokeflow.sources.tables import read_table
+from spokeflow.sources.tables import read_table, table_topic
 from spokeflow.streaming import ingest
 from spokeflow.streaming.runner import await_jobs
 from spokeflow.telemetry import audits
@@ -24,15 +24,19 @@ _POSITION = ("bike_num", "battery", "location.lat", "location.lon")
 _TEXT = ("address", "date_position", "last_update")
 
 
+def _raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table_topic(spark, data_dir, "raw_messages").read()
+
+
 def stage_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the main job would publish for the whole raw topic, as a batch that writes nothing."""
-    reports = decode_reports(read_table(spark, data_dir, "raw_messages")).where(accepted())
+    reports = decode_reports(_raw_messages(spark, data_dir)).where(accepted())
     return stage_messages(reports).select("msg_partition", "msg_offset", F.col("msg_value").alias("stage_json"))
 
 
 def typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed record of every good message of the raw topic, as a batch that writes nothing."""
-    reports = decode_typed_reports(read_table(spark, data_dir, "raw_messages")).where(accepted())
+    reports = decode_typed_reports(_raw_messages(spark, data_dir)).where(accepted())
     return as_records(reports).select("msg_partition", "msg_offset", *RECORD_COLUMNS)
 
 
@@ -105,7 +109,7 @@ def stream_fanout_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every bad raw message, with why the stage path and the typed path would reject it."""
     trial = Trial(spark, data_dir, "rejects")
-    bad = decode_for_both_paths(trial.table("raw_messages")).where(rejected())
+    bad = decode_for_both_paths(trial.source("raw_messages").read()).where(rejected())
     reasons = ["stage_reason", F.col("reject_reason").alias("typed_reason")]
     stored = trial.stored(bad.select(*schemas.column_names(schemas.MESSAGE), *reasons))
     return stored.select("msg_partition", "msg_offset", "msg_value", "stage_reason", "typed_reason")
@@ -163,9 +167,9 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_denylist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw document without the keys that no consumer needs, whatever else it holds."""
-    return without_keys(read_table(spark, data_dir, "raw_messages"))
+    return without_keys(_raw_messages(spark, data_dir))
 
 
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's keys and their JSON types day by day, and when each first appeared."""
-    return audits.schema_drift(read_table(spark, data_dir, "raw_messages"))
+    return audits.schema_drift(_raw_messages(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.sources.replay import replay, write_in_order
 from spokeflow.sources.sinks import BatchLog
-from spokeflow.sources.tables import read_table, table_topic
+from spokeflow.sources.tables import decoding_tasks, read_table, table_topic
 from spokeflow.sources.topics import FolderTopic
 from spokeflow.sources.workspace import work_folder
 from spokeflow.streaming.ingest import open_quarantine
@@ -39,7 +39,7 @@ class Trial:
 
     def ordered_source(self, table: str, *order: str) -> FolderTopic:
         options = write_in_order(self.table(table), list(order), self.path(table))
-        return FolderTopic(self.spark, self.path(table), options)
+        return FolderTopic(self.spark, self.path(table), options, tasks=decoding_tasks(self.spark, self.path(table)))
 
     def replay(self, rows: DataFrame, *order: str) -> DataFrame:
         return replay(rows, list(order), self.path(f"by_{order[0]}"))

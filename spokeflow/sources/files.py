@@ -31,6 +31,10 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
+    def size(self) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow import schemas
+from spokeflow.sources.files import Location
 from spokeflow.sources.snapshots import SnapshotTable
 from spokeflow.sources.topics import FolderTopic
 
@@ -18,7 +19,11 @@ SCHEMAS = {
     "map_zones": schemas.MAP_ZONE,
 }
 
-MAX_BYTES_PER_CORE_AND_BATCH = 128 * 2**20
+# Compressed bytes of messages: the most for one core in one micro-batch, the least for which Spark
+# starts a task by itself, and the least that are worth a task, as decoding takes longer than reading.
+_BATCH_BYTES = 128 * 2**20
+_SPLIT_BYTES = 3 * 2**20
+_TASK_BYTES = 2**18
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,5 +40,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def table_topic(spark: SparkSession, data_dir: str, name: str) -> FolderTopic:
     """A table of messages as a topic, read in micro-batches that fit the cluster."""
-    batch_bytes = MAX_BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
-    return FolderTopic(spark, table_path(data_dir, name), {"maxBytesPerTrigger": str(batch_bytes)})
+    cores = spark.sparkContext.defaultParallelism
+    path = table_path(data_dir, name)
+    options = {"maxBytesPerTrigger": str(cores * _BATCH_BYTES)}
+    return FolderTopic(spark, path, options, tasks=decoding_tasks(spark, path))
+
+
+def decoding_tasks(spark: SparkSession, path: str) -> int | None:
+    """Over how many tasks to spread a small topic, or None if its files will do as they are."""
+    cores, size = spark.sparkContext.defaultParallelism, Location(spark, path).size()
+    return min(cores, size // _TASK_BYTES) if 2 * _TASK_BYTES <= size < cores * _SPLIT_BYTES else None

@@ -18,7 +18,11 @@ ARRIVAL_HEADER = "arrival-micros"
 
 
 class FolderTopic(BatchLog):
-    """A topic kept as Parquet files. Published messages keep the position of their source."""
+    """A topic kept as Parquet files. Published messages keep the position of their source.
+
+    `options` go to Spark's file stream. `tasks` spreads what is read over that many tasks, at the
+    cost of a shuffle: for a topic whose files are too few to keep the cluster busy decoding.
+    """
 
     def __init__(
         self,
@@ -26,13 +30,15 @@ class FolderTopic(BatchLog):
         path: str,
         options: dict[str, str] | None = None,
         schema: str = schemas.MESSAGE,
+        tasks: int | None = None,
     ):
         super().__init__(spark, path, schema)
         self.options = options or {}
+        self.tasks = tasks
 
     def read(self) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(self.folder.path)
+        return self._spread(reader.parquet(self.folder.path))
 
     def stream(self, checkpoint: str, from_latest: bool = False) -> DataFrame:
         """Follow the topic; with `from_latest`, skip what it held at the job's very first start."""
@@ -42,7 +48,7 @@ class FolderTopic(BatchLog):
             parent, _, name = path.rpartition("/")
             path = f"{parent}/{{{name}}}"
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
-        messages = reader.options(**self.options).parquet(path)
+        messages = self._spread(reader.options(**self.options).parquet(path))
         skipped = self._skipped_offsets(checkpoint, from_latest)
         if not skipped:
             return messages
@@ -50,6 +56,9 @@ class FolderTopic(BatchLog):
         end = F.try_element_at(ends, F.col("msg_partition"))
         return messages.where(end.isNull() | (F.col("msg_offset") > end))
 
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        return messages.repartition(self.tasks, "msg_partition", "msg_offset") if self.tasks else messages
+
     def _skipped_offsets(self, checkpoint: str, from_latest: bool) -> list[list[int]]:
         """The last skipped offset of each partition, saved beside the job's checkpoint."""
         saved = Location(self.spark, checkpoint) / "skipped-offsets.json"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spokeflow import schemas
 from spokeflow.functions.times import HOUR, SECOND, local_micros
 from spokeflow.sources.sinks import Sink
 from spokeflow.sources.topics import Topic
@@ -27,18 +28,22 @@ def start_dedup_job(
     updated = local_micros("update_time")
     overdue = F.abs(updated - F.unix_micros("msg_ts")) > MAX_CLOCK_GAP
     reports = reject_where(decode_typed_reports(run.follow(raw)), overdue=overdue)
+    # A message that is set aside is a group of its own, so one decoding serves both outputs.
+    message = F.struct(*schemas.column_names(schemas.QUARANTINED_MESSAGE))
+    sightings = as_records(reports).select(
+        F.when(accepted(), F.timestamp_micros(updated)).otherwise(F.col("msg_ts")).alias("event_time"),
+        F.when(rejected(), message).alias("message"),
+        *RECORD_COLUMNS,
+        F.current_timestamp().alias("seen"),
+    )
     # dropDuplicates would shuffle every copy to one task, whereas an aggregate first merges them.
     # All rows of a micro-batch have the same current time, which tells new records from known ones.
     first_sightings = (
-        as_records(reports.where(accepted()))
-        .withColumns({"event_time": F.timestamp_micros(updated), "seen": F.current_timestamp()})
-        .withWatermark("event_time", f"{2 * MAX_CLOCK_GAP // SECOND + disorder_seconds} seconds")
-        .groupBy("event_time", *RECORD_COLUMNS)
+        sightings.withWatermark("event_time", f"{2 * MAX_CLOCK_GAP // SECOND + disorder_seconds} seconds")
+        .groupBy("event_time", "message", *RECORD_COLUMNS)
         .agg((F.min("seen") == F.max("seen")).alias("is_new"))
         .where("is_new")
-        .select(*RECORD_COLUMNS)
+        .select("message.*", *RECORD_COLUMNS)
     )
-    others = reports.where(rejected()).drop(*RECORD_COLUMNS)
     routes = [Route("emitted", records, accepted()), Route("set_aside", set_aside, rejected())]
-    stream = first_sightings.unionByName(others, allowMissingColumns=True)
-    return start_routes("dedup", stream, routes, run, "update")
+    return start_routes("dedup", first_sightings, routes, run, "update")

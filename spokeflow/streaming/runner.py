@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from spokeflow.sources.sinks import Batch, BatchLog, Sink
 from spokeflow.sources.topics import Topic
@@ -101,30 +102,37 @@ def start_routes(
 
 
 def await_jobs(*queries: StreamingQuery, poll_seconds: int = 5) -> Counter:
-    """Wait until all jobs end, logging and adding up the counters that they observe.
+    """Wait until all jobs end, logging and adding up their `_counters`.
 
     If one fails, the others are stopped and its error is raised.
     """
     totals: Counter = Counter()
-    reported = {query.runId: -1 for query in queries}
-    running = list(queries)
+    running = deque((query, -1) for query in queries)
     try:
         while running:
-            query = running.pop(0)
-            if not query.awaitTermination(poll_seconds):
-                running.append(query)
+            query, last_logged = running.popleft()
+            ended = query.awaitTermination(poll_seconds)
             for progress in query.recentProgress:
-                if progress.observedMetrics and progress.batchId > reported[query.runId]:
-                    reported[query.runId] = progress.batchId
-                    for counters in progress.observedMetrics.values():
-                        log.info("%s batch %d: %s", query.name, progress.batchId, counters.asDict())
-                        totals.update(counters.asDict())
+                if progress.batchId > last_logged and (counters := _counters(progress)):
+                    log.warning("%s batch %d left out: %s", query.name, progress.batchId, dict(counters))
+                    totals.update(counters)
+                    last_logged = progress.batchId
+            if not ended:
+                running.append((query, last_logged))
     finally:
         for query in queries:
             query.stop()
     return totals
 
 
+def _counters(progress: StreamingQueryProgress) -> Counter:
+    """What a batch left out: the job's own counts, and rows that came too far out of order."""
+    counters = Counter(behind_watermark=sum(state.numRowsDroppedByWatermark for state in progress.stateOperators))
+    for observed in progress.observedMetrics.values():
+        counters.update(observed.asDict())
+    return +counters
+
+
 @dataclass(frozen=True)
 class Preview:
     """A sink that shows an operator the first messages of each micro-batch in the log."""

@@ -94,5 +94,6 @@ def read_record_messages(messages: DataFrame) -> DataFrame:
 
 def _unpack(messages: DataFrame, fields: dict[str, tuple[str, str]], options: dict) -> DataFrame:
     schema = ", ".join(f"{key} {data_type}" for key, (_, data_type) in fields.items())
-    body = F.from_json("msg_value", schema, options)
-    return messages.withColumns({column: body[key] for key, (column, _) in fields.items()})
+    # Taken straight from `from_json`, each field would be given a parse of its own.
+    parsed = messages.withColumn("body", F.from_json("msg_value", schema, options))
+    return parsed.withColumns({column: F.col("body")[key] for key, (column, _) in fields.items()}).drop("body")

@@ -40,26 +40,28 @@ def day_chunk() -> Column:
     return floor_div("t", DAY)
 
 
-def bike_reports(reports: DataFrame) -> DataFrame:
-    """The reports that name their bike, with `t`, `lon` and `lat` added."""
-    return reports.where(F.col("bike_num").isNotNull()).withColumns(
-        {"t": local_micros("date_position"), "lon": F.col("coord_x"), "lat": F.col("coord_y")}
-    )
+def _timed(reports: DataFrame) -> DataFrame:
+    return reports.where("bike_num IS NOT NULL").withColumn("t", local_micros("date_position"))
+
+
+def _with_fix(reports: DataFrame) -> DataFrame:
+    return reports.withColumnsRenamed({"coord_x": "lon", "coord_y": "lat"}).where(has_fix("lon", "lat"))
 
 
 def located_reports(reports: DataFrame) -> DataFrame:
-    return bike_reports(reports.where(has_fix("coord_x", "coord_y")))
+    """The reports that name their bike and have a fix, with `t`, `lon` and `lat`."""
+    return _timed(_with_fix(reports))
 
 
 def readings(reports: DataFrame, *columns: str) -> DataFrame:
     """`bike_num`, `t` and `columns` of each reading."""
     # Time comes first because it tells rows apart sooner when they are sorted.
-    return last_rows(bike_reports(reports), ["t", "bike_num"], NEWEST_VERSION, columns)
+    return last_rows(_timed(reports), ["t", "bike_num"], NEWEST_VERSION, columns)
 
 
 def track(reports: DataFrame, *columns: str) -> DataFrame:
     """`bike_num`, `t`, `lon`, `lat` and `columns` of each track point."""
-    return readings(reports.where(has_fix("coord_x", "coord_y")), "lon", "lat", *columns)
+    return readings(_with_fix(reports), "lon", "lat", *columns)
 
 
 def track_with_neighbours(reports: DataFrame, *columns: str, **offsets: int) -> DataFrame:
