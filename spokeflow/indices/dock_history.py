@@ -38,7 +38,8 @@ class DockHistory:
 
     def merge(self, reports: DataFrame) -> None:
         """Merge a load of reports. Merging it again, also after a failure, changes no run."""
-        loaded = self._reports.stage(reports.where("bike_num IS NOT NULL").withColumn("day", F.col("date_position").cast("date").cast("string")))
+        day = F.col("date_position").cast("date").cast("string")
+        loaded = self._reports.stage(reports.where("bike_num IS NOT NULL").withColumn("day", day))
         self._reports.commit(loaded)
         days = {self._reports.partition_of(folder) for folder in loaded}
         runs = self._same_flag.pieces(readings(self._reports.read(days), "bike_in_station"), day_chunk())

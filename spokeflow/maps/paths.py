@@ -51,7 +51,10 @@ def export_geojson(reports: DataFrame, path: str) -> None:
             F.lit("LineString").alias("type"),
             F.transform("path", lambda point: F.array(point.lon, point.lat)).alias("coordinates"),
         ).alias("geometry"),
-        F.struct(F.col("bike_num").alias("bikeNum"), F.col("track_day").cast("string").alias("day")).alias("properties"),
+        F.struct(
+            F.col("bike_num").alias("bikeNum"),
+            F.col("track_day").cast("string").alias("day"),
+        ).alias("properties"),
     )
     lines = _daily_paths(reports).where(F.size("path") >= 2)
     lines.select(F.to_json(feature), "track_day").write.partitionBy("track_day").text(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -16,9 +17,11 @@ from spokeflow.maps.documents import well_timed, with_fix, with_position
 from spokeflow.operators.ranking import last_rows
 from spokeflow.operators.sequences import with_neighbours
 from spokeflow.operators.spatial import join_boxes, join_within, nearest_points
-from spokeflow.sources.workspace import materialize
+from spokeflow.sources.workspace import materialize_measured
 from spokeflow.telemetry.tracks import LOW_BATTERY, POSITION_LIFETIME
 
+_TOWN_WIDTH_M = 10_000
+
 
 @dataclass(frozen=True)
 class Viewport:
@@ -98,15 +101,20 @@ def nearest_bikes(documents: DataFrame, requests: DataFrame, count: int = 5) ->
         ((F.col("west") + F.col("east")) / 2).alias("centre_lon"),
         ((F.col("south") + F.col("north")) / 2).alias("centre_lat"),
     )
-    hours = F.sequence(floor_div("t", HOUR), floor_div(F.col("until") - 1, HOUR))
-    stays = materialize(_charged_stays(documents)).withColumn("hour", F.explode(hours))
+    stays, measured = materialize_measured(
+        _charged_stays(documents),
+        bikes=F.sum((F.col("until") - F.col("t")).cast("double")) / (F.max("until") - F.min("t")),
+    )
+    stays = stays.withColumn("hour", F.explode(F.sequence(floor_div("t", HOUR), floor_div(F.col("until") - 1, HOUR))))
+    # The more bikes there are at a time, the nearer the search can start.
+    first_radius_m = _TOWN_WIDTH_M * math.sqrt(count / max(measured["bikes"] or 0, count))
 
     def bikes_within(pending: DataFrame, radius_m: float) -> DataFrame:
         pairs = join_within(stays, pending, radius_m, on=["hour"])
         current = pairs.where((F.col("t") <= F.col("asked")) & (F.col("asked") < F.col("until")))
         return current.select("request_id", "bike_num", "document_id", "battery", "distance_m")
 
-    nearest = nearest_points(centres, "request_id", bikes_within, count, "bike_num")
+    nearest = nearest_points(centres, "request_id", bikes_within, count, "bike_num", first_radius_m)
     return nearest.select("request_id", "near_no", "bike_num", "document_id", "battery", "distance_m")
 
 

@@ -47,11 +47,12 @@ def bike_day_signs(reports: DataFrame) -> DataFrame:
     before, point = F.col("before"), F.col("point")
     metres, moving = between_points(before, point), is_moving(before, point)
     too_fast = metres > MAX_SPEED_M_S * (point.t - before.t) / SECOND
+    drain = F.greatest(battery_used(before, point), F.lit(0))
     of_steps = track_with_neighbours(dated, "battery", "day", before=-1).select(
         "bike_num",
         "day",
         (too_fast & (metres > _DRIFT_M)).cast("int").alias("jumps"),
-        F.when(metres <= _DRIFT_M, F.when(~moving, F.greatest(battery_used(before, point), F.lit(0)))).alias("standing_drain"),
+        F.when(~moving & (metres <= _DRIFT_M), drain).alias("standing_drain"),
         F.when(moving, F.floor(metres)).alias("ridden_m"),
         F.when(~moving & ~too_fast & (metres > _DRIFT_M), F.floor(metres)).alias("unridden_m"),
     )

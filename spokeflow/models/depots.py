@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow import schemas
 from spokeflow.fleet.districts import stranded_bikes, zones_of_kind
 from spokeflow.operators.kmeans import Site, group_means, settle_sites
+from spokeflow.sources.sinks import local_rows
 from spokeflow.sources.workspace import materialize_measured
 
 
@@ -43,5 +42,4 @@ def depot_sites(
     start = [Site(group.lon, group.lat) for group in group_means(places, cell)]
     settled = settle_sites(places, start, across * down, lon_scale, tolerance_degrees)
     rows = [(number, *site, points) for number, (site, points) in enumerate(settled, 1)]
-    schema = "site_no int, lon double, lat double, points bigint"
-    return reports.sparkSession.createDataFrame(pa.table(list(zip(*rows)) or [[]] * 4, schemas.column_names(schema)), schema)
+    return local_rows(reports.sparkSession, rows, "site_no int, lon double, lat double, points bigint")

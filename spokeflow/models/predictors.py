@@ -164,7 +164,8 @@ def guess_destinations(
         .agg(F.sum("vote").alias("score"))
     )
     best = top_rows(scores, situation, [F.desc("score"), "actual"], guesses, "place")
-    ranked = best.groupBy(*situation).agg(F.sort_array(F.collect_list(F.struct("place", "actual"))).actual.alias("best"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "actual"))).actual
+    ranked = best.groupBy(*situation).agg(in_order.alias("best"))
     commonest = learned.groupBy("actual").count().orderBy(F.desc("count"), "actual").take(guesses)
     fillers = F.lit([row.actual for row in commonest]).cast("array<string>")
     chosen = F.array_union(F.coalesce("best", fillers), fillers)

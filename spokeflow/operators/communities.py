@@ -19,7 +19,7 @@ def communities(
     """The `community` of each `node`, named after its least member. Edge direction is ignored.
 
     `block_of(node, level)` gives blocks that grow with the level until one holds all. Each pass
-    merges nodes within their blocks, judged by degrees in the whole graph, and contracts the graph,
+    merges nodes within their blocks, judged by degrees in the whole graph, and shrinks the graph,
     so that larger blocks only meet what is left. A lower `resolution` gives larger communities.
     """
     send_with_tasks(__name__)
@@ -58,7 +58,7 @@ def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
 
 
 def _louvain(block: pd.DataFrame, penalty: float) -> dict[int, int]:
-    """Move nodes and contract the result, until no move gains anything."""
+    """Move nodes and merge the groups that they form, until no move gains anything."""
     degree = dict(zip(block.source, block.source_degree)) | dict(zip(block.target, block.target_degree))
     label = {node: node for node in degree}
     while True:

@@ -42,10 +42,11 @@ def with_running_totals(
     """
     rows = rows.withColumn("_bucket", bucket)
     earlier_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.struct(*[F.sum(name).over(earlier_buckets).alias(name) for name in weights])
     offsets = (
         rows.groupBy(*keys, "_bucket")
         .agg(*[F.sum(weight).alias(name) for name, weight in weights.items()])
-        .select(*keys, "_bucket", F.struct(*[F.sum(n).over(earlier_buckets).alias(n) for n in weights]).alias("_offset"))
+        .select(*keys, "_bucket", earlier.alias("_offset"))
     )
     so_far = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (

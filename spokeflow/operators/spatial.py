@@ -21,6 +21,9 @@ _CUBE = ["_cube_x", "_cube_y", "_cube_z"]
 _SMALLEST_CUBE_M = 256
 _CUBE_LEVELS = (16, 9, 3, 0)
 
+# A search that has found too little within this radius gains nothing from further small steps.
+_TOWN_RADIUS_M = 8_000
+
 
 def grid_cell(degrees: ColumnOrName, size: Column | float) -> Column:
     """The cell of a square grid. Values far out of range share the outermost cells."""
@@ -98,27 +101,27 @@ def nearest_points(
     points_within: Callable[[DataFrame, float], DataFrame],
     count: int,
     tie_break: str,
-    radii_m: Sequence[float] = (1_000, 8_000, 64_000),
+    first_radius_m: float,
+    widening: float = 8,
 ) -> DataFrame:
     """The `count` points nearest to each centre, however far, numbered in `near_no`.
 
     For few centres among many points. `points_within` joins centres to their candidates inside a
-    radius; only centres that come up short are searched again with the next, and at last with none.
+    radius, and only the centres that come up short are searched again with a wider one. The first
+    radius changes how long that takes, and never the result.
     """
-    found = []
-    for radius in (*radii_m, math.inf):
-        pairs = points_within(centres, radius)
-        best = top_rows(pairs, [key], ["distance_m", tie_break], count, "near_no")
+    found, radius = [], first_radius_m
+    while True:
+        best = top_rows(points_within(centres, radius), [key], ["distance_m", tie_break], count, "near_no")
         if radius == math.inf:
-            found.append(best)
-            break
+            return reduce(DataFrame.unionByName, found, best)
         best = materialize(best)
         served = best.where(F.col("near_no") == count).select(key)
         found.append(best.join(served, key, "left_semi"))
         centres, short = materialize_measured(centres.join(served, key, "left_anti"), centres=F.count("*"))
         if not short["centres"]:
-            break
-    return reduce(DataFrame.unionByName, found)
+            return reduce(DataFrame.unionByName, found)
+        radius = radius * widening if radius < _TOWN_RADIUS_M else math.inf
 
 
 def with_nearest_candidates(points: DataFrame, sites: DataFrame) -> DataFrame:

@@ -70,7 +70,8 @@ GROUP BY CUBE (day_no, hour_no) HAVING count(*) > 0
 BIKE_DAYS_SQL = f"""
 WITH {STEPS}
 SELECT bike_num, day AS report_day, count(*) AS points, min(ts) AS first_ts, max(ts) AS last_ts,
-       coalesce(sum(step_m) FILTER (moving), 0) AS distance_m, coalesce(sum(step_s) FILTER (moving), 0) AS moving_seconds,
+       coalesce(sum(step_m) FILTER (moving), 0) AS distance_m,
+       coalesce(sum(step_s) FILTER (moving), 0) AS moving_seconds,
        min(battery) FILTER (battery BETWEEN 0 AND 100) AS min_battery,
        max(battery) FILTER (battery BETWEEN 0 AND 100) AS max_battery,
        arg_max(bike_in_station, ts) = 1 AS ends_docked
@@ -170,7 +171,8 @@ DISTRICT_SUPPLY_SQL = f"""
 WITH {TRACK}, {_DISTRICTS},
 stays AS (SELECT *, least(lead(ts) OVER {BY_BIKE}, ts + INTERVAL 6 HOUR) AS until FROM placed),
 parts AS (
-    SELECT *, {seconds("greatest(ts, CAST(supply_day AS TIMESTAMP))", "least(until, CAST(supply_day + 1 AS TIMESTAMP))")} / 3600 AS held
+    SELECT *, CAST(supply_day AS TIMESTAMP) AS midnight,
+           {seconds("greatest(ts, midnight)", "least(until, midnight + INTERVAL 1 DAY)")} / 3600 AS held
     FROM (SELECT *, unnest([day, day + 1]) AS supply_day FROM stays)
 )
 SELECT zone_id, supply_day, sum(held) AS bike_hours,

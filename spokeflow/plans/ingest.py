@@ -18,7 +18,13 @@ from spokeflow.streaming.runner import await_jobs
 from spokeflow.telemetry import audits
 from spokeflow.telemetry.decode import accepted, decode_for_both_paths, decode_reports, decode_typed_reports, rejected
 from spokeflow.telemetry.denylist import without_keys
-from spokeflow.telemetry.reshape import RECORD_COLUMNS, as_records, read_record_messages, read_stage_messages, stage_messages
+from spokeflow.telemetry.reshape import (
+    RECORD_COLUMNS,
+    as_records,
+    read_record_messages,
+    read_stage_messages,
+    stage_messages,
+)
 
 _POSITION = ("bike_num", "battery", "location.lat", "location.lon")
 _TEXT = ("address", "date_position", "last_update")

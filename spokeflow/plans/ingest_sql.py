@@ -227,7 +227,8 @@ KEY_TYPES_SQL = f"""
 WITH payloads AS (SELECT CAST(arrived AS DATE) AS arrival_day, doc FROM {_objects("raw_messages")}),
 members AS (
     SELECT arrival_day, key AS field,
-           CASE WHEN type IN {_NUMERIC} THEN 'number' WHEN type = 'VARCHAR' THEN 'string' ELSE lower(type) END AS json_type
+           CASE WHEN type IN {_NUMERIC} THEN 'number' WHEN type = 'VARCHAR' THEN 'string'
+                ELSE lower(type) END AS json_type
     FROM (SELECT arrival_day, unnest(json_keys(doc)) AS key, unnest(json_type(doc, '$.*')) AS type FROM payloads)
     UNION ALL SELECT arrival_day, '$', 'malformed' FROM payloads WHERE doc IS NULL
 )

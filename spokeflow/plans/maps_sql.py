@@ -91,7 +91,8 @@ FROM halved JOIN fixes USING (document_id) WHERE step IN (25, 30, 35) GROUP BY 1
 
 HEAT_LAYER_SQL = f"""
 WITH {_FIXES}, tiles AS (
-    SELECT {tile(17)}, count(DISTINCT (bike_num, index_name)) AS days FROM fixes WHERE bike_num IS NOT NULL GROUP BY 1, 2
+    SELECT {tile(17)}, count(DISTINCT (bike_num, index_name)) AS days
+    FROM fixes WHERE bike_num IS NOT NULL GROUP BY 1, 2
 )
 SELECT CAST(x + dx AS INT) AS x, CAST(y + dy AS INT) AS y,
        CAST(coalesce(sum(days) FILTER (dx = 0 AND dy = 0), 0) AS BIGINT) AS bike_days,

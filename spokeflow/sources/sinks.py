@@ -6,7 +6,9 @@ import uuid
 from dataclasses import dataclass, field
 from typing import NamedTuple, Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spokeflow.sources.files import Location
@@ -27,9 +29,15 @@ def as_schema(schema: str | StructType) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def local_rows(spark: SparkSession, rows: list[tuple], schema: str | StructType) -> DataFrame:
+    """A few rows, or none, as part of the plan: unlike a Python list, they need no Python worker."""
+    schema = as_schema(schema)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
-    """An empty table that is planned away without starting a task."""
-    return spark.createDataFrame([], schema).limit(0)
+    return local_rows(spark, [], schema)
 
 
 class BatchLog:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.functions.payloads import json_type
@@ -10,6 +10,7 @@ from spokeflow.functions.times import HOUR, SECOND, utc_day, utc_floor
 from spokeflow.operators.parsing import with_json_map
 from spokeflow.operators.ranking import top_rows
 from spokeflow.operators.sequences import with_neighbours
+from spokeflow.sources.workspace import broadcast_if_small
 from spokeflow.telemetry.decode import accepted, decode_reports, rejected
 from spokeflow.telemetry.reshape import as_documents
 
@@ -63,22 +64,21 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 
     A payload that is not one JSON object counts under the field `$`.
     """
-    keys, members = F.map_keys("body"), F.map_entries("body")
-    last_of_each = F.filter(members, lambda member, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), member.key))
-    members = F.when(F.size(F.array_distinct(keys)) < F.size(keys), last_of_each).otherwise(members)
-    # A null member stands for the message itself, and so carries the day's total.
-    entries = F.array_append(members, F.lit(None))
     broken = F.col("broken")
+    # A null member stands for the message itself, and so carries the day's total.
+    members = with_json_map(messages.select("msg_ts", "msg_value")).select(
+        utc_day("msg_ts").alias("arrival_day"),
+        F.col("body").isNull().alias("broken"),
+        F.explode_outer(F.array_append(_distinct_members(F.col("body")), F.lit(None))).alias("member"),
+    )
+    typed = members.withColumns(
+        {
+            "field": F.when(broken, "$").otherwise(F.col("member.key")),
+            "json_type": json_type("member.value"),
+        }
+    )
     counts = (
-        with_json_map(messages.select("msg_ts", "msg_value"))
-        .select(utc_day("msg_ts").alias("arrival_day"), F.col("body").isNull().alias("broken"), F.explode_outer(entries).alias("member"))
-        .select(
-            "arrival_day",
-            F.when(broken, "$").otherwise(F.col("member.key")).alias("field"),
-            json_type("member.value").alias("json_type"),
-            "broken",
-        )
-        .groupBy("arrival_day", "field", "json_type", "broken")
+        typed.groupBy("arrival_day", "field", "json_type", "broken")
         .agg(F.count("*").alias("messages"))
         .withColumn("json_type", F.when(broken, "malformed").otherwise(F.col("json_type")))
     )
@@ -89,6 +89,16 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     return shares.where("field IS NOT NULL").drop("broken")
 
 
+def _distinct_members(body: Column) -> Column:
+    """An object's members. Of a key that is repeated, the last counts, as it does in the decoders."""
+    keys, members = F.map_keys(body), F.map_entries(body)
+
+    def is_last(member: Column, position: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, position + 2, F.size(keys)), member.key)
+
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.filter(members, is_last)).otherwise(members)
+
+
 def blocked_partitions(messages: DataFrame) -> DataFrame:
     """Where a job that stops at the first invalid report gets stuck in each partition."""
     invalid = decode_reports(messages).where(rejected())
@@ -96,9 +106,8 @@ def blocked_partitions(messages: DataFrame) -> DataFrame:
         F.min("msg_offset").alias("halt_offset"), F.count("*").alias("invalid")
     )
     blocked = F.count_if(F.col("msg_offset") >= F.col("halt_offset"))
-    # One row per topic partition is small whatever the topic holds.
     return (
-        messages.join(F.broadcast(halts), "msg_partition", "left")
+        messages.join(broadcast_if_small(halts), "msg_partition", "left")
         .groupBy("msg_partition", "halt_offset")
         .agg(
             (F.count("*") - blocked).alias("deliverable"),

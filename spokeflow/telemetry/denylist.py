@@ -56,7 +56,9 @@ def _suspect_pattern(unwanted: frozenset[str]) -> re.Pattern:
     return re.compile(rf'(?:[^"]++|"(?!(?:{words})")[^"\\]*+")*+({_STRING})')
 
 
-def _cut_members(text: str, unwanted: frozenset[str], next_suspect: re.Pattern, decoder: json.JSONDecoder) -> tuple[str, int]:
+def _cut_members(
+    text: str, unwanted: frozenset[str], next_suspect: re.Pattern, decoder: json.JSONDecoder
+) -> tuple[str, int]:
     kept, copied, position, removed = "", 0, 0, 0
     while suspect := next_suspect.match(text, position):
         start, position = suspect.span(1)

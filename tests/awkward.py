@@ -224,7 +224,8 @@ def _messages(chance: random.Random, payload_of, arrival: datetime) -> list[dict
         offsets[partition] += chance.choice([1] * 12 + [2, 64, 200])
         value = _sometimes(chance, _spoiled(chance, payload_of(chance, arrival)), [value], 0.15)
         stamp = _sometimes(chance, arrival, [arrival - timedelta(hours=3)], 0.02).replace(tzinfo=UTC)
-        rows.append(dict(msg_offset=offsets[partition], msg_partition=partition, topic="t", msg_ts=stamp, msg_value=value))
+        position = dict(topic="t", msg_partition=partition, msg_offset=offsets[partition])
+        rows.append(position | dict(msg_ts=stamp, msg_value=value))
     return rows
 
 
@@ -311,7 +312,8 @@ def _reports(chance: random.Random) -> list[dict]:
         points += _journey(chance, bike, start - timedelta(days=chance.choice([0, 13])), endless=False)
     # Arrivals keep to a week, so that loading them day by day stays quick.
     week = (datetime(2024, 3, 28), datetime(2024, 4, 3))
-    points += [points[0] | dict(bike_num="once"), points[0] | dict(bike_num="1", date_position=datetime(1969, 12, 31, 23))]
+    points.append(points[0] | dict(bike_num="once"))
+    points.append(points[0] | dict(bike_num="1", date_position=datetime(1969, 12, 31, 23)))
     rows = []
     for point in points:
         for resend in range(1 + (chance.random() < 0.15) + (chance.random() < 0.05)):

@@ -10,7 +10,8 @@ import numpy as np
 
 def metres(lon1: float, lat1: float, lon2: float, lat2: float) -> float:
     across, up = math.sin(math.radians(lon2 - lon1) / 2), math.sin(math.radians(lat2 - lat1) / 2)
-    return 2 * 6_371_000 * math.asin(math.sqrt(up**2 + math.cos(math.radians(lat1)) * math.cos(math.radians(lat2)) * across**2))
+    narrowing = math.cos(math.radians(lat1)) * math.cos(math.radians(lat2))
+    return 2 * 6_371_000 * math.asin(math.sqrt(up**2 + narrowing * across**2))
 
 
 def walk_shares(edges: Counter, damping: float = 0.85) -> dict:

@@ -14,14 +14,15 @@ from tests.builders import column, messages, payload
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
     """Run a command line in which `@` stands for the test's folder; `@/raw` holds one short ride."""
-    ride = [payload(), payload(), payload(datePosition="2024-01-15T10:32:00", geometry={"coordinates": [-3.7038, 40.42]})]
+    arrival = payload(datePosition="2024-01-15T10:32:00", geometry={"coordinates": [-3.7038, 40.42]})
+    ride = [payload(), payload(), arrival]
     FolderTopic(spark, f"{tmp_path}/raw").write(messages(spark, [*ride, payload(porcBattery="7")]), Batch("feed", 0))
     monkeypatch.setattr(cli, "build_session", lambda _: spark)
     return lambda line: cli.main(line.replace("@", str(tmp_path)).split())
 
 
 def test_what_the_flow_indexes_can_be_compacted_and_mapped(spark, run, tmp_path):
-    run("deliver --source @/raw --stage @/stage --index @/indexed_docs.parquet --quarantine @/bad --checkpoint @/c --once")
+    run("deliver --source @/raw --stage @/s --index @/indexed_docs.parquet --quarantine @/bad --checkpoint @/c --once")
     run("compact --index @/indexed_docs.parquet --name bike-data-2024.01.15")
     run("query --name tile_rollup --data @ --output @/tiles")
     assert column(spark.read.parquet(f"{tmp_path}/tiles").where("z = 0"), "reports") == [2]

@@ -163,7 +163,13 @@ def test_a_repeated_key_counts_once_in_the_schema(spark):
 
 coordinates = st.floats(allow_nan=False, allow_infinity=False)
 typed_records = st.tuples(
-    st.integers(-(2**31), 2**31 - 1), st.text(), st.integers(-5, 300), coordinates, coordinates, st.text(), st.datetimes()
+    st.integers(-(2**31), 2**31 - 1),
+    st.text(),
+    st.integers(-5, 300),
+    coordinates,
+    coordinates,
+    st.text(),
+    st.datetimes(),
 )
 
 

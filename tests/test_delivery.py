@@ -72,7 +72,8 @@ def test_stage_job_runs_continuously_and_logs_each_batch(feed, caplog):
         finally:
             job.stop()
     assert column(feed.stage.read(), "msg_offset") == [*range(12), 13]
-    assert [(r["msg_value"], r["reject_reason"]) for r in records(feed.quarantine.read())] == [("oops", "malformed_json")]
+    (set_aside,) = records(feed.quarantine.read())
+    assert (set_aside["msg_value"], set_aside["reject_reason"]) == ("oops", "malformed_json")
     assert "received=13 rejected=1 published=12" in caplog.text
     assert caplog.text.count('"bikeNum"') == 10 + 1
 
@@ -136,7 +137,8 @@ def test_direct_index_keeps_its_run_date_through_a_crash(feed):
     index = open_direct_index(feed.spark, feed.path("index"))
     sink = CrashOnce(index)
     feed.send(GOOD, BAD_TIME, GOOD, at=datetime(2024, 1, 20))
-    crash_then_resume(lambda: ingest.start_direct_index_job(feed.raw, sink, feed.quarantine, feed.run, date(2024, 1, 2)))
+    run_date = date(2024, 1, 2)
+    crash_then_resume(lambda: ingest.start_direct_index_job(feed.raw, sink, feed.quarantine, feed.run, run_date))
     assert column(index.read(), "index_name") == ["bike-data-2024.01.02"] * 2
 
 
@@ -160,7 +162,8 @@ def test_preview_does_not_depend_on_how_the_stream_is_cut(feed):
 
 
 def test_redrive_recovers_nothing_twice(feed):
-    recovered, hopeless = feed.log("recovered", ingest.RECOVERED_RECORD), ingest.open_quarantine(feed.spark, feed.path("no"))
+    recovered = feed.log("recovered", ingest.RECOVERED_RECORD)
+    hopeless = ingest.open_quarantine(feed.spark, feed.path("hopeless"))
     for _ in range(2):
         feed.send(GOOD, payload(porcBattery="87"), "oops")
         await_jobs(ingest.start_record_job(feed.raw, feed.topic("records"), feed.quarantine, feed.run))

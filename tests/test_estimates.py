@@ -16,7 +16,8 @@ from tests.brute_force import simplified
 from tests.builders import records
 from tests.comparison import run_sql
 
-FIXES = f"(SELECT *, {tile(14, 'location.lon', 'location.lat')} FROM indexed_docs WHERE {fix('location.lon', 'location.lat')})"
+POSITION = ("location.lon", "location.lat")
+FIXES = f"(SELECT *, {tile(14, *POSITION)} FROM indexed_docs WHERE {fix(*POSITION)})"
 ARRIVAL_DAY = f"CAST({utc('received_ts')} AS DATE)"
 
 
@@ -47,12 +48,13 @@ def test_sketches_hold_for_a_large_fleet(spark):
         "string(id % 200000) AS bike_num",
         "named_struct('lat', 40.4D, 'lon', -3.7D) AS location",
     )
-    assert [row.bikes for row in estimated_tile_bikes(tile_sketches(documents)).collect()] == pytest.approx([200_000] * 4, rel=0.03)
+    estimates = [row.bikes for row in estimated_tile_bikes(tile_sketches(documents)).collect()]
+    assert estimates == pytest.approx([200_000] * 4, rel=0.03)
 
 
 def test_delay_percentiles_are_close_in_rank(spark, data_dir):
     delay = seconds("date_position", "received_ts")
-    exact = dict(sql_rows(f"SELECT {ARRIVAL_DAY}, list({delay} ORDER BY {delay}) FROM bike_reports GROUP BY 1", data_dir))
+    exact = dict(sql_rows(f"SELECT {ARRIVAL_DAY}, list_sort(list({delay})) FROM bike_reports GROUP BY 1", data_dir))
     found = fleet.approx_delay_percentiles(spark, data_dir).collect()
     assert {row.arrival_day for row in found} == set(exact)
     for day, reports, least, *estimates, greatest in found:
@@ -111,7 +113,11 @@ def test_point_sample_is_fair_whole_and_repeatable(spark, data_dir):
 
 
 def test_simplified_tracks_follow_the_recursive_rule(spark, data_dir):
-    days = sql_rows(f"WITH {TRACK} SELECT bike_num, day, list([lon, lat] ORDER BY ts), list(report_id ORDER BY ts) FROM track GROUP BY 1, 2", data_dir)
+    days = sql_rows(
+        f"""WITH {TRACK}
+            SELECT bike_num, day, list([lon, lat] ORDER BY ts), list(report_id ORDER BY ts) FROM track GROUP BY 1, 2""",
+        data_dir,
+    )
     expected = [
         (bike, day, number, ids[position], *points[position])
         for bike, day, points, ids in days

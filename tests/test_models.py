@@ -6,6 +6,7 @@ import json
 import random
 from collections import Counter
 from datetime import datetime
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -33,8 +34,12 @@ def frame(rows) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
 
+def outcomes(rides: pd.DataFrame) -> list[tuple]:
+    return sorted(zip(rides.bike_num, rides.start_ts, rides.actual))
+
+
 def tiled_rides(data_dir: str, zoom: int) -> pd.DataFrame:
-    ends = f"{tile(zoom, 'start_lon', 'start_lat')}, {tile_x('end_lon', zoom)} AS to_x, {tile_y('end_lat', zoom)} AS to_y"
+    ends = f"{tile(zoom, 'start_lon', 'start_lat')}, {tile_x('end_lon', zoom)} to_x, {tile_y('end_lat', zoom)} to_y"
     return run_sql(f"WITH {RIDES} SELECT *, {ends} FROM rides", data_dir).to_pandas()
 
 
@@ -63,16 +68,17 @@ def test_battery_model_halves_the_error_of_the_mean(spark, request, tables):
     rides = tiled_rides(data_dir, 14).dropna(subset="battery_used")
     learned, later = rides[rides.start_ts < HELD_OUT], rides[rides.start_ts >= HELD_OUT]
     found = frame(models.ride_battery_model(spark, data_dir))
-    assert sorted(zip(found.bike_num, found.start_ts, found.actual)) == sorted(zip(later.bike_num, later.start_ts, later.battery_used))
+    assert outcomes(found) == outcomes(later.assign(actual=later.battery_used))
     assert found.predicted.notna().all()
-    assert (found.actual - found.predicted).abs().mean() <= (found.actual - learned.battery_used.mean()).abs().mean() / 2
+    baseline_error = (found.actual - learned.battery_used.mean()).abs().mean()
+    assert (found.actual - found.predicted).abs().mean() <= baseline_error / 2
 
 
 def test_destination_guesses_beat_the_commonest(spark, large_dir):
     rides = tiled_rides(large_dir, 14).assign(actual=lambda rows: rows.to_x.astype(str) + "/" + rows.to_y.astype(str))
     learned, later = rides[rides.start_ts < HELD_OUT], rides[rides.start_ts >= HELD_OUT]
     found = frame(models.ride_destination_model(spark, large_dir))
-    assert sorted(zip(found.bike_num, found.start_ts, found.actual)) == sorted(zip(later.bike_num, later.start_ts, later.actual))
+    assert outcomes(found) == outcomes(later)
     guesses = found[["guess_1", "guess_2", "guess_3"]]
     assert (guesses.nunique(axis=1) == 3).all() and guesses.isin(set(learned.actual)).all(axis=None)
     baseline = later.actual.isin(learned.actual.value_counts().index[:3]).mean()
@@ -82,7 +88,8 @@ def test_destination_guesses_beat_the_commonest(spark, large_dir):
 def test_streets_are_at_least_as_good_as_each_tiles_commonest(spark, data_dir):
     expected = run_sql(
         f"""WITH streets AS (
-                SELECT DISTINCT report_id, {tile(18, "coord_x", "coord_y")}, {utc("received_ts")} >= TIMESTAMP '{HELD_OUT}' AS later,
+                SELECT DISTINCT report_id, {tile(18, "coord_x", "coord_y")},
+                       {utc("received_ts")} >= TIMESTAMP '{HELD_OUT}' AS later,
                        nullif(trim(lower(nfc_normalize(split_part(address, ',', 1))), ' '), '') AS street
                 FROM bike_reports WHERE {HAS_FIX}),
             commonest AS (
@@ -104,13 +111,14 @@ def test_predictions_neither_peek_at_held_out_answers_nor_depend_on_row_order(sp
     later = F.col("received_ts") >= F.timestamp_seconds(F.lit(1_710_720_000))
     blinded = reports.withColumn("address", F.when(~later, F.col("address"))).repartition(7)
     for predict in (predictors.predict_streets, predictors.predict_battery_use, predictors.guess_destinations):
-        assert sorted(predict(reports, first_day).drop("actual").collect()) == sorted(predict(blinded, first_day).drop("actual").collect())
+        usual, blind = (sorted(predict(rows, first_day).drop("actual").collect()) for rows in (reports, blinded))
+        assert usual == blind
 
 
 def test_predictors_without_training_rides_predict_nothing(spark):
     reports = table(spark, "bike_reports", [report(0, 0), report(1, 100, lat=40.425, battery=78)])
     first_day = datetime(2024, 1, 1).date()
-    assert [(row.actual, row.predicted) for row in predictors.predict_battery_use(reports, first_day).collect()] == [(2, None)]
+    assert [row[-2:] for row in predictors.predict_battery_use(reports, first_day).collect()] == [(2, None)]
     assert [row[-3:] for row in predictors.guess_destinations(reports, first_day).collect()] == [(None, None, None)]
 
 
@@ -126,7 +134,8 @@ def test_van_moves_cancel_every_net_at_the_least_cost(spark, data_dir):
     for (start, end), rides in ride_edges(data_dir).items():
         nets[end] += rides
         nets[start] -= rides
-    moves = {((m.from_x, m.from_y), (m.to_x, m.to_y)): m.bikes for m in models.rebalancing_moves(spark, data_dir).collect()}
+    plan = models.rebalancing_moves(spark, data_dir).collect()
+    moves = {((move.from_x, move.from_y), (move.to_x, move.to_y)): move.bikes for move in plan}
     assert all(nets[origin] > 0 > nets[destination] for origin, destination in moves)
     for (origin, destination), bikes in moves.items():
         nets[origin] -= bikes
@@ -168,13 +177,13 @@ def test_depots_sit_at_their_means_and_beat_the_grid(spark, data_dir):
 
 
 def test_corridors_tell_paths_apart_that_share_their_ends(spark):
-    chance = random.Random(1)
+    blurred = partial(random.Random(1).gauss, sigma=3e-4)
     straight = [(-3.72 + 0.005 * step, 40.42) for step in range(9)]
     detour = [(lon, lat + 0.003 * min(step, 8 - step)) for step, (lon, lat) in enumerate(straight)]
     paths = [straight] * 20 + [detour] * 12 + [straight[::-1]] * 7 + [[(lon, 40.3) for lon, _ in straight]] * 2
     before_midnight = 13.4 * 3600
     reports = [
-        report(ride * 10 + step, before_midnight + step * 120, lon + chance.gauss(0, 3e-4), lat + chance.gauss(0, 3e-4), bike_num=str(ride))
+        report(ride * 10 + step, before_midnight + step * 120, *map(blurred, (lon, lat)), bike_num=str(ride))
         for ride, path in enumerate(paths)
         for step, (lon, lat) in enumerate(path)
     ]

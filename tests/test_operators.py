@@ -24,18 +24,24 @@ from spokeflow.operators.transport import transport_plan
 from tests.brute_force import metres, walk_shares
 from tests.builders import records
 
+EDGE = "source long, target long, weight long"
+
 
 @pytest.fixture(scope="module")
 def sequences():
     """Per key, `t` and `v` in order: one long, dense key, and keys with chunks of one row or none."""
     chance = random.Random(1)
     sizes = {"hot": 400, "sparse": 25, "pair": 2, "single": 1}
-    return {key: [(t, chance.choice([0, 0, 0, 1, 5])) for t in sorted(chance.sample(range(-300, 300), n))] for key, n in sizes.items()}
+    return {
+        key: [(t, chance.choice([0, 0, 0, 1, 5])) for t in sorted(chance.sample(range(-300, 300), size))]
+        for key, size in sizes.items()
+    }
 
 
 @pytest.fixture(scope="module")
 def sequence_rows(spark, sequences):
-    return spark.createDataFrame([(key, *row) for key, rows in sequences.items() for row in rows], "key string, t long, v long")
+    flat = [(key, *row) for key, rows in sequences.items() for row in rows]
+    return spark.createDataFrame(flat, "key string, t long, v long")
 
 
 @pytest.mark.parametrize("width", [1, 4, 50])
@@ -47,7 +53,8 @@ def test_neighbours_equal_a_whole_window(sequences, sequence_rows, width):
         for key, rows in sequences.items()
         for i, (t, _) in enumerate(rows)
     ]
-    assert Counter(map(tuple, found.select("key", "t", "back.t", "previous.t", "ahead.t").collect())) == Counter(expected)
+    rows = found.select("key", "t", "back.t", "previous.t", "ahead.t").collect()
+    assert Counter(map(tuple, rows)) == Counter(expected)
 
 
 @pytest.mark.parametrize("width", [1, 4, 50])
@@ -74,15 +81,25 @@ def test_median_is_exact(sequences, sequence_rows, value):
 
 def test_numbering_equals_a_sort(sequences, sequence_rows):
     found = numbered(sequence_rows, ["key"], F.col("v"), ["t"], "place").select("key", "place", "t")
-    expected = [(key, i + 1, t) for key, rows in sequences.items() for i, (t, _) in enumerate(sorted(rows, key=lambda r: r[::-1]))]
+    expected = [
+        (key, place, t)
+        for key, rows in sequences.items()
+        for place, (t, _) in enumerate(sorted(rows, key=lambda row: row[::-1]), 1)
+    ]
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
 def test_known_tiles_and_geohashes(spark):
-    places = spark.createDataFrame([(-5.6, 42.6), (10.40744, 57.64911), (180.0, 90.0), (-1e-300, 0.0)], "lon double, lat double")
+    known = {
+        (-5.6, 42.6): ("ezs42", "ezs42e", 1, 1),
+        (10.40744, 57.64911): ("u4pru", "u4pruy", 2, 1),
+        (180.0, 90.0): ("zzzzz", "zzzzzz", 3, 0),
+        (-1e-300, 0.0): ("ebpbp", "ebpbpb", 2, 2),
+    }
+    places = spark.createDataFrame(list(known), "lon double, lat double")
     hashes = [geohash(*geohash_cell("lon", "lat", length), length) for length in (5, 6)]
     found = [tuple(row) for row in places.select(*hashes, *tile("lon", "lat", 2)).collect()]
-    assert found == [("ezs42", "ezs42e", 1, 1), ("u4pru", "u4pruy", 2, 1), ("zzzzz", "zzzzzz", 3, 0), ("ebpbp", "ebpbpb", 2, 2)]
+    assert found == list(known.values())
 
 
 @pytest.fixture(scope="module")
@@ -127,22 +144,24 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(3).sample(range(1000, 1600), 600)
     edges = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(10, 90)), (1, 2), (2, 3), (3, 1), (1, 3), (5, 5)]
     expected = {node: 1000 for node in range(1001, 1600)} | {node: 10 for node in range(11, 90)} | {2: 1, 3: 1}
-    assert sorted(map(tuple, component_roots(spark.createDataFrame(edges, "a long, b long")).collect())) == sorted(expected.items())
+    roots = component_roots(spark.createDataFrame(edges, "a long, b long"))
+    assert sorted(map(tuple, roots.collect())) == sorted(expected.items())
 
 
 def test_walk_shares_are_right_across_blocks(spark):
     chance = random.Random(4)
     edges = Counter({(node, node // 10 * 10 + chance.randrange(10)): 20 for node in range(28) for _ in range(2)})
     edges.update({(3, 15): 1, (12, 27): 2, (21, 40): 1, (50, 50): 1})
-    rows = spark.createDataFrame([(*edge, weight) for edge, weight in edges.items()], "source long, target long, weight long")
+    rows = spark.createDataFrame([(*edge, weight) for edge, weight in edges.items()], EDGE)
     found = dict(stationary_shares(rows, lambda node: F.floor(node / 10)).collect())
     assert found == pytest.approx(walk_shares(edges), rel=1e-5)
 
 
 def test_communities_that_straddle_blocks_are_found_whole(spark):
     cliques = [range(0, 6), range(6, 12), range(12, 20)]
-    edges = [(a, b, 3) for clique in cliques for a, b in permutations(clique, 2)] + [(5, 6, 1), (11, 12, 1), (30, 30, 4)]
-    rows = spark.createDataFrame(edges, "source long, target long, weight long")
+    edges = [(a, b, 3) for clique in cliques for a, b in permutations(clique, 2)]
+    edges += [(5, 6, 1), (11, 12, 1), (30, 30, 4)]
+    rows = spark.createDataFrame(edges, EDGE)
     found = dict(communities(rows, lambda node, level: F.shiftright(node, 3 + 2 * level)).collect())
     assert found == {node: clique[0] for clique in cliques for node in clique} | {30: 30}
 
@@ -164,7 +183,8 @@ def test_transport_plan_is_the_cheapest(spark, seed):
     cells = random.Random(seed).sample([(x, y) for x in range(9) for y in range(9)], 10)
     nets = dict(zip(cells, [3, 2, 1, 1, -1, -1, -2, -2, -1, 0]))
     sent, received = ([cell for cell, net in nets.items() for _ in range(sign * net)] for sign in (1, -1))
-    assert plan_cost(spark, nets) == pytest.approx(min(sum(map(math.dist, sent, order)) for order in permutations(received)))
+    cheapest = min(sum(map(math.dist, sent, order)) for order in permutations(received))
+    assert plan_cost(spark, nets) == pytest.approx(cheapest)
 
 
 def test_transport_plan_in_parts_stays_near_the_cheapest(spark):
@@ -175,7 +195,8 @@ def test_transport_plan_in_parts_stays_near_the_cheapest(spark):
 
 
 def test_sites_are_added_until_there_are_enough_or_one_per_place(spark):
-    places = spark.createDataFrame([(0.1, 0.3, 3), (0.1, 0.3000001, 1), (5.0, 5.0, 2)], "lon double, lat double, weight long")
+    rows = [(0.1, 0.3, 3), (0.1, 0.3000001, 1), (5.0, 5.0, 2)]
+    places = spark.createDataFrame(rows, "lon double, lat double, weight long")
     deserted = [Site(1.0, 1.0), Site(90.0, 90.0)]
     assert settle_sites(places, deserted, 8, 0.76, 1e-4) == [((0.1, 0.3), 3), ((0.1, 0.3000001), 1), ((5.0, 5.0), 2)]
     assert [points for _, points in settle_sites(places, deserted, 2, 0.76, 1e-4)] == [4, 2]

@@ -60,7 +60,10 @@ def test_a_table_deletes_only_what_it_wrote_itself(spark, tmp_path):
 
 
 def test_a_keyed_table_folds_its_folders_and_skips_redone_batches(spark, tmp_path):
-    totals = KeyedTable(spark, str(tmp_path), SCHEMA, lambda rows: rows.groupBy("part").agg(F.sum("n").alias("n")), "part", 2)
+    def add_up(rows):
+        return rows.groupBy("part").agg(F.sum("n").alias("n"))
+
+    totals = KeyedTable(spark, str(tmp_path), SCHEMA, add_up, "part", max_folders=2)
     for number in (0, 1, 1, 2, 3):
         totals.write(spark.createDataFrame([("a", 1), ("a", 10)], SCHEMA), Batch("job", number))
     assert records(totals.read()) == [dict(part="a", n=44)]
@@ -143,7 +146,8 @@ def test_a_replay_comes_in_order(spark, tmp_path):
 
 def test_intermediate_results_go_to_the_shared_folder_and_only_small_ones_are_broadcast(spark):
     def hinted(limit: int) -> bool:
-        return "broadcast" in broadcast_if_small(spark.range(100), limit=limit)._jdf.queryExecution().analyzed().toString()
+        lookup = broadcast_if_small(spark.range(100), limit=limit)
+        return "broadcast" in lookup._jdf.queryExecution().analyzed().toString()
 
     assert hinted(100) and not hinted(99)
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
