@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from spokeflow.fleet.trackers import delay, report_faults
 from spokeflow.functions.geo import between_points
 from spokeflow.functions.times import DAY, SECOND, utc_day
 from spokeflow.operators.ranking import numbered
-from spokeflow.sources.workspace import materialize
+from spokeflow.sources.workspace import materialize_measured
 from spokeflow.telemetry.tracks import MAX_SPEED_M_S, battery_used, is_moving, track_with_neighbours
 
 # Each sign of trouble, and what too much of it suggests.
@@ -20,13 +21,16 @@ SIGNS = {
     "reports": "faulty tracker",
     "missing_fixes": "faulty tracker",
     "unreadable_values": "faulty tracker",
+    "jumps": "faulty tracker",
     "clock_faults": "tampering",
-    "jumps": "tampering",
     "standing_drain": "tampering",
     "ridden_m": "theft",
     "unridden_m": "theft",
 }
 
+# Any report can go wrong by chance, so these only count beyond what that many reports would bring.
+_PER_REPORT = ("missing_fixes", "unreadable_values", "jumps", "clock_faults", "standing_drain")
+
 _DRIFT_M = 300
 _BINS_PER_DOUBLING = 4
 
@@ -44,20 +48,23 @@ def bike_day_signs(reports: DataFrame) -> DataFrame:
         (faults["bad_battery"] | faults["odd_flag"]).cast("int").alias("unreadable_values"),
         (faults["ahead"] | (delay() > 30 * DAY)).cast("int").alias("clock_faults"),
     ).distinct()
-    before, point = F.col("before"), F.col("point")
-    metres, moving = between_points(before, point), is_moving(before, point)
+
+    before, point, metres, moving = (F.col(name) for name in ("before", "point", "metres", "moving"))
+    steps = track_with_neighbours(dated, "battery", "day", before=-1).withColumns(
+        {"metres": between_points(before, point), "moving": is_moving(before, point)}
+    )
+    displaced = ~moving & (metres > _DRIFT_M)
     too_fast = metres > MAX_SPEED_M_S * (point.t - before.t) / SECOND
-    drain = F.greatest(battery_used(before, point), F.lit(0))
-    of_steps = track_with_neighbours(dated, "battery", "day", before=-1).select(
+    of_steps = steps.select(
         "bike_num",
         "day",
-        (too_fast & (metres > _DRIFT_M)).cast("int").alias("jumps"),
-        F.when(~moving & (metres <= _DRIFT_M), drain).alias("standing_drain"),
+        (displaced & too_fast).cast("int").alias("jumps"),
+        F.when(~moving & ~displaced, F.greatest(battery_used(before, point), F.lit(0))).alias("standing_drain"),
         F.when(moving, F.floor(metres)).alias("ridden_m"),
-        F.when(~moving & ~too_fast & (metres > _DRIFT_M), F.floor(metres)).alias("unridden_m"),
+        F.when(displaced & ~too_fast, F.floor(metres)).alias("unridden_m"),
     )
     both = of_reports.unionByName(of_steps, allowMissingColumns=True)
-    return both.groupBy("bike_num", "day").agg(*[F.coalesce(F.sum(s), F.lit(0)).alias(s) for s in SIGNS])
+    return both.groupBy("bike_num", "day").agg(*[F.coalesce(F.sum(sign), F.lit(0)).alias(sign) for sign in SIGNS])
 
 
 def anomaly_scores(reports: DataFrame) -> DataFrame:
@@ -67,34 +74,57 @@ def anomaly_scores(reports: DataFrame) -> DataFrame:
     logarithm of the share of days that have at least as much of it, and the score is their sum. It
     needs no labels and no common scale, and one extreme tracker does not make the others look normal.
     """
-    days = materialize(bike_day_signs(reports))
-    surprises = [
-        F.struct(F.coalesce(F.get(F.lit(table), _bin(sign)), F.lit(0.0)).alias("surprise"), F.lit(sign).alias("sign"))
-        for sign, table in _learn_surprises(days).items()
-    ]
-    suggestion = F.create_map(*[F.lit(text) for pair in SIGNS.items() for text in pair])
+    days, rates = materialize_measured(
+        bike_day_signs(reports), **{sign: F.sum(sign) / F.sum("reports") for sign in _PER_REPORT}
+    )
+    bins = {sign: _bin(_excess(sign, rates[sign] or 0.0) if sign in rates else F.col(sign)) for sign in SIGNS}
+    surprises = {sign: F.get(F.lit(table), bins[sign]) for sign, table in _learn_surprises(days, bins).items()}
+    named = [F.struct(surprise.alias("surprise"), F.lit(sign).alias("sign")) for sign, surprise in surprises.items()]
+    greatest = F.greatest(*named)
+    suggestions = F.create_map(*[F.lit(text) for pair in SIGNS.items() for text in pair])
     scored = days.withColumns(
-        {"score": F.round(sum(s.surprise for s in surprises), 2), "main_sign": F.greatest(*surprises).sign}
-    ).withColumn("suggests", suggestion[F.col("main_sign")])
+        {
+            "score": F.round(sum(surprises.values()), 2),
+            "main_sign": F.when(greatest.surprise > 0, greatest.sign),
+        }
+    ).withColumn("suggests", suggestions[F.col("main_sign")])
     # Most days share a few low scores, so ties are split by a hash to keep the ranking parallel.
     bucket = F.struct((-F.col("score")).alias("score"), F.pmod(F.hash("bike_num", "day"), F.lit(64)).alias("lot"))
     ranked = numbered(scored, [], bucket, ["day", "bike_num"], "anomaly_rank")
     return ranked.select("anomaly_rank", "bike_num", "day", "score", "main_sign", "suggests", *SIGNS)
 
 
-def _bin(sign: str) -> Column:
-    return F.floor(F.log2(F.col(sign) + 1) * _BINS_PER_DOUBLING).cast("int")
+def _excess(sign: str, rate: float) -> Column:
+    """By about how many standard deviations a count exceeds what the fleet's rate would give."""
+    expected = rate * F.col("reports")
+    return F.greatest((F.col(sign) - expected) / F.sqrt(expected + 1), F.lit(0.0))
+
 
+def _bin(amount: Column) -> Column:
+    return F.floor(F.log2(amount + 1) * _BINS_PER_DOUBLING).cast("int")
 
-def _learn_surprises(days: DataFrame) -> dict[str, list[float]]:
+
+def _learn_surprises(days: DataFrame, bins: dict[str, Column]) -> dict[str, list[float]]:
     """For each sign, the surprise of each bin. A 64-bit count has at most 256 bins."""
-    binned = days.select(*[_bin(sign).alias(sign) for sign in SIGNS]).unpivot([], list(SIGNS), "sign", "bin")
+    binned = days.select(*[number.alias(sign) for sign, number in bins.items()]).unpivot([], list(bins), "sign", "bin")
     histograms: dict[str, dict[int, int]] = defaultdict(dict)
     for sign, number, count in binned.groupBy("sign", "bin").count().collect():
         histograms[sign][number] = count
-    tables = {}
-    for sign in SIGNS:
-        counts = histograms[sign] or {0: 1}
-        at_least = [sum(n for b, n in counts.items() if b >= low) for low in range(max(counts) + 1)]
-        tables[sign] = [math.log(at_least[0] / n) for n in at_least]
-    return tables
+    return {sign: _surprises(histograms[sign] or {0: 1}) for sign in bins}
+
+
+def _surprises(counts: dict[int, int]) -> list[float]:
+    """Counting alone cannot tell how far beyond all other days the rarest ones lie.
+
+    So for a sign that ordinary days have too, the fall from the top quarter of days to the top
+    twentieth is carried on as an exponential tail.
+    """
+    at_least = [sum(count for number, count in counts.items() if number >= low) for low in range(max(counts) + 1)]
+    counted = [math.log(at_least[0] / count) for count in at_least]
+    amounts = [2 ** (number / _BINS_PER_DOUBLING) for number in range(len(counted))]
+    common, rare = (bisect_right(counted, math.log(one_in)) - 1 for one_in in (4, 20))
+    if common == 0 or common == rare:
+        return counted
+    slope = (counted[rare] - counted[common]) / (amounts[rare] - amounts[common])
+    tail = [counted[rare] + slope * (amount - amounts[rare]) for amount in amounts[rare:]]
+    return counted[:rare] + list(map(max, counted[rare:], tail))

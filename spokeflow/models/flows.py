@@ -18,6 +18,9 @@ from spokeflow.telemetry.tracks import rides
 
 FLOW_ZOOM = 15
 
+# From plain modularity down to 0, at which all tiles that rides connect form one region.
+_RESOLUTIONS = (1.0, 0.7, 0.5, 0.25, 0.0)
+
 
 def _node(point: Column) -> Column:
     return F.shiftleft(tile_x(point.lon, FLOW_ZOOM).cast("bigint"), FLOW_ZOOM) + tile_y(point.lat, FLOW_ZOOM)
@@ -69,20 +72,19 @@ def drift_shares(graph: RideGraph, damping: float = 0.85) -> DataFrame:
     return shares.fillna(0).select(_x("node").alias("x"), _y("node").alias("y"), "departures", "share")
 
 
-def service_regions(graph: RideGraph, resolution: float = 0.7) -> DataFrame:
+def service_regions(graph: RideGraph, min_staying: float = 0.6) -> DataFrame:
     """Each tile's region, named after its least tile, and the share of the region's rides that stay.
 
-    The resolution is below plain modularity's 1, which cuts a compact town into regions so small
-    that most rides leave them.
+    Plain modularity cuts a compact town into regions so small that most rides leave them. So the
+    resolution is lowered until `min_staying` of all rides end in the region in which they start.
     """
-    regions = materialize(communities(graph.edges, graph.block_of, resolution))
-    trips = graph.edges.join(regions.toDF("source", "community"), "source").join(
-        regions.toDF("target", "reached"), "target"
-    )
-    staying = F.sum(F.when(F.col("community") == F.col("reached"), F.col("weight")).otherwise(0))
-    traffic = trips.groupBy("community").agg(
-        F.sum("weight").alias("region_rides"), (staying / F.sum("weight")).alias("share_staying")
-    )
+    for resolution in _RESOLUTIONS:
+        regions = materialize(communities(graph.edges, graph.block_of, resolution))
+        traffic, overall = materialize_measured(
+            _region_traffic(graph.edges, regions), staying=F.sum("staying") / F.sum("region_rides")
+        )
+        if overall["staying"] is None or overall["staying"] >= min_staying:
+            break
     sizes = regions.groupBy("community").agg(F.count("*").alias("region_tiles"))
     return regions.join(sizes.join(traffic, "community", "left"), "community").select(
         _x("node").alias("x"),
@@ -91,10 +93,17 @@ def service_regions(graph: RideGraph, resolution: float = 0.7) -> DataFrame:
         _y("community").alias("region_y"),
         "region_tiles",
         F.coalesce("region_rides", F.lit(0)).alias("region_rides"),
-        "share_staying",
+        (F.col("staying") / F.col("region_rides")).alias("share_staying"),
     )
 
 
+def _region_traffic(edges: DataFrame, regions: DataFrame) -> DataFrame:
+    """The rides that start in each region, and how many of them are `staying` in it."""
+    trips = edges.join(regions.toDF("source", "community"), "source").join(regions.toDF("target", "reached"), "target")
+    staying = F.when(F.col("community") == F.col("reached"), F.col("weight")).otherwise(0)
+    return trips.groupBy("community").agg(F.sum("weight").alias("region_rides"), F.sum(staying).alias("staying"))
+
+
 def van_moves(reports: DataFrame) -> DataFrame:
     """The shortest moves that take bikes from tiles where rides left them to those that lost them."""
     balances = ride_ends(rides(reports), FLOW_ZOOM).groupBy("x", "y").agg(F.sum("change").alias("net"))

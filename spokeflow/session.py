@@ -4,20 +4,40 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every column expression doubles the time that a plan takes to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# A large fleet's streaming state does not fit on the executors' heaps.
+_CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
 
 def build_session(
     app_name: str = "spokeflow", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session; without `master`, it is the one that spark-submit was given."""
-    builder = SparkSession.builder.appName(app_name).config(map=DEFAULT_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or join a session. The master and SQL settings that spark-submit was given stay."""
+    builder = SparkSession.builder.appName(app_name).config(map=_STARTUP_SETTINGS | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in (_SQL_DEFAULTS if is_local(spark) else _SQL_DEFAULTS | _CLUSTER_DEFAULTS).items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+    return spark

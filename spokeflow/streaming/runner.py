@@ -114,7 +114,8 @@ def await_jobs(*queries: StreamingQuery, poll_seconds: int = 5) -> Counter:
             ended = query.awaitTermination(poll_seconds)
             for progress in query.recentProgress:
                 if progress.batchId > last_logged and (counters := _counters(progress)):
-                    log.warning("%s batch %d left out: %s", query.name, progress.batchId, dict(counters))
+                    level = logging.WARNING if counters["behind_watermark"] else logging.INFO
+                    log.log(level, "%s batch %d left out: %s", query.name, progress.batchId, dict(counters))
                     totals.update(counters)
                     last_logged = progress.batchId
             if not ended:

@@ -193,6 +193,12 @@ def test_corridors_tell_paths_apart_that_share_their_ends(spark):
         assert np.array(json.loads(row.line)["coordinates"])[::3] == pytest.approx(np.array(path[::4]), abs=4e-4)
 
 
+def test_a_flooding_tracker_ranks_first(spark, large_dir):
+    flooding = run_sql("SELECT mode(bike_num) FROM bike_reports", large_dir)[0][0].as_py()
+    first = models.tracker_anomaly_scores(spark, large_dir).where("anomaly_rank <= 10").collect()
+    assert {(row.bike_num, row.main_sign) for row in first} == {(flooding, "reports")}
+
+
 def test_planted_troubles_rank_first_with_their_cause(spark):
     reports = []
     for bike in range(40):
