@@ -5,18 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.geo import between_points
 from spokeflow.functions.times import local_time
 from spokeflow.operators.sequences import Runs, StepTotal
 from spokeflow.sources.workspace import materialize_measured
-from spokeflow.telemetry.tracks import (
-    battery_used,
-    day_chunk,
-    is_moving,
-    plausible_battery,
-    readings,
-    track_with_neighbours,
-)
+from spokeflow.telemetry.tracks import battery_used, day_chunk, plausible_battery, readings, track_with_moves
 
 
 def recharges(reports: DataFrame, min_gain: int = 20) -> DataFrame:
@@ -53,13 +45,12 @@ def recharges(reports: DataFrame, min_gain: int = 20) -> DataFrame:
 
 def drain_by_bike(reports: DataFrame, min_km: float = 5, worn_factor: float = 1.5) -> DataFrame:
     """Battery used per kilometre by each bike that has been ridden enough, against the fleet's."""
-    before, point = F.col("before"), F.col("point")
-    used = battery_used(before, point)
+    used = battery_used(F.col("before"), F.col("point"))
+    counted_m = F.when(used.isNotNull(), F.col("moved_m"))
     bikes, fleet = materialize_measured(
-        track_with_neighbours(reports, "battery", before=-1)
-        .where(used.isNotNull() & is_moving(before, point))
+        track_with_moves(reports, "battery")
         .groupBy("bike_num")
-        .agg((F.sum(between_points(before, point)) / 1000).alias("km"), F.sum(used).alias("battery_used")),
+        .agg((F.sum(counted_m) / 1000).alias("km"), F.sum(used).alias("battery_used")),
         per_km=F.sum("battery_used") / F.sum("km"),
     )
     return (

@@ -9,14 +9,9 @@ from spokeflow.functions.columns import floor_div
 from spokeflow.functions.times import DAY, HOUR, MINUTE, day_of
 from spokeflow.operators.polygons import ZoneIndex
 from spokeflow.operators.ranking import numbered
+from spokeflow.operators.sequences import with_near_neighbour
 from spokeflow.sources.workspace import materialize
-from spokeflow.telemetry.tracks import (
-    LOW_BATTERY,
-    POSITION_LIFETIME,
-    day_chunk,
-    day_end_points,
-    track_with_neighbours,
-)
+from spokeflow.telemetry.tracks import LOW_BATTERY, POSITION_LIFETIME, day_chunk, day_end_points, track
 
 NO_DISTRICT = -1
 
@@ -56,9 +51,9 @@ def parking_violations(reports: DataFrame, zones: DataFrame) -> DataFrame:
 
 def district_supply(reports: DataFrame, zones: DataFrame) -> DataFrame:
     """Bike-hours per district and day. A point holds until the next one, or until it goes stale."""
-    points = track_with_neighbours(reports, "battery", after=1)
+    points = with_near_neighbour(track(reports, "battery"), "bike_num", "t", DAY, POSITION_LIFETIME, [], "after")
     stays = with_district(points, zones_of_kind(zones, "district")).withColumn(
-        "until", F.least("after.t", F.col("t") + POSITION_LIFETIME)
+        "until", F.coalesce("after.t", F.col("t") + POSITION_LIFETIME)
     )
     midnight = F.col("day") * DAY
     held = (F.least("until", midnight + DAY) - F.greatest("t", midnight)).cast("double")

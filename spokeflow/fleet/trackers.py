@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.columns import floor_div
 from spokeflow.functions.geo import has_fix
 from spokeflow.functions.times import HOUR, SECOND, local_micros, utc_day
 from spokeflow.operators.ranking import exact_median
-from spokeflow.operators.sequences import with_neighbours
+from spokeflow.operators.sequences import longest_gaps
 from spokeflow.telemetry.tracks import plausible_battery
 
 # A frequent-items sketch of this size is off by under 0.2% of the rows that it has seen.
@@ -70,12 +69,8 @@ def tracker_health(reports: DataFrame) -> DataFrame:
     medians = exact_median(deliveries, ["bike_num"], "delay", bucket_bits=20)
     # Doubled rows change no set of times, so these two need not wait for the distinct deliveries.
     positions = named.groupBy("bike_num").agg(F.count_distinct("date_position").alias("positions"))
-    arrivals = named.select("bike_num", F.unix_micros("received_ts").alias("heard")).distinct()
-    silences = (
-        with_neighbours(arrivals, ["bike_num"], "heard", floor_div("heard", 6 * HOUR), ["heard"], before=-1)
-        .groupBy("bike_num")
-        .agg(F.max(F.col("heard") - F.col("before.heard")).alias("silence"), F.max("heard").alias("last_heard"))
-    )
+    arrivals = named.withColumn("heard", F.unix_micros("received_ts"))
+    silences = longest_gaps(arrivals, "bike_num", "heard", 6 * HOUR)
     clock = reports.select(F.unix_micros(F.max("received_ts"))).scalar()
     return (
         counts.join(medians, "bike_num")
@@ -87,8 +82,8 @@ def tracker_health(reports: DataFrame) -> DataFrame:
             (F.col("reports") - F.col("positions")).alias("resent"),
             "no_fix",
             (F.col("median") / SECOND).alias("median_delay_s"),
-            F.when(F.col("reports") > 1, F.coalesce("silence", F.lit(0)) / SECOND).alias("longest_silence_s"),
-            ((clock - F.col("last_heard")) / SECOND).alias("silent_for_s"),
+            F.when(F.col("reports") > 1, F.coalesce("gap", F.lit(0)) / SECOND).alias("longest_silence_s"),
+            ((clock - F.col("last")) / SECOND).alias("silent_for_s"),
         )
     )
 

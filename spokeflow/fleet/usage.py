@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.fleet.districts import with_district, zones_of_kind
-from spokeflow.functions.geo import between_points, tile
+from spokeflow.functions.geo import tile
 from spokeflow.functions.times import SECOND, day_of, hour_of_day, local_time
 from spokeflow.operators.ranking import exact_median
 from spokeflow.sources.workspace import materialize
-from spokeflow.telemetry.tracks import battery_used, is_moving, plausible_battery, rides, track_with_neighbours
+from spokeflow.telemetry.tracks import battery_used, plausible_battery, rides, track_with_moves
 
 ALL = -1
 
@@ -91,18 +91,16 @@ def usage_rollup(reports: DataFrame) -> DataFrame:
 
 def daily_summary(reports: DataFrame) -> DataFrame:
     """Each bike's day. A step over midnight belongs to the day on which it ends."""
-    before, point = F.col("before"), F.col("point")
-    moving = is_moving(before, point)
     battery = F.when(plausible_battery(), F.col("battery"))
     return (
-        track_with_neighbours(reports, "battery", "bike_in_station", before=-1)
+        track_with_moves(reports, "battery", "bike_in_station")
         .groupBy("bike_num", day_of("t").alias("report_day"))
         .agg(
             F.count("*").alias("points"),
             local_time(F.min("t")).alias("first_ts"),
             local_time(F.max("t")).alias("last_ts"),
-            F.sum(F.when(moving, between_points(before, point)).otherwise(0)).alias("distance_m"),
-            (F.sum(F.when(moving, point.t - before.t).otherwise(0)) / SECOND).alias("moving_seconds"),
+            F.sum(F.coalesce("moved_m", F.lit(0))).alias("distance_m"),
+            (F.sum(F.coalesce(F.col("t") - F.col("before.t"), F.lit(0))) / SECOND).alias("moving_seconds"),
             F.min(battery).alias("min_battery"),
             F.max(battery).alias("max_battery"),
             (F.max_by("bike_in_station", "t") == 1).alias("ends_docked"),

@@ -15,6 +15,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from spokeflow.functions.columns import floor_div
+
 
 def with_neighbours(
     rows: DataFrame,
@@ -49,6 +51,44 @@ def with_neighbours(
     )
 
 
+def with_near_neighbour(
+    rows: DataFrame, key: str, order: str, width: int, reach: int, columns: Sequence[str], name: str
+) -> DataFrame:
+    """Add the next row as the struct `name`, if `order` is at most `reach` further on there.
+
+    A negative `reach` looks for the previous row. Unlike `with_neighbours`, this takes one pass:
+    chunks are `width` long, and rows within reach of another chunk are lent to it.
+    """
+    own = floor_div(order, width)
+    window = Window.partitionBy(key, "_chunk").orderBy(order)
+    neighbour = F.lead(F.struct(order, *columns), 1 if reach > 0 else -1).over(window)
+    return (
+        rows.withColumn("_chunk", F.explode(F.sequence(own, floor_div(F.col(order) - reach, width))))
+        .withColumn(name, neighbour)
+        .where(F.col("_chunk") == own)
+        .withColumn(name, F.when(F.abs(F.col(name)[order] - F.col(order)) <= abs(reach), F.col(name)))
+        .drop("_chunk")
+    )
+
+
+def longest_gaps(rows: DataFrame, key: str, order: str, width: int) -> DataFrame:
+    """Per key: the `last` value of `order`, and the longest `gap` between two, or null if it has one."""
+
+    def gap_before(start: str, end: str, *part: str) -> Column:
+        return F.col(start) - F.lag(end).over(Window.partitionBy(key, *part).orderBy(start))
+
+    chunks = (
+        rows.select(key, order)
+        .distinct()
+        .withColumn("_chunk", floor_div(order, width))
+        .withColumn("gap", gap_before(order, order, "_chunk"))
+        .groupBy(key, "_chunk")
+        .agg(F.min(order).alias("first"), F.max(order).alias("last"), F.max("gap").alias("gap"))
+    )
+    gaps = chunks.withColumn("gap", F.greatest("gap", gap_before("first", "last")))
+    return gaps.groupBy(key).agg(F.max("last").alias("last"), F.max("gap").alias("gap"))
+
+
 @dataclass(frozen=True)
 class StepTotal:
     """A value of each step inside a run, folded by 'sum', 'min' or 'max'. Nulls are skipped."""

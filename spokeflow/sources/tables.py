@@ -21,7 +21,7 @@ SCHEMAS = {
 
 # Compressed bytes of messages: the most for one core in one micro-batch, the least for which Spark
 # starts a task by itself, and the least that are worth a task, as decoding takes longer than reading.
-_BATCH_BYTES = 128 * 2**20
+_BATCH_BYTES = 32 * 2**20
 _SPLIT_BYTES = 3 * 2**20
 _TASK_BYTES = 2**18
 

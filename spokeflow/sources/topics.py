@@ -76,6 +76,7 @@ class KafkaTopic:
     brokers: str
     name: str
     options: dict[str, str] = field(default_factory=dict)
+    format: str = "kafka"
 
     def source_options(self, from_latest: bool = False) -> dict[str, str]:
         return {
@@ -92,15 +93,15 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.brokers, "topic": self.name} | client
 
     def read(self) -> DataFrame:
-        return from_kafka(self.spark.read.format("kafka").options(**self.source_options()).load())
+        return from_kafka(self.spark.read.format(self.format).options(**self.source_options()).load())
 
     def stream(self, checkpoint: str, from_latest: bool = False) -> DataFrame:
         """Spark saves the starting offsets in the checkpoint, so they apply only once."""
-        reader = self.spark.readStream.format("kafka").options(**self.source_options(from_latest))
+        reader = self.spark.readStream.format(self.format).options(**self.source_options(from_latest))
         return from_kafka(reader.load())
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        to_kafka(rows).write.format("kafka").options(**self.sink_options()).save()
+        to_kafka(rows).write.format(self.format).options(**self.sink_options()).mode("append").save()
 
 
 Topic = FolderTopic | KafkaTopic

@@ -17,7 +17,7 @@ from spokeflow.functions.columns import ColumnOrName, as_column, floor_div
 from spokeflow.functions.geo import between_points, has_fix
 from spokeflow.functions.times import DAY, HOUR, SECOND, day_of, local_micros
 from spokeflow.operators.ranking import last_rows
-from spokeflow.operators.sequences import Runs, StepTotal, with_neighbours
+from spokeflow.operators.sequences import Runs, StepTotal, with_near_neighbour, with_neighbours
 
 MAX_STEP = 600 * SECOND
 MIN_SPEED_M_S = 1
@@ -96,6 +96,17 @@ def is_moving(earlier: Column, later: Column) -> Column:
     return (duration <= MAX_STEP) & speed.between(MIN_SPEED_M_S, MAX_SPEED_M_S)
 
 
+def track_with_moves(reports: DataFrame, *columns: str) -> DataFrame:
+    """`track`, with `moved_m` and the point `before` where a moving step leads to the `point`."""
+    fields = ["lon", "lat", *columns]
+    points = with_near_neighbour(track(reports, *columns), "bike_num", "t", DAY, -MAX_STEP, fields, "before")
+    before, point = F.col("before"), F.struct("t", *fields)
+    moving = is_moving(before, point)
+    return points.withColumns(
+        {"point": point, "before": F.when(moving, before), "moved_m": F.when(moving, between_points(before, point))}
+    )
+
+
 def moving_runs(columns: Sequence[str] = ()) -> Runs:
     """Runs of moving steps. Those with at least two points are rides."""
     distance = {"distance_m": StepTotal("sum", between_points)}

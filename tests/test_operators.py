@@ -18,7 +18,7 @@ from spokeflow.operators.components import component_roots
 from spokeflow.operators.kmeans import Site, settle_sites
 from spokeflow.operators.markov import stationary_shares
 from spokeflow.operators.ranking import exact_median, numbered
-from spokeflow.operators.sequences import Runs, StepTotal, with_neighbours
+from spokeflow.operators.sequences import Runs, StepTotal, longest_gaps, with_near_neighbour, with_neighbours
 from spokeflow.operators.spatial import join_within, with_nearest_candidates
 from spokeflow.operators.transport import transport_plan
 from tests.brute_force import metres, walk_shares
@@ -57,6 +57,24 @@ def test_neighbours_equal_a_whole_window(sequences, sequence_rows, width):
     assert Counter(map(tuple, rows)) == Counter(expected)
 
 
+@pytest.mark.parametrize(("width", "reach"), [(4, 3), (4, -4), (50, -20), (5, 30)])
+def test_near_neighbours_stop_at_the_reach(sequences, sequence_rows, width, reach):
+    expected = []
+    for key, rows in sequences.items():
+        times = sorted((t for t, _ in rows), reverse=reach < 0)
+        for t, other in zip(times, [*times[1:], math.inf]):
+            expected.append((key, t, other if abs(other - t) <= abs(reach) else None))
+    found = with_near_neighbour(sequence_rows, "key", "t", width, reach, [], "near").select("key", "t", "near.t")
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
+
+
+@pytest.mark.parametrize("width", [3, 1000])
+def test_longest_gaps_within_and_between_chunks(sequences, sequence_rows, width):
+    times = {key: [t for t, _ in rows] for key, rows in sequences.items()}
+    expected = {(key, values[-1], max(np.diff(values).tolist(), default=None)) for key, values in times.items()}
+    assert set(map(tuple, longest_gaps(sequence_rows.union(sequence_rows), "key", "t", width).collect())) == expected
+
+
 @pytest.mark.parametrize("width", [1, 4, 50])
 def test_runs_equal_a_single_pass(sequences, sequence_rows, width):
     gaps = {fold: StepTotal(fold, lambda a, b: b.t - a.t) for fold in ("sum", "min", "max")}
