@@ -99,7 +99,7 @@ def fan_out(spark: SparkSession, run: Run, source: Topic, stage: Topic, records:
 @command
 def archive(spark: SparkSession, run: Run, source: Topic, table: str, quarantine: str) -> None:
     """Append raw reports to the archive that the fleet reports read."""
-    reports = BatchLog(spark, table, schemas.ARCHIVED_REPORT)
+    reports = ingest.open_archive(spark, table)
     await_jobs(ingest.start_archive_job(source, reports, _quarantine(spark, quarantine), run))
 
 
@@ -195,9 +195,9 @@ def dedup(spark: SparkSession, run: Run, source: Topic, table: str, quarantine:
 
 @command
 def redrive(spark: SparkSession, run: Run, quarantine: str, table: str, still_rejected: str) -> None:
-    """Retry quarantined raw messages leniently, each of them once."""
-    source, recovered = ingest.open_quarantine(spark, quarantine), BatchLog(spark, table, ingest.RECOVERED_RECORD)
-    await_jobs(ingest.start_redrive_job(source, recovered, _quarantine(spark, still_rejected), run))
+    """Retry quarantined raw messages leniently, each of them once, and archive those that pass."""
+    source, reports = ingest.open_quarantine(spark, quarantine), ingest.open_archive(spark, table)
+    await_jobs(ingest.start_redrive_job(source, reports, _quarantine(spark, still_rejected), run))
 
 
 @command

@@ -35,14 +35,16 @@ def stranded_bikes(reports: DataFrame, *columns: str) -> DataFrame:
 def parking_violations(reports: DataFrame, zones: DataFrame) -> DataFrame:
     """Undocked bikes that ended a day `outside` the service area, or in a `no_parking` zone."""
     parked = day_end_points(reports, "report_id", "bike_in_station").where("bike_in_station != 1")
-    parked = zones_of_kind(zones, "service_area").locate(parked, "served_by")
-    parked = zones_of_kind(zones, "no_parking").locate(parked, "forbidden_by")
-    outside = F.size("served_by") == 0
-    return parked.where(outside | (F.size("forbidden_by") > 0)).select(
+    with_kinds = zones.where(F.col("zone_kind").isin("service_area", "no_parking")).withColumn(
+        "zone_id", F.struct(F.col("zone_id").alias("id"), F.col("zone_kind").alias("kind"))
+    )
+    outside = ~F.array_contains("zone_ids.kind", "service_area")
+    forbidden = F.get(F.filter("zone_ids", lambda zone: zone.kind == "no_parking"), 0).id
+    return ZoneIndex(with_kinds).locate(parked).where(outside | forbidden.isNotNull()).select(
         "bike_num",
         F.col("day").alias("report_day"),
         F.when(outside, "outside").otherwise("no_parking").alias("violation"),
-        F.when(~outside, F.get("forbidden_by", 0)).alias("zone_id"),
+        F.when(~outside, forbidden).alias("zone_id"),
         "report_id",
         F.col("lon").alias("coord_x"),
         F.col("lat").alias("coord_y"),

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.columns import clamp, floor_div, is_finite
-from spokeflow.functions.geo import MAX_ZOOM, tile, zoom_out
-from spokeflow.functions.times import HOUR, epoch_micros, local_time
+from spokeflow.functions.geo import MAX_ZOOM, has_fix, tile, zoom_out
+from spokeflow.functions.times import HOUR, MINUTE, epoch_micros, local_micros, local_time, parse_position_time
 from spokeflow.maps.documents import well_timed, with_fix, with_position
 from spokeflow.operators.ranking import last_rows
 from spokeflow.operators.sequences import with_neighbours
@@ -44,6 +44,16 @@ def latest_positions(documents: DataFrame) -> DataFrame:
     return last_rows(well_timed(usable), ["bike_num"], order, columns)
 
 
+def trusted_positions(documents: DataFrame, clock_slack: int = 5 * MINUTE) -> DataFrame:
+    """`latest_positions` among the documents that have a fix and are not dated after their arrival.
+
+    Without these checks, one report from a clock that runs a year ahead pins its bike for a year.
+    """
+    dated = local_micros(parse_position_time("date_position"))
+    believable = has_fix("location.lon", "location.lat") & (dated <= F.unix_micros("ingest_ts") + clock_slack)
+    return latest_positions(documents.where(believable))
+
+
 def reports_in_view(documents: DataFrame, view: Viewport) -> DataFrame:
     """The well-timed documents in a view.
 

@@ -16,7 +16,7 @@ _GRID_CELLS_PER_ZONE = 16
 
 
 class ZoneIndex:
-    """A grid over zones, given as `zone_id` and a `boundary` ring of `lon` and `lat`.
+    """A grid over zones, given as a `zone_id` of any sortable type and a `boundary` ring of `lon` and `lat`.
 
     A zone contains the points on its ring, and those inside it by the even-odd rule. A ring with
     fewer than three points, or with a value that is null or not finite, contains nothing.
@@ -41,12 +41,12 @@ class ZoneIndex:
         around = F.filter("crossing", lambda zone: _contains(zone.edges, F.col("lon"), F.col("lat")))
         self._zone_ids = F.coalesce(F.sort_array(F.concat("covering", around.zone_id)), F.array())
 
-    def locate(self, points: DataFrame, column: str = "zone_ids") -> DataFrame:
-        """Add the sorted ids of the zones around `lon` and `lat`, which must be a fix."""
+    def locate(self, points: DataFrame) -> DataFrame:
+        """Add the sorted `zone_ids` of the zones around `lon` and `lat`, which must be a fix."""
         return (
             with_point_cell(points, self._size)
             .join(self._cells, ["cell_x", "cell_y"], "left")
-            .withColumn(column, self._zone_ids)
+            .withColumn("zone_ids", self._zone_ids)
             .drop("cell_x", "cell_y", "covering", "crossing")
         )
 

@@ -66,9 +66,9 @@ def raw_to_keyed_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_to_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append raw reports to the archive of typed records, each with an id and its arrival time."""
     trial = Trial(spark, data_dir, "archive")
-    archive = trial.log("archive", schemas.ARCHIVED_REPORT)
+    archive = ingest.open_archive(spark, trial.path("archive"))
     await_jobs(ingest.start_archive_job(trial.source("raw_messages"), archive, trial.quarantine, trial.run))
-    return archive.read()
+    return archive.read().select("report_id", "received_ts", *RECORD_COLUMNS)
 
 
 def raw_to_direct_index_job(spark: SparkSession, data_dir: str, run_date: date = date(2024, 3, 25)) -> DataFrame:
@@ -135,14 +135,13 @@ def strict_mode_halt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the record job, then retry its quarantine leniently. Returns the recovered records."""
+    """Archive the raw topic, then retry its quarantine leniently. Returns the recovered records."""
     trial = Trial(spark, data_dir, "redrive")
-    raw = trial.source("raw_messages")
-    await_jobs(ingest.start_record_job(raw, trial.topic("records"), trial.quarantine, trial.run))
-    recovered = trial.log("recovered", ingest.RECOVERED_RECORD)
+    archive = ingest.open_archive(spark, trial.path("archive"))
+    await_jobs(ingest.start_archive_job(trial.source("raw_messages"), archive, trial.quarantine, trial.run))
     hopeless = ingest.open_quarantine(spark, trial.path("still_rejected"))
-    await_jobs(ingest.start_redrive_job(trial.quarantine, recovered, hopeless, trial.new_run("redrive")))
-    return recovered.read()
+    await_jobs(ingest.start_redrive_job(trial.quarantine, archive, hopeless, trial.new_run("redrive")))
+    return archive.read().where("repaired").select("msg_partition", "msg_offset", *RECORD_COLUMNS)
 
 
 def batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,6 +170,11 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.offset_audit(raw.union(stage), "layer")
 
 
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silences of the raw topic that are too long to be chance, and the burst after each."""
+    return audits.outages(read_table(spark, data_dir, "raw_messages"))
+
+
 def field_denylist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw document without the keys that no consumer needs, whatever else it holds."""
     return without_keys(_raw_messages(spark, data_dir))

@@ -237,3 +237,19 @@ SELECT arrival_day, field, json_type, count(*) AS messages, count(*) / any_value
 FROM members JOIN (SELECT arrival_day, count(*) AS total FROM payloads GROUP BY 1) USING (arrival_day)
 GROUP BY 1, 2, 3
 """
+
+OUTAGES_SQL = f"""
+WITH arrivals AS (SELECT date_trunc('minute', {utc("msg_ts")}) AS minute FROM raw_messages),
+clock AS (SELECT unnest(generate_series(min(minute), max(minute), INTERVAL 1 MINUTE)) AS minute FROM arrivals),
+rates AS (
+    SELECT hour(minute) AS hour, count(*) / 60 / greatest((SELECT count(*) FROM clock) / 1440, 1) AS rate
+    FROM arrivals GROUP BY 1
+), minutes AS (
+    SELECT *, count(messages) OVER (ORDER BY minute DESC) AS stretch
+    FROM clock LEFT JOIN (SELECT minute, count(*) AS messages FROM arrivals GROUP BY 1) USING (minute)
+    LEFT JOIN rates ON hour = hour(minute)
+)
+SELECT min(minute) AS start_ts, max(minute) AS end_ts, count(*) - 1 AS minutes,
+       sum(rate) FILTER (messages IS NULL) AS missed, max(messages) AS burst
+FROM minutes GROUP BY stretch HAVING missed >= 30
+"""

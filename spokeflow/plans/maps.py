@@ -26,6 +26,11 @@ def latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.latest_positions(read_table(spark, data_dir, "indexed_docs"))
 
 
+def trusted_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each bike is now, leaving out positions without a fix and those dated in the future."""
+    return views.trusted_positions(read_table(spark, data_dir, "indexed_docs"))
+
+
 def viewport_reports(spark: SparkSession, data_dir: str, view: views.Viewport = TOWN_CENTRE_VIEW) -> DataFrame:
     """The reports inside one map view and time range, from chosen daily indices."""
     return views.reports_in_view(read_table(spark, data_dir, "indexed_docs"), view)

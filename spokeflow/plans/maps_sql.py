@@ -6,14 +6,23 @@ _DOCS = f"docs AS (SELECT *, location.lon, location.lat, {TIMES} FROM indexed_do
 _FIXES = f"{_DOCS}, fixes AS (SELECT * FROM docs WHERE {fix('lon', 'lat')})"
 _WELL_TIMED = "position_time IS NOT NULL AND update_time IS NOT NULL"
 
-LATEST_POSITIONS_SQL = f"""
+
+def _newest_documents(condition: str) -> str:
+    return f"""
 WITH {_DOCS}
 SELECT bike_num, document_id, index_name, battery, lat, lon, address,
        position_time AS date_position, update_time AS last_update
-FROM docs WHERE bike_num IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND {_WELL_TIMED}
+FROM docs WHERE bike_num IS NOT NULL AND {_WELL_TIMED} AND {condition}
 QUALIFY row_number() OVER (PARTITION BY bike_num ORDER BY position_time DESC, update_time DESC, document_id DESC) = 1
 """
 
+
+LATEST_POSITIONS_SQL = _newest_documents("lat IS NOT NULL AND lon IS NOT NULL")
+
+TRUSTED_POSITIONS_SQL = _newest_documents(
+    f"{fix('lon', 'lat')} AND position_time <= {utc('ingest_ts')} + INTERVAL 5 MINUTE"
+)
+
 VIEWPORT_REPORTS_SQL = f"""
 WITH {_DOCS}
 SELECT document_id, index_name, bike_num, battery, lat, lon, address, position_time AS date_position

@@ -6,6 +6,7 @@ import math
 import time
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spokeflow.sources.files import Location
 
@@ -20,7 +21,9 @@ def write_in_order(rows: DataFrame, order: list[str], path: str, min_batches: in
     """
     spark = rows.sparkSession
     files = max(min_batches, math.ceil(rows.count() / ROWS_PER_FILE))
-    rows.repartitionByRange(files, *order).write.parquet(path)
+    # Equal rows may go to any of the neighbouring files, so many of them still do not meet in one task.
+    ties_split = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(files, *order, "_origin")
+    ties_split.drop("_origin").write.parquet(path)
     folder = Location(spark, path)
     names = sorted(folder.names(), key=lambda name: int(name.split("-")[1]))
     # The file source goes by modification time, and the tasks finish in any order.
@@ -28,10 +31,10 @@ def write_in_order(rows: DataFrame, order: list[str], path: str, min_batches: in
     for position, name in enumerate(names):
         (folder / name).set_modified((first_second + position) * 1000)
     per_batch = min(spark.sparkContext.defaultParallelism, math.ceil(files / min_batches))
-    return {"maxFilesPerTrigger": str(per_batch), "maxFileAge": f"{len(names) + 1}s"}
+    return {"maxFilesPerTrigger": str(per_batch)}
 
 
 def replay(rows: DataFrame, order: list[str], path: str, min_batches: int = 2) -> DataFrame:
-    """A stream of `rows` in `order`, staged under `path`. End the order with a unique column."""
+    """A stream of `rows` in `order`, staged under `path`."""
     options = write_in_order(rows, order, path, min_batches)
     return rows.sparkSession.readStream.schema(rows.schema).options(**options).parquet(path)

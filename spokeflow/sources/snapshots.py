@@ -131,13 +131,13 @@ class SnapshotTable:
     def write(self, rows: DataFrame, batch: Batch) -> None:
         """Append a micro-batch, unless an earlier attempt has."""
         if not self.holds(batch):
-            self.commit(add=self.stage(rows), marks={batch.writer: batch.number})
+            self.commit(self.stage(rows), marks={batch.writer: batch.number})
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Make `rows` the whole table, at most once for a given batch."""
-        if batch is None or not self.holds(batch):
+    def replace(self, rows: DataFrame, batch: Batch) -> None:
+        """Make `rows` the whole table, unless an earlier attempt at this micro-batch has."""
+        if not self.holds(batch):
             old = self.folders()
-            self.commit(self.stage(rows), old, batch and {batch.writer: batch.number})
+            self.commit(self.stage(rows), old, marks={batch.writer: batch.number})
 
     def unreferenced(self) -> list[str]:
         """Paths that are not live: superseded, left by a failed run, or being staged right now."""

@@ -63,8 +63,8 @@ class FolderTopic(BatchLog):
         """The last skipped offset of each partition, saved beside the job's checkpoint."""
         saved = Location(self.spark, checkpoint) / "skipped-offsets.json"
         if not saved.exists():
-            ends = self.read().groupBy("msg_partition").max("msg_offset")
-            saved.publish_text(json.dumps(ends.collect() if from_latest else []))
+            ends = self.read().groupBy("msg_partition").max("msg_offset").collect() if from_latest else []
+            saved.publish_text(json.dumps(ends))
         return json.loads(saved.read_text())
 
 

@@ -34,7 +34,7 @@ from spokeflow.telemetry.reshape import RECORD_COLUMNS, archived_reports, as_rec
 
 INVALID_MESSAGE = "strict mode met an invalid message"
 
-RECOVERED_RECORD = f"msg_partition int, msg_offset bigint, {schemas.TYPED_RECORD}"
+ARCHIVE_ROW = f"{schemas.ARCHIVED_REPORT}, msg_partition int, msg_offset bigint, repaired boolean"
 DUMPED_RECORD = f"{schemas.TYPED_RECORD}, dump_day date"
 BAD_DUMP_LINE = "file_name string, msg_value string, reject_reason string, dump_day date"
 
@@ -44,6 +44,18 @@ def open_quarantine(spark: SparkSession, path: str) -> FolderTopic:
     return FolderTopic(spark, path, schema=schemas.QUARANTINED_MESSAGE)
 
 
+def open_archive(spark: SparkSession, path: str) -> BatchLog:
+    """Typed records, each with the message that it came from and whether that had to be `repaired`."""
+    return BatchLog(spark, path, ARCHIVE_ROW)
+
+
+def _archive_route(archive: Sink, repaired: bool) -> Route:
+    def archive_rows(reports: DataFrame) -> DataFrame:
+        return archived_reports(reports).withColumn("repaired", F.lit(repaired))
+
+    return Route("archived", archive, accepted(), archive_rows)
+
+
 class Halt:
     """Stands in for the quarantine in strict mode: an invalid message stops the job.
 
@@ -95,7 +107,7 @@ def start_record_job(raw: Topic, records: Sink, quarantine: Sink, run: Run) -> S
 
 def start_archive_job(raw: Topic, archive: Sink, quarantine: Sink, run: Run) -> StreamingQuery:
     """Append the typed records to the archive, from which rides and fleet reports are computed."""
-    routes = [Route("archived", archive, accepted(), archived_reports)]
+    routes = [_archive_route(archive, repaired=False)]
     return start_decoded("archive", decode_typed_reports(run.follow(raw)), quarantine, routes, run)
 
 
@@ -154,7 +166,9 @@ def run_hops(
         if not run.interval:
             await_jobs(running.pop())
     if "index" in hops:
-        second = replace(run, checkpoint=f"{run.checkpoint}/index", from_latest=False)
+        # Behind its own first hop, the indexer must not skip what that has just published.
+        skips_backlog = run.from_latest and "stage" not in hops
+        second = replace(run, checkpoint=f"{run.checkpoint}/index", from_latest=skips_backlog)
         running.append(start_indexer(stage, index, quarantine, second, prefix))
     await_jobs(*running)
 
@@ -166,14 +180,14 @@ def start_preview_job(raw: Topic, lines: Sink, run: Run) -> StreamingQuery:
 
 
 def start_redrive_job(
-    quarantine: FolderTopic, recovered: Sink, still_rejected: Sink, run: Run
+    quarantine: FolderTopic, archive: Sink, still_rejected: Sink, run: Run
 ) -> StreamingQuery:
-    """Retry each quarantined message once with the lenient reader.
+    """Retry each quarantined message once with the lenient reader, and archive those that pass.
 
     The quarantine is left as it is; the checkpoint remembers which messages have been retried.
     """
     retried = decode_leniently(run.follow(quarantine).drop("reject_reason"))
-    routes = [Route("recovered", recovered, accepted(), as_records)]
+    routes = [_archive_route(archive, repaired=True)]
     return start_decoded("redrive", retried, still_rejected, routes, run)
 
 

@@ -98,13 +98,16 @@ def open_document_positions(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def start_document_position_job(stage: Topic, changes: Sink, run: Run) -> StreamingQuery:
-    """Follow the stage topic, and emit the current position of each bike that a batch mentions.
+    """Follow the stage topic, and emit a bike's position whenever a newer one arrives.
 
     The state is one row per bike. There is no watermark: no report is too late, and no bike expires.
     """
     located = _identified_documents(run.follow(stage)).where(accepted()).dropna(subset=["lat", "lon"])
-    newest = _newest_per_bike(located, DOCUMENT_POSITION)
-    return start_routes("latest positions", newest, [Route("emitted", changes)], run, "update")
+    # All rows of a micro-batch have the same current time, which tells whose newest report is new.
+    stamped = located.withColumn("seen", F.current_timestamp())
+    newest = _newest_per_bike(stamped, f"{DOCUMENT_POSITION}, seen timestamp")
+    changed = newest.where(F.col("seen") == F.current_timestamp()).drop("seen")
+    return start_routes("latest positions", changed, [Route("emitted", changes)], run, "update")
 
 
 def open_report_index(spark: SparkSession, path: str) -> KeyedTable:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokeflow.functions.columns import floor_div
 from spokeflow.functions.payloads import json_type
-from spokeflow.functions.times import HOUR, SECOND, utc_day, utc_floor
+from spokeflow.functions.times import DAY, HOUR, MINUTE, SECOND, hour_of_day, utc_day, utc_floor
 from spokeflow.operators.parsing import with_json_map
 from spokeflow.operators.ranking import top_rows
 from spokeflow.operators.sequences import with_neighbours
-from spokeflow.sources.workspace import broadcast_if_small
+from spokeflow.sources.workspace import broadcast_if_small, materialize_measured
 from spokeflow.telemetry.decode import accepted, decode_reports, rejected
 from spokeflow.telemetry.reshape import as_documents
 
@@ -59,6 +60,39 @@ def offset_audit(messages: DataFrame, topic_key: str) -> DataFrame:
     )
 
 
+def outages(messages: DataFrame, min_missed: float = 30) -> DataFrame:
+    """The stretches of whole minutes without a message in which `min_missed` were to be expected.
+
+    A quiet night is no outage: what is expected follows the topic's mean rate at that hour of the
+    day. Reports come in clumps, a ride at a time, so missing a dozen is still chance. `burst` counts
+    the messages of the first minute afterwards, when the backlog comes in.
+    """
+    minute, hour = F.col("minute"), hour_of_day(F.col("minute") * MINUTE)
+    busy_minutes, measured = materialize_measured(
+        messages.groupBy(floor_div(F.unix_micros("msg_ts"), MINUTE).alias("minute")).count(),
+        days=(F.max(minute) - F.min(minute) + 1) / (DAY // MINUTE),
+    )
+    per_hour = dict(busy_minutes.groupBy(hour).sum("count").collect())
+    per_minute = [per_hour.get(number, 0) / 60 / max(measured["days"] or 0, 1) for number in range(24)]
+    steps = with_neighbours(busy_minutes, [], "minute", floor_div(minute, DAY // MINUTE), ["minute"], before=-1)
+    silences = steps.where(minute > F.col("before.minute") + 1).select(
+        (F.col("before.minute") + 1).alias("first"), minute.alias("end"), F.col("count").alias("burst")
+    )
+    return (
+        silences.withColumn("minute", F.explode(F.sequence("first", F.col("end") - 1)))
+        .groupBy("first", "end", "burst")
+        .agg(F.count("*").alias("minutes"), F.sum(F.lit(per_minute)[hour]).alias("missed"))
+        .where(F.col("missed") >= min_missed)
+        .select(
+            F.timestamp_micros(F.col("first") * MINUTE).alias("start_ts"),
+            F.timestamp_micros(F.col("end") * MINUTE).alias("end_ts"),
+            "minutes",
+            "missed",
+            "burst",
+        )
+    )
+
+
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Per arrival day, how many payloads had each top-level key with each JSON type.
 

@@ -52,9 +52,8 @@ def message_id() -> Column:
 
 def archived_reports(reports: DataFrame) -> DataFrame:
     """Typed records with the id and the arrival time of their message: rows of the archive."""
-    return as_records(reports).select(
-        message_id().alias("report_id"), F.col("msg_ts").alias("received_ts"), *RECORD_COLUMNS
-    )
+    identity = [message_id().alias("report_id"), F.col("msg_ts").alias("received_ts")]
+    return as_records(reports).select(*identity, *RECORD_COLUMNS, "msg_partition", "msg_offset")
 
 
 def stage_messages(reports: DataFrame) -> DataFrame:

@@ -220,6 +220,8 @@ def _messages(chance: random.Random, payload_of, arrival: datetime) -> list[dict
     for number in range(1500):
         if not 700 < number < 730:
             arrival += timedelta(seconds=chance.choice([0, 0.001, 1, 60, 600, 1800]))
+        if number == 1100:
+            arrival += timedelta(hours=9)
         partition = chance.choice([0, 0, 1, 7])
         offsets[partition] += chance.choice([1] * 12 + [2, 64, 200])
         value = _sometimes(chance, _spoiled(chance, payload_of(chance, arrival)), [value], 0.15)

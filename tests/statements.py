@@ -18,6 +18,7 @@ STATEMENTS = {
     ingest.batch_preview: ingest_sql.PREVIEW_LINES_SQL,
     ingest.delivery_audit: ingest_sql.HOURLY_DELIVERIES_SQL,
     ingest.topic_offset_audit: ingest_sql.OFFSET_HOLES_SQL,
+    ingest.feed_outages: ingest_sql.OUTAGES_SQL,
     ingest.raw_schema_drift: ingest_sql.KEY_TYPES_SQL,
     storage.raw_to_live_map_job: storage_sql.LIVE_LAYER_SQL,
     storage.current_positions_upsert: storage_sql.CURRENT_POSITIONS_SQL,
@@ -37,6 +38,7 @@ STATEMENTS = {
     live.stream_geofence_events: live_sql.ZONE_CROSSINGS_SQL,
     live.stream_viewport_updates: live_sql.VIEW_UPDATES_SQL,
     maps.latest_positions: maps_sql.LATEST_POSITIONS_SQL,
+    maps.trusted_positions: maps_sql.TRUSTED_POSITIONS_SQL,
     maps.viewport_reports: maps_sql.VIEWPORT_REPORTS_SQL,
     maps.viewport_request_tiles: maps_sql.REQUEST_TILES_SQL,
     maps.nearest_bikes: maps_sql.NEAREST_BIKES_SQL,

@@ -162,13 +162,14 @@ def test_preview_does_not_depend_on_how_the_stream_is_cut(feed):
 
 
 def test_redrive_recovers_nothing_twice(feed):
-    recovered = feed.log("recovered", ingest.RECOVERED_RECORD)
+    archive = ingest.open_archive(feed.spark, feed.path("archive"))
     hopeless = ingest.open_quarantine(feed.spark, feed.path("hopeless"))
     for _ in range(2):
         feed.send(GOOD, payload(porcBattery="87"), "oops")
-        await_jobs(ingest.start_record_job(feed.raw, feed.topic("records"), feed.quarantine, feed.run))
-        await_jobs(ingest.start_redrive_job(feed.quarantine, recovered, hopeless, feed.new_run("redrive")))
-    assert column(recovered.read(), "msg_offset") == [1, 4]
+        await_jobs(ingest.start_archive_job(feed.raw, archive, feed.quarantine, feed.run))
+        await_jobs(ingest.start_redrive_job(feed.quarantine, archive, hopeless, feed.new_run("redrive")))
+    stored = sorted((row["msg_offset"], row["repaired"]) for row in records(archive.read()))
+    assert stored == [(0, False), (1, True), (3, False), (4, True)]
     assert column(hopeless.read(), "msg_offset") == [2, 5]
 
 
@@ -214,12 +215,12 @@ def test_report_index_counts_versions_once_and_leaves_other_days_alone(feed):
     assert feed.quarantine.read().count() == 1
 
 
-def test_latest_positions_survive_a_restart(feed):
+def test_latest_positions_survive_a_restart_and_only_changes_are_emitted(feed):
     changes = feed.log("changes", upserts.DOCUMENT_POSITION)
     for day, battery in ((15, 60), (14, 99), (16, 40)):
         feed.send(stage_document(day, 0, battery))
         await_jobs(upserts.start_document_position_job(feed.raw, changes, feed.run))
-    assert set(column(changes.read(), "battery")) == {40, 60}
+    assert column(changes.read(), "battery") == [40, 60]
 
 
 def test_broker_addresses_become_connector_options(spark):

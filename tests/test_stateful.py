@@ -127,7 +127,7 @@ def test_an_alert_is_written_when_raised_and_again_when_cleared_even_through_a_c
     job = arrivals.follow(LowBatteryAlerts, *levels[:4])
     assert [(row["battery"], row["cleared_ts"]) for row in records(job.output.read())] == [(15, None)]
     with monkeypatch.context() as patch:
-        patch.setattr(SnapshotTable, "commit", lambda *_: 1 / 0)
+        patch.setattr(SnapshotTable, "commit", lambda *_, **__: 1 / 0)
         with pytest.raises(StreamingQueryException, match="division by zero"):
             arrivals.follow(LowBatteryAlerts, *levels[4:])
     job = arrivals.follow(LowBatteryAlerts)

@@ -54,7 +54,7 @@ def test_a_table_deletes_only_what_it_wrote_itself(spark, tmp_path):
     earlier.append(spark.createDataFrame([("a", 1)], SCHEMA))
     (foreign,) = earlier.folders()
     for n in (2, 3):
-        later.replace(spark.createDataFrame([("a", n)], SCHEMA))
+        later.replace(spark.createDataFrame([("a", n)], SCHEMA), Batch("job", n))
     assert column(later.read(), "n") == [3]
     assert later.unreferenced() == [f"{tmp_path}/data/{foreign}"]
 
