@@ -142,6 +142,8 @@ class Preview:
     rows: int = 10
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
+        if not log.isEnabledFor(logging.INFO):
+            return
         first = rows.orderBy("msg_partition", "msg_offset").limit(self.rows)
         lines = [row.msg_value for row in self.shape(first).select("msg_value").collect()]
         log.info("batch %d begins:\n%s", batch.number, "\n".join(lines))

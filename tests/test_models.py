@@ -5,20 +5,21 @@ from __future__ import annotations
 import json
 import random
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from spokeflow.models import anomalies, corridors, predictors
+from spokeflow.models import anomalies, corridors, flows, predictors
 from spokeflow.plans import models
 from spokeflow.plans.common_sql import HAS_FIX, RIDES, TRACK, tile, tile_x, tile_y, utc, zones_around
 from spokeflow.sources.tables import read_table
 from tests.brute_force import has_cheaper_cycle, walk_shares
-from tests.builders import records, report, table
+from tests.builders import START, column, records, report, table
 from tests.comparison import assert_same_table, run_sql
 
 HELD_OUT = datetime(2024, 3, 18)
@@ -30,6 +31,12 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+def with_odd_rows(reports: list[dict]) -> list[dict]:
+    """Add rows that must change nothing: doubled ones, and others that name no bike."""
+    nameless = [row | dict(report_id=-row["report_id"] - 1, bike_num=None) for row in reports[::2]]
+    return reports + reports[::3] + nameless
+
+
 def frame(rows) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
@@ -105,6 +112,37 @@ def test_streets_are_at_least_as_good_as_each_tiles_commonest(spark, data_dir):
     assert found.predicted.notna().all() == expected.guess.notna().any()
 
 
+def test_a_fixed_routine_is_learned_from_odd_rows(spark):
+    """One bike goes north at nine on working days, and another south from elsewhere at noon every day."""
+    reports, first_day = [], (START + timedelta(days=14)).date()
+    for day in range(21):
+        for bike, hours, lon, north in (("a", -1.5, -3.7, 0.03), ("b", 1.5, -3.5, -0.03))[day % 7 >= 5 :]:
+            seconds = day * DAY + hours * 3600
+            reports.append(report(len(reports), seconds, lon, 40.42, bike_num=bike, battery=90))
+            reports.append(report(len(reports), seconds + 1, 0.0, 0.0, bike_num=bike))
+            reports.append(report(len(reports), seconds + 500, lon, 40.42 + north, bike_num=bike, battery=80))
+    rows = table(spark, "bike_reports", with_odd_rows(reports))
+    forecast = frame(predictors.forecast_pickups(rows, first_day))
+    assert len(forecast) == 2 * 168 and forecast.actual.sum() == 12
+    assert forecast.nlargest(10, "predicted").actual.all()
+    guessed = frame(predictors.guess_destinations(rows, first_day))
+    assert len(guessed) == 12 and (guessed.guess_1 == guessed.actual).all() and guessed.guess_3.isna().all()
+    assert column(predictors.predict_battery_use(rows, first_day), "predicted") == pytest.approx([10] * 12)
+
+
+def test_regions_part_two_neighbourhoods_with_one_ride_between_them(spark):
+    west, east = ([(lon + 0.011 * step, 40.42) for step in range(3)] for lon in (-3.75, -3.70))
+    trips = [*permutations(west, 2), *permutations(east, 2), (west[-1], east[0])]
+    reports = [
+        report(2 * number + end, end * 500, *place, bike_num=str(number))
+        for number, trip in enumerate(trips)
+        for end, place in enumerate(trip)
+    ]
+    found = frame(flows.service_regions(flows.RideGraph.of(table(spark, "bike_reports", with_odd_rows(reports)), 2)))
+    assert list(found.sort_values("x").region_rides) == [7] * 3 + [6] * 3
+    assert sorted(set(found.share_staying)) == [6 / 7, 1]
+
+
 def test_predictions_neither_peek_at_held_out_answers_nor_depend_on_row_order(spark, sample_dir):
     reports = read_table(spark, sample_dir, "bike_reports")
     first_day = HELD_OUT.date()
@@ -187,7 +225,9 @@ def test_corridors_tell_paths_apart_that_share_their_ends(spark):
         for ride, path in enumerate(paths)
         for step, (lon, lat) in enumerate(path)
     ]
-    found = corridors.busy_corridors(table(spark, "bike_reports", reports)).orderBy("corridor_no").collect()
+    reports += [report(1000, before_midnight + 60, lon=float("nan"), bike_num="0"), report(1001, 0, bike_num="once")]
+    found = corridors.busy_corridors(table(spark, "bike_reports", with_odd_rows(reports))).orderBy("corridor_no")
+    found = found.collect()
     assert [row.rides for row in found] == [20, 12, 7]
     for row, path in zip(found, (straight, detour, straight[::-1])):
         assert np.array(json.loads(row.line)["coordinates"])[::3] == pytest.approx(np.array(path[::4]), abs=4e-4)
@@ -211,7 +251,7 @@ def test_planted_troubles_rank_first_with_their_cause(spark):
             settled = {2: dict(coord_y=40.67), 3: dict(battery=30)}.get(bike, {}) if number >= 11 else {}
             seconds = number // 6 * DAY + number % 6 * 3600
             reports.append(report(bike * 100 + number, seconds, bike_num=str(bike), **trouble, **settled))
-    ranked = anomalies.anomaly_scores(table(spark, "bike_reports", reports)).orderBy("anomaly_rank").collect()
+    ranked = sorted(anomalies.anomaly_scores(table(spark, "bike_reports", with_odd_rows(reports))).collect())
     assert [row.anomaly_rank for row in ranked] == list(range(1, 121))
     assert {(row.bike_num, row.day.day, row.suggests) for row in ranked[:3]} == {
         ("1", 16, "faulty tracker"),
