@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from spokeflow import schemas
 from spokeflow.functions.times import parse_position_time
 from spokeflow.indices.daily import INDEX_PREFIX, index_name
-from spokeflow.sources.snapshots import KeyedTable, SnapshotTable
+from spokeflow.sources.snapshots import ConcurrentChange, KeyedTable, SnapshotTable
 from spokeflow.telemetry.reshape import DOCUMENT_COLUMNS
 from spokeflow.telemetry.tracks import plausible_battery
 
+log = logging.getLogger(__name__)
+
 BIKE_SUMMARY = (
     "index_name string, bike_num string, documents bigint, min_battery int, max_battery int, "
     "battery_sum bigint, batteries bigint, first_ingest timestamp, last_ingest timestamp"
@@ -44,7 +47,8 @@ def _require_equal(before: DataFrame, after: DataFrame, *totals: Column) -> None
 def compact(index: SnapshotTable, names: Iterable[str] | None = None) -> None:
     """Rewrite indices into few files, keeping only the first of equal documents within an index.
 
-    The indexer may go on appending meanwhile; what it adds is left for the next compaction.
+    The indexer may go on meanwhile. What it adds is left for the next compaction, and so is a whole
+    index in which it has combined folders since the rewrite began.
     """
     old = index.folders(names)
     earliest = F.min(F.struct("ingest_ts", "document_id"))
@@ -58,7 +62,11 @@ def compact(index: SnapshotTable, names: Iterable[str] | None = None) -> None:
     # Rebalancing gives files of an even size, and splits an index that is too large for one task.
     new = index.stage(distinct.hint("rebalance", "index_name").sortWithinPartitions("index_name", "ingest_ts"))
     _require_equal(index.scan(old), index.scan(new), F.sum("copies"))
-    index.commit(new, old)
+    for name in sorted(set(map(index.partition_of, old))):
+        try:
+            index.commit(*([folder for folder in side if index.partition_of(folder) == name] for side in (new, old)))
+        except ConcurrentChange:
+            log.warning("%s changed during its compaction and stays as it is", name)
 
 
 def open_bike_summary(spark: SparkSession, path: str) -> KeyedTable:

@@ -11,6 +11,8 @@ import time
 import uuid
 from collections import Counter, deque
 from collections.abc import Callable, Iterable
+from contextlib import suppress
+from itertools import count
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,10 +34,15 @@ class ConcurrentChange(RuntimeError):
 class SnapshotTable:
     """A table, optionally partitioned by one text column that is never null.
 
+    As a streaming sink, it combines every `fan_in` batches of a partition into one folder, every
+    `fan_in` of those into one, and so on. A day of one-second batches ends as a few dozen folders.
+
     What this object wrote and later superseded is deleted after `grace_seconds`, which gives
     running readers time to finish. It never deletes files of other runs; `unreferenced` lists them.
     """
 
+    fan_in = 16
+
     def __init__(
         self,
         spark: SparkSession,
@@ -48,8 +55,8 @@ class SnapshotTable:
         self.schema = as_schema(schema)
         self.partition = partition
         self.grace_seconds = grace_seconds
-        self._data = Location(spark, path) / "data"
-        self._manifests = Location(spark, path) / "manifests"
+        root = Location(spark, path)
+        self._data, self._manifests = root / "data", root / "manifests"
         self._own_folders: set[str] = set()
         self._own_manifests: deque[Location] = deque()
         self._superseded: deque[tuple[float, str]] = deque()
@@ -93,18 +100,16 @@ class SnapshotTable:
             rows = rows.withColumn(self.partition, F.coalesce(self.partition, F.lit("")))
         return rows.select(*self.schema.names)
 
-    def stage(self, rows: DataFrame) -> list[str]:
+    def stage(self, rows: DataFrame, label: str = "bulk") -> list[str]:
         """Write rows where no reader looks yet, and return their folders for `commit`."""
-        load = f"load={uuid.uuid4().hex}"
+        load = f"load={label}-{uuid.uuid4().hex}"
         target = self._data / load
         rows.select(*self.schema.names).write.parquet(target.path, partitionBy=self.partition)
         folders = [f"{load}/{name}" for name in target.names()] if self.partition else [load]
         self._own_folders.update(folders)
         return folders
 
-    def commit(
-        self, add: Iterable[str] = (), remove: Iterable[str] = (), marks: dict | None = None
-    ) -> None:
+    def commit(self, add: Iterable[str] = (), remove: Iterable[str] = (), marks: dict | None = None) -> None:
         """Swap folders in one step. Whatever other jobs have appended meanwhile is kept."""
         add, remove = list(add), set(remove)
         for _ in range(_COMMIT_ATTEMPTS):
@@ -117,21 +122,22 @@ class SnapshotTable:
                 "marks": current["marks"] | (marks or {}),
             }
             target = self._manifests / f"{manifest['version']:012d}.json"
-            try:
+            with suppress(FileExistsError):
                 target.publish_text(json.dumps(manifest))
-            except FileExistsError:
-                continue
-            self._tidy_up(target, remove)
-            return
+                self._tidy_up(target, remove)
+                return
         raise ConcurrentChange(f"{self._data.path}: other jobs keep committing first")
 
     def append(self, rows: DataFrame) -> None:
-        self.commit(add=self.stage(rows))
+        self.commit(self.stage(rows))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         """Append a micro-batch, unless an earlier attempt has."""
         if not self.holds(batch):
-            self.commit(self.stage(rows), marks={batch.writer: batch.number})
+            self.commit(self.stage(rows, "tier0"), marks={batch.writer: batch.number})
+        # If a maintenance job has replaced the small folders meanwhile, they need no combining.
+        with suppress(ConcurrentChange):
+            self._combine_small_folders()
 
     def replace(self, rows: DataFrame, batch: Batch) -> None:
         """Make `rows` the whole table, unless an earlier attempt at this micro-batch has."""
@@ -152,6 +158,15 @@ class SnapshotTable:
             return {"version": 0, "folders": [], "marks": {}}
         return json.loads((self._manifests / names[-1]).read_text())
 
+    def _combine_small_folders(self) -> None:
+        for tier in count():
+            peers = [folder for folder in self.folders() if folder.startswith(f"load=tier{tier}-")]
+            depths = Counter(map(self.partition_of, peers))
+            crowded = [folder for folder in peers if depths[self.partition_of(folder)] >= self.fan_in]
+            if not crowded:
+                return
+            self.commit(self.stage(self.scan(crowded), f"tier{tier + 1}"), crowded)
+
     def _tidy_up(self, manifest: Location, removed: set[str]) -> None:
         self._own_manifests.append(manifest)
         if len(self._own_manifests) > _MANIFESTS_KEPT:
@@ -164,13 +179,14 @@ class SnapshotTable:
 
 
 class KeyedTable(SnapshotTable):
-    """A table with one row per key, for upserts that should not rewrite it on every batch.
+    """A table with one row per key, in which an upsert costs no more than an append.
 
     `merge` reduces rows to one per key, and gives the same result however they are grouped or
-    ordered. A batch is merged and appended, reads merge what is stored, and a partition is folded
-    into one folder again once it has more than `max_folders`.
+    ordered. It is applied to whatever is written or combined, and once more on reading.
     """
 
+    fan_in = 4
+
     def __init__(
         self,
         spark: SparkSession,
@@ -178,23 +194,14 @@ class KeyedTable(SnapshotTable):
         schema: str | StructType,
         merge: Callable[[DataFrame], DataFrame],
         partition: str | None = None,
-        max_folders: int = 8,
     ):
         super().__init__(spark, path, schema, partition)
         self.merge = merge
-        self.max_folders = max_folders
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         folders = self.folders(partitions)
-        folded = len({self.partition_of(folder) for folder in folders}) == len(folders)
-        return self.scan(folders) if folded else self.merge(self.scan(folders))
-
-    def stage(self, rows: DataFrame) -> list[str]:
-        return super().stage(self.merge(rows))
+        already_merged = len(set(map(self.partition_of, folders))) == len(folders)
+        return self.scan(folders) if already_merged else self.merge(self.scan(folders))
 
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        super().write(rows, batch)
-        depths = Counter(self.partition_of(folder) for folder in self.folders())
-        crowded = self.folders(name for name, depth in depths.items() if depth > self.max_folders)
-        if crowded:
-            self.commit(self.stage(self.scan(crowded)), crowded)
+    def stage(self, rows: DataFrame, label: str = "bulk") -> list[str]:
+        return super().stage(self.merge(rows), label)

@@ -88,11 +88,11 @@ def start_stage_job(
     reports = decode_reports(run.follow(raw))
     routes = [
         Route("published", stage, accepted(), stage_messages),
-        Route("previewed", Preview(stage_messages), accepted()),
+        Route(None, Preview(stage_messages), accepted()),
     ]
     if audit:
         reports = reports.withColumn("payload_bytes", F.coalesce(F.octet_length("msg_value"), F.lit(0)))
-        routes.append(Route("audited", audit, shape=audits.delivery_counts))
+        routes.append(Route(None, audit, shape=audits.delivery_counts))
     return start_decoded("stage", reports, quarantine, routes, run)
 
 
@@ -100,7 +100,7 @@ def start_record_job(raw: Topic, records: Sink, quarantine: Sink, run: Run) -> S
     """Publish each valid raw report with well-formed times as a typed record, keyed by bike."""
     routes = [
         Route("published", records, accepted(), record_messages),
-        Route("previewed", Preview(record_messages), accepted()),
+        Route(None, Preview(record_messages), accepted()),
     ]
     return start_decoded("records", decode_typed_reports(run.follow(raw)), quarantine, routes, run)
 
@@ -136,7 +136,7 @@ def start_direct_index_job(
 
     routes = [
         Route("stored", index, accepted(), indexed_records),
-        Route("previewed", Preview(record_messages), accepted()),
+        Route(None, Preview(record_messages), accepted()),
     ]
     return start_decoded("direct index", decode_typed_reports(run.follow(raw)), quarantine, routes, run)
 

@@ -42,9 +42,12 @@ class Run:
 
 @dataclass(frozen=True)
 class Route:
-    """Sends the rows of a micro-batch for which `when` holds, in some `shape`, to a sink."""
+    """Sends the rows of a micro-batch for which `when` holds, in some `shape`, to a sink.
 
-    name: str
+    The log gives their number under `name`, if the route has one.
+    """
+
+    name: str | None
     sink: Sink
     when: Column | None = None
     shape: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -79,7 +82,7 @@ def start_routes(
                     route.sink.write(route.shape(rows.where(route.condition)), batch)
         finally:
             rows.unpersist()
-        routed = " ".join(f"{route.name}={count}" for route, count in zip(routes, counts))
+        routed = " ".join(f"{route.name}={count}" for route, count in zip(routes, counts) if route.name)
         log.info("%s batch %d: received=%d %s", job, number, received, routed)
 
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}

@@ -30,7 +30,7 @@ class SilentBikeAlerts:
 
     def start(self, reports: DataFrame) -> StreamingQuery:
         signs = reports.select("bike_num", F.unix_micros("received_ts").alias("heard"))
-        routes = [Route("signs", Carrying(self._advance, self.output, self._carried))]
+        routes = [Route(None, Carrying(self._advance, self.output, self._carried))]
         return start_routes("silent bikes", signs, routes, self.run)
 
     def alerts(self) -> DataFrame:

@@ -83,7 +83,7 @@ def start_position_job(
 
     routes = [Route("upserted", positions, accepted(), stream_records)]
     if layer:
-        routes.append(Route("mapped", _LayerRefresh(positions, layer), accepted()))
+        routes.append(Route(None, _LayerRefresh(positions, layer), accepted()))
     return start_decoded("positions", decode_typed_reports(run.follow(raw)), quarantine, routes, run)
 
 

@@ -59,15 +59,41 @@ def test_a_table_deletes_only_what_it_wrote_itself(spark, tmp_path):
     assert later.unreferenced() == [f"{tmp_path}/data/{foreign}"]
 
 
-def test_a_keyed_table_folds_its_folders_and_skips_redone_batches(spark, tmp_path):
+def test_small_batches_are_combined_in_tiers(spark, tmp_path):
+    stored = SnapshotTable(spark, str(tmp_path), SCHEMA, "part", grace_seconds=0)
+    stored.fan_in = 2
+    stored.append(spark.createDataFrame([("a", -1)], SCHEMA))
+    for number in range(5):
+        stored.write(spark.createDataFrame([("a", number)], SCHEMA), Batch("job", number))
+    assert column(stored.read(), "n") == list(range(-1, 5))
+    assert sorted(folder.partition("-")[0] for folder in stored.folders()) == ["load=bulk", "load=tier0", "load=tier2"]
+    assert stored.unreferenced() == []
+
+
+def test_a_keyed_table_merges_and_skips_redone_batches(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("part").agg(F.sum("n").alias("n"))
 
-    totals = KeyedTable(spark, str(tmp_path), SCHEMA, add_up, "part", max_folders=2)
-    for number in (0, 1, 1, 2, 3):
+    totals = KeyedTable(spark, str(tmp_path), SCHEMA, add_up, "part")
+    for number in (0, 1, 1, 2, 3, 4):
         totals.write(spark.createDataFrame([("a", 1), ("a", 10)], SCHEMA), Batch("job", number))
-    assert records(totals.read()) == [dict(part="a", n=44)]
-    assert len(totals.folders()) == 2
+    assert records(totals.read()) == [dict(part="a", n=55)]
+    assert column(totals.scan(totals.folders()), "n") == [11, 44]
+
+
+def test_compaction_leaves_an_index_that_changed_meanwhile(index, monkeypatch):
+    busy, stage = index.partitions()[-1], index.stage
+    before = index.read([busy]).count()
+
+    def stage_while_the_indexer_combines(rows):
+        index.commit(stage(index.read([busy])), index.folders([busy]))
+        return stage(rows)
+
+    monkeypatch.setattr(index, "stage", stage_while_the_indexer_combines)
+    index.grace_seconds = 3600
+    maintenance.compact(index)
+    assert index.read([busy]).count() == before
+    assert sum(column(index.read(), "copies")) == 1500 > index.read().count()
 
 
 def test_compaction_is_checked_and_repeatable(index, awkward_dir, monkeypatch):
