@@ -27,6 +27,7 @@ from spokeflow.sources.sinks import BatchLog, ConnectorSink, Sink
 from spokeflow.sources.topics import Topic, open_topic
 from spokeflow.streaming import ingest, upserts
 from spokeflow.streaming.dedup import start_dedup_job
+from spokeflow.streaming.dumps import DumpLoader
 from spokeflow.streaming.followers import GeofenceEvents, LowBatteryAlerts, RideDetection
 from spokeflow.streaming.runner import Run, await_jobs
 from spokeflow.streaming.silence import SilentBikeAlerts
@@ -203,7 +204,7 @@ def redrive(spark: SparkSession, run: Run, quarantine: str, table: str, still_re
 @command
 def load_dump(spark: SparkSession, run: Run, dump: str, table: str, bad_lines: str) -> None:
     """Load daily folders of text files that hold one raw report per line."""
-    await_jobs(ingest.DumpLoader(spark, table, bad_lines).start(dump, run))
+    await_jobs(DumpLoader(spark, table, bad_lines).start(dump, run))
 
 
 @command
@@ -315,6 +316,12 @@ def _add_run_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--once", action="store_true", help="catch up and stop")
     parser.add_argument("--from-latest", action="store_true", help="skip the backlog at the first start")
     parser.add_argument("--state-partitions", type=int, help="fixed at the first start")
+    parser.add_argument(
+        "--disorder-seconds",
+        type=int,
+        default=Run.disorder_seconds,
+        help="how far out of arrival order a job with a watermark may get its input",
+    )
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -352,7 +359,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             return spark
         if kind is Run:
             interval = None if given.once else given.interval
-            return Run(given.checkpoint, interval, given.from_latest, given.state_partitions)
+            return Run(given.checkpoint, interval, given.from_latest, given.state_partitions, given.disorder_seconds)
         if kind == Topic:
             return open_topic(spark, getattr(given, name), dict(given.topic_option or ()))
         return dict(getattr(given, name) or ()) if dict in get_args(kind) else getattr(given, name)

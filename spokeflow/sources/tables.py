@@ -19,9 +19,8 @@ SCHEMAS = {
     "map_zones": schemas.MAP_ZONE,
 }
 
-# Compressed bytes of messages: the most for one core in one micro-batch, the least for which Spark
-# starts a task by itself, and the least that are worth a task, as decoding takes longer than reading.
-_BATCH_BYTES = 32 * 2**20
+# Compressed bytes of messages: the least for which Spark starts a task by itself, and the least that
+# are worth one, since decoding them takes far longer than reading them.
 _SPLIT_BYTES = 3 * 2**20
 _TASK_BYTES = 2**18
 
@@ -39,11 +38,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def table_topic(spark: SparkSession, data_dir: str, name: str) -> FolderTopic:
-    """A table of messages as a topic, read in micro-batches that fit the cluster."""
-    cores = spark.sparkContext.defaultParallelism
+    """A table of messages as a topic."""
     path = table_path(data_dir, name)
-    options = {"maxBytesPerTrigger": str(cores * _BATCH_BYTES)}
-    return FolderTopic(spark, path, options, tasks=decoding_tasks(spark, path))
+    return FolderTopic(spark, path, tasks=decoding_tasks(spark, path))
 
 
 def decoding_tasks(spark: SparkSession, path: str) -> int | None:

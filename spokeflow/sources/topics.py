@@ -16,6 +16,16 @@ from spokeflow.sources.sinks import Batch, BatchLog
 KAFKA_SCHEME = "kafka://"
 ARRIVAL_HEADER = "arrival-micros"
 
+# The most that one core gets in a micro-batch, so that a backlog is worked off in bounded steps.
+_BATCH_BYTES = 32 * 2**20
+_BATCH_MESSAGES = 1_000_000
+
+
+def file_stream_options(spark: SparkSession, options: dict[str, str]) -> dict[str, str]:
+    """`options` for a file stream that looks into subfolders and limits its batches."""
+    limit = {"maxBytesPerTrigger": str(_BATCH_BYTES * spark.sparkContext.defaultParallelism)}
+    return {"recursiveFileLookup": "true"} | ({} if "maxFilesPerTrigger" in options else limit) | options
+
 
 class FolderTopic(BatchLog):
     """A topic kept as Parquet files. Published messages keep the position of their source.
@@ -47,8 +57,8 @@ class FolderTopic(BatchLog):
             # The file source takes a folder or a pattern, but not the name of one file.
             parent, _, name = path.rpartition("/")
             path = f"{parent}/{{{name}}}"
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
-        messages = self._spread(reader.options(**self.options).parquet(path))
+        reader = self.spark.readStream.options(**file_stream_options(self.spark, self.options))
+        messages = self._spread(reader.schema(self.schema).parquet(path))
         skipped = self._skipped_offsets(checkpoint, from_latest)
         if not skipped:
             return messages
@@ -79,13 +89,15 @@ class KafkaTopic:
     format: str = "kafka"
 
     def source_options(self, from_latest: bool = False) -> dict[str, str]:
+        cores = self.spark.sparkContext.defaultParallelism
         return {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
             "startingOffsets": "latest" if from_latest else "earliest",
             "includeHeaders": "true",
             # One task per topic partition would leave most of a cluster idle.
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "minPartitions": str(cores),
+            "maxOffsetsPerTrigger": str(cores * _BATCH_MESSAGES),
         } | self.options
 
     def sink_options(self) -> dict[str, str]:

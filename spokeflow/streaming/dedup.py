@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokeflow import schemas
-from spokeflow.functions.times import HOUR, SECOND, local_micros
+from spokeflow.functions.times import HOUR, local_micros
 from spokeflow.sources.sinks import Sink
 from spokeflow.sources.topics import Topic
 from spokeflow.streaming.runner import Route, Run, start_routes
@@ -16,14 +16,11 @@ from spokeflow.telemetry.reshape import RECORD_COLUMNS, as_records
 MAX_CLOCK_GAP = 6 * HOUR
 
 
-def start_dedup_job(
-    raw: Topic, records: Sink, set_aside: Sink, run: Run, disorder_seconds: int = 60
-) -> StreamingQuery:
+def start_dedup_job(raw: Topic, records: Sink, set_aside: Sink, run: Run) -> StreamingQuery:
     """Emit each distinct typed record in the batch in which it first arrives.
 
     A report whose update time is more than six hours from its arrival is set aside as `overdue`.
     Copies can then arrive at most twelve hours apart, and state is dropped after that.
-    `disorder_seconds` is how far the topic's partitions may be read out of arrival order.
     """
     updated = local_micros("update_time")
     overdue = F.abs(updated - F.unix_micros("msg_ts")) > MAX_CLOCK_GAP
@@ -39,7 +36,7 @@ def start_dedup_job(
     # dropDuplicates would shuffle every copy to one task, whereas an aggregate first merges them.
     # All rows of a micro-batch have the same current time, which tells new records from known ones.
     first_sightings = (
-        sightings.withWatermark("event_time", f"{2 * MAX_CLOCK_GAP // SECOND + disorder_seconds} seconds")
+        sightings.withWatermark("event_time", run.watermark_delay(2 * MAX_CLOCK_GAP))
         .groupBy("event_time", "message", *RECORD_COLUMNS)
         .agg((F.min("seen") == F.max("seen")).alias("is_new"))
         .where("is_new")

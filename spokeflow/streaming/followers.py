@@ -102,8 +102,8 @@ class GeofenceEvents(_TrackFollower):
     carried_schema = "bike_num string, t bigint, report_id bigint, zone_ids array<bigint>"
     watched_kinds = ("service_area", "no_parking")
 
-    def __init__(self, spark: SparkSession, output: str, run: Run, zones: DataFrame, disorder_seconds: int = 60):
-        super().__init__(spark, output, run, disorder_seconds)
+    def __init__(self, spark: SparkSession, output: str, run: Run, zones: DataFrame):
+        super().__init__(spark, output, run)
         self.zones = ZoneIndex(zones.where(F.col("zone_kind").isin(*self.watched_kinds)))
 
     def advance(self, carried: DataFrame, readings: DataFrame, closing: bool = False) -> DataFrame:

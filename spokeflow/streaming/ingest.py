@@ -1,7 +1,7 @@
 """The jobs that move reports along: raw topic, to stage or record topic, to daily indices.
 
-None of them shuffles or keeps state. Repeated, late and out-of-range reports pass unchanged, and
-every message is either passed on or quarantined with its payload and the reason.
+None of them keeps state. Repeated, late and out-of-range reports pass unchanged, and every message
+is either passed on or quarantined with its payload and the reason.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from dataclasses import replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,8 +35,6 @@ from spokeflow.telemetry.reshape import RECORD_COLUMNS, archived_reports, as_rec
 INVALID_MESSAGE = "strict mode met an invalid message"
 
 ARCHIVE_ROW = f"{schemas.ARCHIVED_REPORT}, msg_partition int, msg_offset bigint, repaired boolean"
-DUMPED_RECORD = f"{schemas.TYPED_RECORD}, dump_day date"
-BAD_DUMP_LINE = "file_name string, msg_value string, reject_reason string, dump_day date"
 
 
 def open_quarantine(spark: SparkSession, path: str) -> FolderTopic:
@@ -189,41 +187,3 @@ def start_redrive_job(
     retried = decode_leniently(run.follow(quarantine).drop("reject_reason"))
     routes = [_archive_route(archive, repaired=True)]
     return start_decoded("redrive", retried, still_rejected, routes, run)
-
-
-class DumpLoader:
-    """Loads text files of one raw report per line, in folders named `yyyy-MM-dd` or `*=yyyy-MM-dd`.
-
-    Lines are read as text, because a JSON reader would turn a line with an array into many rows.
-    """
-
-    def __init__(self, spark: SparkSession, records_path: str, bad_lines_path: str):
-        self.spark = spark
-        self.records = BatchLog(spark, records_path, DUMPED_RECORD, partition="dump_day")
-        self.bad_lines = BatchLog(spark, bad_lines_path, BAD_DUMP_LINE, partition="dump_day")
-
-    def start(self, dump_path: str, run: Run, options: dict[str, str] | None = None) -> StreamingQuery:
-        """Load the files that the checkpoint has not seen yet, however old they are."""
-        reader = self.spark.readStream.options(maxFileAge="36500d", **(options or {}))
-        files = reader.text(dump_path, lineSep="\n", recursiveFileLookup=True)
-        lines = files.select(
-            F.col("value").alias("msg_value"), F.col("_metadata.file_path").alias("file_name")
-        ).where(F.trim("msg_value") != "")
-        reports = decode_typed_reports(lines).withColumn("dump_day", _folder_day("file_name"))
-        routes = [Route("loaded", self.records, accepted(), as_records)]
-        return start_decoded("dump", reports, self.bad_lines, routes, run)
-
-    def summary(self) -> DataFrame:
-        """What each day's folder has yielded."""
-        loaded = self.records.read().select("dump_day", "bike_num", "last_update")
-        lines = loaded.unionByName(self.bad_lines.read().select("dump_day"), allowMissingColumns=True)
-        return lines.groupBy("dump_day").agg(
-            F.count("bike_num").alias("loaded"),
-            F.count_if(F.col("bike_num").isNull()).alias("rejected"),
-            F.count_distinct("bike_num").alias("bikes"),
-            F.max("last_update").alias("newest_update"),
-        )
-
-
-def _folder_day(path: str) -> Column:
-    return F.right(F.substring_index(F.substring_index(path, "/", -2), "/", 1), F.lit(10)).try_cast("date")

@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections import Counter, deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from spokeflow.functions.times import SECOND
 from spokeflow.sources.sinks import Batch, BatchLog, Sink
 from spokeflow.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -29,16 +33,22 @@ class Run:
     from_latest: whether the very first start skips the topic's backlog.
     state_partitions: how many parts its state has, fixed at the first start. By default, as many
         as the session has shuffle partitions.
+    disorder_seconds: how far its input may stray from the order of arrival, as the partitions of a
+        topic do. Jobs with a watermark wait that much longer, and log what comes later still.
     """
 
     checkpoint: str
     interval: str | None = "1 second"
     from_latest: bool = False
     state_partitions: int | None = None
+    disorder_seconds: int = 60
 
     def follow(self, topic: Topic) -> DataFrame:
         return topic.stream(self.checkpoint, self.from_latest)
 
+    def watermark_delay(self, micros: int = 0) -> str:
+        return f"{micros // SECOND + self.disorder_seconds} seconds"
+
 
 @dataclass(frozen=True)
 class Route:
@@ -64,14 +74,15 @@ def start_routes(
 
     If it stops between two routes, Spark redoes the batch, and each sink skips what it already has.
     """
-    spark = stream.sparkSession
     for route in routes:
         if isinstance(route.sink, BatchLog):
             route.sink.prepare()
     tallies = [F.count("*"), *[F.count_if(route.condition) for route in routes]]
+    # The id comes from the checkpoint, and the first batch may begin before `start` has returned it.
+    query_id: Future[str] = Future()
 
     def deliver(rows: DataFrame, number: int) -> None:
-        batch = Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+        batch = Batch(query_id.result(), number)
         # This is the query's own copy of the session. The cache is too short-lived to compress.
         rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
         rows.persist()
@@ -93,15 +104,23 @@ def start_routes(
         .trigger(**trigger)
         .foreachBatch(deliver)
     )
-    if run.state_partitions is None:
-        return writer.start()
-    # A query copies the session's settings as it starts, and has no option of its own for this one.
-    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, run.state_partitions)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+    with _shuffle_partitions(stream.sparkSession, run.state_partitions):
+        query = writer.start()
+    query_id.set_result(query.id)
+    return query
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """A query copies the session's settings as it starts, and has no option of its own for this one."""
+    setting = "spark.sql.shuffle.partitions"
+    with _STARTING:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)
 
 
 def await_jobs(*queries: StreamingQuery, poll_seconds: int = 5) -> Counter:

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from spokeflow import schemas
-from spokeflow.functions.times import HOUR, SECOND, local_micros
+from spokeflow.functions.times import HOUR, local_micros
 from spokeflow.sources.files import Location
 from spokeflow.sources.sinks import Batch, BatchLog, Sink, no_rows
 from spokeflow.sources.snapshots import SnapshotTable
@@ -35,18 +35,16 @@ def is_on_time() -> Column:
 class SettlingJob(ABC):
     """A job over a stream of archived reports, in order of arrival, that writes to `output`.
 
-    `disorder_seconds` is how far the stream may stray from that order. The reports that are not on
-    time are counted in each batch's observed metric `not_on_time`.
+    The reports that are not on time are counted in each batch's observed metric `not_on_time`.
     """
 
     name: str
     output_schema: str
 
-    def __init__(self, spark: SparkSession, output: str, run: Run, disorder_seconds: int = 60):
+    def __init__(self, spark: SparkSession, output: str, run: Run):
         self.spark = spark
         self.output = BatchLog(spark, output, self.output_schema)
         self.run = run
-        self.disorder_seconds = disorder_seconds
 
     @abstractmethod
     def group(self, reports: DataFrame) -> DataFrame:
@@ -81,8 +79,7 @@ class SettlingJob(ABC):
         timed = reports.where(is_on_time()).withColumn(
             "event_time", F.timestamp_micros(local_micros("date_position"))
         )
-        delay = f"{MAX_DELAY // SECOND + self.disorder_seconds} seconds"
-        return self.group(timed.withWatermark("event_time", delay))
+        return self.group(timed.withWatermark("event_time", self.run.watermark_delay(MAX_DELAY)))
 
     def _unsettled(self) -> DataFrame:
         nothing = self._groups(no_rows(self.spark, schemas.ARCHIVED_REPORT))
@@ -130,8 +127,8 @@ class BikeFollower(SettlingJob):
 
     carried_schema: str
 
-    def __init__(self, spark: SparkSession, output: str, run: Run, disorder_seconds: int = 60):
-        super().__init__(spark, output, run, disorder_seconds)
+    def __init__(self, spark: SparkSession, output: str, run: Run):
+        super().__init__(spark, output, run)
         self._carrying = Carrying(self.advance, self.output, open_carried(spark, run, self.carried_schema))
 
     @abstractmethod

@@ -18,8 +18,8 @@ SILENCE_ALERT = "bike_num string, last_heard timestamp, alert_ts timestamp, hear
 class SilentBikeAlerts:
     """Writes a row as soon as a bike has been silent too long, and another when it is heard again.
 
-    Any report is a sign of life, and the clock is the latest arrival so far. Reports must come in
-    order of arrival from batch to batch. One row per bike is carried between batches.
+    Any report is a sign of life, and the clock is the latest arrival so far. One row per bike is
+    carried between batches, and a report that is read out of order never sets it back.
     """
 
     def __init__(self, spark: SparkSession, output: str, run: Run, max_silence: int = 12 * HOUR):
@@ -52,7 +52,7 @@ class SilentBikeAlerts:
         silent = F.coalesce("next", F.lit(clock)) - F.col("last") > self.max_silence
         return (
             carried.unionByName(spans, allowMissingColumns=True)
-            .withColumn("next", F.lead("first").over(in_order))
+            .withColumns({"next": F.lead("first").over(in_order), "last": F.max("last").over(in_order)})
             .withColumns(
                 {
                     "last_heard": F.timestamp_micros("last"),

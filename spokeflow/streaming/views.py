@@ -26,7 +26,6 @@ def start_view_update_job(
     run: Run,
     open_minutes: int = 10,
     salts: int = 16,
-    disorder_seconds: int = 60,
 ) -> StreamingQuery:
     """Emit each document for each view whose box holds it and that is open when it is ingested.
 
@@ -35,7 +34,7 @@ def start_view_update_job(
     state is only dropped once both have moved on.
     """
     slot_width = open_minutes * MINUTE
-    delay = f"{disorder_seconds} seconds"
+    delay = run.watermark_delay()
     opening_slot = floor_div(F.unix_micros("request_ts"), slot_width)
     views = requests.withWatermark("request_ts", delay).where(is_box())
     views = (

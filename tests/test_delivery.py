@@ -15,6 +15,7 @@ from spokeflow.plans.trial import Trial
 from spokeflow.sources.sinks import Batch, ConnectorSink, Sink
 from spokeflow.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
 from spokeflow.streaming import ingest, upserts
+from spokeflow.streaming.dumps import DumpLoader
 from spokeflow.streaming.runner import await_jobs
 from spokeflow.telemetry import audits
 from spokeflow.telemetry.reshape import read_stage_messages
@@ -174,7 +175,7 @@ def test_redrive_recovers_nothing_twice(feed):
 
 
 def test_dump_loader_loads_no_file_twice(feed, tmp_path):
-    loader = ingest.DumpLoader(feed.spark, feed.path("records"), feed.path("bad"))
+    loader = DumpLoader(feed.spark, feed.path("records"), feed.path("bad"))
     (tmp_path / "2024-01-15").mkdir()
     for name in ("a", "b"):
         (tmp_path / "2024-01-15" / f"{name}.json").write_text(f"{GOOD}\n\n   \n[{GOOD},{GOOD}]\n{GOOD}\r\n")

@@ -142,6 +142,7 @@ def test_silence_is_raised_by_the_clock_alone_and_only_once(arrivals):
         job = arrivals.follow(SilentBikeAlerts, report(number, 12 * HOUR + number, bike_num=None))
         assert [row["heard_again"] for row in records(job.output.read())] == [None]
     job = arrivals.follow(SilentBikeAlerts, report(4, 20 * HOUR))
+    job = arrivals.follow(SilentBikeAlerts, report(5, HOUR), report(6, 21 * HOUR, bike_num=None))
     assert job.alerts().where(F.col("heard_again").isNotNull()).count() == job.alerts().count() == 1
 
 
