@@ -62,6 +62,10 @@ def hour_of_day(micros: ColumnOrName) -> Column:
     return floor_div(F.pmod(micros, F.lit(DAY)), HOUR).cast("int")
 
 
+def is_weekend(micros: ColumnOrName) -> Column:
+    return F.weekday(day_of(micros)) >= 5
+
+
 def utc_day(instant: ColumnOrName) -> Column:
     return day_of(F.unix_micros(instant))
 

@@ -11,7 +11,7 @@ from spokeflow.functions.times import HOUR
 from spokeflow.maps.documents import with_fix
 from spokeflow.operators.polygons import ZoneIndex
 from spokeflow.operators.ranking import last_rows, top_rows
-from spokeflow.sources.workspace import broadcast_if_small, materialize
+from spokeflow.sources.workspace import broadcast_if_small, materialize, text_weight
 from spokeflow.telemetry.tracks import plausible_battery
 
 
@@ -25,7 +25,7 @@ def search_addresses(documents: DataFrame, requests: DataFrame, hits: int = 10)
     longest = F.array_max(F.transform("words", lambda word: F.struct(F.length(word), word.alias("word")))).word
     searches = broadcast_if_small(
         wanted.select("words").distinct().withColumn("word", longest),
-        weight=1 + F.length(F.array_join("words", "")) / 64,
+        weight=text_weight(F.array_join("words", " ")),
     )
     addressed = documents.where("address IS NOT NULL").select("address", "ingest_ts", "document_id", "bike_num")
     matches = materialize(

@@ -17,7 +17,7 @@ from spokeflow.maps.documents import well_timed, with_fix, with_position
 from spokeflow.operators.ranking import last_rows
 from spokeflow.operators.sequences import with_neighbours
 from spokeflow.operators.spatial import join_boxes, join_within, nearest_points
-from spokeflow.sources.workspace import materialize_measured
+from spokeflow.sources.workspace import materialize_measured, text_weight
 from spokeflow.telemetry.tracks import LOW_BATTERY, POSITION_LIFETIME
 
 _TOWN_WIDTH_M = 10_000
@@ -89,7 +89,7 @@ def request_tiles(documents: DataFrame, requests: DataFrame) -> DataFrame:
     )
     levels = MAX_ZOOM - F.col("z")
     return (
-        join_boxes(points, views.drop("search_text"), weight=F.greatest(F.size(names), F.lit(1)))
+        join_boxes(points, views.drop("search_text"), weight=text_weight(F.array_join(names, " ")))
         .where(chosen)
         .groupBy("request_id", "z", zoom_out("x", levels).alias("x"), zoom_out("y", levels).alias("y"))
         .agg(

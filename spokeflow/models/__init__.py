@@ -1 +1,5 @@
-"""Forecasts, predictors and plans learned from the report archive."""
+"""Forecasts, predictors and plans learned from the report archive.
+
+A predictor's parameters are tables of counts, so `fit` is an aggregation and `predict` is a join.
+Each comes with a function that fits it on the archive up to a day and applies it to what follows.
+"""

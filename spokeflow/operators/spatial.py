@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -131,35 +132,42 @@ def with_nearest_candidates(points: DataFrame, sites: DataFrame) -> DataFrame:
     points, a cube keeps those of its parent's sites that could be nearest to anything inside it:
     the ones within one diagonal of the site nearest to its middle. Without sites, points get nulls.
     """
-
-    def from_corner(lon: str, lat: str) -> list[Column]:
-        return [(metres + EARTH_RADIUS_M + 1) / _SMALLEST_CUBE_M for metres in in_space(lon, lat)]
-
-    def cube(position: Sequence[Column], names: Sequence[str], level: int) -> dict[str, Column]:
-        return {name: F.shiftright(F.floor(axis), level) for name, axis in zip(names, position)}
-
-    points = points.withColumns(cube(from_corner("lon", "lat"), _CUBE, 0))
+    points = points.withColumns({axis: F.floor(at) for axis, at in zip(_CUBE, _in_cubes("lon", "lat"))})
     occupied = materialize(points.select(*_CUBE).distinct())
-    smallest = [F.col(axis) for axis in _CUBE]
-    inner = [f"{axis}_inner" for axis in _CUBE]
-    site = [f"{axis}_site" for axis in _CUBE]
-    candidates = sites.withColumns(dict(zip(site, from_corner("centre_lon", "centre_lat"))))
-    candidates = candidates.withColumns(cube([F.col(axis) for axis in site], _CUBE, _CUBE_LEVELS[0]))
-    for outer_level, level in zip(_CUBE_LEVELS, _CUBE_LEVELS[1:]):
-        cubes = occupied.withColumns(cube(smallest, inner, level) | cube(smallest, _CUBE, outer_level))
-        offsets = [(F.col(a) + 0.5) * 2**level - F.col(b) for a, b in zip(inner, site)]
-        gap = F.sqrt(sum(offset * offset for offset in offsets))
-        reach = F.min("_gap").over(Window.partitionBy(*inner)) + 1.001 * math.sqrt(3) * 2**level
-        candidates = (
-            cubes.distinct()
-            .join(candidates, _CUBE)
-            .withColumn("_gap", gap)
-            .withColumn("_reach", reach)
-            .where("_gap <= _reach")
-            .select(*sites.columns, *site, *[F.col(a).alias(b) for a, b in zip(inner, _CUBE)])
-        )
+    candidates = sites.withColumn("_site", F.array(*_in_cubes("centre_lon", "centre_lat")))
+    candidates = candidates.withColumns(_cube([F.floor(F.col("_site")[i]) for i in range(3)], _CUBE_LEVELS[0]))
+    for outer_level, level in pairwise(_CUBE_LEVELS):
+        candidates = _narrow_down(candidates, occupied, outer_level, level)
     return (
-        points.join(broadcast_if_small(candidates.drop(*site)), _CUBE, "left")
+        points.join(broadcast_if_small(candidates.drop("_site")), _CUBE, "left")
         .withColumn("distance_m", distance_m("lon", "lat", "centre_lon", "centre_lat"))
         .drop(*_CUBE)
     )
+
+
+def _in_cubes(lon: str, lat: str) -> list[Column]:
+    """A position in edges of the smallest cube, from a corner of a box around the Earth."""
+    return [(metres + EARTH_RADIUS_M + 1) / _SMALLEST_CUBE_M for metres in in_space(lon, lat)]
+
+
+def _cube(smallest: Sequence[ColumnOrName], level: int) -> dict[str, Column]:
+    """The cube of a level that holds one of the smallest."""
+    return {axis: F.shiftright(at, level) for axis, at in zip(_CUBE, smallest)}
+
+
+def _narrow_down(candidates: DataFrame, occupied: DataFrame, outer_level: int, level: int) -> DataFrame:
+    """From the candidate sites of the cubes of `outer_level` to those of the occupied ones of `level`."""
+    edge, inner = 2**level, F.col("_inner")
+    cubes = occupied.withColumn("_inner", F.array(*_cube(_CUBE, level).values()))
+    cubes = cubes.withColumns(_cube(_CUBE, outer_level)).distinct()
+    from_middle = F.sqrt(sum(((inner[i] + 0.5) * edge - F.col("_site")[i]) ** 2 for i in range(3)))
+    # A little more than the diagonal, to be safe from floating-point error.
+    reach = F.min("_from_middle").over(Window.partitionBy(inner)) + 1.001 * math.sqrt(3) * edge
+    return (
+        cubes.join(candidates, _CUBE)
+        .withColumn("_from_middle", from_middle)
+        .withColumn("_reach", reach)
+        .where("_from_middle <= _reach")
+        .withColumns({axis: inner[i] for i, axis in enumerate(_CUBE)})
+        .select(*candidates.columns)
+    )

@@ -59,10 +59,12 @@ def _balanced_parts(balances: DataFrame, part_size: int) -> tuple[DataFrame, int
     )
     cuts = [row.until for row in cells.where(F.col("place") % part_size == 0).select("until").collect()]
     spans = list(pairwise(sorted({0, *cuts, measured["total"] or 0})))
-    span = F.lit([list(span) for span in spans]).cast("array<array<long>>")
-    overlap = F.least(F.col("span")[1], "until") - F.greatest(F.col("span")[0], F.col("until") - amount)
-    parts = cells.select("*", F.posexplode(span).alias("part", "span")).where(overlap > 0)
-    return parts.select("part", "x", "y", F.when(F.col("sends"), overlap).otherwise(-overlap).alias("net")), len(spans)
+    start, end = F.col("span")[0], F.col("span")[1]
+    overlap = F.least(end, "until") - F.greatest(start, F.col("until") - amount)
+    all_spans = F.lit([list(span) for span in spans]).cast("array<array<long>>")
+    parts = cells.select("*", F.posexplode(all_spans).alias("part", "span")).where(overlap > 0)
+    net = F.when(F.col("sends"), overlap).otherwise(-overlap)
+    return parts.select("part", "x", "y", net.alias("net")), len(spans)
 
 
 def _regrouped(moves: DataFrame, code: Column, part_size: int) -> DataFrame:
@@ -92,37 +94,47 @@ def _solve_part(part: pd.DataFrame) -> pd.DataFrame:
 
 
 def _cheapest_flow(cost: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
-    """Successive shortest paths. Prices keep the reduced costs non-negative for Dijkstra."""
+    """The amount from each sender to each receiver, by successive shortest paths."""
     flow = np.zeros(cost.shape, np.int64)
-    supply, demand = supply.copy(), demand.copy()
-    reduced = cost.copy()
-    for start in range(len(supply)):
-        while supply[start]:
-            distance, came_from = reduced[start].copy(), np.full(len(demand), start)
-            done = np.zeros(len(demand), bool)
-            reached = {start: (0.0, -1)}
-            while not demand[end := np.where(done, np.inf, distance).argmin()]:
-                done[end] = True
-                for sender in np.flatnonzero(flow[:, end]):
-                    if sender not in reached:
-                        reached[sender] = (distance[end], end)
-                        onward = distance[end] + reduced[sender]
-                        shorter = (onward < distance) & ~done
-                        distance[shorter], came_from[shorter] = onward[shorter], sender
-            for sender, (at, _) in reached.items():
-                reduced[sender] -= distance[end] - at
-            reduced[:, done] += distance[end] - distance[done]
-            more, less, receiver = [], [], end
-            while receiver >= 0:
-                sender = came_from[receiver]
-                more.append((sender, receiver))
-                if (receiver := reached[sender][1]) >= 0:
-                    less.append((sender, receiver))
-            amount = min(supply[start], demand[end], *(flow[pair] for pair in less))
+    supply, demand, reduced_cost = supply.copy(), demand.copy(), cost.copy()
+    for sender in range(len(supply)):
+        while supply[sender]:
+            more, less = _shortest_path(reduced_cost, flow, demand, sender)
+            receiver = more[0][1]
+            amount = min(supply[sender], demand[receiver], *(flow[pair] for pair in less))
             for pair in more:
                 flow[pair] += amount
             for pair in less:
                 flow[pair] -= amount
-            supply[start] -= amount
-            demand[end] -= amount
+            supply[sender] -= amount
+            demand[receiver] -= amount
     return flow
+
+
+def _shortest_path(reduced_cost: np.ndarray, flow: np.ndarray, demand: np.ndarray, start: int) -> tuple[list, list]:
+    """Dijkstra's search from a sender to the nearest receiver that is still short.
+
+    It may pass a full receiver by taking over from one of that one's senders. Returns, from the far
+    end, the pairs that carry more and those that carry less. The reduced costs are shifted so that
+    they stay non-negative and are zero along the path.
+    """
+    distance, came_from = reduced_cost[start].copy(), np.full(len(demand), start)
+    passed = np.zeros(len(demand), bool)
+    taken_over: dict[int, int | None] = {start: None}
+    while not demand[nearest := np.where(passed, np.inf, distance).argmin()]:
+        passed[nearest] = True
+        for sender in np.flatnonzero(flow[:, nearest]):
+            if sender not in taken_over:
+                taken_over[sender] = nearest
+                onward = distance[nearest] + reduced_cost[sender]
+                shorter = (onward < distance) & ~passed
+                distance[shorter], came_from[shorter] = onward[shorter], sender
+    for sender, receiver in taken_over.items():
+        reduced_cost[sender] -= distance[nearest] - (0 if receiver is None else distance[receiver])
+    reduced_cost[:, passed] += distance[nearest] - distance[passed]
+
+    more, less = [(came_from[nearest], nearest)], []
+    while (receiver := taken_over[more[-1][0]]) is not None:
+        less.append((more[-1][0], receiver))
+        more.append((came_from[receiver], receiver))
+    return more, less

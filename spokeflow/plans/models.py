@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeflow.models import anomalies, corridors, depots, flows, predictors
+from spokeflow.models import anomalies, battery_use, corridors, demand, depots, destinations, flows, streets
 from spokeflow.sources.tables import read_table
 
 # The predictors learn from what lies before this day and are scored from it on.
@@ -15,22 +15,22 @@ FIRST_HELD_OUT_DAY = date(2024, 3, 18)
 
 def pickup_forecast(spark: SparkSession, data_dir: str, first_day: date = FIRST_HELD_OUT_DAY) -> DataFrame:
     """A week of hourly pickups per tile, forecast from the two weeks before it."""
-    return predictors.forecast_pickups(read_table(spark, data_dir, "bike_reports"), first_day)
+    return demand.forecast_week(read_table(spark, data_dir, "bike_reports"), first_day)
 
 
 def ride_battery_model(spark: SparkSession, data_dir: str, first_day: date = FIRST_HELD_OUT_DAY) -> DataFrame:
     """How much battery each held-out ride should use, to tell whether a bike can make a trip."""
-    return predictors.predict_battery_use(read_table(spark, data_dir, "bike_reports"), first_day)
+    return battery_use.predict_battery_use(read_table(spark, data_dir, "bike_reports"), first_day)
 
 
 def ride_destination_model(spark: SparkSession, data_dir: str, first_day: date = FIRST_HELD_OUT_DAY) -> DataFrame:
     """Three guesses at where each held-out ride ends, made as it begins."""
-    return predictors.guess_destinations(read_table(spark, data_dir, "bike_reports"), first_day)
+    return destinations.guess_destinations(read_table(spark, data_dir, "bike_reports"), first_day)
 
 
 def street_from_position_model(spark: SparkSession, data_dir: str, first_day: date = FIRST_HELD_OUT_DAY) -> DataFrame:
     """A street for each held-out report from its position, to fill in missing addresses."""
-    return predictors.predict_streets(read_table(spark, data_dir, "bike_reports"), first_day)
+    return streets.predict_streets(read_table(spark, data_dir, "bike_reports"), first_day)
 
 
 def fleet_drift_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,11 @@ from urllib.parse import urlparse
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from spokeflow.functions.columns import ColumnOrName
 from spokeflow.session import is_local
 
 BROADCAST_ROW_LIMIT = 500_000
+_NARROW_ROW_BYTES = 64
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,3 +61,8 @@ def broadcast_if_small(
     """
     stored, measured = materialize_measured(rows, size=F.sum(F.lit(1) if weight is None else weight))
     return F.broadcast(stored) if (measured["size"] or 0) <= limit else stored
+
+
+def text_weight(text: ColumnOrName) -> Column:
+    """The weight of a row with free text, for `broadcast_if_small`."""
+    return 1 + F.coalesce(F.octet_length(text), F.lit(0)) / _NARROW_ROW_BYTES

@@ -14,7 +14,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from spokeflow.models import anomalies, corridors, flows, predictors
+from spokeflow.models import anomalies, battery_use, corridors, demand, destinations, flows, streets
 from spokeflow.plans import models
 from spokeflow.plans.common_sql import HAS_FIX, RIDES, TRACK, tile, tile_x, tile_y, utc, zones_around
 from spokeflow.sources.tables import read_table
@@ -122,12 +122,12 @@ def test_a_fixed_routine_is_learned_from_odd_rows(spark):
             reports.append(report(len(reports), seconds + 1, 0.0, 0.0, bike_num=bike))
             reports.append(report(len(reports), seconds + 500, lon, 40.42 + north, bike_num=bike, battery=80))
     rows = table(spark, "bike_reports", with_odd_rows(reports))
-    forecast = frame(predictors.forecast_pickups(rows, first_day))
+    forecast = frame(demand.forecast_week(rows, first_day))
     assert len(forecast) == 2 * 168 and forecast.actual.sum() == 12
     assert forecast.nlargest(10, "predicted").actual.all()
-    guessed = frame(predictors.guess_destinations(rows, first_day))
+    guessed = frame(destinations.guess_destinations(rows, first_day))
     assert len(guessed) == 12 and (guessed.guess_1 == guessed.actual).all() and guessed.guess_3.isna().all()
-    assert column(predictors.predict_battery_use(rows, first_day), "predicted") == pytest.approx([10] * 12)
+    assert column(battery_use.predict_battery_use(rows, first_day), "predicted") == pytest.approx([10] * 12)
 
 
 def test_regions_part_two_neighbourhoods_with_one_ride_between_them(spark):
@@ -148,7 +148,7 @@ def test_predictions_neither_peek_at_held_out_answers_nor_depend_on_row_order(sp
     first_day = HELD_OUT.date()
     later = F.col("received_ts") >= F.timestamp_seconds(F.lit(1_710_720_000))
     blinded = reports.withColumn("address", F.when(~later, F.col("address"))).repartition(7)
-    for predict in (predictors.predict_streets, predictors.predict_battery_use, predictors.guess_destinations):
+    for predict in (streets.predict_streets, battery_use.predict_battery_use, destinations.guess_destinations):
         usual, blind = (sorted(predict(rows, first_day).drop("actual").collect()) for rows in (reports, blinded))
         assert usual == blind
 
@@ -156,8 +156,8 @@ def test_predictions_neither_peek_at_held_out_answers_nor_depend_on_row_order(sp
 def test_predictors_without_training_rides_predict_nothing(spark):
     reports = table(spark, "bike_reports", [report(0, 0), report(1, 100, lat=40.425, battery=78)])
     first_day = datetime(2024, 1, 1).date()
-    assert [row[-2:] for row in predictors.predict_battery_use(reports, first_day).collect()] == [(2, None)]
-    assert [row[-3:] for row in predictors.guess_destinations(reports, first_day).collect()] == [(None, None, None)]
+    assert [row[-2:] for row in battery_use.predict_battery_use(reports, first_day).collect()] == [(2, None)]
+    assert [row[-3:] for row in destinations.guess_destinations(reports, first_day).collect()] == [(None, None, None)]
 
 
 def test_drift_shares_equal_the_matrix_power(spark, data_dir):
@@ -194,7 +194,7 @@ def test_most_rides_stay_within_their_region(spark, large_dir):
 
 
 def test_depots_sit_at_their_means_and_beat_the_grid(spark, data_dir):
-    demand = run_sql(
+    stranded = run_sql(
         f"""WITH {TRACK}, ends AS (
                 SELECT * FROM track QUALIFY row_number() OVER (PARTITION BY bike_num, day ORDER BY ts DESC) = 1),
             {zones_around("ends", "bike_num, ts")}
@@ -204,13 +204,13 @@ def test_depots_sit_at_their_means_and_beat_the_grid(spark, data_dir):
     ).to_pandas()
     found = frame(models.battery_depot_sites(spark, data_dir)).sort_values("site_no")
     sites = found[["lon", "lat"]].to_numpy()
-    assert len(sites) == min(8, len(demand.drop_duplicates())) and sites.tolist() == sorted(sites.tolist())
-    costs = (((demand.to_numpy()[:, None] - sites) * [0.76, 1]) ** 2).sum(axis=2)
-    served = demand.groupby(costs.argmin(axis=1))
+    assert len(sites) == min(8, len(stranded.drop_duplicates())) and sites.tolist() == sorted(sites.tolist())
+    costs = (((stranded.to_numpy()[:, None] - sites) * [0.76, 1]) ** 2).sum(axis=2)
+    served = stranded.groupby(costs.argmin(axis=1))
     assert list(served.size()) == list(found.points)
     assert np.linalg.norm(served.mean().to_numpy() - sites, axis=1).max() <= 1e-4
-    cells = np.minimum((demand - demand.min()) / (demand.max() - demand.min()) * [4, 2], [3, 1]).astype(int)
-    from_grid = (demand - demand.groupby([cells.lon, cells.lat]).transform("mean")) * [0.76, 1]
+    cells = np.minimum((stranded - stranded.min()) / (stranded.max() - stranded.min()) * [4, 2], [3, 1]).astype(int)
+    from_grid = (stranded - stranded.groupby([cells.lon, cells.lat]).transform("mean")) * [0.76, 1]
     assert costs.min(axis=1).sum() <= (from_grid**2).sum().sum()
 
 
