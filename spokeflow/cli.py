@@ -48,6 +48,7 @@ _WATCHERS = {
 
 
 def command(function: Callable) -> Callable:
+    """Register a function as the command of the same name."""
     COMMANDS[function.__name__.replace("_", "-")] = function
     return function
 
@@ -347,6 +348,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, turning its options into the arguments of its function."""
     given = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("spokeflow").setLevel(logging.INFO)

@@ -17,6 +17,7 @@ NO_DISTRICT = -1
 
 
 def zones_of_kind(zones: DataFrame, kind: str) -> ZoneIndex:
+    """An index of the zones whose kind is exactly `kind`."""
     return ZoneIndex(zones.where(F.col("zone_kind") == kind))
 
 

@@ -111,6 +111,7 @@ def object_of(members: Mapping[str, JsonType]) -> JsonType:
 
 
 def exact_members(members: Mapping[str, JsonType], variant_of: Callable[[str], Column]) -> Column:
+    """A struct of `members`, each read from the variant that `variant_of` finds for its key."""
     return F.struct(*[kind.exact(variant_of(key)).alias(key) for key, kind in members.items()])
 
 

@@ -30,6 +30,7 @@ def decomposed(text: ColumnOrName) -> Column:
 
 
 def ascii_lower(text: ColumnOrName) -> Column:
+    """Lower-case A to Z only; `lower` would also turn a Kelvin sign into a k."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 

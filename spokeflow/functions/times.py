@@ -55,6 +55,7 @@ def local_time(micros: ColumnOrName) -> Column:
 
 
 def day_of(micros: ColumnOrName) -> Column:
+    """The date of a number of microseconds since the epoch."""
     return F.date_from_unix_date(floor_div(micros, DAY).cast("int"))
 
 
@@ -67,6 +68,7 @@ def is_weekend(micros: ColumnOrName) -> Column:
 
 
 def utc_day(instant: ColumnOrName) -> Column:
+    """The date of an instant in UTC."""
     return day_of(F.unix_micros(instant))
 
 

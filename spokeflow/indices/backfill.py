@@ -15,6 +15,7 @@ from spokeflow.telemetry.reshape import as_documents
 
 
 def open_daily_quarantine(spark: SparkSession, path: str) -> SnapshotTable:
+    """Rejected messages by day, so that a backfill can replace them along with the index."""
     return SnapshotTable(spark, path, f"{schemas.QUARANTINED_MESSAGE}, index_name string", "index_name")
 
 

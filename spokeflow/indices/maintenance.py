@@ -108,6 +108,7 @@ def expire(index: SnapshotTable, summary: KeyedTable, keep: int = 7) -> None:
 
 
 def read_bike_summary(summary: KeyedTable) -> DataFrame:
+    """The summary with mean batteries, which it stores as sums and counts."""
     mean = (F.col("battery_sum") / F.col("batteries")).alias("mean_battery")
     return summary.read().select(
         "index_name", "bike_num", "documents", "min_battery", "max_battery", mean, "first_ingest", "last_ingest"

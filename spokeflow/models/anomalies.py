@@ -6,14 +6,13 @@ import math
 from bisect import bisect_right
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.fleet.trackers import delay, report_faults
 from spokeflow.functions.geo import between_points
 from spokeflow.functions.times import DAY, SECOND, utc_day
-from spokeflow.operators.ranking import numbered
-from spokeflow.sources.workspace import materialize_measured
+from spokeflow.sources.workspace import broadcast_if_small, materialize_measured
 from spokeflow.telemetry.tracks import MAX_SPEED_M_S, battery_used, is_moving, track_with_neighbours
 
 # Each sign of trouble, and what too much of it suggests.
@@ -88,10 +87,12 @@ def anomaly_scores(reports: DataFrame) -> DataFrame:
             "main_sign": F.when(greatest.surprise > 0, greatest.sign),
         }
     ).withColumn("suggests", suggestions[F.col("main_sign")])
-    # Most days share a few low scores, so ties are split by a hash to keep the ranking parallel.
-    bucket = F.struct((-F.col("score")).alias("score"), F.pmod(F.hash("bike_num", "day"), F.lit(64)).alias("lot"))
-    ranked = numbered(scored, [], bucket, ["day", "bike_num"], "anomaly_rank")
-    return ranked.select("anomaly_rank", "bike_num", "day", "score", "main_sign", "suggests", *SIGNS)
+    # Equal scores share a rank, so only the few distinct scores are sorted, and not the days.
+    higher = Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
+    rank = 1 + F.coalesce(F.sum("count").over(higher), F.lit(0))
+    ranks = broadcast_if_small(scored.groupBy("score").count().select("score", rank.alias("anomaly_rank")))
+    columns = ["anomaly_rank", "bike_num", "day", "score", "main_sign", "suggests", *SIGNS]
+    return scored.join(ranks, "score").select(*columns)
 
 
 def _excess(sign: str, rate: float) -> Column:

@@ -51,6 +51,7 @@ def with_box_cells(boxes: DataFrame, size: Column | float) -> DataFrame:
 
 
 def with_point_cell(points: DataFrame, size: Column | float) -> DataFrame:
+    """Add the grid cell, `cell_x` and `cell_y`, of each point."""
     return points.withColumns({"cell_x": grid_cell("lon", size), "cell_y": grid_cell("lat", size)})
 
 

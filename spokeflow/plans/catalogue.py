@@ -13,6 +13,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def named_queries() -> dict[str, Query]:
+    """Every public function of the query modules, in the order in which they are written."""
     return {
         name: function
         for module in (ingest, storage, live, maps, fleet, models)

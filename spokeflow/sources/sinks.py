@@ -22,6 +22,8 @@ class Batch(NamedTuple):
 
 
 class Sink(Protocol):
+    """Anything that takes the rows of a micro-batch."""
+
     def write(self, rows: DataFrame, batch: Batch) -> None: ...
 
 

@@ -51,16 +51,14 @@ def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     return stored, observation.get
 
 
-def broadcast_if_small(
-    rows: DataFrame, weight: Column | None = None, limit: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, weight: Column | None = None) -> DataFrame:
     """Measure the lookup side of a join and broadcast it only if it is small.
 
     A larger side is left to a shuffle join, where adaptive execution splits the hot keys.
     Rows that hold arrays or free text give their `weight`, in units of a narrow row.
     """
     stored, measured = materialize_measured(rows, size=F.sum(F.lit(1) if weight is None else weight))
-    return F.broadcast(stored) if (measured["size"] or 0) <= limit else stored
+    return F.broadcast(stored) if (measured["size"] or 0) <= BROADCAST_ROW_LIMIT else stored
 
 
 def text_weight(text: ColumnOrName) -> Column:

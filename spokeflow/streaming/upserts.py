@@ -61,6 +61,7 @@ def load_archive(positions: KeyedTable, reports: DataFrame) -> None:
 
 
 def open_live_layer(spark: SparkSession, path: str) -> SnapshotTable:
+    """The tiles in which bikes stand now, replaced whole after each batch."""
     return SnapshotTable(spark, path, LIVE_LAYER)
 
 
@@ -94,6 +95,7 @@ def _identified_documents(messages: DataFrame) -> DataFrame:
 
 
 def open_document_positions(spark: SparkSession, path: str) -> KeyedTable:
+    """Each bike's newest stage document, as a sink for the changes of the job below."""
     return KeyedTable(spark, path, DOCUMENT_POSITION, partial(_newest_per_bike, schema=DOCUMENT_POSITION))
 
 

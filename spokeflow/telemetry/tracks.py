@@ -37,6 +37,7 @@ def plausible_battery(battery: ColumnOrName = "battery") -> Column:
 
 
 def day_chunk() -> Column:
+    """The number of the day of `t`, by which ordered work on a bike is split."""
     return floor_div("t", DAY)
 
 

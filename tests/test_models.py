@@ -252,7 +252,8 @@ def test_planted_troubles_rank_first_with_their_cause(spark):
             seconds = number // 6 * DAY + number % 6 * 3600
             reports.append(report(bike * 100 + number, seconds, bike_num=str(bike), **trouble, **settled))
     ranked = sorted(anomalies.anomaly_scores(table(spark, "bike_reports", with_odd_rows(reports))).collect())
-    assert [row.anomaly_rank for row in ranked] == list(range(1, 121))
+    assert len(ranked) == 120
+    assert [row.anomaly_rank for row in ranked] == [1 + sum(o.score > row.score for o in ranked) for row in ranked]
     assert {(row.bike_num, row.day.day, row.suggests) for row in ranked[:3]} == {
         ("1", 16, "faulty tracker"),
         ("2", 16, "theft"),

@@ -5,11 +5,17 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokeflow.indices.daily import import_documents, open_index
 from spokeflow.maps.views import reports_in_view
 from spokeflow.plans import fleet, ingest, maps
+from spokeflow.sources import workspace
 from spokeflow.sources.tables import read_table
+from spokeflow.telemetry.tracks import day_chunk, moving_runs
+from tests.builders import column
+from tests.comparison import assert_matches_sql
+from tests.statements import STATEMENTS
 
 
 def final_plan(rows) -> str:
@@ -59,5 +65,31 @@ def test_spatial_joins_are_equi_joins(spark, sample_dir, query):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+@pytest.mark.parametrize(
+    "query",
+    [maps.viewport_request_tiles, maps.zone_choropleth, maps.address_search, fleet.nearest_station_match],
+)
+def test_lookups_too_large_to_broadcast_give_the_same_results(spark, awkward_dir, monkeypatch, query):
+    monkeypatch.setattr(workspace, "BROADCAST_ROW_LIMIT", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        result = query(spark, awkward_dir)
+        assert "Broadcast" not in final_plan(result)
+        assert_matches_sql(result, STATEMENTS[query], awkward_dir)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_flooding_tracker_is_sorted_in_many_tasks(spark):
+    flood = spark.range(30_000).selectExpr("'hot' AS bike_num", "id * 120000000 AS t", "0D AS lon", "1D AS lat")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        pieces = moving_runs().pieces(flood, day_chunk())
+        loads = pieces.groupBy(F.spark_partition_id()).agg(F.sum("points").alias("points"))
+        assert max(column(loads, "points")) < 30_000 / 3
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(maps.map_point_sample(spark, sample_dir)))

@@ -13,6 +13,7 @@ from spokeflow.indices.backfill import backfill, open_daily_quarantine
 from spokeflow.indices.daily import import_documents, open_index
 from spokeflow.indices.dock_history import DockHistory
 from spokeflow.plans import storage_sql
+from spokeflow.sources import workspace
 from spokeflow.sources.replay import replay
 from spokeflow.sources.sinks import Batch
 from spokeflow.sources.snapshots import ConcurrentChange, KeyedTable, SnapshotTable
@@ -170,9 +171,10 @@ def test_a_replay_comes_in_order(spark, tmp_path):
     assert [n for batch in batches for n in batch] == list(range(1000))
 
 
-def test_intermediate_results_go_to_the_shared_folder_and_only_small_ones_are_broadcast(spark):
+def test_intermediate_results_go_to_the_shared_folder_and_only_small_ones_are_broadcast(spark, monkeypatch):
     def hinted(limit: int) -> bool:
-        lookup = broadcast_if_small(spark.range(100), limit=limit)
+        monkeypatch.setattr(workspace, "BROADCAST_ROW_LIMIT", limit)
+        lookup = broadcast_if_small(spark.range(100))
         return "broadcast" in lookup._jdf.queryExecution().analyzed().toString()
 
     assert hinted(100) and not hinted(99)
