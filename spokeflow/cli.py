@@ -20,7 +20,7 @@ from spokeflow.indices import maintenance
 from spokeflow.indices.backfill import backfill as backfill_indices
 from spokeflow.indices.backfill import open_daily_quarantine
 from spokeflow.indices.daily import INDEX_PREFIX, open_direct_index, open_index
-from spokeflow.indices.dock_history import DockHistory, daily_loads
+from spokeflow.indices.dock_history import DockHistory
 from spokeflow.plans.catalogue import named_queries
 from spokeflow.session import build_session
 from spokeflow.sources.sinks import BatchLog, ConnectorSink, Sink
@@ -262,9 +262,7 @@ def refile(spark: SparkSession, index: str, target: str, prefix: str = INDEX_PRE
 @command
 def dock_history(spark: SparkSession, reports: str, history: str) -> None:
     """Merge archived reports into the history of docking, one day of arrivals at a time."""
-    table = DockHistory(spark, history)
-    for load in daily_loads(spark.read.schema(schemas.ARCHIVED_REPORT).parquet(reports)):
-        table.merge(load)
+    DockHistory(spark, history).merge(spark.read.schema(schemas.ARCHIVED_REPORT).parquet(reports))
 
 
 @command

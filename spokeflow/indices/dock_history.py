@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.functions.columns import floor_div
-from spokeflow.functions.times import DAY, day_of, local_time
+from spokeflow.functions.times import day_of, local_time, utc_day
 from spokeflow.operators.sequences import Runs
 from spokeflow.sources.snapshots import SnapshotTable
 from spokeflow.telemetry.tracks import day_chunk, readings
 
+# `days` is the day of arrival and the day of the position, joined by an underscore.
 _REPORT = (
     "bike_num string, date_position timestamp_ntz, last_update timestamp_ntz, "
-    "report_id bigint, bike_in_station int, day string"
+    "report_id bigint, bike_in_station int, days string"
 )
 _END = "struct<t: bigint, bike_in_station: int>"
 _DAY_RUN = (
@@ -32,19 +32,23 @@ class DockHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._reports = SnapshotTable(spark, f"{path}/reports", _REPORT, partition="day")
+        self._reports = SnapshotTable(spark, f"{path}/reports", _REPORT, partition="days")
         self._runs = SnapshotTable(spark, f"{path}/runs", _DAY_RUN, partition="day")
         self._same_flag = Runs("bike_num", "t", ["bike_in_station"], _have_same_flag)
 
     def merge(self, reports: DataFrame) -> None:
-        """Merge a load of reports. Merging it again, also after a failure, changes no run."""
-        day = F.col("date_position").cast("date").cast("string")
-        loaded = self._reports.stage(reports.where("bike_num IS NOT NULL").withColumn("day", day))
-        self._reports.commit(loaded)
-        days = {self._reports.partition_of(folder) for folder in loaded}
-        runs = self._same_flag.pieces(readings(self._reports.read(days), "bike_in_station"), day_chunk())
-        old = self._runs.folders(days)
-        self._runs.commit(self._runs.stage(runs.withColumn("day", day_of("first.t").cast("string"))), old)
+        """Merge reports into the history, as one load for each UTC day of arrival.
+
+        They are read once, however many days they span. Merging a day again, also after a failure,
+        changes no run.
+        """
+        days = F.concat_ws("_", utc_day("received_ts"), F.col("date_position").cast("date"))
+        loads = defaultdict(list)
+        for folder in self._reports.stage(reports.where("bike_num IS NOT NULL").withColumn("days", days)):
+            loads[self._days_of(folder)[0]].append(folder)
+        for arrival_day in sorted(loads):
+            self._reports.commit(loads[arrival_day])
+            self._rewrite_runs({self._days_of(folder)[1] for folder in loads[arrival_day]})
 
     def read(self) -> DataFrame:
         """One row per run. `valid_to` is the start of the next, and null for the current one."""
@@ -56,14 +60,15 @@ class DockHistory:
             F.col("points").alias("reports"),
         )
 
+    def _days_of(self, folder: str) -> list[str]:
+        return self._reports.partition_of(folder).split("_")
 
-def _have_same_flag(earlier: Column, later: Column) -> Column:
-    return earlier.bike_in_station == later.bike_in_station
+    def _rewrite_runs(self, days: set[str]) -> None:
+        reports = self._reports.scan([f for f in self._reports.folders() if self._days_of(f)[1] in days])
+        runs = self._same_flag.pieces(readings(reports, "bike_in_station"), day_chunk())
+        old = self._runs.folders(days)
+        self._runs.commit(self._runs.stage(runs.withColumn("day", day_of("first.t").cast("string"))), old)
 
 
-def daily_loads(reports: DataFrame) -> Iterator[DataFrame]:
-    """The reports of each UTC day of arrival in turn, as filters that reach the scan."""
-    days = reports.select(floor_div(F.unix_micros("received_ts"), DAY).alias("day")).distinct()
-    for day in sorted(row.day for row in days.collect()):
-        start, end = (F.timestamp_micros(F.lit(midnight * DAY)) for midnight in (day, day + 1))
-        yield reports.where((F.col("received_ts") >= start) & (F.col("received_ts") < end))
+def _have_same_flag(earlier: Column, later: Column) -> Column:
+    return earlier.bike_in_station == later.bike_in_station

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokeflow.indices import maintenance
 from spokeflow.indices.backfill import backfill, open_daily_quarantine
 from spokeflow.indices.daily import import_documents, open_index
-from spokeflow.indices.dock_history import DockHistory, daily_loads
+from spokeflow.indices.dock_history import DockHistory
 from spokeflow.plans.trial import Trial
 from spokeflow.streaming import upserts
 from spokeflow.streaming.runner import await_jobs
@@ -81,6 +81,5 @@ def station_flag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the archive, one day of arrivals at a time, into each bike's history of docking."""
     trial = Trial(spark, data_dir, "dock-history")
     history = DockHistory(spark, trial.path("history"))
-    for load in daily_loads(trial.table("bike_reports")):
-        history.merge(load)
+    history.merge(trial.table("bike_reports"))
     return history.read()

@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 
 from spokeflow.sources.files import Location
 
-ROWS_PER_FILE = 250_000
+_ROWS_PER_FILE = 250_000
+_MAX_FILES = 100_000
 
 
 def write_in_order(rows: DataFrame, order: list[str], path: str, min_batches: int = 2) -> dict[str, str]:
     """Write rows as files that a file stream takes in `order`, and return that stream's options.
 
-    A micro-batch gets up to one file for each core, so neither its size nor the state that it
-    builds up depends on the size of the table.
+    A micro-batch gets up to one file for each core, so a larger table makes for more batches and
+    not for more state. Only beyond `_MAX_FILES` do the files grow instead.
     """
     spark = rows.sparkSession
-    files = max(min_batches, math.ceil(rows.count() / ROWS_PER_FILE))
+    files = max(min_batches, min(math.ceil(rows.count() / _ROWS_PER_FILE), _MAX_FILES))
     # Equal rows may go to any of the neighbouring files, so many of them still do not meet in one task.
     ties_split = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(files, *order, "_origin")
     ties_split.drop("_origin").write.parquet(path)

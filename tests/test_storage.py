@@ -158,8 +158,8 @@ def test_late_reports_split_and_join_stored_runs(spark, tmp_path):
 
     first_load = [report(number, number * day, bike_in_station=1) for number in (0, 1, 3)]
     assert merge(*first_load) == merge(*first_load) == [(1, 3)]
-    assert merge(report(4, 2 * day)) == [(1, 2), (0, 1), (1, 1)]
-    assert merge(report(5, 2 * day, bike_in_station=1)) == [(1, 4)]
+    assert merge(report(4, 2 * day, delay=2 * day)) == [(1, 2), (0, 1), (1, 1)]
+    assert merge(report(5, 2 * day, delay=3 * day, bike_in_station=1)) == [(1, 4)]
 
 
 def test_a_replay_comes_in_order(spark, tmp_path):
