@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from spokeflow.functions.times import local_time
 from spokeflow.operators.sequences import Runs, StepTotal
 from spokeflow.sources.workspace import materialize_measured
-from spokeflow.telemetry.tracks import battery_used, day_chunk, plausible_battery, readings, track_with_moves
+from spokeflow.telemetry.tracks import (
+    battery_used,
+    day_chunk,
+    plausible_battery,
+    readings,
+    this_point,
+    track_with_moves,
+)
 
 
 def recharges(reports: DataFrame, min_gain: int = 20) -> DataFrame:
@@ -45,7 +52,7 @@ def recharges(reports: DataFrame, min_gain: int = 20) -> DataFrame:
 
 def drain_by_bike(reports: DataFrame, min_km: float = 5, worn_factor: float = 1.5) -> DataFrame:
     """Battery used per kilometre by each bike that has been ridden enough, against the fleet's."""
-    used = battery_used(F.col("before"), F.col("point"))
+    used = battery_used(F.col("before"), this_point("battery"))
     counted_m = F.when(used.isNotNull(), F.col("moved_m"))
     bikes, fleet = materialize_measured(
         track_with_moves(reports, "battery")

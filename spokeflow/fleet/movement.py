@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokeflow.functions.geo import between_points
 from spokeflow.functions.times import HOUR, SECOND, local_time
 from spokeflow.operators.sequences import Runs
-from spokeflow.telemetry.tracks import MAX_STEP, MIN_SPEED_M_S, day_chunk, track, track_with_neighbours
+from spokeflow.telemetry.tracks import MAX_STEP, MIN_SPEED_M_S, day_chunk, this_point, track, track_with_neighbours
 
 
 def idle_spells(reports: DataFrame, min_hours: int = 24, drift_m: float = 50) -> DataFrame:
@@ -35,43 +35,37 @@ def idle_spells(reports: DataFrame, min_hours: int = 24, drift_m: float = 50) ->
 
 def position_spikes(reports: DataFrame, jump_m: float = 2000, return_m: float = 1000) -> DataFrame:
     """Points far from both of their neighbours, which themselves lie close together."""
-    before, point, after = F.col("before"), F.col("point"), F.col("after")
+    before, point, after = F.col("before"), this_point(), F.col("after")
     away, back = between_points(before, point), between_points(point, after)
-    return (
-        track_with_neighbours(reports, "report_id", before=-1, after=1)
-        .where((away > jump_m) & (back > jump_m) & (between_points(before, after) <= return_m))
-        .select(
-            "report_id",
-            "bike_num",
-            local_time("t").alias("date_position"),
-            F.col("lon").alias("coord_x"),
-            F.col("lat").alias("coord_y"),
-            F.least(away, back).alias("jump_m"),
-        )
+    is_spike = (away > jump_m) & (back > jump_m) & (between_points(before, after) <= return_m)
+    return track_with_neighbours(reports, "report_id", wanted=is_spike, before=-1, after=1).select(
+        "report_id",
+        "bike_num",
+        local_time("t").alias("date_position"),
+        F.col("lon").alias("coord_x"),
+        F.col("lat").alias("coord_y"),
+        F.least(away, back).alias("jump_m"),
     )
 
 
 def unridden_moves(reports: DataFrame, moved_m: float = 300, standing_m: float = 100) -> DataFrame:
     """Long silent steps between two places at each of which the bike was seen standing."""
-    left, found = F.col("point"), F.col("found")
+    left, found = this_point(), F.col("found")
     distance = between_points(left, found)
-    return (
-        track_with_neighbours(reports, "bike_in_station", earlier=-1, found=1, later=2)
-        .where(
-            (found.t - left.t > MAX_STEP)
-            & (distance > moved_m)
-            & (between_points(F.col("earlier"), left) <= standing_m)
-            & (between_points(found, F.col("later")) <= standing_m)
-        )
-        .select(
-            "bike_num",
-            local_time(left.t).alias("left_ts"),
-            local_time(found.t).alias("found_ts"),
-            left.lon.alias("from_lon"),
-            left.lat.alias("from_lat"),
-            found.lon.alias("to_lon"),
-            found.lat.alias("to_lat"),
-            distance.alias("distance_m"),
-            (found.bike_in_station == 1).alias("to_dock"),
-        )
+    is_move = (
+        (found.t - left.t > MAX_STEP)
+        & (distance > moved_m)
+        & (between_points(F.col("earlier"), left) <= standing_m)
+        & (between_points(found, F.col("later")) <= standing_m)
+    )
+    return track_with_neighbours(reports, "bike_in_station", wanted=is_move, earlier=-1, found=1, later=2).select(
+        "bike_num",
+        local_time(left.t).alias("left_ts"),
+        local_time(found.t).alias("found_ts"),
+        left.lon.alias("from_lon"),
+        left.lat.alias("from_lat"),
+        found.lon.alias("to_lon"),
+        found.lat.alias("to_lat"),
+        distance.alias("distance_m"),
+        (found.bike_in_station == 1).alias("to_dock"),
     )

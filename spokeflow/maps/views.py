@@ -132,9 +132,6 @@ def _charged_stays(documents: DataFrame) -> DataFrame:
     """Documents with enough battery, each current from `t` until it is superseded or too old."""
     located = with_fix(documents).where("bike_num IS NOT NULL").withColumn("t", F.unix_micros("ingest_ts"))
     latest = last_rows(located, ["t", "bike_num"], ["document_id"], ["document_id", "battery", "lon", "lat"])
-    return (
-        with_neighbours(latest, ["bike_num"], "t", floor_div("t", HOUR), ["t"], after=1)
-        .where(F.col("battery").between(LOW_BATTERY, 100))
-        .withColumn("until", F.least("after.t", F.col("t") + POSITION_LIFETIME))
-        .drop("after")
-    )
+    charged = F.col("battery").between(LOW_BATTERY, 100)
+    stays = with_neighbours(latest, ["bike_num"], "t", floor_div("t", HOUR), ["t"], charged, after=1)
+    return stays.withColumn("until", F.least("after.t", F.col("t") + POSITION_LIFETIME)).drop("after")

@@ -13,7 +13,7 @@ from spokeflow.fleet.trackers import delay, report_faults
 from spokeflow.functions.geo import between_points
 from spokeflow.functions.times import DAY, SECOND, utc_day
 from spokeflow.sources.workspace import broadcast_if_small, materialize_measured
-from spokeflow.telemetry.tracks import MAX_SPEED_M_S, battery_used, is_moving, track_with_neighbours
+from spokeflow.telemetry.tracks import MAX_SPEED_M_S, battery_used, is_moving, this_point, track_with_neighbours
 
 # Each sign of trouble, and what too much of it suggests.
 SIGNS = {
@@ -48,7 +48,7 @@ def bike_day_signs(reports: DataFrame) -> DataFrame:
         (faults["ahead"] | (delay() > 30 * DAY)).cast("int").alias("clock_faults"),
     ).distinct()
 
-    before, point, metres, moving = (F.col(name) for name in ("before", "point", "metres", "moving"))
+    before, point, metres, moving = F.col("before"), this_point("battery"), F.col("metres"), F.col("moving")
     steps = track_with_neighbours(dated, "battery", "day", before=-1).withColumns(
         {"metres": between_points(before, point), "moving": is_moving(before, point)}
     )

@@ -12,7 +12,7 @@ from spokeflow.functions.geo import MAX_ZOOM, tile_x, tile_y
 from spokeflow.functions.times import DAY
 from spokeflow.operators.ranking import numbered
 from spokeflow.sources.workspace import materialize
-from spokeflow.telemetry.tracks import day_chunk, is_moving, rides, track_with_neighbours
+from spokeflow.telemetry.tracks import day_chunk, rides, this_point, track_with_moves
 
 WAYPOINTS = 7
 
@@ -74,27 +74,27 @@ def _mean(name: str) -> Column:
 def ride_shapes(reports: DataFrame, min_ride_m: float = 0) -> DataFrame:
     """Each ride's position, `lon0`, `lat0` and so on, at evenly spaced moments from start to end.
 
-    A step finds its ride as the last one to start before it, within the bike's day. No ride is
+    A step finds its ride as the last one to start before its end, within that day. No ride is
     gathered into an array, so a tracker that never stops moving does no harm.
     """
     days = F.explode(F.sequence(floor_div("first.t", DAY), floor_div("last.t", DAY)))
     ride = F.struct(F.col("first.t").alias("start"), F.col("last.t").alias("end"), "distance_m")
     starts = rides(reports).select("bike_num", days.alias("day"), "first.t", ride.alias("ride"))
-    point, after = F.col("point"), F.col("after")
-    steps = track_with_neighbours(reports, after=1).where(is_moving(point, after)).withColumn("day", day_chunk())
+    before, point = F.col("before"), this_point()
+    steps = track_with_moves(reports).where(before.isNotNull()).withColumn("day", day_chunk())
     so_far = Window.partitionBy("bike_num", "day").orderBy("t").rangeBetween(Window.unboundedPreceding, 0)
     ridden = (
         steps.unionByName(starts, allowMissingColumns=True)
         .withColumn("ride", F.max("ride").over(so_far))
-        .where(point.isNotNull() & (F.col("ride.distance_m") >= min_ride_m))
+        .where(before.isNotNull() & (F.col("ride.distance_m") >= min_ride_m))
     )
     start, end = F.col("ride.start"), F.col("ride.end")
     waypoints = []
     for place in _PLACES:
         moment = start + floor_div((end - start) * place, WAYPOINTS - 1)
-        along = (moment - point.t) / (after.t - point.t)
+        along = (moment - before.t) / (point.t - before.t)
         for axis in ("lon", "lat"):
-            value = F.when(along.between(0, 1), point[axis] + along * (after[axis] - point[axis]))
+            value = F.when(along.between(0, 1), before[axis] + along * (point[axis] - before[axis]))
             waypoints.append(F.max(value).alias(f"{axis}{place}"))
     return ridden.groupBy("bike_num", start, "ride.distance_m").agg(*waypoints)
 

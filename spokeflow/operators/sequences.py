@@ -9,8 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property, reduce
-from operator import or_
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -24,30 +23,30 @@ def with_neighbours(
     order: str,
     chunk: Column,
     columns: Sequence[str],
+    wanted: Column | None = None,
     **offsets: int,
 ) -> DataFrame:
     """Add a struct of `columns` for each named offset: `before=-1` is the previous row.
 
     A neighbour is null beyond the ends of its key's sequence. `order` must be unique within a key,
-    and `chunk` must never decrease along it.
+    and `chunk` must never decrease along it. Only rows that are `wanted` are returned, and the
+    others are dropped as soon as their neighbours are known.
     """
+    wanted = F.lit(True) if wanted is None else wanted
     reach = max(0, *offsets.values()) - min(0, *offsets.values())
-
-    def look(window: WindowSpec) -> dict[str, Column]:
-        return {name: F.lead(F.struct(*columns), n).over(window) for name, n in offsets.items()}
-
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(order)
     near_end = F.lag(order, reach).over(in_chunk).isNull() | F.lead(order, reach).over(in_chunk).isNull()
-    local = (
-        rows.withColumn("_chunk", chunk)
-        .withColumns(look(in_chunk) | {"_near_end": near_end})
-        .withColumn("_lacking", reduce(or_, (F.col(name).isNull() for name in offsets)))
-    )
-    ends = local.where("_near_end").withColumns(look(Window.partitionBy(*keys).orderBy(order)))
+    # The rows near a chunk's end, which hold all that crosses it, then meet those of other chunks.
+    across = Window.partitionBy(*keys, "_inside").orderBy(order)
+    local = {name: F.lead(F.struct(*columns), offset).over(in_chunk) for name, offset in offsets.items()}
+    whole = {name: F.coalesce(name, F.lead(F.struct(*columns), n).over(across)) for name, n in offsets.items()}
     return (
-        local.where(~F.col("_lacking"))
-        .unionByName(ends.where("_lacking"))
-        .drop("_chunk", "_near_end", "_lacking")
+        rows.withColumn("_chunk", chunk)
+        .withColumns(local | {"_inside": F.when(~near_end, F.col("_chunk"))})
+        .where(F.col("_inside").isNull() | wanted)
+        .withColumns(whole)
+        .where(wanted)
+        .drop("_chunk", "_inside")
     )
 
 

@@ -108,11 +108,11 @@ class GeofenceEvents(_TrackFollower):
 
     def advance(self, carried: DataFrame, readings: DataFrame, closing: bool = False) -> DataFrame:
         points = carried.unionByName(self.zones.locate(readings).select(*carried.columns))
-        steps = with_neighbours(points, ["bike_num"], "t", day_chunk(), ["zone_ids"], before=-1, after=1)
         now, before = F.col("zone_ids"), F.col("before.zone_ids")
         changed = F.concat(F.array_except(now, before), F.array_except(before, now))
+        matters = (now != before) | F.col("after").isNull()
         return (
-            steps.where((now != before) | F.col("after").isNull())
+            with_neighbours(points, ["bike_num"], "t", day_chunk(), ["zone_ids"], matters, before=-1, after=1)
             .select("*", F.posexplode_outer(changed).alias("position", "zone_id"))
             .withColumns(
                 {

@@ -74,8 +74,8 @@ def outages(messages: DataFrame, min_missed: float = 30) -> DataFrame:
     )
     per_hour = dict(busy_minutes.groupBy(hour).sum("count").collect())
     per_minute = [per_hour.get(number, 0) / 60 / max(measured["days"] or 0, 1) for number in range(24)]
-    steps = with_neighbours(busy_minutes, [], "minute", floor_div(minute, DAY // MINUTE), ["minute"], before=-1)
-    silences = steps.where(minute > F.col("before.minute") + 1).select(
+    day, after_silence = floor_div(minute, DAY // MINUTE), minute > F.col("before.minute") + 1
+    silences = with_neighbours(busy_minutes, [], "minute", day, ["minute"], after_silence, before=-1).select(
         (F.col("before.minute") + 1).alias("first"), minute.alias("end"), F.col("count").alias("burst")
     )
     return (

@@ -65,11 +65,17 @@ def track(reports: DataFrame, *columns: str) -> DataFrame:
     return readings(_with_fix(reports), "lon", "lat", *columns)
 
 
-def track_with_neighbours(reports: DataFrame, *columns: str, **offsets: int) -> DataFrame:
-    """`track`, with the points at the named offsets, and the `point` itself, as structs."""
+def track_with_neighbours(
+    reports: DataFrame, *columns: str, wanted: Column | None = None, **offsets: int
+) -> DataFrame:
+    """The `wanted` points of `track`, with the points at the named offsets as structs."""
     fields = ["t", "lon", "lat", *columns]
-    points = with_neighbours(track(reports, *columns), ["bike_num"], "t", day_chunk(), fields, **offsets)
-    return points.withColumn("point", F.struct(*fields))
+    return with_neighbours(track(reports, *columns), ["bike_num"], "t", day_chunk(), fields, wanted, **offsets)
+
+
+def this_point(*columns: str) -> Column:
+    """A row of a track as a struct, like its neighbours."""
+    return F.struct("t", "lon", "lat", *columns)
 
 
 def day_end_points(reports: DataFrame, *columns: str) -> DataFrame:
@@ -98,14 +104,13 @@ def is_moving(earlier: Column, later: Column) -> Column:
 
 
 def track_with_moves(reports: DataFrame, *columns: str) -> DataFrame:
-    """`track`, with `moved_m` and the point `before` where a moving step leads to the `point`."""
+    """`track`, with `moved_m` and the point `before` wherever a moving step leads to a point."""
     fields = ["lon", "lat", *columns]
     points = with_near_neighbour(track(reports, *columns), "bike_num", "t", DAY, -MAX_STEP, fields, "before")
-    before, point = F.col("before"), F.struct("t", *fields)
+    before, point = F.col("before"), this_point()
     moving = is_moving(before, point)
-    return points.withColumns(
-        {"point": point, "before": F.when(moving, before), "moved_m": F.when(moving, between_points(before, point))}
-    )
+    moved_m = F.when(moving, between_points(before, point))
+    return points.withColumns({"before": F.when(moving, before), "moved_m": moved_m})
 
 
 def moving_runs(columns: Sequence[str] = ()) -> Runs:

@@ -55,6 +55,9 @@ def test_neighbours_equal_a_whole_window(sequences, sequence_rows, width):
     ]
     rows = found.select("key", "t", "back.t", "previous.t", "ahead.t").collect()
     assert Counter(map(tuple, rows)) == Counter(expected)
+    odd_gap = (F.col("ahead.t") - F.col("previous.t")) % 2 == 1
+    few = with_neighbours(sequence_rows, ["key"], "t", F.floor(F.col("t") / width), ["t"], odd_gap, **offsets)
+    assert sorted(few.collect()) == sorted(found.where(odd_gap).collect())
 
 
 @pytest.mark.parametrize(("width", "reach"), [(4, 3), (4, -4), (50, -20), (5, 30)])
