@@ -49,11 +49,11 @@ class RideGraph:
     @classmethod
     def of(cls, reports: DataFrame, block_bits: int = 6) -> RideGraph:
         ends = [_node(F.col("first")).alias("source"), _node(F.col("last")).alias("target")]
-        weight = F.col("weight")
+        # The median of the edges, which no far-off or flooding tracker can pull out of town.
         edges, centre = materialize_measured(
             rides(reports).groupBy(*ends).agg(F.count("*").alias("weight")),
-            x=F.sum(_x("source") * weight) / F.sum(weight),
-            y=F.sum(_y("source") * weight) / F.sum(weight),
+            x=F.median(_x("source")),
+            y=F.median(_y("source")),
         )
         return cls(edges, (int(centre["x"] or 0), int(centre["y"] or 0)), block_bits)
 
