@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from spokeflow import cli
+from spokeflow.indices.dock_history import DockHistory
 from spokeflow.plans.catalogue import named_queries
 from spokeflow.sources.sinks import Batch
 from spokeflow.sources.topics import FolderTopic
@@ -49,6 +50,49 @@ def test_a_watcher_follows_the_raw_topic(spark, run, tmp_path):
     assert spark.read.format("statestore").load(f"{tmp_path}/c").count() == 4
 
 
+@pytest.mark.parametrize(
+    ("line", "output", "rows"),
+    [
+        ("stage --destination @/stage --audit @/out --quarantine @/bad", "out", 1),
+        ("records --destination @/out --quarantine @/bad", "out", 3),
+        ("fan-out --stage @/stage --records @/out --quarantine @/bad", "out", 3),
+        ("dedup --table @/out --quarantine @/bad --disorder-seconds 5", "out", 2),
+        ("live-map --positions @/now --layer @/out --quarantine @/bad", "out/data", 21),
+        ("watch --job silence --output @/out", "c/carried/data", 1),
+    ],
+)
+def test_commands_on_the_raw_topic(spark, run, tmp_path, line, output, rows):
+    run(f"{line} --source @/raw --checkpoint @/c --once")
+    assert spark.read.parquet(f"{tmp_path}/{output}").count() == rows
+
+
+def test_commands_on_the_stage_topic(spark, run, tmp_path):
+    run("stage --source @/raw --destination @/stage --quarantine @/bad --checkpoint @/c --once")
+    for number, (line, rows) in enumerate(
+        [
+            ("indexer --quarantine @/bad --index", 3),
+            ("report-indexer --quarantine @/bad --index", 2),
+            ("latest-positions --positions", 1),
+        ]
+    ):
+        run(f"{line} @/out{number} --source @/stage --checkpoint @/c{number} --once")
+        assert spark.read.parquet(f"{tmp_path}/out{number}/data").count() == rows
+
+
+def test_batch_commands(spark, run, tmp_path, capsys):
+    run("backfill --source @/raw --index @/index --quarantine @/bad")
+    run("refile --index @/index --target @/refiled")
+    run("expire --index @/index --summary @/summary --keep 0")
+    capsys.readouterr()
+    run("unreferenced --index @/index")
+    assert capsys.readouterr().out.strip().endswith("index_name=bike-data-2024.01.15")
+    assert spark.read.parquet(f"{tmp_path}/refiled/data").count() == 3
+    assert column(spark.read.parquet(f"{tmp_path}/summary/data"), "documents") == [3]
+    run("archive --source @/raw --table @/archive --quarantine @/rejects --checkpoint @/c --once")
+    run("dock-history --reports @/archive --history @/history")
+    assert column(DockHistory(spark, f"{tmp_path}/history").read(), "reports") == [2]
+
+
 def test_bad_messages_need_somewhere_to_go(run):
     with pytest.raises(SystemExit, match="--quarantine or --strict"):
         run("stage --source @/raw --destination @/stage --checkpoint @/c")
