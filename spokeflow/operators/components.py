@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.sources.workspace import materialize_measured
+from spokeflow.sources.workspace import Passes
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -16,9 +16,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     links = edges.where("a != b").select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
     )
-    previous = None
+    passes, previous = Passes(edges.sparkSession, "components"), None
     while True:
-        links, fingerprint = materialize_measured(
+        links, fingerprint = passes.store(
             _small_star(_large_star(links)),
             links=F.count("*"),
             checksum=F.bit_xor(F.xxhash64("node", "root")),

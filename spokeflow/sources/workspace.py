@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.columns import ColumnOrName
 from spokeflow.session import is_local
+from spokeflow.sources.files import Location
 
 BROADCAST_ROW_LIMIT = 500_000
 _NARROW_ROW_BYTES = 64
@@ -51,6 +52,27 @@ def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     return stored, observation.get
 
 
+class Passes:
+    """The state of an iterative algorithm, written as a table after each pass.
+
+    A checkpoint keeps the size estimate of its plan, which self-joins square in every pass until planning takes
+    longer than the work. A table is estimated by its files. Only the latest two states are kept.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self._folder, self._count = spark, work_folder(spark, label), 0
+
+    def store(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+        """The rows as read back, and aggregates that are gathered while they are written."""
+        observation, path = Observation(), f"{self._folder}/{self._count}"
+        named = [metric.alias(name) for name, metric in metrics.items()]
+        (rows.observe(observation, *named) if named else rows).write.parquet(path)
+        if self._count >= 2:
+            Location(self._spark, f"{self._folder}/{self._count - 2}").delete()
+        self._count += 1
+        return self._spark.read.schema(rows.schema).parquet(path), observation.get if named else {}
+
+
 def broadcast_if_small(rows: DataFrame, weight: Column | None = None) -> DataFrame:
     """Measure the lookup side of a join and broadcast it only if it is small.
 
