@@ -6,6 +6,7 @@ Ids travel as binary values of little-endian unsigned 32-bit integers.
 from __future__ import annotations
 
 import os
+import struct
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +27,16 @@ _KINDS[[byte for byte in range(128) if chr(byte).isalpha()]] = _LETTER
 _KINDS[list(b",.")] = _STOP
 
 
+def byte_alphabet() -> list[str]:
+    """The character that stands for each byte in a vocabulary: itself if visible, else the next from U+0100."""
+    spare = iter(range(256, 512))
+    return [chr(byte if chr(byte).isprintable() and byte != 0x20 else next(spare)) for byte in range(256)]
+
+
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in `folder`, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

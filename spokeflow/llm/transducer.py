@@ -10,7 +10,6 @@ from __future__ import annotations
 import codecs
 import json
 import re
-import struct
 import unicodedata
 from heapq import heapify, heappop, heappush
 
@@ -19,6 +18,7 @@ import regex
 from tokenizers.pre_tokenizers import ByteLevel
 
 from spokeflow.llm.texts import ranges, trim_cache
+from spokeflow.llm.tokenizing import byte_alphabet, pack_ids
 
 # How byte-level tokenizers cut a text into pieces, across which nothing is merged.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -26,11 +26,22 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # A piece is settled once two characters follow it, and four of an open piece tell what may continue it.
 _SETTLING_CHARS = 2
 _OPEN_CHARS = 4
-_LATE_SCRIPTS = re.compile("[\u0500-\U0010ffff]")
 _CACHED_PIECES = 1_000_000
 _CACHED_CHARS = 64
 
 
+def _early_pattern() -> re.Pattern:
+    """`PIECE` for the Latin, Greek and Cyrillic blocks, spelled out for `re`, which is three times as fast."""
+    early = "".join(map(chr, range(0x500)))
+    letters, numbers, spaces = ("".join(regex.findall(kind, early)) for kind in (r"\p{L}", r"\p{N}", r"\s"))
+    runs = f" ?[{letters}]+| ?[{numbers}]+| ?[^{spaces}{letters}{numbers}]+"
+    return re.compile(f"'(?:s|t|re|ve|m|ll|d)|{runs}|[{spaces}]+(?![^{spaces}])|[{spaces}]+")
+
+
+_EARLY_PIECE = _early_pattern()
+_LATE_SCRIPTS = re.compile("[\u0500-\U0010ffff]")
+
+
 class Vocabulary(dict):
     """A tokenizer's tables, from its JSON. As a mapping, it gives the packed ids of a whole piece."""
 
@@ -43,7 +54,7 @@ class Vocabulary(dict):
         self.merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
 
-        byte_of = {char: byte for byte, char in enumerate(_byte_alphabet())}
+        byte_of = {char: byte for byte, char in enumerate(byte_alphabet())}
         spelled = {number: bytes(map(byte_of.__getitem__, token)) for token, number in ids.items()}
         spelled |= {number: token.encode() for token, number in self.special.items()}
         self.spellings = [spelled.get(number, b"") for number in range(max(spelled) + 2)]
@@ -60,7 +71,7 @@ class Vocabulary(dict):
 
     def __missing__(self, piece: str) -> bytes:
         settled, rest = self.settle(piece.encode())
-        packed = settled + _pack(self.merge(rest))
+        packed = settled + pack_ids(self.merge(rest))
         if len(piece) <= _CACHED_CHARS:
             trim_cache(self, _CACHED_PIECES)
             self[piece] = packed
@@ -76,7 +87,7 @@ class Vocabulary(dict):
                     break
                 start += len(self.spellings[token])
                 settled.append(token)
-        return _pack(settled) if settled else b"", data[start:]
+        return pack_ids(settled) if settled else b"", data[start:]
 
     def merge(self, data: bytes) -> list[int]:
         """Apply the merges by rank, and those of one rank from left to right."""
@@ -139,7 +150,7 @@ class Encoder:
         start = 0
         for mark in self._vocabulary.marks.finditer(text) if special else ():
             if mark.start() < certain:
-                packed += self._split(text[start : mark.start()], True), _pack([special[mark[0]]])
+                packed += self._split(text[start : mark.start()], True), pack_ids([special[mark[0]]])
                 start = mark.end()
         packed.append(self._split(text[start:certain], last))
         self._unmarked = text[max(start, certain) :]
@@ -152,7 +163,7 @@ class Encoder:
             still_open.insert(0, pieces.pop())
         if pieces and self._unmerged:
             settled, rest = vocabulary.settle(self._unmerged + pieces.pop(0).encode())
-            packed, self._unmerged = [settled, _pack(vocabulary.merge(rest))], b""
+            packed, self._unmerged = [settled, pack_ids(vocabulary.merge(rest))], b""
         packed.extend(map(vocabulary.__getitem__, pieces))
         if still_open and len(still_open[0]) > _OPEN_CHARS:
             head, still_open[0] = still_open[0][:-_OPEN_CHARS], still_open[0][-_OPEN_CHARS:]
@@ -181,19 +192,10 @@ class Decoder:
 
 def _pieces(text: str) -> list[str]:
     """Unicode versions disagree on which new characters are letters; for those, the library's version counts."""
-    if any(unicodedata.category(char) == "Cn" for char in set(_LATE_SCRIPTS.findall(text))):
+    late = set(_LATE_SCRIPTS.findall(text))
+    if any(unicodedata.category(char) == "Cn" for char in late):
         return [text[start:end] for _, (start, end) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
-    return PIECE.findall(text)
-
-
-def _pack(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-def _byte_alphabet() -> list[str]:
-    """The character that stands for each byte in a vocabulary: itself if visible, else the next from U+0100."""
-    spare = iter(range(256, 512))
-    return [chr(byte if chr(byte).isprintable() and byte != 0x20 else next(spare)) for byte in range(256)]
+    return (PIECE if late else _EARLY_PIECE).findall(text)
 
 
 def _check_supported(spec: dict) -> None:
