@@ -34,8 +34,6 @@ _SEGMENT = """segment long, first_doc_id long, last_doc_id long, n_tokens long,
     lengths array<long>, symbols binary, frequencies binary,
     blocks array<struct<length: int, checkpoint: binary, words: binary, crc32: long>>"""
 _INDEX = "segment long, first_doc_id long, last_doc_id long, n_tokens long, start long"
-_TEXT_BYTES_PER_FILE = 64 * 2**20
-_LEAST_BYTES_PER_TASK = 2**20
 # Rows take megabytes, and are compressed already.
 _PARQUET_OPTIONS = {
     "compression": "none",
@@ -52,6 +50,7 @@ def write_token_files(
 
     A null or empty text is its end id alone. Rows without a `doc_id` come first, and rows that share one are
     ordered by their text. A segment ends with the block of texts that brings it to `segment_tokens`.
+    There is one file for each shuffle partition.
     """
     spark = docs.sparkSession
     tokenizer = once_per_worker(spark, CachingTokenizer, read_definition(tokenizer_path))
@@ -75,11 +74,8 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([row], schema)
 
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    size = texts.select(F.sum(F.length("text") + 1)).first()[0] or 0
-    cores = spark.sparkContext.defaultParallelism
-    files = max(-(-size // (cores * _TEXT_BYTES_PER_FILE)) * cores, 1)
-    ordered = texts.repartitionByRange(min(files, 1 + size // _LEAST_BYTES_PER_TASK), "doc_id")
-    segments = ordered.sortWithinPartitions("doc_id", "text").mapInArrow(pack, _SEGMENT)
+    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    segments = ordered.mapInArrow(pack, _SEGMENT)
     segments.write.options(**_PARQUET_OPTIONS).parquet(f"{path}/segments")
 
     stored = _segments(spark, path).select("segment", "first_doc_id", "last_doc_id", "n_tokens")

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import struct
+import unicodedata
 from pathlib import Path
 
 import numpy as np
@@ -17,14 +18,12 @@ from spokeflow.llm.texts import WHITE_SPACE, trim_cache
 
 _CACHED_WORDS = 1_300_000
 _CACHED_BYTES = 64
-_WORDS_PER_CALL = 256
-_PROBE = "It's  a b.c, d...\n\n Éa  x1,5 I.\u0301 <|a|>\t'd' end. "
+_PROBE = "It's  a Straße b.c, d...\n\n Éa  x1,5 I.\u0301 <|a|>\t'd' end. "
 
-_SPACE, _LETTER, _STOP = 1, 2, 4
-_KINDS = np.zeros(256, np.uint8)
-_KINDS[list(WHITE_SPACE)] = _SPACE
-_KINDS[[byte for byte in range(128) if chr(byte).isalpha()]] = _LETTER
-_KINDS[list(b",.")] = _STOP
+_SPACE, _LETTER, _STOP = 1, 2, 3
+_KINDS = bytes(
+    _SPACE * (byte in WHITE_SPACE) + _LETTER * bytes([byte]).isalpha() + _STOP * (byte in b",.") for byte in range(256)
+)
 
 
 def byte_alphabet() -> list[str]:
@@ -50,14 +49,16 @@ def read_definition(path: str) -> str:
 class CachingTokenizer:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, with no truncation or padding.
 
-    Texts are cut where white space begins, and between a letter and a comma or full stop. A tokenizer that
-    would see past such a cut, as a probe text shows, gets whole texts instead.
+    This pays with tokenizers that fold case and drop white space. Texts are cut where white space begins, and
+    between a letter and a comma or full stop, and a word of plain letters goes straight to the tokenizer's model.
+    A tokenizer for which a probe text comes out differently in this way gets whole texts instead.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model, self._alphabet = self._tokenizer.model, byte_alphabet()
         self._known: dict[bytes, bytes] = {}
         probe = [_PROBE.encode()]
         self._by_words = np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
@@ -72,7 +73,7 @@ class CachingTokenizer:
 
     def _encode_words(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
-        kinds = _KINDS[np.frombuffer(data, np.uint8)]
+        kinds = np.frombuffer(data.translate(_KINDS), np.uint8)
         before, after = kinds[:-1], kinds[1:]
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = (after == _SPACE) & (before != _SPACE) | (after == _STOP) & (before == _LETTER)
@@ -80,7 +81,8 @@ class CachingTokenizer:
         cuts = np.flatnonzero(is_cut)
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         words = words.dictionary_encode()
-        packed = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
+        found = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        packed = pa.array(found, pa.large_binary()).take(words.indices)
         offsets = np.frombuffer(packed.buffers()[1], np.int64, len(cuts)) // 4
         ids = np.frombuffer(packed.buffers()[2] or b"", "<u4", offsets[-1])
         return ids, np.diff(offsets[np.searchsorted(cuts, bounds)])
@@ -88,15 +90,17 @@ class CachingTokenizer:
     def _look_up(self, words: list[bytes]) -> list[bytes]:
         trim_cache(self._known, _CACHED_WORDS)
         packed = list(map(self._known.get, words))
-        new = [at for at, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            batch = new[first : first + _WORDS_PER_CALL]
-            texts = [words[at].decode(errors="replace") for at in batch]
-            encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, "<u4").tobytes()
-            cuts = (4 * np.searchsorted(encoding.word_ids, np.arange(len(batch) + 1))).tolist()
-            for at, start, end in zip(batch, cuts, cuts[1:]):
-                packed[at] = ids[start:end]
-                if len(words[at]) <= _CACHED_BYTES:
-                    self._known[words[at]] = packed[at]
+        for at in [at for at, ids in enumerate(packed) if ids is None]:
+            packed[at] = pack_ids(self._encode_word(words[at]))
+            if len(words[at]) <= _CACHED_BYTES:
+                self._known[words[at]] = packed[at]
         return packed
+
+    def _encode_word(self, word: bytes) -> list[int]:
+        text = word.lstrip().decode(errors="replace")
+        folded = text.lower()
+        # Python lowers a capital sigma by its place in the word, and the library does not.
+        if folded.isalpha() and "Σ" not in text and unicodedata.is_normalized("NFC", text):
+            spelled = folded if folded.isascii() else folded.encode().decode("latin-1").translate(self._alphabet)
+            return [token.id for token in self._model.tokenize(spelled)]
+        return self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
