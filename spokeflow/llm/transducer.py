@@ -26,7 +26,7 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # A piece is settled once two characters follow it, and four of an open piece tell what may continue it.
 _SETTLING_CHARS = 2
 _OPEN_CHARS = 4
-_CACHED_PIECES = 1_000_000
+_CACHED_PIECES = 650_000
 _CACHED_CHARS = 64
 
 
