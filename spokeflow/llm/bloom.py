@@ -2,6 +2,9 @@
 
 A count is quantised to a level on a logarithmic scale, and its key is inserted once for each level up to its
 own. Reading a count probes level after level until one is absent, so an error can only raise it.
+
+The filter is blocked: an entry sets all its bits in one 64-bit word, and a key's levels take consecutive words.
+A probe then costs one access to memory, and most often one that is cached.
 """
 
 from __future__ import annotations
@@ -12,40 +15,45 @@ import numpy as np
 
 from spokeflow.llm.texts import chain
 
-BITS_PER_ENTRY = 8
-_HASHES = 5
+BITS_PER_ENTRY = 10
+
+# An entry's hash chooses one of these words, each of which has up to five bits set.
+_PATTERN_BITS = 13
+_SEEDS = chain(np.arange(2**_PATTERN_BITS, dtype=np.uint64), np.uint64(1))
+_PATTERNS = np.bitwise_or.reduce([np.uint64(1) << (_SEEDS >> np.uint64(6 * n) & np.uint64(63)) for n in range(5)])
 
 # The least count of each level: 1, 2, 3, 4, 6, 8, 12, 18 and so on, by a factor of 1.5.
 LEVEL_FLOORS = np.array([math.ceil(1.5**level) for level in range(100)], np.int64)
 _ESTIMATES = np.concatenate([[0.0], np.sqrt(LEVEL_FLOORS[:-1] * (LEVEL_FLOORS[1:] - 1.0))])
+_MULTIPLIERS = _SEEDS[: len(LEVEL_FLOORS)] | np.uint64(1)
+
+# The words at a filter's end that only the higher levels of keys can reach, and the size of an empty one.
+SPARE_WORDS = len(LEVEL_FLOORS)
 
 
-def build_filter(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """A filter sized for its entries, so that about 2% of probes err however much it holds."""
+def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A filter of evenly spread keys, sized for its entries, so that about 2% of probes err however much it holds."""
     levels = np.searchsorted(LEVEL_FLOORS, counts, "right")
-    bits = np.zeros(8 * (8 + int(levels.sum()) * BITS_PER_ENTRY // 8), bool)
+    words = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 64 + SPARE_WORDS, np.uint64)
+    firsts = _first_words(keys, np.array([len(words)]))
     for level in range(levels.max(initial=0)):
-        keys, levels = keys[levels > level], levels[levels > level]
-        entry = _entry(keys, level)
-        for number in range(_HASHES):
-            bits[_bit(entry, number, np.uint64(len(bits)))] = True
-    return np.packbits(bits, bitorder="little").tobytes()
+        reached = np.flatnonzero(levels > level)
+        keys, firsts, levels = keys[reached], firsts[reached], levels[reached]
+        np.bitwise_or.at(words, firsts + level, _patterns(keys, level))
+    return words
 
 
-def probe_levels(filters: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Each key's level, 0 if absent. Its filter is the `sizes` bytes of `filters` from `starts` on."""
+def probe_levels(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Each key's level, 0 if absent. Its filter is the `sizes` of `words` from `starts` on."""
     levels, rows = np.zeros(len(keys), np.uint8), np.arange(len(keys))
-    widths = sizes.astype(np.uint64) * np.uint64(8)
+    firsts = starts + _first_words(keys, sizes)
     for level in range(len(_ESTIMATES) - 1):
-        entry = _entry(keys[rows], level)
-        for number in range(_HASHES):
-            bit = _bit(entry, number, widths[rows])
-            is_set = (filters[starts[rows] + (bit >> 3)] >> (bit & 7)) & 1 == 1
-            if not is_set.all():
-                rows, entry = rows[is_set], entry[is_set]
-        if not rows.size:
+        patterns = _patterns(keys, level)
+        present = np.flatnonzero(words[level:][firsts] & patterns == patterns)
+        if not present.size:
             break
-        levels[rows] += 1
+        keys, firsts, rows = keys[present], firsts[present], rows[present]
+        levels[rows] = level + 1
     return levels
 
 
@@ -54,11 +62,10 @@ def estimated_counts(levels: np.ndarray) -> np.ndarray:
     return _ESTIMATES[levels]
 
 
-def _entry(keys: np.ndarray, level: int) -> np.ndarray:
-    return chain(keys, np.uint64(level))
+def _first_words(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """These rise with the keys, so sorted keys read a filter from front to back."""
+    return (keys >> np.uint64(32)).view(np.int64) * (sizes - SPARE_WORDS) >> 32
 
 
-def _bit(entry: np.ndarray, number: int, width: np.ndarray) -> np.ndarray:
-    """Double hashing with the two halves of the entry's hash, scaled to a filter of under 2 ** 32 bits."""
-    position = (entry + np.uint64(number) * (entry << np.uint64(32))) >> np.uint64(32)
-    return (position * width >> np.uint64(32)).view(np.int64)
+def _patterns(keys: np.ndarray, level: int) -> np.ndarray:
+    return _PATTERNS[(keys * _MULTIPLIERS[level] >> np.uint64(64 - _PATTERN_BITS)).view(np.int64)]

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.llm.bloom import build_filter, estimated_counts, probe_levels
+from spokeflow.llm.bloom import SPARE_WORDS, build_filter, estimated_counts, probe_levels
 from spokeflow.llm.texts import BLOCK_BYTES, block_udf, blocks, chain, distinct, utf8, word_hashes
 from spokeflow.sources.workspace import materialize_measured
 
@@ -32,6 +32,7 @@ _COUNTING_BYTES = 8 * 2**20
 _SCORES = pa.schema(
     {"n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()}
 )
+_SHARD_DDL = "shard long, filter binary, tokens binary, counts binary, n_tokens long"
 _SCORES_DDL = "n_tokens long, n_known long, base_score double, score double"
 
 # Maps sorted distinct keys to their levels in the filter and their exact counts (0 beyond single tokens).
@@ -70,7 +71,7 @@ def fit_ngram_model(docs: DataFrame, order: int = 2) -> NgramModel:
     shards, totals = materialize_measured(
         texts.mapInArrow(count, "shard long, keys binary, counts binary")
         .groupBy("shard")
-        .applyInArrow(_build_shard, "shard long, filter binary, tokens binary, counts binary, n_tokens long"),
+        .applyInArrow(lambda parts: _build_shard(parts, n_shards), _SHARD_DDL),
         tokens=F.sum("n_tokens"),
         token_bytes=F.sum(F.length("tokens")),
         filter_bytes=F.sum(F.length("filter")),
@@ -189,6 +190,11 @@ def _shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).view(np.int64)
 
 
+def _within_shard(keys: np.ndarray, n_shards: int) -> np.ndarray:
+    """A shard's range of keys, stretched over all 64 bits."""
+    return keys * np.uint64(n_shards)
+
+
 def _by_shard(n_shards: int, keys: np.ndarray, *values: np.ndarray) -> list:
     """The shards that sorted keys fall in, and per shard the bytes of its keys and of their values."""
     shard = _shard_of(keys, n_shards)
@@ -197,7 +203,7 @@ def _by_shard(n_shards: int, keys: np.ndarray, *values: np.ndarray) -> list:
     return [shard[np.append(0, cuts)], *packed]
 
 
-def _build_shard(parts: pa.Table) -> pa.Table:
+def _build_shard(parts: pa.Table, n_shards: int) -> pa.Table:
     keys, counts = _joined(parts["keys"], np.uint64), _joined(parts["counts"], np.int64)
     order = np.argsort(keys)
     keys = keys[order]
@@ -207,7 +213,7 @@ def _build_shard(parts: pa.Table) -> pa.Table:
     return pa.table(
         {
             "shard": parts["shard"][:1],
-            "filter": [build_filter(keys, counts)],
+            "filter": [build_filter(_within_shard(keys, n_shards), counts).tobytes()],
             "tokens": [keys[single].tobytes()],
             "counts": [counts[single].tobytes()],
             "n_tokens": [counts[single].sum()],
@@ -216,15 +222,15 @@ def _build_shard(parts: pa.Table) -> pa.Table:
 
 
 def _pack(shards: Iterable, n_shards: int, filter_bytes: int, n_distinct: int) -> dict[str, np.ndarray]:
-    """Ascending shards as a few flat arrays. A shard that is missing reads the one empty byte at the start."""
-    filters = np.zeros(1 + filter_bytes, np.uint8)
-    starts, sizes = np.zeros(n_shards, np.int64), np.ones(n_shards, np.int64)
+    """Ascending shards as a few flat arrays. A shard that is missing reads the empty filter at the start."""
+    filters = np.zeros(SPARE_WORDS + filter_bytes // 8, np.uint64)
+    starts, sizes = np.zeros(n_shards, np.int64), np.full(n_shards, SPARE_WORDS)
     tokens, counts = np.zeros(1 + n_distinct, np.uint64), np.zeros(1 + n_distinct, np.int64)
-    start = first = 1
+    start, first = SPARE_WORDS, 1
     for row in shards:
-        end, last = start + len(row["filter"]), first + len(row["tokens"]) // 8
+        end, last = start + len(row["filter"]) // 8, first + len(row["tokens"]) // 8
         starts[row["shard"]], sizes[row["shard"]] = start, end - start
-        filters[start:end] = np.frombuffer(row["filter"], np.uint8)
+        filters[start:end] = np.frombuffer(row["filter"], np.uint64)
         tokens[first:last] = np.frombuffer(row["tokens"], np.uint64)
         counts[first:last] = np.frombuffer(row["counts"], np.int64)
         start, first = end, last
@@ -232,9 +238,10 @@ def _pack(shards: Iterable, n_shards: int, filter_bytes: int, n_distinct: int) -
 
 
 def _look_up(packed: dict[str, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    shard = _shard_of(keys, len(packed["starts"]))
-    levels = probe_levels(packed["filters"], packed["starts"][shard], packed["sizes"][shard], keys)
-    single, exact = keys & _ONE == _ONE, np.zeros(len(keys), np.int64)
+    starts, sizes = packed["starts"], packed["sizes"]
+    shard = _shard_of(keys, len(starts))
+    levels = probe_levels(packed["filters"], starts[shard], sizes[shard], _within_shard(keys, len(starts)))
+    single, exact = np.flatnonzero(keys & _ONE), np.zeros(len(keys), np.int64)
     places = np.searchsorted(packed["tokens"], keys[single], "right") - 1
     exact[single] = packed["counts"][places] * (packed["tokens"][places] == keys[single])
     return levels, exact
