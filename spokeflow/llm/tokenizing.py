@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from spokeflow.llm.texts import WHITE_SPACE, trim_cache
 
-_CACHED_WORDS = 1_300_000
+_CACHED_WORDS = 650_000
 _CACHED_BYTES = 64
 _PROBE = "It's  a Straße b.c, d...\n\n Éa  x1,5 I.\u0301 <|a|>\t'd' end. "
 
