@@ -19,16 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.llm.bloom import SPARE_WORDS, build_filter, estimated_counts, probe_levels
-from spokeflow.llm.texts import BLOCK_BYTES, block_udf, blocks, chain, distinct, utf8, word_hashes
+from spokeflow.llm.texts import BLOCK_BYTES, block_udf, blocks, chain, distinct, utf8, word_hashes, word_spans
 from spokeflow.sources.workspace import materialize_measured
 
 BROADCAST_BYTES = 256 * 2**20
 
-_END = np.array([0x5851F42D4C957F2D], np.uint64)
+_END = np.uint64(0x5851F42D4C957F2D)
 _ONE = np.uint64(1)
 _LEAST_SHARDS = 64
 _TEXT_BYTES_PER_SHARD = 12 * 2**20
-_COUNTING_BYTES = 8 * 2**20
+_COUNTING_BYTES = 4 * 2**20
 _SCORES = pa.schema(
     {"n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()}
 )
@@ -174,9 +174,10 @@ def _ngrams(texts: list[bytes], order: int) -> tuple[list[tuple[np.ndarray, np.n
 
     Also the texts' numbers of tokens. The keys of single tokens are odd, and all others even.
     """
-    words = [word_hashes(text.lower()) for text in texts]
-    lengths = np.array([len(hashes) + 1 for hashes in words])
-    tokens = np.concatenate([part for hashes in words for part in (hashes, _END)]) | _ONE
+    joined = b" ".join(texts).lower()
+    starts, sizes = word_spans(joined)
+    ends = np.searchsorted(starts, np.cumsum([len(text) + 1 for text in texts]))
+    tokens, lengths = np.insert(word_hashes(joined, starts, sizes), ends, _END) | _ONE, np.diff(ends, prepend=0) + 1
     position = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     ngrams = [(tokens, position >= 0)]
     for length in range(2, order + 1):

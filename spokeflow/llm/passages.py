@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from spokeflow.llm.quality_rules import in_repeated_window
-from spokeflow.llm.texts import BLOCK_BYTES, WHITE_SPACE, is_repeated, word_hashes
+from spokeflow.llm.texts import BLOCK_BYTES, is_repeated, word_hashes, word_spans
 
 PASSAGE_WORDS = 64
 
@@ -26,8 +26,7 @@ _BYTE_KINDS = [
     bytes(range(0x80, 0x100)),
 ]
 _KINDS = len(_BYTE_KINDS) + 1
-_KIND_OF = np.array([sum(n for n, kind in enumerate(_BYTE_KINDS, 1) if byte in kind) for byte in range(256)], np.uint8)
-_IS_SPACE = np.isin(np.arange(256), list(WHITE_SPACE))
+_KIND_OF = bytes(sum(number for number, kind in enumerate(_BYTE_KINDS, 1) if byte in kind) for byte in range(256))
 _LENGTH_BANDS = np.array([2, 3, 5, 8, 12, 20])
 
 FEATURES = _KINDS + len(_LENGTH_BANDS) + 1 + 4
@@ -40,22 +39,20 @@ def passage_features(text: bytes) -> np.ndarray:
     words that recur in the passage, that follow themselves or that lie in a window which recurs anywhere in
     the text, and of a full passage. A text without words is one passage.
     """
-    data, words = np.frombuffer(text, np.uint8), word_hashes(text)
+    starts, lengths = word_spans(text)
+    data, words = np.frombuffer(text.translate(_KIND_OF), np.uint8), word_hashes(text, starts, lengths)
     count = max(1, -(-len(words) // PASSAGE_WORDS))
     passage = np.arange(len(words)) * count // max(1, len(words))
     sizes = np.bincount(passage, minlength=count)
 
-    space = np.ones(len(data) + 2, bool)
-    space[1:-1] = _IS_SPACE[data]
-    starts, ends = np.flatnonzero(space[1:] != space[:-1]).reshape(-1, 2).T
     bounds = np.concatenate([[0], starts[np.cumsum(sizes)[:-1]], [len(data)]])
     kinds = np.zeros(count * _KINDS)
     for start in range(0, len(data), BLOCK_BYTES):
         cell = np.repeat(np.arange(count) * _KINDS, np.diff(bounds.clip(start, start + BLOCK_BYTES)))
-        kinds += np.bincount(cell + _KIND_OF[data[start : start + BLOCK_BYTES]], minlength=len(kinds))
+        kinds += np.bincount(cell + data[start : start + BLOCK_BYTES], minlength=len(kinds))
 
     bands = len(_LENGTH_BANDS) + 1
-    band = np.searchsorted(_LENGTH_BANDS, ends - starts, "right")
+    band = np.searchsorted(_LENGTH_BANDS, lengths, "right")
     marks = is_repeated(words + passage.view(np.uint64)), words == np.roll(words, 1), in_repeated_window(words)
     by_word = np.column_stack(
         [

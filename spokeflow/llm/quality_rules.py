@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.llm.decision_lists import Rule, first_match, learn_rules
 from spokeflow.llm.examples import labelled_texts
-from spokeflow.llm.texts import BLOCK_BYTES, WHITE_SPACE, block_udf, chain, is_repeated, utf8, word_hashes
+from spokeflow.llm.texts import BLOCK_BYTES, WHITE_SPACE, block_udf, chain, is_repeated, utf8, word_hashes, word_spans
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -101,7 +101,7 @@ def _kept(statistics: Column, rules: list[Rule]) -> Column:
 
 
 def _count(text: bytes) -> tuple[int, ...]:
-    words = word_hashes(text)
+    words = word_hashes(text, *word_spans(text))
     lines = [line for line in text.split(b"\n") if line.strip()]
     data, histogram = np.frombuffer(text, np.uint8), np.zeros(256, np.int64)
     for start in range(0, len(data), BLOCK_BYTES):

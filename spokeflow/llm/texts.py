@@ -22,6 +22,8 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 BLOCK_BYTES = 2**20
 
 _GAP = re.compile(rb"\s")
+_IS_SPACE = bytes(byte in WHITE_SPACE for byte in range(256))
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -62,10 +64,28 @@ def word_runs(text: bytes) -> Iterator[list[bytes]]:
     yield text[start:].split()
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """Each word's 64-bit hash, which stands for the word wherever words are only compared."""
-    runs = [np.fromiter(map(xxhash.xxh3_64_intdigest, run), np.uint64, len(run)) for run in word_runs(text)]
-    return runs[0] if len(runs) == 1 else np.concatenate(runs)
+def word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts, and its number of bytes."""
+    is_space = np.frombuffer(b"\1" + text.translate(_IS_SPACE) + b"\1", bool)
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    return edges[::2].copy(), edges[1::2] - edges[::2]
+
+
+def word_hashes(text: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each word's 64-bit hash, which stands for the word wherever words are only compared.
+
+    All words are hashed together, eight bytes at a time. Only the rare long ones are taken singly.
+    """
+    eight_bytes = np.ndarray(len(text) + 1, "<u8", text + bytes(8), strides=(1,))
+    hashes = chain(lengths.view(np.uint64), eight_bytes[starts] & _LOW_BYTES.take(lengths, mode="clip"))
+    longer = np.flatnonzero(lengths > 8)
+    for offset in (8, 16):
+        part = eight_bytes[starts[longer] + offset] & _LOW_BYTES.take(lengths[longer] - offset, mode="clip")
+        hashes[longer] = chain(hashes[longer], part)
+        longer = longer[lengths[longer] > offset + 8]
+    for at in longer:
+        hashes[at] = xxhash.xxh3_64_intdigest(text[starts[at] : starts[at] + lengths[at]])
+    return hashes
 
 
 def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
