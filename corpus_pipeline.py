@@ -23,7 +23,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, and those that are not clearly in one of the languages that `lang` names.
 
-    A row's own `lang` only teaches the model, and may be null. If every one is null, no text is identified.
+    A row's own `lang` only teaches the model, and may be null. If every one is null, all texts with a letter stay.
     """
     return language.keep_identified(docs, language.fit_language_model(docs))
 

@@ -75,7 +75,7 @@ def fit_language_model(
     examples = materialize(
         docs.select("doc_id", "lang", "text")
         .join(broadcast_if_small(chosen), "doc_id", "left_semi")
-        .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        .where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER.pattern))
         .select("lang", utf8("text").alias("text"), draw.alias("draw"))
     )
     languages = sorted(row.lang for row in examples.select("lang").distinct().take(MAX_LANDMARKS + 1))
@@ -96,7 +96,12 @@ def fit_language_model(
 def keep_identified(
     docs: DataFrame, model: LanguageModel, languages: Sequence[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows, with all their columns, whose text is in one of `languages` (any, by default) surely enough."""
+    """The rows, with all their columns, whose text is in one of `languages` (any, by default) surely enough.
+
+    If any language will do and the model knows none, only texts without a letter go.
+    """
+    if languages is None and not model.languages:
+        return docs.where(F.col("text").rlike(_LETTER.pattern))
     found = model.predict(F.col("text"))
     wanted = model.languages if languages is None else list(languages)
     return docs.where(found["lang"].isin(wanted) & (found["score"] >= min_score))
