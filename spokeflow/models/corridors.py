@@ -11,7 +11,7 @@ from spokeflow.functions.columns import floor_div
 from spokeflow.functions.geo import MAX_ZOOM, tile_x, tile_y
 from spokeflow.functions.times import DAY
 from spokeflow.operators.ranking import numbered
-from spokeflow.sources.workspace import materialize
+from spokeflow.sources.workspace import Passes, materialize
 from spokeflow.telemetry.tracks import day_chunk, rides, this_point, track_with_moves
 
 WAYPOINTS = 7
@@ -22,16 +22,14 @@ _PLANE = [f"{axis}{place}" for place in _PLACES for axis in ("x", "y")]
 _ENDS = [*_PLANE[:2], *_PLANE[-2:]]
 
 
-def busy_corridors(
-    reports: DataFrame, zoom: int = 16, min_ride_m: float = 500, min_rides: int = 5, passes: int = 3
-) -> DataFrame:
+def busy_corridors(reports: DataFrame, zoom: int = 16, min_ride_m: float = 500, min_rides: int = 5) -> DataFrame:
     """One row per directed corridor, busiest first, with its typical `line` as GeoJSON.
 
     Two paths are alike if each pair of their waypoints is within the width of a tile at `zoom`,
     about 450 m by default. Rides that start, pass and end in the same tiles are first merged into a
     route, so the clustering grows with the town and not with the number of rides. A route with more
-    traffic around it than any like it then leads a corridor. Further `passes` do the same among the
-    routes that are left; those left at the end belong to no corridor.
+    traffic around it than any like it then leads a corridor. The same is done among the routes that are
+    left, until every route has a leader.
     """
     corners = (0, WAYPOINTS // 2, WAYPOINTS - 1)
     tiles = [axis(f"{name}{i}", zoom) for i in corners for axis, name in ((tile_x, "lon"), (tile_y, "lat"))]
@@ -40,7 +38,7 @@ def busy_corridors(
         .groupBy(F.xxhash64(*tiles).alias("route"))
         .agg(F.count("*").alias("rides"), *_exact_sums(["distance_m", *_DEGREES]))
     )
-    members = _follow_leaders(_alike_routes(routes, 2 ** (MAX_ZOOM - zoom)), passes)
+    members = follow_leaders(_alike_routes(routes, 2 ** (MAX_ZOOM - zoom)))
     corridors = materialize(
         routes.join(members, "route")
         .groupBy("leader")
@@ -122,17 +120,18 @@ def _alike_routes(routes: DataFrame, reach: int) -> DataFrame:
     return materialize(pairs.where(F.col("gap") <= reach).select("route", "other", "rides", "gap"))
 
 
-def _follow_leaders(pairs: DataFrame, passes: int) -> DataFrame:
-    """The `leader` of each `route` that finds one."""
-    followers: list[DataFrame] = []
-    for _ in range(passes):
-        if followers:
-            taken = followers[-1].select("route")
-            pairs = materialize(pairs.join(taken, "route", "left_anti").join(taken.toDF("other"), "other", "left_anti"))
+def follow_leaders(pairs: DataFrame) -> DataFrame:
+    """The `leader` of every `route`. The busiest route that is left always leads, so the passes come to an end."""
+    passes, followers = Passes(pairs.sparkSession, "corridors"), []
+    while True:
         traffic = pairs.groupBy("route").agg(F.sum("rides").alias("traffic")).toDF("other", "traffic")
         busiest = F.max(F.struct("traffic", "rides", "other")).other
         leaders = pairs.join(traffic, "other").groupBy("route").agg(busiest.alias("other")).where("route = other")
         closest = F.min(F.struct("gap", "other")).other
         led = pairs.join(leaders.select("other"), "other").groupBy("route").agg(closest.alias("leader"))
         followers.append(materialize(led))
-    return reduce(DataFrame.unionByName, followers)
+        taken = followers[-1].select("route")
+        left = pairs.join(taken, "route", "left_anti").join(taken.toDF("other"), "other", "left_anti")
+        pairs, measured = passes.store(left, pairs=F.count("*"))
+        if not measured["pairs"]:
+            return reduce(DataFrame.unionByName, followers)
