@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +11,11 @@ from spokeflow.functions.geo import tile_x, tile_y
 from spokeflow.operators.communities import communities
 from spokeflow.operators.markov import stationary_shares
 from spokeflow.operators.transport import transport_plan
-from spokeflow.sources.workspace import materialize, materialize_measured
+from spokeflow.sources.workspace import materialize
 from spokeflow.telemetry.tracks import rides
 
 FLOW_ZOOM = 15
 
-# From plain modularity down to 0, at which all tiles that rides connect form one region.
-_RESOLUTIONS = (1.0, 0.7, 0.5, 0.25, 0.0)
-
 
 def _node(point: Column) -> Column:
     return F.shiftleft(tile_x(point.lon, FLOW_ZOOM).cast("bigint"), FLOW_ZOOM) + tile_y(point.lat, FLOW_ZOOM)
@@ -34,59 +29,28 @@ def _y(node: ColumnOrName) -> Column:
     return F.pmod(node, F.lit(2**FLOW_ZOOM)).cast("int")
 
 
-@dataclass(frozen=True)
-class RideGraph:
-    """Rides counted as the `weight` of edges from `source` tile to `target` tile.
+def ride_graph(reports: DataFrame) -> DataFrame:
+    """Rides counted as the `weight` of edges from `source` tile to `target` tile."""
+    ends = [_node(F.col("first")).alias("source"), _node(F.col("last")).alias("target")]
+    return materialize(rides(reports).groupBy(*ends).agg(F.count("*").alias("weight")))
 
-    For the graph algorithms, it is cut into squares of 2 ** block_bits tiles each way. They are laid
-    so that the centre of the traffic is in the middle of one, where few rides cross a border.
-    """
 
-    edges: DataFrame
-    centre: tuple[int, int]
-    block_bits: int
-
-    @classmethod
-    def of(cls, reports: DataFrame, block_bits: int = 6) -> RideGraph:
-        ends = [_node(F.col("first")).alias("source"), _node(F.col("last")).alias("target")]
-        # The median of the edges, which no far-off or flooding tracker can pull out of town.
-        edges, centre = materialize_measured(
-            rides(reports).groupBy(*ends).agg(F.count("*").alias("weight")),
-            x=F.median(_x("source")),
-            y=F.median(_y("source")),
-        )
-        return cls(edges, (int(centre["x"] or 0), int(centre["y"] or 0)), block_bits)
-
-    def block_of(self, node: Column, level: int = 0) -> Column:
-        bits = self.block_bits + 2 * level
-        column, row = (
-            F.shiftright(axis(node) - middle + 2 ** (bits - 1), bits) for axis, middle in zip((_x, _y), self.centre)
-        )
-        return column.cast("bigint") * 2 ** (FLOW_ZOOM + 2) + row
-
-
-def drift_shares(graph: RideGraph, damping: float = 0.85) -> DataFrame:
+def drift_shares(edges: DataFrame, damping: float = 0.85) -> DataFrame:
     """The share of the fleet that would stand in each tile in the long run if only riders moved it."""
-    departures = graph.edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("departures"))
-    shares = stationary_shares(graph.edges, graph.block_of, damping).join(departures, "node", "left")
+    departures = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("departures"))
+    shares = stationary_shares(edges, damping).join(departures, "node", "left")
     return shares.fillna(0).select(_x("node").alias("x"), _y("node").alias("y"), "departures", "share")
 
 
-def service_regions(graph: RideGraph, min_staying: float = 0.6) -> DataFrame:
+def service_regions(edges: DataFrame, min_staying: float = 0.6) -> DataFrame:
     """Each tile's region, named after its least tile, and the share of the region's rides that stay.
 
-    Plain modularity cuts a compact town into regions so small that most rides leave them. So the
-    resolution is lowered until `min_staying` of all rides end in the region in which they start.
+    Plain modularity cuts a compact town into regions so small that most rides leave them. So regions go on
+    merging until `min_staying` of all rides end in the region in which they start, but never into a single one.
     """
-    for resolution in _RESOLUTIONS:
-        regions = materialize(communities(graph.edges, graph.block_of, resolution))
-        traffic, overall = materialize_measured(
-            _region_traffic(graph.edges, regions), staying=F.sum("staying") / F.sum("region_rides")
-        )
-        if overall["staying"] is None or overall["staying"] >= min_staying:
-            break
+    regions = materialize(communities(edges, min_staying))
     sizes = regions.groupBy("community").agg(F.count("*").alias("region_tiles"))
-    return regions.join(sizes.join(traffic, "community", "left"), "community").select(
+    return regions.join(sizes.join(_region_traffic(edges, regions), "community", "left"), "community").select(
         _x("node").alias("x"),
         _y("node").alias("y"),
         _x("community").alias("region_x"),
@@ -104,7 +68,7 @@ def _region_traffic(edges: DataFrame, regions: DataFrame) -> DataFrame:
     return trips.groupBy("community").agg(F.sum("weight").alias("region_rides"), F.sum(staying).alias("staying"))
 
 
-def van_moves(reports: DataFrame) -> DataFrame:
-    """The shortest moves that take bikes from tiles where rides left them to those that lost them."""
+def van_moves(reports: DataFrame, bound: float = 1.1) -> DataFrame:
+    """Moves from the tiles where rides left bikes to those that lost them, within `bound` times the shortest."""
     balances = ride_ends(rides(reports), FLOW_ZOOM).groupBy("x", "y").agg(F.sum("change").alias("net"))
-    return transport_plan(materialize(balances)).withColumnsRenamed({"amount": "bikes", "distance": "tile_distance"})
+    return transport_plan(balances, bound).withColumnsRenamed({"amount": "bikes", "distance": "tile_distance"})

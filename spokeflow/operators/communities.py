@@ -1,96 +1,82 @@
-"""Communities of high modularity: the Louvain method, run on blocks of the graph in parallel."""
+"""Communities of high modularity, by merging groups of nodes in parallel with joins over the edges."""
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Callable
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.operators.workers import send_with_tasks
-from spokeflow.sources.workspace import materialize, materialize_measured
+from spokeflow.sources.workspace import Passes, materialize, materialize_measured
+
+# When no merge gains any more, the resolution drops to this share of the best affinity that is left.
+_LOWERING = 0.9
+_BOTH_WAYS = (("source", "target"), ("target", "source"))
 
 
-def communities(
-    edges: DataFrame, block_of: Callable[[Column, int], Column], resolution: float = 1.0
-) -> DataFrame:
+def communities(edges: DataFrame, min_staying: float = 0.0, max_share: float = 2 / 3) -> DataFrame:
     """The `community` of each `node`, named after its least member. Edge direction is ignored.
 
-    `block_of(node, level)` gives blocks that grow with the level until one holds all. Each pass
-    merges nodes within their blocks, judged by degrees in the whole graph, and shrinks the graph,
-    so that larger blocks only meet what is left. A lower `resolution` gives larger communities.
+    The *affinity* of two groups is the weight between them over what their degrees would give by chance, and a
+    merge raises modularity if it is above the resolution, at first 1. In each pass, groups join the neighbour
+    with which they gain most, and the graph shrinks. If less than `min_staying` of the weight then lies within
+    communities, the resolution is lowered and merging goes on from there.
+
+    No merge gives a community more than `max_share` of all edge ends, so a graph never ends as a single one,
+    even if `min_staying` cannot be reached otherwise.
     """
-    send_with_tasks(__name__)
-    ends = F.explode(F.array("source", "target")).alias("node")
-    members, measured = materialize_measured(
-        edges.select(ends, "weight").groupBy("node").agg(F.sum("weight").alias("degree")), degrees=F.sum("degree")
+    ends = F.inline(F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in _BOTH_WAYS)))
+    graphs, memberships = (Passes(edges.sparkSession, label) for label in ("contraction", "members"))
+    links, resolution = edges.select(ends, "weight"), 1.0
+    members = links.select(F.col("a").alias("node"), F.col("a").alias("community")).distinct()
+    while True:
+        links, weight = graphs.store(
+            links.groupBy("a", "b").agg(F.sum("weight").alias("weight")),
+            total=F.sum("weight"),
+            inside=F.sum(F.when(F.col("a") == F.col("b"), F.col("weight")).otherwise(0)),
+        )
+        total = float(weight["total"] or 1)
+        pairs, best = materialize_measured(_pairs(links, total, max_share), affinity=F.max("affinity"))
+        if best["affinity"] is None or best["affinity"] <= resolution and weight["inside"] >= min_staying * total:
+            names = members.groupBy("community").agg(F.min("node").alias("least"))
+            return members.join(names, "community").select("node", F.col("least").alias("community"))
+        if best["affinity"] <= resolution:
+            resolution = _LOWERING * best["affinity"]
+        merges = materialize(_merges(pairs, total, resolution, max_share))
+        links = _relabel(_relabel(links, "a", merges), "b", merges)
+        members, _ = memberships.store(_relabel(members, "community", merges))
+
+
+def _pairs(links: DataFrame, total: float, max_share: float) -> DataFrame:
+    """The linked groups `a`, `b` that are small enough to merge, with their degrees and `affinity`."""
+    degrees = links.groupBy("a").agg(F.sum("weight").cast("double").alias("degree"))
+    return (
+        links.where("a != b")
+        .join(degrees.toDF("a", "a_degree"), "a")
+        .join(degrees.toDF("b", "b_degree"), "b")
+        .where(F.col("a_degree") + F.col("b_degree") <= max_share * total)
+        .withColumn("affinity", F.col("weight") * total / (F.col("a_degree") * F.col("b_degree")))
     )
-    members = members.withColumn("community", F.col("node"))
-    penalty = resolution / (measured["degrees"] or 1)
 
-    def merge_block(block: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(_louvain(block, penalty).items(), columns=["community", "merged"])
 
-    level = 0
-    while True:
-        degrees = members.groupBy("community").agg(F.sum("degree").alias("degree"))
-        block = block_of(F.col("source"), level)
-        inside = block == block_of(F.col("target"), level)
-        local = edges.where(inside & (F.col("source") != F.col("target")))
-        for end in ("source", "target"):
-            local = local.join(degrees.toDF(end, f"{end}_degree"), end)
-        merges = materialize(local.groupBy(block).applyInPandas(merge_block, "community long, merged long"))
-        members = _relabel(members, "community", merges)
-        crossing = edges.where(~inside)
-        if crossing.isEmpty():
-            return members.select("node", "community")
-        members = materialize(members)
-        contracted = _relabel(_relabel(edges, "source", merges), "target", merges).where("source != target")
-        edges = materialize(contracted.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-        level += 1
+def _merges(pairs: DataFrame, total: float, resolution: float, max_share: float) -> DataFrame:
+    """Each group `a` that joins a group `b`, which is heavier and stays put itself.
+
+    Several may join one group, best first, as long as each still gains with those before it counted in.
+    """
+    gain = F.col("weight") * (1 - resolution / F.col("affinity"))
+    liking = F.struct(gain.alias("gain"), F.least("a", "b"), F.greatest("a", "b"))
+    choice = F.struct("b", "weight", "a_degree", "b_degree", gain.alias("gain"))
+    chosen = pairs.where(F.col("affinity") > resolution).groupBy("a").agg(F.max_by(choice, liking).alias("choice"))
+    moving = chosen.select("a", "choice.*").where("a_degree < b_degree OR (a_degree = b_degree AND a < b)")
+    grown = F.col("b_degree") + F.sum("a_degree").over(Window.partitionBy("b").orderBy(F.desc("gain"), "a"))
+    affinity = F.col("weight") * total / (F.col("a_degree") * (F.col("grown") - F.col("a_degree")))
+    return (
+        moving.join(moving.select(F.col("a").alias("b")), "b", "left_anti")
+        .withColumn("grown", grown)
+        .where((affinity > resolution) & (F.col("grown") <= max_share * total))
+        .select("a", "b")
+    )
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     joined = rows.join(merges.toDF(column, "merged"), column, "left")
     return joined.withColumn(column, F.coalesce("merged", column)).drop("merged")
-
-
-def _louvain(block: pd.DataFrame, penalty: float) -> dict[int, int]:
-    """Move nodes and merge the groups that they form, until no move gains anything."""
-    degree = dict(zip(block.source, block.source_degree)) | dict(zip(block.target, block.target_degree))
-    label = {node: node for node in degree}
-    while True:
-        links: dict[int, Counter] = defaultdict(Counter)
-        for source, target, weight in zip(block.source.map(label), block.target.map(label), block.weight):
-            if source != target:
-                links[source][target] += weight
-                links[target][source] += weight
-        sizes: Counter = Counter()
-        for node, name in label.items():
-            sizes[name] += degree[node]
-        moved = _move_nodes(links, sizes, penalty)
-        if len(set(moved.values())) == len(moved):
-            return label
-        least: dict[int, int] = {}
-        label = {node: least.setdefault(moved[label[node]], node) for node in sorted(label)}
-
-
-def _move_nodes(links: dict[int, Counter], degree: Counter, penalty: float) -> dict[int, int]:
-    home = {node: node for node in degree}
-    totals = Counter(degree)
-    settled = False
-    while not settled:
-        settled = True
-        for node in sorted(links):
-            totals[home[node]] -= degree[node]
-            ties = Counter({home[node]: 0})
-            for neighbour, weight in links[node].items():
-                ties[home[neighbour]] += weight
-            gain = {name: tie - penalty * degree[node] * totals[name] for name, tie in ties.items()}
-            best = max(sorted(gain), key=gain.get)
-            if gain[best] > gain[home[node]] + 1e-9:
-                home[node], settled = best, False
-            totals[home[node]] += degree[node]
-    return home

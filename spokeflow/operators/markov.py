@@ -1,66 +1,48 @@
-"""Long-run shares of a random walk with restarts (PageRank), by block Jacobi iteration."""
+"""Long-run shares of a random walk with restarts (PageRank), by joins and sums over the edges."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.operators.workers import send_with_tasks
-from spokeflow.sources.workspace import materialize, materialize_measured
+from spokeflow.sources.workspace import Passes, materialize
 
+_STEPS_PER_PASS = 6
 
-def stationary_shares(
-    edges: DataFrame, block_of: Callable[[Column], Column], damping: float = 0.85, tolerance: float = 1e-6
-) -> DataFrame:
-    """The `share` of each `node`, for weighted edges from `source` to `target`.
 
-    A walker follows an edge with probability `damping`; otherwise, or at a dead end, it restarts at
-    any node. Shares are proportional to the visits that one walker started on each node would make.
+def stationary_shares(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
+    """The `share` of each `node`, within a relative `tolerance`, for weighted edges from `source` to `target`.
 
-    `block_of` groups nodes into blocks of bounded size. Each pass solves all blocks in parallel for
-    the walkers that they are supplied with, and then joins the edges between blocks to update that
-    supply. With local edges this takes a few passes where plain power iteration takes eighty. Once
-    no supply changes by more than `tolerance`, no share is relatively off by more than twice that.
+    A walker follows an edge with probability `damping`; otherwise, or at a dead end, it restarts at any node.
+    Shares are proportional to the visits that one walker started on each node would make. Any guess at those
+    visits is exact for some other *supply* of walkers, and lies between the truth times the least and times the
+    greatest supply. So the steps end, with a proven error, once the supplies are nearly equal.
     """
-    send_with_tasks(__name__)
-    chance = damping * F.col("weight") / F.sum("weight").over(Window.partitionBy("source"))
-    steps = materialize(edges.select("source", "target", chance.alias("chance")))
-    inside = block_of(F.col("source")) == block_of(F.col("target"))
-    local_steps = steps.where(inside).groupBy(block_of(F.col("source")))
+    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    chance = (damping * F.col("weight") / F.col("outflow")).alias("chance")
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    nodes = nodes.withColumn("supply", F.lit(1.0))
+    # An empty loop on every node keeps it in each sum, and brings along its previous visits.
+    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("chance"))
+    steps = materialize(edges.join(outflow, "source").select("source", "target", chance).unionByName(loops))
+
+    passes, supply = Passes(edges.sparkSession, "walk"), F.col("before") - F.col("visits") + 1
+    state = nodes.withColumn("visits", F.lit(1 / (1 - damping)))
     while True:
-        blocks = nodes.select("node", "supply").groupBy(block_of(F.col("node")))
-        solved = materialize(
-            blocks.cogroup(local_steps).applyInPandas(_solve_block, "node long, supply double, visits double")
-        )
-        inflow = (
-            steps.where(~inside)
-            .join(solved, F.col("source") == F.col("node"))
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("chance") * F.col("visits")).alias("inflow"))
+        for _ in range(_STEPS_PER_PASS):
+            state = _step(steps, state)
+        state, seen = passes.store(
+            state, low=F.min(supply), high=F.max(supply), mean=F.avg(supply), total=F.sum("before")
         )
-        supply = 1 + F.coalesce("inflow", F.lit(0.0))
-        nodes, measured = materialize_measured(
-            solved.join(inflow, "node", "left").withColumns({"change": supply - F.col("supply"), "supply": supply}),
-            change=F.max(F.abs("change")),
-            visits=F.sum("visits"),
-        )
-        if (measured["change"] or 0) <= tolerance:
-            return nodes.select("node", (F.col("visits") / (measured["visits"] or 1.0)).alias("share"))
-
-
-def _solve_block(nodes: pd.DataFrame, steps: pd.DataFrame) -> pd.DataFrame:
-    index = pd.Index(nodes["node"])
-    source, target = index.get_indexer(steps["source"]), index.get_indexer(steps["target"])
-    chance = steps["chance"].to_numpy(float)
-    walking = nodes["supply"].to_numpy(float)
-    visits = np.zeros(len(nodes))
-    while walking.sum() > 1e-10:
-        visits += walking
-        walking = np.bincount(target, chance * walking[source], minlength=len(nodes))
-    return nodes.assign(visits=visits)
+        if seen["total"] is None or seen["high"] <= (1 + tolerance) * seen["low"]:
+            return state.select("node", (F.col("before") / (seen["total"] or 1.0)).alias("share"))
+        # Dead ends leak walkers. Scaling the guess to a mean supply of one takes out that slow error at once.
+        state = state.withColumn("visits", 1 + (F.col("visits") - 1) / seen["mean"])
+
+
+def _step(steps: DataFrame, state: DataFrame) -> DataFrame:
+    own = F.when(F.col("source") == F.col("target"), F.col("visits"))
+    return (
+        steps.join(state.select(F.col("node").alias("source"), "visits"), "source")
+        .groupBy(F.col("target").alias("node"))
+        .agg((1 + F.sum(F.col("chance") * F.col("visits"))).alias("visits"), F.max(own).alias("before"))
+    )

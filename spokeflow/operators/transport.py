@@ -1,74 +1,155 @@
-"""Cheap moves from surplus to shortage on a grid: the transportation problem, in bounded parts."""
+"""Cheap moves from surplus to shortage on a grid: the transportation problem, with a proven bound.
+
+Any set of moves is a balanced problem of its own. So a plan is improved by cutting it into small parts of
+neighbouring moves, solving these in parallel, and cutting it anew. It is done when prices on the cells prove,
+by linear programming duality, that no plan is much cheaper.
+"""
 
 from __future__ import annotations
 
-from itertools import pairwise
+import math
+from itertools import count, pairwise
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.functions.columns import floor_div
 from spokeflow.functions.geo import interleave
 from spokeflow.operators.ranking import numbered, with_running_totals
 from spokeflow.operators.workers import send_with_tasks
-from spokeflow.sources.workspace import materialize_measured
+from spokeflow.sources.workspace import Passes, materialize, materialize_measured
 
 _MOVE = "from_x int, from_y int, to_x int, to_y int, amount long"
-_ENDS = ["from_x", "from_y", "to_x", "to_y"]
+_FROM, _TO = ["from_x", "from_y"], ["to_x", "to_y"]
+_ENDS = [*_FROM, *_TO]
+
+_PRICE_STEPS = 6
+_LEVELS_PER_STEP = 3
+# Senders whose offer to a receiver is within so many cells of the best are watched while prices settle.
+_NEAR_OFFER = 2.0
+_STALLED = 0.999
 
 
-def transport_plan(balances: DataFrame, part_size: int = 600, min_gain: float = 0.002) -> DataFrame:
+def transport_plan(balances: DataFrame, bound: float = 1.1, part_size: int = 48) -> DataFrame:
     """Moves, with `amount` and Euclidean `distance`, that cancel the `net` of each cell `x`, `y`.
 
-    The nets must add up to zero. They are cut along a Z-order into balanced parts of at most
-    `part_size` senders and as many receivers, and each part is solved exactly in a task. With one
-    part, that is the optimum. With more, neighbouring moves are regrouped and solved again, by
-    origin, destination and midpoint in turn, until a whole turn gains less than `min_gain`.
+    The nets must add up to zero, and no coordinate may be negative. The sum of amount times distance is at
+    most `bound` times the least possible. Parts hold `part_size` moves, and are doubled only when a whole
+    turn of passes has neither gained anything nor proved the bound.
     """
     send_with_tasks(__name__)
-    parts, count = _balanced_parts(balances, part_size)
-    moves = _solve_parts(parts)
-    if count <= 1:
-        return moves
-    places = [
-        (F.col("from_x"), F.col("from_y")),
-        (F.col("to_x"), F.col("to_y")),
-        (F.col("from_x") + F.col("to_x"), F.col("from_y") + F.col("to_y")),
-    ]
-    costs: list[float] = []
-    while True:
-        moves, measured = materialize_measured(moves, cost=F.sum(F.col("amount") * F.col("distance")))
-        costs.append(measured["cost"])
-        if len(costs) > len(places) and costs[-1] >= (1 - min_gain) * costs[-1 - len(places)]:
+    cells, measured = materialize_measured(
+        balances.where("net != 0"),
+        cells=F.count("*"),
+        units=F.sum(F.abs("net")),
+        differing=(F.bit_or("x") - F.bit_and("x")).bitwiseOR(F.bit_or("y") - F.bit_and("y")),
+    )
+    moves = _first_plan(cells, part_size * (measured["units"] or 1) // (measured["cells"] or 1))
+    if not measured["cells"]:
+        return moves.withColumn("distance", _distance())
+    levels = [*range(measured["differing"].bit_length(), 0, -_LEVELS_PER_STEP), 0]
+    routes = _near_offers(cells, cells.where("net > 0").withColumn("price", F.lit(0.0)), levels).select(*_ENDS)
+    from_x, from_y, to_x, to_y = map(F.col, _ENDS)
+    places = [(from_x + to_x, from_y + to_y), (from_x, from_y), (to_x, to_y)]
+    passes, cost, least = Passes(balances.sparkSession, "transport"), math.inf, 0.0
+    for turn in count():
+        before = cost
+        for number, (x, y) in enumerate(places):
+            # Shifting the curve moves the borders between parts from one pass to the next.
+            shift = 5 * (len(places) * turn + number)
+            solved = _solve_parts(_regrouped(moves, interleave(x + shift, y + shift), part_size))
+            moves, measured = passes.store(solved, cost=F.sum(F.col("amount") * F.col("distance")))
+        cost = measured["cost"]
+        senders = _priced_senders(cells, moves, routes, turn + 1)
+        offers = materialize(_near_offers(cells, senders, levels))
+        least = max(least, _lower_bound(senders, offers))
+        if cost <= bound * least * (1 + 1e-9):
             return moves
-        x, y = places[len(costs) % len(places)]
-        # Shifting the curve moves the borders between parts from one pass to the next.
-        shift = 5 * len(costs)
-        moves = _solve_parts(_regrouped(moves, interleave(x + shift, y + shift), part_size))
+        routes = materialize(routes.union(offers.select(*_ENDS)).distinct())
+        part_size *= 2 if cost > _STALLED * before else 1
+
 
+def _distance() -> Column:
+    return F.hypot(F.col("to_x") - F.col("from_x"), F.col("to_y") - F.col("from_y"))
 
-def _balanced_parts(balances: DataFrame, part_size: int) -> tuple[DataFrame, int]:
-    """Line up both sides' amounts, and cut the two lines wherever either has passed enough cells."""
+
+def _first_plan(cells: DataFrame, stretch: int) -> DataFrame:
+    """Line up both sides' amounts along a Z-order, and pair off what lies opposite, `stretch` units in a task."""
     amount = F.abs("net")
-    cells = balances.where("net != 0").withColumns({"sends": F.col("net") > 0, "code": interleave("x", "y")})
-    cells, measured = materialize_measured(
-        with_running_totals(cells, ["sends"], F.shiftright("code", 16), ["code"], place=F.lit(1), until=amount),
-        total=F.max("until"),
+    sides = cells.withColumns({"sends": F.col("net") > 0, "code": interleave("x", "y")})
+    lined = with_running_totals(sides, ["sends"], F.shiftright("code", 16), ["code"], until=amount)
+    start = F.col("until") - amount
+    stretches = F.explode(F.sequence(floor_div(start, stretch), floor_div(F.col("until") - 1, stretch)))
+    pieces = lined.withColumn("stretch", stretches).withColumn("at", F.greatest(start, F.col("stretch") * stretch))
+    in_order = Window.partitionBy("stretch").orderBy("at")
+    sender, receiver = (
+        F.max(F.when(side, F.struct("until", "x", "y"))).over(in_order) for side in (F.col("sends"), ~F.col("sends"))
     )
-    cuts = [row.until for row in cells.where(F.col("place") % part_size == 0).select("until").collect()]
-    spans = list(pairwise(sorted({0, *cuts, measured["total"] or 0})))
-    start, end = F.col("span")[0], F.col("span")[1]
-    overlap = F.least(end, "until") - F.greatest(start, F.col("until") - amount)
-    all_spans = F.lit([list(span) for span in spans]).cast("array<array<long>>")
-    parts = cells.select("*", F.posexplode(all_spans).alias("part", "span")).where(overlap > 0)
-    net = F.when(F.col("sends"), overlap).otherwise(-overlap)
-    return parts.select("part", "x", "y", net.alias("net")), len(spans)
+    paired = pieces.select("at", "stretch", sender.alias("sender"), receiver.alias("receiver")).distinct()
+    end = F.least("sender.until", "receiver.until", (F.col("stretch") + 1) * stretch)
+    return paired.select("sender.x", "sender.y", "receiver.x", "receiver.y", end - F.col("at")).toDF(*_ENDS, "amount")
+
+
+def _priced_senders(cells: DataFrame, moves: DataFrame, routes: DataFrame, sweeps: int) -> DataFrame:
+    """A `price` for each sender, lowered until no other undercuts it on a move, by way of the known `routes`.
+
+    These are steps of Bellman and Ford. Any prices give a true bound, and settled ones give a tight one.
+    """
+    rivals = routes.union(moves.select(*_ENDS)).select(*_TO, F.struct(*_FROM).alias("rival"), _distance().alias("way"))
+    handovers = materialize(
+        moves.join(rivals, _TO)
+        .groupBy("rival", F.struct(*_FROM).alias("sender"))
+        .agg(F.min(F.col("way") - F.col("distance")).alias("extra"))
+    )
+    prices = handovers.select("sender", F.lit(0.0).alias("price")).distinct()
+    passes = Passes(cells.sparkSession, "prices")
+    for _ in range(sweeps):
+        for _ in range(_PRICE_STEPS):
+            undercut = handovers.join(prices.toDF("rival", "price"), "rival")
+            prices = undercut.groupBy("sender").agg(F.min(F.col("price") + F.col("extra")).alias("price"))
+        prices, _ = passes.store(prices)
+    return cells.join(prices.select("sender.*", "price").toDF("x", "y", "price"), ["x", "y"])
+
+
+def _near_offers(cells: DataFrame, senders: DataFrame, levels: list[int]) -> DataFrame:
+    """For each receiver, with its `net`, the senders whose `offer`, price plus distance, is at or near the best.
+
+    Going from large squares of receivers to small ones, a square keeps the senders whose offer to its middle is
+    within one diagonal of the best. So far-off senders are never paired with single receivers.
+    """
+
+    def square(level: int, name: str) -> Column:
+        return F.array(F.shiftright("x", level), F.shiftright("y", level)).alias(name)
+
+    receivers, inner = cells.where("net < 0"), F.col("inner")
+    offers = senders.select(F.col("x").alias("from_x"), F.col("y").alias("from_y"), "price", square(levels[0], "outer"))
+    for outer_level, level in pairwise(levels):
+        squares = receivers.groupBy(square(outer_level, "outer"), square(level, "inner")).agg(F.sum("net").alias("net"))
+        half = (2**level - 1) / 2
+        to_middle = F.hypot(*(inner[axis] * 2**level + half - F.col(name) for axis, name in enumerate(_FROM)))
+        reach = F.min("offer").over(Window.partitionBy(inner)) + math.sqrt(8) * half + _NEAR_OFFER
+        offers = (
+            offers.select(*_FROM, "price", "outer")
+            .join(squares, "outer")
+            .withColumn("offer", F.col("price") + to_middle)
+            .withColumn("reach", reach)
+            .where("offer <= reach")
+            .withColumn("outer", inner)
+        )
+    return offers.select(*_FROM, inner[0].alias("to_x"), inner[1].alias("to_y"), "net", "offer")
+
+
+def _lower_bound(senders: DataFrame, offers: DataFrame) -> float:
+    """What receivers pay at their best offers, less what senders take: no plan can cost less."""
+    receivers = offers.groupBy(*_TO, "net").agg(F.min("offer").alias("price"))
+    both = receivers.select("net", "price").union(senders.select("net", "price"))
+    return both.agg(F.sum(-F.col("net") * F.col("price"))).first()[0]
 
 
 def _regrouped(moves: DataFrame, code: Column, part_size: int) -> DataFrame:
-    """Any set of moves is a balanced problem of its own."""
+    """The two ends of each move, in parts that are consecutive in `code`."""
     ranked = numbered(moves.withColumn("code", code), [], F.shiftright("code", 16), ["code", *_ENDS], "place")
     ends = F.expr(
         "inline(array(named_struct('x', from_x, 'y', from_y, 'net', amount),"
@@ -79,21 +160,20 @@ def _regrouped(moves: DataFrame, code: Column, part_size: int) -> DataFrame:
 
 def _solve_parts(parts: DataFrame) -> DataFrame:
     moves = parts.groupBy("part").applyInPandas(_solve_part, _MOVE)
-    distance = F.hypot(F.col("to_x") - F.col("from_x"), F.col("to_y") - F.col("from_y"))
-    return moves.groupBy(*_ENDS).agg(F.sum("amount").alias("amount")).withColumn("distance", distance)
+    return moves.groupBy(*_ENDS).agg(F.sum("amount").alias("amount")).withColumn("distance", _distance())
 
 
 def _solve_part(part: pd.DataFrame) -> pd.DataFrame:
     cells = part.groupby(["x", "y"], as_index=False)["net"].sum()
     senders, receivers = cells[cells.net > 0].to_numpy(np.int64), cells[cells.net < 0].to_numpy(np.int64)
     offsets = senders[:, None, :2] - receivers[None, :, :2]
-    flow = _cheapest_flow(np.hypot(offsets[..., 0], offsets[..., 1]), senders[:, 2], -receivers[:, 2])
+    flow = cheapest_flow(np.hypot(offsets[..., 0], offsets[..., 1]), senders[:, 2], -receivers[:, 2])
     sender, receiver = np.nonzero(flow)
     moves = np.column_stack([senders[sender, :2], receivers[receiver, :2], flow[sender, receiver]])
     return pd.DataFrame(moves, columns=[*_ENDS, "amount"])
 
 
-def _cheapest_flow(cost: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
+def cheapest_flow(cost: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
     """The amount from each sender to each receiver, by successive shortest paths."""
     flow = np.zeros(cost.shape, np.int64)
     supply, demand, reduced_cost = supply.copy(), demand.copy(), cost.copy()

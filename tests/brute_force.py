@@ -7,6 +7,8 @@ from collections import Counter
 
 import numpy as np
 
+from spokeflow.operators.transport import cheapest_flow
+
 
 def metres(lon1: float, lat1: float, lon2: float, lat2: float) -> float:
     across, up = math.sin(math.radians(lon2 - lon1) / 2), math.sin(math.radians(lat2 - lat1) / 2)
@@ -52,3 +54,12 @@ def has_cheaper_cycle(moves: list[tuple]) -> bool:
         at_destination = np.minimum(at_destination, (at_origin[:, None] + cost).min(axis=0))
         at_origin = np.minimum(at_origin, np.where(used, at_destination - cost, np.inf).min(axis=1))
     return before - at_origin.sum() - at_destination.sum() > 1e-6
+
+
+def least_transport_cost(nets: dict[tuple, int]) -> float:
+    """The exact optimum, from the whole cost matrix. That no cycle improves it is checked independently."""
+    senders, receivers = ([cell for cell, net in nets.items() if sign * net > 0] for sign in (1, -1))
+    cost = np.array([[math.dist(a, b) for b in receivers] for a in senders])
+    flow = cheapest_flow(cost, *(np.array([abs(nets[cell]) for cell in side]) for side in (senders, receivers)))
+    assert not has_cheaper_cycle([(senders[a], receivers[b]) for a, b in zip(*np.nonzero(flow))])
+    return float((flow * cost).sum())
