@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -12,15 +11,16 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.columns import clamp, floor_div, is_finite
 from spokeflow.functions.geo import MAX_ZOOM, has_fix, tile, zoom_out
-from spokeflow.functions.times import HOUR, MINUTE, epoch_micros, local_micros, local_time, parse_position_time
+from spokeflow.functions.times import DAY, HOUR, MINUTE, epoch_micros, local_micros, local_time, parse_position_time
 from spokeflow.maps.documents import well_timed, with_fix, with_position
-from spokeflow.operators.ranking import last_rows
+from spokeflow.operators.ranking import last_rows, top_rows
 from spokeflow.operators.sequences import with_neighbours
-from spokeflow.operators.spatial import join_boxes, join_within, nearest_points
-from spokeflow.sources.workspace import materialize_measured, text_weight
+from spokeflow.operators.spatial import join_boxes, nearest_point_candidates
+from spokeflow.sources.workspace import broadcast_if_small, materialize, text_weight
 from spokeflow.telemetry.tracks import LOW_BATTERY, POSITION_LIFETIME
 
-_TOWN_WIDTH_M = 10_000
+_MOST_DAYS = 7
+_ANY_DAY = -(2**62)
 
 
 @dataclass(frozen=True)
@@ -76,12 +76,20 @@ def reports_in_view(documents: DataFrame, view: Viewport) -> DataFrame:
 
 
 def request_tiles(documents: DataFrame, requests: DataFrame) -> DataFrame:
-    """The tiles and counts that each logged view would draw, all in one pass over the documents."""
+    """The tiles and counts that each logged view would draw, all in one pass over the documents.
+
+    Views meet documents by place and by day. A view of more than `_MOST_DAYS`, or with an open end, is
+    filed once for all days instead.
+    """
     points = well_timed(with_position(documents).dropna(subset=["lon", "lat"])).select(
         "bike_num", "index_name", "date_position", "lon", "lat", *tile("lon", "lat", MAX_ZOOM)
     )
     views = requests.where("zoom IS NOT NULL").withColumn("z", clamp("zoom", 0, MAX_ZOOM))
     time, names = F.col("date_position"), F.col("index_names")
+    first, last, day = (floor_div(local_micros(moment), DAY) for moment in ("from_ts", "to_ts", time))
+    days = F.when((last - first).between(0, _MOST_DAYS), F.sequence(first, last)).otherwise(F.array(F.lit(_ANY_DAY)))
+    views = views.drop("search_text").withColumn("day", F.explode(days))
+    points = points.withColumn("day", F.explode(F.array(day, F.lit(_ANY_DAY))))
     chosen = (
         (F.col("from_ts").isNull() | (F.col("from_ts") <= time))
         & (F.col("to_ts").isNull() | (time < F.col("to_ts")))
@@ -89,7 +97,7 @@ def request_tiles(documents: DataFrame, requests: DataFrame) -> DataFrame:
     )
     levels = MAX_ZOOM - F.col("z")
     return (
-        join_boxes(points, views.drop("search_text"), weight=text_weight(F.array_join(names, " ")))
+        join_boxes(points, views, weight=text_weight(F.array_join(names, " ")), on=["day"])
         .where(chosen)
         .groupBy("request_id", "z", zoom_out("x", levels).alias("x"), zoom_out("y", levels).alias("y"))
         .agg(
@@ -111,20 +119,13 @@ def nearest_bikes(documents: DataFrame, requests: DataFrame, count: int = 5) ->
         ((F.col("west") + F.col("east")) / 2).alias("centre_lon"),
         ((F.col("south") + F.col("north")) / 2).alias("centre_lat"),
     )
-    stays, measured = materialize_measured(
-        _charged_stays(documents),
-        bikes=F.sum((F.col("until") - F.col("t")).cast("double")) / (F.max("until") - F.min("t")),
-    )
-    stays = stays.withColumn("hour", F.explode(F.sequence(floor_div("t", HOUR), floor_div(F.col("until") - 1, HOUR))))
-    # The more bikes there are at a time, the nearer the search can start.
-    first_radius_m = _TOWN_WIDTH_M * math.sqrt(count / max(measured["bikes"] or 0, count))
-
-    def bikes_within(pending: DataFrame, radius_m: float) -> DataFrame:
-        pairs = join_within(stays, pending, radius_m, on=["hour"])
-        current = pairs.where((F.col("t") <= F.col("asked")) & (F.col("asked") < F.col("until")))
-        return current.select("request_id", "bike_num", "document_id", "battery", "distance_m")
-
-    nearest = nearest_points(centres, "request_id", bikes_within, count, "bike_num", first_radius_m)
+    hours = F.explode(F.sequence(floor_div("t", HOUR), floor_div(F.col("until") - 1, HOUR)))
+    asked_hours = broadcast_if_small(centres.select("hour").distinct())
+    stays = materialize(_charged_stays(documents).withColumn("hour", hours).join(asked_hours, "hour", "left_semi"))
+    all_hour = (F.col("t") <= F.col("hour") * HOUR) & (F.col("until") >= (F.col("hour") + 1) * HOUR)
+    pairs = nearest_point_candidates(centres, "request_id", stays, count, ["hour"], all_hour)
+    current = pairs.where((F.col("t") <= F.col("asked")) & (F.col("asked") < F.col("until")))
+    nearest = top_rows(current, ["request_id"], ["distance_m", "bike_num"], count, "near_no")
     return nearest.select("request_id", "near_no", "bike_num", "document_id", "battery", "distance_m")
 
 

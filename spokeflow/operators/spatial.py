@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,8 +11,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.columns import ColumnOrName, clamp
 from spokeflow.functions.geo import EARTH_RADIUS_M, distance_m, in_space
-from spokeflow.operators.ranking import top_rows
-from spokeflow.sources.workspace import broadcast_if_small, materialize, materialize_measured
+from spokeflow.sources.workspace import broadcast_if_small, materialize
 
 _CUBE = ["_cube_x", "_cube_y", "_cube_z"]
 
@@ -22,8 +20,8 @@ _CUBE = ["_cube_x", "_cube_y", "_cube_z"]
 _SMALLEST_CUBE_M = 256
 _CUBE_LEVELS = (16, 9, 3, 0)
 
-# A search that has found too little within this radius gains nothing from further small steps.
-_TOWN_RADIUS_M = 8_000
+# The levels through which the points around a centre are narrowed down.
+_SEARCH_LEVELS = (16, 10, 6, 3, 0)
 
 
 def grid_cell(degrees: ColumnOrName, size: Column | float) -> Column:
@@ -43,6 +41,14 @@ def in_box() -> Column:
     return lon.between(F.col("west"), F.col("east")) & lat.between(F.col("south"), F.col("north"))
 
 
+def box_extent() -> Column:
+    """The longer side of a box, in degrees, as far as grids reach."""
+    return F.greatest(
+        clamp("east", -360.0, 360.0) - clamp("west", -360.0, 360.0),
+        clamp("north", -360.0, 360.0) - clamp("south", -360.0, 360.0),
+    )
+
+
 def with_box_cells(boxes: DataFrame, size: Column | float) -> DataFrame:
     """One row for each grid cell, `cell_x` and `cell_y`, that a box touches."""
     for cell, low, high in (("cell_x", "west", "east"), ("cell_y", "south", "north")):
@@ -55,23 +61,19 @@ def with_point_cell(points: DataFrame, size: Column | float) -> DataFrame:
     return points.withColumns({"cell_x": grid_cell("lon", size), "cell_y": grid_cell("lat", size)})
 
 
-def join_boxes(points: DataFrame, boxes: DataFrame, weight: Column | None = None) -> DataFrame:
-    """Each point with each box that holds it.
+def join_boxes(points: DataFrame, boxes: DataFrame, weight: Column | None = None, on: Sequence[str] = ()) -> DataFrame:
+    """Each point with each box that holds it and is equal in `on`.
 
     A box is filed in the grid in which it spans at most five cells each way, so a view of a street
     and one of a continent cost the same. A point probes one cell in each grid that is in use.
     """
-    extent = F.greatest(
-        clamp("east", -360.0, 360.0) - clamp("west", -360.0, 360.0),
-        clamp("north", -360.0, 360.0) - clamp("south", -360.0, 360.0),
-        F.lit(4.0**-6),
-    )
+    extent = F.greatest(box_extent(), F.lit(4.0**-6))
     sized = boxes.where(is_box()).withColumn("cell_size", F.pow(4.0, F.ceil(F.log(4.0, extent)) - 1))
     # Extents run from 4 ** -6 to 720 degrees, which makes twelve grids at most.
     sizes = [row.cell_size for row in sized.select("cell_size").distinct().collect()]
     cells = broadcast_if_small(with_box_cells(sized, F.col("cell_size")), weight)
     probes = points.withColumn("cell_size", F.explode(F.lit(sizes).cast("array<double>")))
-    keys = ["cell_size", "cell_x", "cell_y"]
+    keys = ["cell_size", "cell_x", "cell_y", *on]
     return with_point_cell(probes, F.col("cell_size")).join(cells, keys).where(in_box()).drop(*keys)
 
 
@@ -97,33 +99,45 @@ def join_within(
     )
 
 
-def nearest_points(
-    centres: DataFrame,
-    key: str,
-    points_within: Callable[[DataFrame, float], DataFrame],
-    count: int,
-    tie_break: str,
-    first_radius_m: float,
-    widening: float = 8,
+def nearest_point_candidates(
+    centres: DataFrame, key: str, points: DataFrame, count: int, on: Sequence[str], counts: Column
 ) -> DataFrame:
-    """The `count` points nearest to each centre, however far, numbered in `near_no`.
+    """Each centre with a few points, equal in `on`, among which are its `count` nearest, however far.
 
-    For few centres among many points. `points_within` joins centres to their candidates inside a
-    radius, and only the centres that come up short are searched again with a wider one. The first
-    radius changes how long that takes, and never the result.
+    For few centres among many points. Going from large cubes to small ones, and only where there are points,
+    a centre keeps the cubes that are no farther than it must go to be sure of `count` points. Only points for
+    which `counts` holds make it sure, so the caller may still discard the others. Pairs get their `distance_m`.
     """
-    found, radius = [], first_radius_m
-    while True:
-        best = top_rows(points_within(centres, radius), [key], ["distance_m", tie_break], count, "near_no")
-        if radius == math.inf:
-            return reduce(DataFrame.unionByName, found, best)
-        best = materialize(best)
-        served = best.where(F.col("near_no") == count).select(key)
-        found.append(best.join(served, key, "left_semi"))
-        centres, short = materialize_measured(centres.join(served, key, "left_anti"), centres=F.count("*"))
-        if not short["centres"]:
-            return reduce(DataFrame.unionByName, found)
-        radius = radius * widening if radius < _TOWN_RADIUS_M else math.inf
+    points = points.withColumns({axis: F.floor(at) for axis, at in zip(_CUBE, _in_cubes("lon", "lat"))})
+    occupied = materialize(points.groupBy(*on, *_CUBE).agg(F.count_if(counts).alias("_points")))
+    searches = centres.withColumn("_centre", F.array(*_in_cubes("centre_lon", "centre_lat")))
+    searches = searches.withColumns(dict.fromkeys(_CUBE, F.lit(0)))
+    for outer_level, level in pairwise(_SEARCH_LEVELS):
+        inner = F.array(*_cube(_CUBE, level).values()).alias("_inner")
+        outer = [at.alias(axis) for axis, at in _cube(_CUBE, outer_level).items()]
+        cubes = occupied.groupBy(*on, *outer, inner).agg(F.sum("_points").alias("_points"))
+        searches = _near_cubes(searches.join(cubes, [*on, *_CUBE]), key, count, 2**level).select(*searches.columns)
+    return (
+        points.join(broadcast_if_small(searches.drop("_centre")), [*on, *_CUBE])
+        .withColumn("distance_m", distance_m("lon", "lat", "centre_lon", "centre_lat"))
+        .drop(*_CUBE)
+    )
+
+
+def _near_cubes(pairs: DataFrame, key: str, count: int, edge: int) -> DataFrame:
+    """Of each centre's `_inner` cubes, those that may hold one of its nearest points."""
+    inner = F.col("_inner")
+    offsets = [F.abs((inner[i] + 0.5) * edge - F.col("_centre")[i]) for i in range(3)]
+    nearest = F.sqrt(sum(F.greatest(offset - edge / 2, F.lit(0.0)) ** 2 for offset in offsets))
+    farthest = F.sqrt(sum((offset + edge / 2) ** 2 for offset in offsets))
+    sure = F.sum("_points").over(Window.partitionBy(key).orderBy(farthest)) >= count
+    return (
+        pairs.withColumn("_enough", F.when(sure, farthest))
+        .withColumn("_reach", F.min("_enough").over(Window.partitionBy(key)))
+        # A little more, to be safe from floating-point error.
+        .where(F.col("_reach").isNull() | (nearest <= F.col("_reach") + 0.01))
+        .withColumns({axis: inner[i] for i, axis in enumerate(_CUBE)})
+    )
 
 
 def with_nearest_candidates(points: DataFrame, sites: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokeflow.functions.columns import floor_div
 from spokeflow.functions.times import MINUTE
-from spokeflow.operators.spatial import in_box, is_box, with_box_cells, with_point_cell
+from spokeflow.operators.spatial import box_extent, in_box, is_box, with_box_cells, with_point_cell
 from spokeflow.sources.sinks import Sink
 from spokeflow.streaming.runner import Route, Run, start_routes
 
@@ -16,7 +16,8 @@ VIEW_UPDATE = (
     "request_id bigint, document_id bigint, ingest_ts timestamp, bike_num string, lat double, lon double"
 )
 
-_REGION_DEGREES = 16.0
+# The grids, in degrees. A view is filed in the finest in which it spans at most four cells each way.
+_CELL_SIZES = (1 / 128, 1 / 16, 1 / 2, 4.0, 90.0)
 
 
 def start_view_update_job(
@@ -25,33 +26,43 @@ def start_view_update_job(
     updates: Sink,
     run: Run,
     open_minutes: int = 10,
-    salts: int = 16,
+    salts: int = 4,
 ) -> StreamingQuery:
     """Emit each document for each view whose box holds it and that is open when it is ingested.
 
-    The streams meet by time slot and region. As a town's documents all share those, they are also
-    spread over `salts` keys, and each view is copied to all of them. Either stream may run ahead:
-    state is only dropped once both have moved on.
+    Either stream may run ahead: state is only dropped once both have moved on.
     """
-    slot_width = open_minutes * MINUTE
     delay = run.watermark_delay()
+    pairs = view_candidates(
+        requests.withWatermark("request_ts", delay), documents.withWatermark("ingest_ts", delay), open_minutes, salts
+    )
+    shown = pairs.where(in_box()).select("request_id", "document_id", "ingest_ts", "bike_num", "lat", "lon")
+    return start_routes("view updates", shown, [Route("pushed", updates)], run)
+
+
+def view_candidates(requests: DataFrame, documents: DataFrame, open_minutes: int, salts: int) -> DataFrame:
+    """Each document with the open views that touch its cell, in a grid that suits the view's size.
+
+    So a view of one street meets only the documents around it. As many may come from one spot, they are
+    also spread over `salts` keys, and each view is copied to all of them.
+    """
+    slot_width, size = open_minutes * MINUTE, F.col("cell_size")
     opening_slot = floor_div(F.unix_micros("request_ts"), slot_width)
-    views = requests.withWatermark("request_ts", delay).where(is_box())
+    fitting = [F.when(box_extent() <= 4 * degrees, degrees) for degrees in _CELL_SIZES]
+    views = requests.where(is_box()).select("request_id", "request_ts", "west", "south", "east", "north")
     views = (
-        with_box_cells(views.select("request_id", "request_ts", "west", "south", "east", "north"), _REGION_DEGREES)
+        with_box_cells(views.withColumn("cell_size", F.coalesce(*fitting, F.lit(_CELL_SIZES[-1]))), size)
         .withColumn("slot", F.explode(F.array(opening_slot, opening_slot + 1)))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         .alias("view")
     )
-    points = documents.withWatermark("ingest_ts", delay).select("document_id", "ingest_ts", "bike_num", "location.*")
+    points = documents.select("document_id", "ingest_ts", "bike_num", "location.*").dropna(subset=["lat", "lon"])
     points = (
-        with_point_cell(points.dropna(subset=["lat", "lon"]), _REGION_DEGREES)
+        with_point_cell(points.withColumn("cell_size", F.explode(F.lit(list(_CELL_SIZES)))), size)
         .withColumn("slot", floor_div(F.unix_micros("ingest_ts"), slot_width))
         .withColumn("salt", F.pmod(F.hash("document_id"), F.lit(salts)))
         .alias("point")
     )
-    same_key = [F.col(f"view.{key}") == F.col(f"point.{key}") for key in ("slot", "cell_x", "cell_y", "salt")]
+    keys = ("slot", "cell_size", "cell_x", "cell_y", "salt")
     is_open = F.expr(f"ingest_ts >= request_ts AND ingest_ts < request_ts + INTERVAL {open_minutes} MINUTES")
-    matches = points.join(views, [*same_key, is_open, in_box()])
-    shown = matches.select("request_id", "document_id", "ingest_ts", "bike_num", "lat", "lon")
-    return start_routes("view updates", shown, [Route("pushed", updates)], run)
+    return points.join(views, [*(F.col(f"view.{key}") == F.col(f"point.{key}") for key in keys), is_open])

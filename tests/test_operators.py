@@ -19,9 +19,9 @@ from spokeflow.operators.kmeans import Site, settle_sites
 from spokeflow.operators.markov import stationary_shares
 from spokeflow.operators.ranking import exact_median, numbered
 from spokeflow.operators.sequences import Runs, StepTotal, longest_gaps, with_near_neighbour, with_neighbours
-from spokeflow.operators.spatial import join_within, with_nearest_candidates
+from spokeflow.operators.spatial import join_within, nearest_point_candidates, with_nearest_candidates
 from spokeflow.operators.transport import transport_plan
-from tests.brute_force import metres, walk_shares
+from tests.brute_force import least_transport_cost, metres, walk_shares
 from tests.builders import records
 
 EDGE = "source long, target long, weight long"
@@ -161,6 +161,22 @@ def test_few_candidates_always_hold_the_nearest_site(globe):
     assert candidates.count() < len(distances) / 10
 
 
+def test_centres_meet_few_points_among_which_are_their_nearest(spark):
+    chance = random.Random(3)
+    town = [(number, chance.gauss(-3.7, 0.03), chance.gauss(40.4, 0.03), 0) for number in range(3000)]
+    places = [(-3.7, 40.4), (-3.3, 40.4), (2.3, 48.9), (150.0, -30.0), (0.0, 90.0)]
+    points = spark.createDataFrame([*town, (-1, 0.0, 1.0, 1)], "point int, lon double, lat double, hour int")
+    rows = [(number, *place, 0) for number, place in enumerate(places)] + [(9, 100.0, 0.0, 1), (10, 0.0, 1.0, 2)]
+    centres = spark.createDataFrame(rows, "centre int, centre_lon double, centre_lat double, hour int")
+    found = defaultdict(set)
+    for row in nearest_point_candidates(centres, "centre", points, 5, ["hour"], F.col("point") % 2 == 0).collect():
+        found[row.centre].add(row.point)
+    for number, place in enumerate(places):
+        nearest = sorted(town[::2], key=lambda point: metres(*place, *point[1:3]))[:5]
+        assert {point[0] for point in nearest} <= found[number] and len(found[number]) < 150
+    assert found[9] == {-1} and not found[10]
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(3).sample(range(1000, 1600), 600)
     edges = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(10, 90)), (1, 2), (2, 3), (3, 1), (1, 3), (5, 5)]
@@ -169,21 +185,32 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert sorted(map(tuple, roots.collect())) == sorted(expected.items())
 
 
-def test_walk_shares_are_right_across_blocks(spark):
+def test_walk_shares_are_right_with_dead_ends_and_weak_links(spark):
     chance = random.Random(4)
     edges = Counter({(node, node // 10 * 10 + chance.randrange(10)): 20 for node in range(28) for _ in range(2)})
     edges.update({(3, 15): 1, (12, 27): 2, (21, 40): 1, (50, 50): 1})
     rows = spark.createDataFrame([(*edge, weight) for edge, weight in edges.items()], EDGE)
-    found = dict(stationary_shares(rows, lambda node: F.floor(node / 10)).collect())
+    found = dict(stationary_shares(rows).collect())
     assert found == pytest.approx(walk_shares(edges), rel=1e-5)
 
 
-def test_communities_that_straddle_blocks_are_found_whole(spark):
+def test_walk_shares_keep_their_tolerance_where_the_walk_mixes_slowly(spark):
+    edges = Counter({(node, node + 1): 1 for node in range(150)}) + Counter({(150, 149): 1, (200, 201): 1})
+    rows = spark.createDataFrame([(*edge, weight) for edge, weight in edges.items()], EDGE)
+    assert dict(stationary_shares(rows, tolerance=1e-4).collect()) == pytest.approx(walk_shares(edges), rel=1e-4)
+
+
+def test_a_graph_never_ends_as_one_community(spark):
+    rows = spark.createDataFrame([(0, leaf, 1) for leaf in range(1, 7)], EDGE)
+    assert len(set(dict(communities(rows, min_staying=1.0).collect()).values())) > 1
+
+
+def test_cliques_are_found_whole(spark):
     cliques = [range(0, 6), range(6, 12), range(12, 20)]
     edges = [(a, b, 3) for clique in cliques for a, b in permutations(clique, 2)]
     edges += [(5, 6, 1), (11, 12, 1), (30, 30, 4)]
     rows = spark.createDataFrame(edges, EDGE)
-    found = dict(communities(rows, lambda node, level: F.shiftright(node, 3 + 2 * level)).collect())
+    found = dict(communities(rows).collect())
     assert found == {node: clique[0] for clique in cliques for node in clique} | {30: 30}
 
 
@@ -208,11 +235,22 @@ def test_transport_plan_is_the_cheapest(spark, seed):
     assert plan_cost(spark, nets) == pytest.approx(cheapest)
 
 
-def test_transport_plan_in_parts_stays_near_the_cheapest(spark):
-    chance = random.Random(5)
-    nets = {(x, y): chance.randint(-9, 9) + (2 if x < 10 else -2) for x in range(20) for y in range(15)}
-    nets[0, 0] -= sum(nets.values())
-    assert plan_cost(spark, nets, part_size=80, min_gain=0.01) <= 1.1 * plan_cost(spark, nets)
+def sloping_grid(chance: random.Random) -> dict[tuple, int]:
+    return {(x, y): chance.randint(-9, 9) + (2 if x < 10 else -2) for x in range(20) for y in range(15)}
+
+
+def far_towns(chance: random.Random) -> dict[tuple, int]:
+    """A dense town, a thin line and a few strays, with one cell that outweighs many."""
+    town = [(4090 + x, 8188 + y) for x in range(9) for y in range(9)]
+    line, strays = [(4200 + 3 * step, 8200) for step in range(40)], [(5, 30_000), (20_000, 7)]
+    return {cell: chance.randint(-20, 20) for cell in town + line} | dict(zip(strays, (1, -1))) | {town[40]: 300}
+
+
+@pytest.mark.parametrize(("layout", "part_size"), [(sloping_grid, 80), (far_towns, 32)])
+def test_transport_plan_in_parts_stays_near_the_cheapest(spark, layout, part_size):
+    nets = layout(random.Random(5))
+    nets[next(iter(nets))] -= sum(nets.values())
+    assert plan_cost(spark, nets, part_size=part_size) <= 1.1 * least_transport_cost(nets)
 
 
 def test_sites_are_added_until_there_are_enough_or_one_per_place(spark):
