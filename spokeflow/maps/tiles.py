@@ -12,7 +12,7 @@ from spokeflow.operators.ranking import top_rows
 from spokeflow.operators.sequences import with_neighbours
 from spokeflow.sources.workspace import materialize_measured
 
-LIVE_LAYER = "z int, x int, y int, bikes bigint, docked bigint, mean_battery double"
+TILE_TOTALS = "z int, x int, y int, bikes bigint, docked bigint, charge bigint"
 
 _HEAT_KERNEL = {-1: 1, 0: 2, 1: 1}
 
@@ -24,18 +24,25 @@ def _at_every_zoom(finest_tiles: DataFrame) -> DataFrame:
     return zooms.withColumns({"x": zoom_out("x", levels), "y": zoom_out("y", levels)})
 
 
-def live_layer(positions: DataFrame) -> DataFrame:
-    """Bikes, docked bikes and mean battery per tile at every zoom, from one position per bike."""
-    finest = positions.groupBy(*tile("coord_x", "coord_y", MAX_ZOOM)).agg(
-        F.count("*").alias("bikes"),
-        F.count_if(F.col("bike_in_station") == 1).alias("docked"),
-        F.sum("battery").alias("charge"),
-    )
-    return _at_every_zoom(finest).groupBy("z", "x", "y").agg(
-        F.sum("bikes").alias("bikes"),
-        F.sum("docked").alias("docked"),
-        (F.sum("charge") / F.sum("bikes")).alias("mean_battery"),
-    )
+def tile_changes(arrived: DataFrame, left: DataFrame) -> DataFrame:
+    """What the totals of the tiles at every zoom gain when the positions `arrived` replace those that `left`."""
+
+    def signed(positions: DataFrame, sign: int) -> DataFrame:
+        return positions.select(
+            F.lit(MAX_ZOOM).alias("z"),
+            *tile("coord_x", "coord_y", MAX_ZOOM),
+            F.lit(sign).alias("bikes"),
+            (sign * (F.col("bike_in_station") == 1).cast("int")).alias("docked"),
+            (sign * F.col("battery").cast("bigint")).alias("charge"),
+        )
+
+    return tile_totals(_at_every_zoom(tile_totals(signed(arrived, 1).union(signed(left, -1)))))
+
+
+def tile_totals(changes: DataFrame) -> DataFrame:
+    """Add up changes by tile. A tile in which they cancel out has no row."""
+    totals = changes.groupBy("z", "x", "y").agg(*[F.sum(name).alias(name) for name in ("bikes", "docked", "charge")])
+    return totals.where("bikes != 0 OR docked != 0 OR charge != 0")
 
 
 def tile_pyramid(documents: DataFrame) -> DataFrame:

@@ -69,9 +69,13 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def modified(self) -> int:
+        """Milliseconds since the epoch."""
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
     def set_modified(self, millis: int) -> None:
         self._fs.setTimes(self._path, millis, -1)
-        if self._fs.getFileStatus(self._path).getModificationTime() != millis:
+        if self.modified() != millis:
             raise OSError(f"the file system of {self.path} does not keep modification times")
 
     def delete(self) -> None:

@@ -38,7 +38,8 @@ class SnapshotTable:
     `fan_in` of those into one, and so on. A day of one-second batches ends as a few dozen folders.
 
     What this object wrote and later superseded is deleted after `grace_seconds`, which gives
-    running readers time to finish. It never deletes files of other runs; `unreferenced` lists them.
+    running readers time to finish. It never deletes files of other runs. The manifest records when
+    those were superseded, so that any later run can tell which are `reclaimable`.
     """
 
     fan_in = 16
@@ -82,10 +83,13 @@ class SnapshotTable:
 
     def mark(self, name: str):
         """A value that a job stored along with one of its commits, or None."""
-        return self._manifest()["marks"].get(name)
+        return self.marks().get(name)
+
+    def marks(self) -> dict:
+        return self._manifest()["marks"]
 
     def holds(self, batch: Batch) -> bool:
-        return self._manifest()["marks"].get(batch.writer, -1) >= batch.number
+        return self.marks().get(batch.writer, -1) >= batch.number
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         return self.scan(self.folders(partitions))
@@ -116,10 +120,13 @@ class SnapshotTable:
             current = self._manifest()
             if not remove <= set(current["folders"]):
                 raise ConcurrentChange(f"{self._data.path}: folders to replace are no longer live")
+            now = time.time()
+            retired = current.get("retired", {}) | dict.fromkeys(remove, now)
             manifest = {
                 "version": current["version"] + 1,
                 "folders": [folder for folder in current["folders"] if folder not in remove] + add,
                 "marks": current["marks"] | (marks or {}),
+                "retired": {folder: at for folder, at in retired.items() if now - at < self.grace_seconds},
             }
             target = self._manifests / f"{manifest['version']:012d}.json"
             with suppress(FileExistsError):
@@ -131,19 +138,19 @@ class SnapshotTable:
     def append(self, rows: DataFrame) -> None:
         self.commit(self.stage(rows))
 
-    def write(self, rows: DataFrame, batch: Batch) -> None:
+    def write(self, rows: DataFrame, batch: Batch, marks: dict | None = None) -> None:
         """Append a micro-batch, unless an earlier attempt has."""
         if not self.holds(batch):
-            self.commit(self.stage(rows, "tier0"), marks={batch.writer: batch.number})
+            self.commit(self.stage(rows, "tier0"), marks={batch.writer: batch.number} | (marks or {}))
         # If a maintenance job has replaced the small folders meanwhile, they need no combining.
         with suppress(ConcurrentChange):
             self._combine_small_folders()
 
-    def replace(self, rows: DataFrame, batch: Batch) -> None:
+    def replace(self, rows: DataFrame, batch: Batch, marks: dict | None = None) -> None:
         """Make `rows` the whole table, unless an earlier attempt at this micro-batch has."""
         if not self.holds(batch):
             old = self.folders()
-            self.commit(self.stage(rows), old, marks={batch.writer: batch.number})
+            self.commit(self.stage(rows), old, marks={batch.writer: batch.number} | (marks or {}))
 
     def unreferenced(self) -> list[str]:
         """Paths that are not live: superseded, left by a failed run, or being staged right now."""
@@ -152,6 +159,14 @@ class SnapshotTable:
             stored = [f"{load}/{name}" for load in stored for name in (self._data / load).names()]
         return [f"{self._data.path}/{folder}" for folder in sorted({*stored} - {*self.folders()})]
 
+    def reclaimable(self) -> list[str]:
+        """The `unreferenced` paths that are safe to delete: neither live nor written to for a grace period."""
+        since = time.time() - self.grace_seconds
+        candidates, manifest = self.unreferenced(), self._manifest()
+        in_use = [*manifest["folders"], *(folder for folder, at in manifest.get("retired", {}).items() if at > since)]
+        idle = sorted({*candidates} - {f"{self._data.path}/{folder}" for folder in in_use})
+        return [path for path in idle if Location(self.spark, path).modified() <= 1000 * since]
+
     def _manifest(self) -> dict:
         names = self._manifests.names()
         if not names:
@@ -194,8 +209,9 @@ class KeyedTable(SnapshotTable):
         schema: str | StructType,
         merge: Callable[[DataFrame], DataFrame],
         partition: str | None = None,
+        grace_seconds: float = 3600,
     ):
-        super().__init__(spark, path, schema, partition)
+        super().__init__(spark, path, schema, partition, grace_seconds)
         self.merge = merge
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +18,10 @@ from pyspark.sql.types import StructType
 
 from spokeflow import schemas
 from spokeflow.functions.times import HOUR, local_micros
+from spokeflow.operators.ranking import last_rows
 from spokeflow.sources.files import Location
-from spokeflow.sources.sinks import Batch, BatchLog, Sink, no_rows
-from spokeflow.sources.snapshots import SnapshotTable
+from spokeflow.sources.sinks import Batch, BatchLog, no_rows
+from spokeflow.sources.snapshots import KeyedTable
 from spokeflow.streaming.runner import Route, Run, start_routes
 from spokeflow.telemetry.tracks import NEWEST_VERSION
 
@@ -93,35 +93,44 @@ class SettlingJob(ABC):
         return named.select("key.*", "value.*")
 
 
-@dataclass(frozen=True)
 class Carrying:
-    """A sink for logic that carries a few rows per bike from each micro-batch to the next.
+    """A sink for logic that carries at most one row per bike from each micro-batch to the next.
 
     `advance` is given the carried rows and the batch, as whole DataFrames, and flags the rows to
     `emit` and those to `keep`. The carried rows move on last, so a redone batch starts from the
-    same ones.
+    same ones. They are part of a job's state, and so live with its checkpoint. A batch writes only
+    those that it has changed, and a null for each that it has dropped.
     """
 
-    advance: Callable[[DataFrame, DataFrame], DataFrame]
-    output: Sink
-    carried: SnapshotTable
+    def __init__(self, advance: Callable[[DataFrame, DataFrame], DataFrame], output: BatchLog, run: Run, schema: str):
+        def newest(changes: DataFrame) -> DataFrame:
+            return last_rows(changes, ["bike_num"], ["batch"], ["row", "batch"])
+
+        self._advance, self._output = advance, output
+        changes = f"bike_num string, row struct<{schema}>, batch bigint"
+        self.changes = KeyedTable(output.spark, f"{run.checkpoint}/carried", changes, newest, grace_seconds=600)
+
+    def carried(self) -> DataFrame:
+        return self.changes.read().where("row IS NOT NULL").select("row.*")
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        if self.carried.holds(batch):
+        if self.changes.holds(batch):
             return
-        progress = self.advance(self.carried.read(), rows).persist()
+        carried = self.carried()
+        progress = self._advance(carried, rows).persist()
         try:
-            self.output.write(progress.where("emit"), batch)
-            self.carried.replace(progress.where("keep"), batch)
+            self._output.write(progress.where("emit"), batch)
+            old, new = (
+                side.select("bike_num", F.struct(*carried.columns).alias(name))
+                for side, name in ((carried, "old"), (progress.where("keep"), "row"))
+            )
+            both = old.unionByName(new, allowMissingColumns=True).groupBy("bike_num")
+            changed = both.agg(F.max("old").alias("old"), F.max("row").alias("row")).where("NOT old <=> row")
+            self.changes.write(changed.withColumn("batch", F.lit(batch.number).cast("bigint")), batch)
         finally:
             progress.unpersist()
 
 
-def open_carried(spark: SparkSession, run: Run, schema: str) -> SnapshotTable:
-    """Carried rows are part of a job's state, so they live with its checkpoint."""
-    return SnapshotTable(spark, f"{run.checkpoint}/carried", schema, grace_seconds=600)
-
-
 class BikeFollower(SettlingJob):
     """A job that follows each bike's readings in time order, as they settle."""
 
@@ -129,7 +138,7 @@ class BikeFollower(SettlingJob):
 
     def __init__(self, spark: SparkSession, output: str, run: Run):
         super().__init__(spark, output, run)
-        self._carrying = Carrying(self.advance, self.output, open_carried(spark, run, self.carried_schema))
+        self._carrying = Carrying(self.advance, self.output, run, self.carried_schema)
 
     @abstractmethod
     def usable(self, reports: DataFrame) -> DataFrame:
@@ -152,4 +161,4 @@ class BikeFollower(SettlingJob):
         self._carrying.write(rows, batch)
 
     def conclude(self, groups: DataFrame) -> DataFrame:
-        return self.advance(self._carrying.carried.read(), groups, closing=True).where("emit")
+        return self.advance(self._carrying.carried(), groups, closing=True).where("emit")

@@ -10,7 +10,7 @@ from spokeflow.functions.columns import floor_div
 from spokeflow.functions.times import HOUR
 from spokeflow.sources.sinks import BatchLog
 from spokeflow.streaming.runner import Route, Run, start_routes
-from spokeflow.streaming.settling import Carrying, open_carried
+from spokeflow.streaming.settling import Carrying
 
 SILENCE_ALERT = "bike_num string, last_heard timestamp, alert_ts timestamp, heard_again timestamp"
 
@@ -19,19 +19,19 @@ class SilentBikeAlerts:
     """Writes a row as soon as a bike has been silent too long, and another when it is heard again.
 
     Any report is a sign of life, and the clock is the latest arrival so far. One row per bike is
-    carried between batches, and a report that is read out of order never sets it back.
+    carried between batches, and one for the reports that name no bike. So a report that is read out
+    of order sets back neither its bike nor the clock.
     """
 
     def __init__(self, spark: SparkSession, output: str, run: Run, max_silence: int = 12 * HOUR):
         self.output = BatchLog(spark, output, SILENCE_ALERT)
         self.run = run
         self.max_silence = max_silence
-        self._carried = open_carried(spark, run, "bike_num string, last bigint, alerted boolean")
+        self._carrying = Carrying(self._advance, self.output, run, "bike_num string, last bigint, alerted boolean")
 
     def start(self, reports: DataFrame) -> StreamingQuery:
         signs = reports.select("bike_num", F.unix_micros("received_ts").alias("heard"))
-        routes = [Route(None, Carrying(self._advance, self.output, self._carried))]
-        return start_routes("silent bikes", signs, routes, self.run)
+        return start_routes("silent bikes", signs, [Route(None, self._carrying)], self.run)
 
     def alerts(self) -> DataFrame:
         """Each alert in its latest state."""
@@ -39,11 +39,10 @@ class SilentBikeAlerts:
         return raised.agg(F.max("heard_again").alias("heard_again"))
 
     def _advance(self, carried: DataFrame, signs: DataFrame) -> DataFrame:
-        clock = signs.agg(F.max("heard")).first()[0]
+        clock = signs.select("heard").union(carried.select("last")).agg(F.max("heard")).first()[0]
         # No silence fits inside a span of the allowed length, so a span's two ends are enough.
         spans = (
-            signs.where("bike_num IS NOT NULL")
-            .groupBy("bike_num", floor_div("heard", self.max_silence))
+            signs.groupBy("bike_num", floor_div("heard", self.max_silence))
             .agg(F.min("heard").alias("first"), F.max("heard").alias("last"))
             .select("bike_num", "first", "last", F.lit(False).alias("alerted"))
         )
@@ -58,7 +57,7 @@ class SilentBikeAlerts:
                     "last_heard": F.timestamp_micros("last"),
                     "alert_ts": F.timestamp_micros(F.col("last") + self.max_silence),
                     "heard_again": F.timestamp_micros("next"),
-                    "emit": silent & ~(is_last & F.col("alerted")),
+                    "emit": F.col("bike_num").isNotNull() & silent & ~(is_last & F.col("alerted")),
                     "keep": is_last,
                 }
             )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,11 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokeflow import schemas
 from spokeflow.indices.daily import INDEX_PREFIX, index_name
-from spokeflow.maps.tiles import LIVE_LAYER, live_layer
+from spokeflow.maps.tiles import TILE_TOTALS, tile_changes, tile_totals
 from spokeflow.operators.ranking import last_rows
 from spokeflow.sources.sinks import Batch, Sink
-from spokeflow.sources.snapshots import KeyedTable, SnapshotTable
+from spokeflow.sources.snapshots import KeyedTable
 from spokeflow.sources.topics import Topic
+from spokeflow.sources.workspace import BROADCAST_ROW_LIMIT
 from spokeflow.streaming.ingest import start_decoded
 from spokeflow.streaming.runner import Route, Run, start_routes
 from spokeflow.telemetry.decode import (
@@ -57,34 +59,57 @@ def open_current_positions(spark: SparkSession, path: str) -> KeyedTable:
 def load_archive(positions: KeyedTable, reports: DataFrame) -> None:
     """Seed the positions from the report archive. Loading it again changes nothing."""
     origin = {"origin": F.lit("archive"), "msg_partition": F.lit(0), "msg_offset": F.col("report_id")}
-    positions.append(reports.where("bike_num IS NOT NULL").withColumns(origin))
+    staged = positions.stage(reports.where("bike_num IS NOT NULL").withColumns(origin))
+    positions.commit(staged, marks={"archive": staged})
 
 
-def open_live_layer(spark: SparkSession, path: str) -> SnapshotTable:
-    """The tiles in which bikes stand now, replaced whole after each batch."""
-    return SnapshotTable(spark, path, LIVE_LAYER)
+class LiveLayer(KeyedTable):
+    """The tiles in which bikes stand now, at every zoom, stored as changes that add up."""
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        mean_battery = (F.col("charge") / F.col("bikes")).alias("mean_battery")
+        return super().read(partitions).select("z", "x", "y", "bikes", "docked", mean_battery)
+
+
+def open_live_layer(spark: SparkSession, path: str) -> LiveLayer:
+    return LiveLayer(spark, path, TILE_TOTALS, tile_totals)
 
 
 @dataclass(frozen=True)
-class _LayerRefresh:
+class _MappedPositions:
+    """Upserts positions, after it has written to the layer what that changes for the batch's bikes.
+
+    The layer notes which change of the positions it is up to. If they are at another, because they were
+    seeded or ran without it, the layer is drawn anew.
+    """
+
     positions: KeyedTable
-    layer: SnapshotTable
+    layer: LiveLayer
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        self.layer.replace(live_layer(self.positions.read()), batch)
+        if not self.layer.holds(batch):
+            rows, before = rows.select(*self.positions.schema.names), self.positions.scan(self.positions.folders())
+            expected = {"positions": self.positions.marks() | {batch.writer: batch.number}}
+            if self.layer.mark("positions") == self.positions.marks():
+                bikes = rows.select("bike_num").distinct()
+                bikes = F.broadcast(bikes) if rows.count() <= BROADCAST_ROW_LIMIT else bikes
+                before = self.positions.merge(before.join(bikes, "bike_num", "left_semi"))
+                self.layer.write(tile_changes(self.positions.merge(before.unionByName(rows)), before), batch, expected)
+            else:
+                everything = tile_changes(self.positions.merge(before.unionByName(rows)), rows.limit(0))
+                self.layer.replace(everything, batch, expected)
+        self.positions.write(rows, batch)
 
 
 def start_position_job(
-    raw: Topic, positions: KeyedTable, quarantine: Sink, run: Run, layer: SnapshotTable | None = None
+    raw: Topic, positions: KeyedTable, quarantine: Sink, run: Run, layer: LiveLayer | None = None
 ) -> StreamingQuery:
-    """Upsert raw reports into the current positions, and redraw the map `layer` after each batch."""
+    """Upsert raw reports into the current positions, and keep the map `layer` in step with them."""
 
     def stream_records(reports: DataFrame) -> DataFrame:
         return as_records(reports).withColumn("origin", F.lit("stream"))
 
-    routes = [Route("upserted", positions, accepted(), stream_records)]
-    if layer:
-        routes.append(Route(None, _LayerRefresh(positions, layer), accepted()))
+    routes = [Route("upserted", _MappedPositions(positions, layer) if layer else positions, accepted(), stream_records)]
     return start_decoded("positions", decode_typed_reports(run.follow(raw)), quarantine, routes, run)
 
 

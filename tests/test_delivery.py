@@ -196,6 +196,23 @@ def test_live_map_follows_the_newest_report_and_clears_old_tiles(feed):
     assert records(layer.read().where("z = 1").select("x", "y", "bikes")) == [dict(x=0, y=0, bikes=1)]
 
 
+def test_live_map_writes_only_the_tiles_that_a_batch_changes(feed):
+    positions = upserts.open_current_positions(feed.spark, feed.path("positions"))
+    layer = upserts.open_live_layer(feed.spark, feed.path("layer"))
+
+    def deliver(bikes: range, minute: int, battery: int, drawn=layer):
+        common = dict(datePosition=f"2024-01-15T10:{minute}:00", porcBattery=battery)
+        feed.send(*[payload(DeviceName=str(n), geometry={"coordinates": [n, 40]}, **common) for n in bikes])
+        await_jobs(upserts.start_position_job(feed.raw, positions, feed.quarantine, feed.run, drawn))
+        return records(layer.read().where("z = 0").select("bikes", "mean_battery"))
+
+    deliver(range(100), 30, 50)
+    assert deliver(range(1), 31, 100) == [dict(bikes=100, mean_battery=50.5)]
+    assert layer.scan(layer.folders()[-1:]).count() == 21
+    deliver(range(100, 110), 32, 0, drawn=None)
+    assert deliver(range(1), 33, 0) == [dict(bikes=110, mean_battery=45.0)]
+
+
 def stage_document(day: int, update: int, battery: int) -> str:
     return (
         f'{{"bikeNum":"7","battery":{battery},"location":{{"lat":1,"lon":2}},'

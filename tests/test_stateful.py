@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from datetime import UTC
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,9 +19,9 @@ from spokeflow.streaming.dedup import start_dedup_job
 from spokeflow.streaming.followers import GeofenceEvents, LowBatteryAlerts, RideDetection
 from spokeflow.streaming.runner import await_jobs
 from spokeflow.streaming.silence import SilentBikeAlerts
-from spokeflow.streaming.views import VIEW_UPDATE, start_view_update_job
+from spokeflow.streaming.views import VIEW_UPDATE, start_view_update_job, view_candidates
 from spokeflow.streaming.windows import ActiveBikes, TileWindows
-from tests.builders import column, records, report, table
+from tests.builders import START, column, records, report, table
 from tests.comparison import assert_same_table, run_sql
 
 HOUR = 3600
@@ -146,6 +147,27 @@ def test_silence_is_raised_by_the_clock_alone_and_only_once(arrivals):
     assert job.alerts().where(F.col("heard_again").isNotNull()).count() == job.alerts().count() == 1
 
 
+def test_a_batch_of_old_reports_does_not_raise_an_alert_again(arrivals):
+    arrivals.follow(SilentBikeAlerts, report(0, 0), report(1, 13 * HOUR, bike_num="other"))
+    arrivals.follow(SilentBikeAlerts, report(2, HOUR, bike_num="other"))
+    job = arrivals.follow(SilentBikeAlerts, report(3, 14 * HOUR, bike_num="other"))
+    assert column(job.output.read(), "bike_num") == ["b"]
+
+
+def test_a_small_batch_writes_only_the_carried_rows_that_it_changes(arrivals):
+    arrivals.follow(SilentBikeAlerts, *[report(bike, 0, bike_num=str(bike)) for bike in range(200)])
+    arrivals.follow(SilentBikeAlerts, report(200, 60, bike_num="7"))
+    assert arrivals.spark.read.parquet(f"{arrivals.run.checkpoint}/carried/data").count() == 201
+
+
+def test_small_views_meet_only_the_documents_around_them(spark):
+    now, corners = START.replace(tzinfo=UTC), [(-3.8 + x / 50, 40.3 + y / 50) for x in range(15) for y in range(15)]
+    views = [dict(request_ts=now, west=x, south=y, east=x + 0.005, north=y + 0.005) for x, y in corners]
+    documents = [dict(ingest_ts=now, location=dict(lon=x + 0.002, lat=y + 0.002)) for x, y in corners]
+    pairs = view_candidates(table(spark, "map_requests", views), table(spark, "indexed_docs", documents), 10, 4)
+    assert pairs.count() == len(corners)
+
+
 def test_windows_are_written_and_their_state_dropped_as_the_stream_moves_on(arrivals):
     job = arrivals.follow(TileWindows, *[report(hour, hour * HOUR) for hour in range(10)])
     assert job.output.read().count() == 7

@@ -15,6 +15,7 @@ from spokeflow.indices.dock_history import DockHistory
 from spokeflow.plans import storage_sql
 from spokeflow.sources import workspace
 from spokeflow.sources.replay import replay
+from spokeflow.sources.files import Location
 from spokeflow.sources.sinks import Batch
 from spokeflow.sources.snapshots import ConcurrentChange, KeyedTable, SnapshotTable
 from spokeflow.sources.tables import read_table
@@ -60,6 +61,19 @@ def test_a_table_deletes_only_what_it_wrote_itself(spark, tmp_path):
     assert later.unreferenced() == [f"{tmp_path}/data/{foreign}"]
 
 
+def test_a_later_run_tells_what_is_safe_to_delete(spark, tmp_path):
+    writer, rewriter = (SnapshotTable(spark, str(tmp_path), SCHEMA) for _ in range(2))
+    rows = spark.createDataFrame([("a", 1)], SCHEMA)
+    writer.append(rows)
+    (superseded,) = writer.folders()
+    Location(spark, f"{tmp_path}/data/{superseded}").set_modified(0)
+    rewriter.replace(rows, Batch("job", 0))
+    (being_staged,) = writer.stage(rows)
+    assert SnapshotTable(spark, str(tmp_path), SCHEMA).reclaimable() == []
+    after_grace = SnapshotTable(spark, str(tmp_path), SCHEMA, grace_seconds=0).reclaimable()
+    assert after_grace == sorted(f"{tmp_path}/data/{folder}" for folder in (superseded, being_staged))
+
+
 def test_small_batches_are_combined_in_tiers(spark, tmp_path):
     stored = SnapshotTable(spark, str(tmp_path), SCHEMA, "part", grace_seconds=0)
     stored.fan_in = 2
