@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.payloads import VARIANT
@@ -25,12 +25,38 @@ _COMMA = re.compile(r"\s*,")
 def without_keys(messages: DataFrame, keys: Iterable[str] = UNWANTED_KEYS) -> DataFrame:
     """For each payload that is a JSON object: the `document` less `keys`, at any depth.
 
-    `kept_keys` lists the remaining top-level keys, and `removed` counts the members cut out.
-    Nesting has no fixed depth, which Spark's functions cannot follow, so the cut itself is made in
-    Python. It splices the text, and all that stays is kept exactly as it was sent.
+    `kept_keys` lists the remaining top-level keys, and `removed` counts the members cut out. The text is
+    spliced, so all that stays is kept exactly as it was sent.
+
+    In valid JSON, a quoted word between `{` or `,` and a colon can only be a key, so regular expressions cut
+    out such members at any depth. Only a payload in which an unwanted value is itself nested, or a key may hide
+    behind escapes, goes through Python.
     """
-    send_with_tasks(__name__)
     unwanted = frozenset(keys)
+    key = rf'\s*+"(?:{"|".join(map(re.escape, sorted(unwanted))) or "(?!)"})"\s*+:\s*+'
+    # Letters and digits can only be escaped by their code; any other character in a key has more ways.
+    escape = r"\\u00[3-7]" if re.fullmatch(r"\w*", "".join(unwanted), re.ASCII) else r"\\"
+    is_hard = F.col("msg_value").rlike(rf"{escape}|[{{,]{key}[\[{{]")
+    easy, hard = (
+        with_json_members(messages.where(chosen), {"any_key": VARIANT}).where("body IS NOT NULL")
+        for chosen in (~is_hard, is_hard)
+    )
+    scalar = rf"(?:{_STRING}|[^\s,}}]++)"
+    later_cut = F.regexp_replace("msg_value", f",{key}{scalar}", "")
+    document = F.regexp_replace(later_cut, rf"\{{{key}{scalar}\s*+,?", "{").alias("document")
+    removed = F.regexp_count("msg_value", F.lit(f"[{{,]{key}")).alias("removed")
+    place = ["msg_partition", "msg_offset"]
+    spliced = hard.select(*place, _nested_cutter(unwanted)("msg_value").alias("cut")).select(*place, "cut.*")
+    kept_keys = F.array_join(F.sort_array(F.array_distinct(F.json_object_keys("document"))), ",")
+    return (
+        easy.select(*place, document, removed)
+        .unionByName(spliced)
+        .select(*place, "document", kept_keys.alias("kept_keys"), "removed")
+    )
+
+
+def _nested_cutter(unwanted: frozenset[str]) -> Callable[[str], Column]:
+    send_with_tasks(__name__)
     next_suspect = _suspect_pattern(unwanted)
 
     @F.arrow_udf("document string, removed int")
@@ -39,15 +65,7 @@ def without_keys(messages: DataFrame, keys: Iterable[str] = UNWANTED_KEYS) -> Da
         results = [_cut_members(text, unwanted, next_suspect, decoder) for text in texts.to_pylist()]
         return pa.array(results, pa.struct([("document", pa.string()), ("removed", pa.int32())]))
 
-    objects = with_json_members(messages, {"any_key": VARIANT}).where("body IS NOT NULL")
-    kept_keys = F.sort_array(F.array_distinct(F.json_object_keys("cut.document")))
-    return objects.withColumn("cut", cut("msg_value")).select(
-        "msg_partition",
-        "msg_offset",
-        "cut.document",
-        F.array_join(kept_keys, ",").alias("kept_keys"),
-        "cut.removed",
-    )
+    return cut
 
 
 def _suspect_pattern(unwanted: frozenset[str]) -> re.Pattern:

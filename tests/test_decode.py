@@ -239,3 +239,21 @@ def test_denylist_on_any_nesting_and_spelling(spark, documents):
     compact = [json.dumps(document, separators=(",", ":")) for document in documents]
     spaced = [json.dumps(document, indent=1, separators=(" , ", " : ")) for document in documents]
     assert_keys_removed(messages(spark, compact + spaced + [text.replace("Sp", "\\u0053p") for text in compact]))
+
+
+def test_denylist_keeps_the_rest_of_the_text_as_it_was_sent(spark):
+    cases = {
+        '{"Speed":1,"Batery":null, "a":1.50}': ('{ "a":1.50}', 2),
+        '{"a":[{"qrcode":"x,\\"}"}],"b":"Speed"}': ('{"a":[{}],"b":"Speed"}', 1),
+        '{"x\\"Speed":1e3,"Speed":-2e-3}': ('{"x\\"Speed":1e3}', 1),
+        '{"Speed":{"Batery":1},"a":0}': ('{"a":0}', 1),
+    }
+    found = without_keys(messages(spark, list(cases))).orderBy("msg_offset").select("document", "removed")
+    assert [tuple(row) for row in found.collect()] == list(cases.values())
+
+
+def test_a_number_in_a_text_field_is_spelled_by_its_value(spark):
+    spellings = {"42": "42", "42.0": "42.0", "1.50": "1.5", "1e3": "1000.0", "-0.25": "-0.25"}
+    sent = [payload(DeviceName="?").replace('"?"', number) for number in spellings]
+    found = decode_reports(messages(spark, sent)).orderBy("msg_offset").select("bike_num")
+    assert [row.bike_num for row in found.collect()] == list(spellings.values())
