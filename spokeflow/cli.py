@@ -16,6 +16,7 @@ from typing import Literal, get_args, get_origin, get_type_hints
 from pyspark.sql import SparkSession
 
 from spokeflow import schemas
+from spokeflow.fleet.open_data import OpenTrips, trip_groups
 from spokeflow.indices import maintenance
 from spokeflow.indices.backfill import backfill as backfill_indices
 from spokeflow.indices.backfill import open_daily_quarantine
@@ -252,6 +253,12 @@ def unreferenced(spark: SparkSession, index: str) -> None:
     print("\n".join(open_index(spark, index).unreferenced()))
 
 
+@command
+def reclaimable(spark: SparkSession, index: str, grace_seconds: int = 3600) -> None:
+    """List those unreferenced folders that have been out of use for so long that they are safe to delete."""
+    print("\n".join(open_index(spark, index, grace_seconds=grace_seconds).reclaimable()))
+
+
 @command
 def refile(spark: SparkSession, index: str, target: str, prefix: str = INDEX_PREFIX) -> None:
     """Copy the daily indices into new ones that go by position day."""
@@ -265,6 +272,15 @@ def dock_history(spark: SparkSession, reports: str, history: str) -> None:
     DockHistory(spark, history).merge(spark.read.schema(schemas.ARCHIVED_REPORT).parquet(reports))
 
 
+@command
+def open_trips(spark: SparkSession, reports: str, release: str) -> None:
+    """Publish the archive's rides as weekly open data, in place of any earlier release of the same weeks."""
+    published = OpenTrips(spark, release)
+    published.publish(trip_groups(spark.read.schema(schemas.ARCHIVED_REPORT).parquet(reports)))
+    for week, counts in sorted(published.ride_counts().items()):
+        print(f"{week}: {counts['released']} rides released, {counts['withheld']} withheld")
+
+
 @command
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
     """Run a named query over a data folder, and show the first rows or write all as Parquet."""

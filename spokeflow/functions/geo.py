@@ -64,6 +64,12 @@ def tile(lon: ColumnOrName, lat: ColumnOrName, zoom: int, prefix: str = "") -> l
     return [tile_x(lon, zoom).alias(f"{prefix}x"), tile_y(lat, zoom).alias(f"{prefix}y")]
 
 
+def tile_centre(x: ColumnOrName, y: ColumnOrName, zoom: int) -> list[Column]:
+    """The columns `lon` and `lat` of the middle of a tile."""
+    across, down = ((as_column(index) + 0.5) / 2**zoom for index in (x, y))
+    return [(across * 360 - 180).alias("lon"), F.degrees(F.atan(F.sinh(math.pi * (1 - 2 * down)))).alias("lat")]
+
+
 def zoom_out(index: ColumnOrName, levels: Column) -> Column:
     """A tile column or row, `levels` zooms further out."""
     return F.call_function("shiftright", index, levels)

@@ -27,10 +27,9 @@ class ZoneIndex:
 
     def __init__(self, zones: DataFrame):
         ring = F.col("boundary")
-        usable = (F.size(ring) >= 3) & F.forall(ring, lambda p: is_finite(p.lon) & is_finite(p.lat))
         extent = F.greatest(_span(ring.lon), _span(ring.lat))
         rings, measured = materialize_measured(
-            zones.where(usable).select("zone_id", ring), zones=F.count("*"), area=F.sum(extent * extent)
+            zones.where(is_ring(ring)).select("zone_id", ring), zones=F.count("*"), area=F.sum(extent * extent)
         )
         cells = max(_MIN_GRID_CELLS, _GRID_CELLS_PER_ZONE * measured["zones"])
         width = max(math.sqrt((measured["area"] or 0) / cells), 1e-6)
@@ -77,6 +76,11 @@ class ZoneIndex:
         )
 
 
+def is_ring(points: Column) -> Column:
+    """Whether a boundary can contain anything."""
+    return (F.size(points) >= 3) & F.forall(points, lambda p: is_finite(p.lon) & is_finite(p.lat))
+
+
 def _span(values: Column) -> Column:
     return clamp(F.array_max(values), -360.0, 360.0) - clamp(F.array_min(values), -360.0, 360.0)
 

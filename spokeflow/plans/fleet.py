@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeflow.fleet import batteries, districts, movement, stations, trackers, usage
+from spokeflow.fleet import batteries, coverage, districts, movement, open_data, stations, trackers, usage
 from spokeflow.sources.tables import read_table
+from spokeflow.sources.workspace import work_folder
 
 
 def bike_rides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,3 +114,15 @@ def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_flooding_trackers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trackers that send an outsized share of a day's reports."""
     return trackers.flooding_trackers(read_table(spark, data_dir, "bike_reports"))
+
+
+def service_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where in the service area riders find no charged bike within a short walk, how often and for how long."""
+    return coverage.coverage(read_table(spark, data_dir, "bike_reports"), read_table(spark, data_dir, "map_zones"))
+
+
+def open_trip_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish rides by week, with places only as coarse as it takes for each row to describe five bikes."""
+    release = open_data.OpenTrips(spark, work_folder(spark, "open-trips"))
+    release.publish(open_data.trip_groups(read_table(spark, data_dir, "bike_reports")))
+    return release.read()

@@ -12,6 +12,8 @@ from spokeflow.plans.common_sql import (
     readings,
     seconds,
     tile,
+    tile_x,
+    tile_y,
     utc,
     zones_around,
 )
@@ -211,3 +213,56 @@ SELECT bike_num, count(*) AS reports, count(*) - count(DISTINCT date_position) A
 FROM (SELECT *, lag(received_ts) OVER (PARTITION BY bike_num ORDER BY received_ts) AS heard_before FROM deliveries)
 WHERE bike_num IS NOT NULL GROUP BY 1
 """
+
+COVERAGE_SQL = f"""
+WITH {HOURLY_STATES}, bounds AS (
+    SELECT {tile_x("min(p.lon)", 17)} AS x1, {tile_x("max(p.lon)", 17)} AS x2,
+           {tile_y("max(p.lat)", 17)} AS y1, {tile_y("min(p.lat)", 17)} AS y2
+    FROM (SELECT zone_id, unnest(boundary) AS p FROM map_zones WHERE zone_kind = 'service_area')
+    WHERE isfinite(p.lon) AND isfinite(p.lat) GROUP BY zone_id
+), centres AS (
+    SELECT DISTINCT CAST(x AS INT) AS x, CAST(y AS INT) AS y, (x + 0.5) / 131072 * 360 - 180 AS lon,
+           degrees(atan(sinh(pi() * (1 - 2 * (y + 0.5) / 131072)))) AS lat
+    FROM bounds, generate_series(x1, x2) AS xs(x), generate_series(y1, y2) AS ys(y)
+), {zones_around("centres", "x, y")}, served AS (
+    SELECT * FROM centres SEMI JOIN (FROM around WHERE zone_kind = 'service_area') USING (x, y)
+), hours AS (
+    SELECT unnest(generate_series(date_trunc('hour', min({utc("received_ts")}) + to_microseconds(3599999999)),
+                                  max({utc("received_ts")}), INTERVAL 1 HOUR)) AS hour_ts
+    FROM bike_reports
+), reached AS (
+    SELECT DISTINCT x, y, hour_ts, true AS covered
+    FROM served JOIN states ON states.lat BETWEEN served.lat - 0.003 AND served.lat + 0.003
+    WHERE battery BETWEEN 20 AND 100 AND {metres("served.lon", "served.lat", "states.lon", "states.lat")} <= 300
+), spells AS (
+    SELECT x, y, count(covered) AS covered, count(*) - count(covered) AS uncovered
+    FROM (SELECT *, count(covered) OVER (PARTITION BY x, y ORDER BY hour_ts) AS spell
+          FROM served CROSS JOIN hours LEFT JOIN reached USING (x, y, hour_ts))
+    GROUP BY x, y, spell
+)
+SELECT x, y, CAST(sum(covered) AS BIGINT) AS covered_hours, CAST(sum(uncovered) AS BIGINT) AS uncovered_hours,
+       max(uncovered) AS longest_gap_hours
+FROM spells GROUP BY x, y
+"""
+
+
+def _trips_at(zoom: int, rides: str) -> str:
+    """The `rides` that earlier zooms have left, each with whether its group at this zoom is released."""
+    return f"""
+at_{zoom} AS (
+    SELECT *, count(DISTINCT bike_num) OVER (PARTITION BY week_start, day_part, from_x, from_y, to_x, to_y) >= 5 AS safe
+    FROM (SELECT bike_num, start_ts, start_lon, start_lat, end_lon, end_lat, distance_m, {zoom} AS z,
+                 CAST(date_trunc('week', start_ts) AS DATE) AS week_start,
+                 CAST(hour(start_ts) // 6 * 6 AS INT) AS day_part,
+                 {tile_x("start_lon", zoom)} AS from_x, {tile_y("start_lat", zoom)} AS from_y,
+                 {tile_x("end_lon", zoom)} AS to_x, {tile_y("end_lat", zoom)} AS to_y
+          FROM {rides})
+)"""
+
+
+OPEN_TRIPS_SQL = f"""
+WITH {RIDES}, {_trips_at(16, "rides")}, {_trips_at(14, "at_16 WHERE NOT safe")},
+{_trips_at(12, "at_14 WHERE NOT safe")}, {_trips_at(10, "at_12 WHERE NOT safe")}
+SELECT week_start, day_part, z, from_x, from_y, to_x, to_y, count(*) AS rides, avg(distance_m) AS mean_distance_m
+FROM (FROM at_16 UNION ALL FROM at_14 UNION ALL FROM at_12 UNION ALL FROM at_10) WHERE safe GROUP BY ALL
+"""

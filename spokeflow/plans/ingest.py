@@ -16,6 +16,7 @@ from spokeflow.sources.tables import read_table, table_topic
 from spokeflow.streaming import ingest
 from spokeflow.streaming.runner import await_jobs
 from spokeflow.telemetry import audits
+from spokeflow.telemetry.backlog import batch_waits
 from spokeflow.telemetry.decode import accepted, decode_for_both_paths, decode_reports, decode_typed_reports, rejected
 from spokeflow.telemetry.denylist import without_keys
 from spokeflow.telemetry.reshape import (
@@ -175,6 +176,11 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.outages(read_table(spark, data_dir, "raw_messages"))
 
 
+def batch_backlog_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the raw topic's messages would wait under each limit on the size of a one-second batch."""
+    return batch_waits(read_table(spark, data_dir, "raw_messages"))
+
+
 def field_denylist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw document without the keys that no consumer needs, whatever else it holds."""
     return without_keys(_raw_messages(spark, data_dir))

@@ -253,3 +253,18 @@ SELECT min(minute) AS start_ts, max(minute) AS end_ts, count(*) - 1 AS minutes,
        sum(rate) FILTER (messages IS NULL) AS missed, max(messages) AS burst
 FROM minutes GROUP BY stretch HAVING missed >= 30
 """
+
+BATCH_WAITS_SQL = f"""
+WITH queued AS (
+    SELECT *, CAST({utc("msg_ts")} AS DATE) AS arrival_day, CAST(floor(epoch_us(msg_ts) / 1e6) AS BIGINT) + 1 AS ready,
+           row_number() OVER (PARTITION BY batch_limit, msg_partition ORDER BY msg_offset) AS n
+    FROM raw_messages, (VALUES (1), (10), (100), (1000)) AS limits(batch_limit)
+), placed AS (
+    SELECT *, n + max(batch_limit * ready - n) OVER (PARTITION BY batch_limit, msg_partition ORDER BY n) AS place,
+           (place // batch_limit * 1000000 - epoch_us(msg_ts)) / 1e6 AS wait_s
+    FROM queued
+)
+SELECT batch_limit, msg_partition, arrival_day, count(*) AS messages, count(*) FILTER (wait_s > 1) AS delayed,
+       avg(wait_s) AS mean_wait_s, max(wait_s) AS max_wait_s
+FROM placed GROUP BY 1, 2, 3
+"""

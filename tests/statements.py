@@ -19,6 +19,7 @@ STATEMENTS = {
     ingest.delivery_audit: ingest_sql.HOURLY_DELIVERIES_SQL,
     ingest.topic_offset_audit: ingest_sql.OFFSET_HOLES_SQL,
     ingest.feed_outages: ingest_sql.OUTAGES_SQL,
+    ingest.batch_backlog_plan: ingest_sql.BATCH_WAITS_SQL,
     ingest.raw_schema_drift: ingest_sql.KEY_TYPES_SQL,
     storage.raw_to_live_map_job: storage_sql.LIVE_LAYER_SQL,
     storage.current_positions_upsert: storage_sql.CURRENT_POSITIONS_SQL,
@@ -72,4 +73,6 @@ STATEMENTS = {
     fleet.low_battery_worklist: fleet_sql.WORKLIST_SQL,
     fleet.report_quality_profile: fleet_sql.QUALITY_PROFILE_SQL,
     fleet.tracker_health: fleet_sql.TRACKER_HEALTH_SQL,
+    fleet.service_coverage: fleet_sql.COVERAGE_SQL,
+    fleet.open_trip_export_job: fleet_sql.OPEN_TRIPS_SQL,
 }

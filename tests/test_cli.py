@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from spokeflow import cli
+from spokeflow.fleet.open_data import OpenTrips
 from spokeflow.indices.dock_history import DockHistory
 from spokeflow.plans.catalogue import named_queries
 from spokeflow.sources.sinks import Batch
@@ -86,11 +87,15 @@ def test_batch_commands(spark, run, tmp_path, capsys):
     capsys.readouterr()
     run("unreferenced --index @/index")
     assert capsys.readouterr().out.strip().endswith("index_name=bike-data-2024.01.15")
+    run("reclaimable --index @/index")
+    assert not capsys.readouterr().out.strip()
     assert spark.read.parquet(f"{tmp_path}/refiled/data").count() == 3
     assert column(spark.read.parquet(f"{tmp_path}/summary/data"), "documents") == [3]
     run("archive --source @/raw --table @/archive --quarantine @/rejects --checkpoint @/c --once")
     run("dock-history --reports @/archive --history @/history")
     assert column(DockHistory(spark, f"{tmp_path}/history").read(), "reports") == [2]
+    run("open-trips --reports @/archive --release @/release")
+    assert OpenTrips(spark, f"{tmp_path}/release").read().count() == 0
 
 
 def test_bad_messages_need_somewhere_to_go(run):

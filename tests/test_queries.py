@@ -6,10 +6,19 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from spokeflow.plans import fleet
 from spokeflow.plans.catalogue import named_queries
 from tests.comparison import assert_same_table, run_sql
 from tests.statements import STATEMENTS
 
+# One awkward service area reaches the pole: millions of tiles, which SQL would pair with every hour.
+CASES = [
+    (query, tables)
+    for tables in ("sample_dir", "awkward_dir")
+    for query in STATEMENTS
+    if (query, tables) != (fleet.service_coverage, "awkward_dir")
+]
+
 
 @pytest.fixture(scope="module")
 def results(spark, request):
@@ -27,8 +36,7 @@ def results(spark, request):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+@pytest.mark.parametrize(("query", "tables"), CASES, ids=lambda value: getattr(value, "__name__", value))
 def test_query_equals_its_sql(results, request, query, tables):
     expected = run_sql(STATEMENTS[query], request.getfixturevalue(tables))
     assert expected.num_rows > 0
