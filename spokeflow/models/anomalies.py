@@ -21,14 +21,16 @@ SIGNS = {
     "missing_fixes": "faulty tracker",
     "unreadable_values": "faulty tracker",
     "jumps": "faulty tracker",
+    "frozen_fixes": "faulty tracker",
     "clock_faults": "tampering",
+    "docked_steps": "tampering",
     "standing_drain": "tampering",
     "ridden_m": "theft",
     "unridden_m": "theft",
 }
 
 # Any report can go wrong by chance, so these only count beyond what that many reports would bring.
-_PER_REPORT = ("missing_fixes", "unreadable_values", "jumps", "clock_faults", "standing_drain")
+_PER_REPORT = ("missing_fixes", "unreadable_values", "jumps", "frozen_fixes", "clock_faults", "standing_drain")
 
 _DRIFT_M = 300
 _BINS_PER_DOUBLING = 4
@@ -49,7 +51,7 @@ def bike_day_signs(reports: DataFrame) -> DataFrame:
     ).distinct()
 
     before, point, metres, moving = F.col("before"), this_point("battery"), F.col("metres"), F.col("moving")
-    steps = track_with_neighbours(dated, "battery", "day", before=-1).withColumns(
+    steps = track_with_neighbours(dated, "battery", "day", "bike_in_station", before=-1).withColumns(
         {"metres": between_points(before, point), "moving": is_moving(before, point)}
     )
     displaced = ~moving & (metres > _DRIFT_M)
@@ -58,6 +60,9 @@ def bike_day_signs(reports: DataFrame) -> DataFrame:
         "bike_num",
         "day",
         (displaced & too_fast).cast("int").alias("jumps"),
+        # A working receiver wanders by a few metres, also on a bike that stands still.
+        (metres == 0).cast("int").alias("frozen_fixes"),
+        (moving & (before.bike_in_station == 1) & (F.col("bike_in_station") == 1)).cast("int").alias("docked_steps"),
         F.when(~moving & ~displaced, F.greatest(battery_used(before, point), F.lit(0))).alias("standing_drain"),
         F.when(moving, F.floor(metres)).alias("ridden_m"),
         F.when(displaced & ~too_fast, F.floor(metres)).alias("unridden_m"),
@@ -95,6 +100,29 @@ def anomaly_scores(reports: DataFrame) -> DataFrame:
     return scored.join(ranks, "score").select(*columns)
 
 
+def hit_rates(scores: DataFrame, checks: DataFrame, top_share: float = 0.05) -> DataFrame:
+    """Per `finding` of the workshops: its checked `bike_days`, those `flagged`, and those `explained` as well.
+
+    A day is flagged if it ranks among the `top_share` of all, and explained if the score suggests what was found.
+    A day counts once for each distinct finding. Checks without a finding or without a scored day do not count.
+    """
+    scores, measured = materialize_measured(
+        scores.select("bike_num", "day", "anomaly_rank", "score", "suggests"), days=F.count("*")
+    )
+    found = checks.select("bike_num", F.col("check_day").alias("day"), "finding").dropna().distinct()
+    flagged = (F.col("anomaly_rank") <= top_share * measured["days"]) & (F.col("score") > 0)
+    return (
+        scores.join(found, ["bike_num", "day"])
+        .groupBy("finding")
+        .agg(
+            F.count("*").alias("bike_days"),
+            F.count_if(flagged).alias("flagged"),
+            F.count_if(flagged & F.col("suggests").endswith(F.col("finding"))).alias("explained"),
+        )
+        .withColumn("flagged_share", F.col("flagged") / F.col("bike_days"))
+    )
+
+
 def _excess(sign: str, rate: float) -> Column:
     """By about how many standard deviations a count exceeds what the fleet's rate would give."""
     expected = rate * F.col("reports")

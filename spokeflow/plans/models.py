@@ -35,12 +35,12 @@ def street_from_position_model(spark: SparkSession, data_dir: str, first_day: da
 
 def fleet_drift_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the fleet would end up if riders alone moved it."""
-    return flows.drift_shares(flows.RideGraph.of(read_table(spark, data_dir, "bike_reports")))
+    return flows.drift_shares(flows.ride_graph(read_table(spark, data_dir, "bike_reports")))
 
 
 def ride_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tiles grouped into service regions within which most rides stay."""
-    return flows.service_regions(flows.RideGraph.of(read_table(spark, data_dir, "bike_reports")))
+    return flows.service_regions(flows.ride_graph(read_table(spark, data_dir, "bike_reports")))
 
 
 def rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +62,9 @@ def popular_route_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def tracker_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bike-days ranked by how strongly they suggest a faulty tracker, tampering or theft."""
     return anomalies.anomaly_scores(read_table(spark, data_dir, "bike_reports"))
+
+
+def anomaly_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the incidents that the other towns' workshops found rank among their most anomalous days."""
+    scores = anomalies.anomaly_scores(read_table(spark, data_dir, "town_reports"))
+    return anomalies.hit_rates(scores, read_table(spark, data_dir, "workshop_checks"))

@@ -30,6 +30,8 @@ MAP_REQUEST = (
 
 DOCK_STATION = "station_id bigint, station_name string, lon double, lat double, docks int"
 
+WORKSHOP_CHECK = "check_id bigint, bike_num string, check_day date, finding string"
+
 MAP_ZONE = (
     "zone_id bigint, zone_name string, zone_kind string, "
     "boundary array<struct<lon: double, lat: double>>"

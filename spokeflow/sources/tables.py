@@ -17,6 +17,8 @@ SCHEMAS = {
     "map_requests": schemas.MAP_REQUEST,
     "dock_stations": schemas.DOCK_STATION,
     "map_zones": schemas.MAP_ZONE,
+    "town_reports": schemas.ARCHIVED_REPORT,
+    "workshop_checks": schemas.WORKSHOP_CHECK,
 }
 
 # Compressed bytes of messages: the least for which Spark starts a task by itself, and the least that

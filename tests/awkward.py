@@ -65,7 +65,9 @@ ARROW_SCHEMAS = {
     "map_zones": dict(
         zone_id=_LONG, zone_name=_TEXT, zone_kind=_TEXT, boundary=pa.list_(pa.struct({"lon": _REAL, "lat": _REAL}))
     ),
+    "workshop_checks": dict(check_id=_LONG, bike_num=_TEXT, check_day=pa.date32(), finding=_TEXT),
 }
+ARROW_SCHEMAS["town_reports"] = ARROW_SCHEMAS["bike_reports"]
 
 BIKES = ["000001", "1", " 1", "", "unknown", "000013", "000013", "000013", "ñ7", "\U0001f6b2", "～"]
 ADDRESSES = [

@@ -18,7 +18,7 @@ from spokeflow.models import anomalies, battery_use, corridors, demand, destinat
 from spokeflow.plans import models
 from spokeflow.plans.common_sql import HAS_FIX, RIDES, TRACK, tile, tile_x, tile_y, utc, zones_around
 from spokeflow.sources.tables import read_table
-from tests.brute_force import has_cheaper_cycle, walk_shares
+from tests.brute_force import has_cheaper_cycle, least_transport_cost, walk_shares
 from tests.builders import START, column, records, report, table
 from tests.comparison import assert_same_table, run_sql
 
@@ -138,7 +138,7 @@ def test_regions_part_two_neighbourhoods_with_one_ride_between_them(spark):
         for number, trip in enumerate(trips)
         for end, place in enumerate(trip)
     ]
-    found = frame(flows.service_regions(flows.RideGraph.of(table(spark, "bike_reports", with_odd_rows(reports)), 2)))
+    found = frame(flows.service_regions(flows.ride_graph(table(spark, "bike_reports", with_odd_rows(reports)))))
     assert list(found.sort_values("x").region_rides) == [7] * 3 + [6] * 3
     assert sorted(set(found.share_staying)) == [6 / 7, 1]
 
@@ -167,19 +167,21 @@ def test_drift_shares_equal_the_matrix_power(spark, data_dir):
     assert sum(row["departures"] for row in found) == edges.total()
 
 
-def test_van_moves_cancel_every_net_at_the_least_cost(spark, data_dir):
+@pytest.mark.parametrize("bound", [1.0, 1.1])
+def test_van_moves_cancel_every_net_within_the_bound(spark, data_dir, bound):
     nets: Counter = Counter()
     for (start, end), rides in ride_edges(data_dir).items():
         nets[end] += rides
         nets[start] -= rides
-    plan = models.rebalancing_moves(spark, data_dir).collect()
+    plan = flows.van_moves(read_table(spark, data_dir, "bike_reports"), bound).collect()
+    assert sum(move.bikes * move.tile_distance for move in plan) <= bound * least_transport_cost(nets) + 1e-6
     moves = {((move.from_x, move.from_y), (move.to_x, move.to_y)): move.bikes for move in plan}
     assert all(nets[origin] > 0 > nets[destination] for origin, destination in moves)
     for (origin, destination), bikes in moves.items():
         nets[origin] -= bikes
         nets[destination] += bikes
     assert not any(nets.values())
-    assert not has_cheaper_cycle(list(moves))
+    assert bound > 1 or not has_cheaper_cycle(list(moves))
 
 
 def test_most_rides_stay_within_their_region(spark, large_dir):
@@ -233,6 +235,14 @@ def test_corridors_tell_paths_apart_that_share_their_ends(spark):
         assert np.array(json.loads(row.line)["coordinates"])[::3] == pytest.approx(np.array(path[::4]), abs=4e-4)
 
 
+def test_every_route_of_a_long_chain_finds_a_leader(spark):
+    """Each route is only like its neighbours and busier than the one before, so a pass yields a single leader."""
+    rows = [(a, b, 2**b, float(abs(a - b))) for a in range(11) for b in range(11) if abs(a - b) <= 1]
+    led = dict(corridors.follow_leaders(spark.createDataFrame(rows, ["route", "other", "rides", "gap"])).collect())
+    assert sorted(led) == list(range(11)) and len(set(led.values())) > 3
+    assert all(abs(route - leader) <= 1 for route, leader in led.items())
+
+
 def test_a_flooding_tracker_ranks_first(spark, large_dir):
     flooding = run_sql("SELECT mode(bike_num) FROM bike_reports", large_dir)[0][0].as_py()
     first = models.tracker_anomaly_scores(spark, large_dir).where("anomaly_rank <= 10").collect()
@@ -260,3 +270,17 @@ def test_planted_troubles_rank_first_with_their_cause(spark):
         ("3", 16, "tampering"),
     }
     assert ranked[2].score > ranked[3].score == 0
+
+
+def test_hit_rates_count_each_checked_day_once_per_finding(spark):
+    day = START.date()
+    ranked = [(str(rank), day, rank, 50.0 - rank, "faulty tracker") for rank in range(1, 41)]
+    scores = spark.createDataFrame(ranked, ["bike_num", "day", "anomaly_rank", "score", "suggests"])
+    noted = [("1", "tracker"), ("1", "tracker"), ("1", "theft"), ("3", "tracker"), ("2", None), ("unknown", "theft")]
+    checks = table(spark, "workshop_checks", [dict(bike_num=bike, check_day=day, finding=what) for bike, what in noted])
+    assert sorted(anomalies.hit_rates(scores, checks).collect()) == [("theft", 1, 1, 0, 1.0), ("tracker", 2, 1, 1, 0.5)]
+
+
+def test_incidents_rank_far_above_sound_days(spark, large_dir):
+    shares = {row.finding: row.flagged_share for row in models.anomaly_hit_rates(spark, large_dir).collect()}
+    assert min(shares[finding] for finding in ("tracker", "tampering", "theft")) > 3 * shares["none"]
