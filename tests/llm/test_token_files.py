@@ -66,7 +66,14 @@ def test_caching_changes_no_id(name):
     check()
 
 
-def test_files_hold_every_document_in_order(spark, tmp_path):
+@pytest.fixture
+def several_files(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_files_hold_every_document_in_order(spark, tmp_path, several_files):
     long_texts = [(-1 - n, f"{n} " * 600_000, None, None) for n in range(2)]
     rows = clean_rows(80) + odd_rows() + long_texts + clean_rows(2) + [(None, "no id", None, None)]
     path, library = str(tmp_path / "tokens"), Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
