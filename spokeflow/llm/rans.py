@@ -1,7 +1,7 @@
 """A static range asymmetric numeral system (Duda 2013), interleaved as by Giesen (2014).
 
 Symbols are cut into blocks that share one frequency table and are otherwise independent. Within a block, `LANES`
-coders take the symbols in turn and share one stream of 16-bit words. A block's *checkpoint* is their states before
+coders take the symbols in turn and share one stream of 32-bit words. A block's *checkpoint* is their states before
 its first symbol, so decoding can begin at any block. Array operations step all lanes of all blocks together.
 """
 
@@ -17,8 +17,9 @@ LANES = 32
 BLOCK_SYMBOLS = 2**14
 PRECISION = 20
 
-_WORD_BITS = 16
-_LOW = 2**32
+# A state stays between _LOW and 2 ** 63, and so passes on one word at most for each symbol.
+_WORD_BITS = 32
+_LOW = 2**31
 
 
 class CorruptBlockError(ValueError):
@@ -53,29 +54,22 @@ def frequency_table(symbols: np.ndarray) -> Table:
 def encode(symbols: np.ndarray, table: Table) -> list[Block]:
     """Coding runs backwards, so that decoding runs forwards. Lanes past the last symbol stand still."""
     n_blocks, idle = -(-len(symbols) // BLOCK_SYMBOLS), table.symbols[-1] + 1
-    frequency, start = np.full(idle + 1, 2**PRECISION, np.uint64), np.zeros(idle + 1, np.uint64)
+    frequency, start = np.full(idle + 1, 2**PRECISION), np.zeros(idle + 1, np.int64)
     frequency[table.symbols] = table.frequencies
     start[table.symbols] = np.cumsum(table.frequencies) - table.frequencies
     grid = np.full(n_blocks * BLOCK_SYMBOLS, idle, np.uint32)
     grid[: len(symbols)] = symbols
     grid = grid.reshape(n_blocks, -1, LANES)[:, : -(-len(symbols) // LANES)]
 
-    state = np.full((n_blocks, LANES), _LOW, np.uint64)
-    # A symbol takes up to two words. They are kept in the order in which the decoder wants them.
-    words = np.zeros((n_blocks, grid.shape[1], 2, LANES), "<u2")
-    written = np.zeros(words.shape, bool)
+    state = np.full((n_blocks, LANES), _LOW)
+    words, written = np.empty(grid.shape, "<u4"), np.empty(grid.shape, bool)
     for step in reversed(range(grid.shape[1])):
         symbol = grid[:, step].astype(np.intp)
-        width = frequency[symbol]
-        ceiling = width * np.uint64((_LOW >> PRECISION) << _WORD_BITS)
-        once, twice = state >= ceiling, state >> np.uint64(_WORD_BITS) >= ceiling
-        if twice.any():
-            words[:, step, 1], written[:, step, 1] = state, twice
-            state[twice] >>= np.uint64(_WORD_BITS)
-        words[:, step, 0], written[:, step, 0] = state, once
-        state >>= once * np.uint64(_WORD_BITS)
-        quotient, remainder = np.divmod(state, width)
-        state = (quotient << np.uint64(PRECISION)) + remainder + start[symbol]
+        width = frequency.take(symbol)
+        full = state >> (63 - PRECISION) >= width
+        words[:, step], written[:, step] = state, full
+        quotient, remainder = np.divmod(state >> full * _WORD_BITS, width)
+        state = (quotient << PRECISION) + remainder + start.take(symbol)
 
     parts = np.split(symbols.astype("<u4", copy=False), np.arange(1, n_blocks) * BLOCK_SYMBOLS)
     return [
@@ -88,33 +82,31 @@ def decode(blocks: Sequence[Block], table: Table) -> np.ndarray:
     """The symbols of any choice of blocks, one after the other, each block verified by its checksum."""
     if table.frequencies.sum() != 2**PRECISION or any(len(block.checkpoint) != 8 * LANES for block in blocks):
         raise CorruptBlockError("a frequency table or a checkpoint is damaged")
-    owner = np.repeat(np.arange(len(table.symbols), dtype=np.uint32), table.frequencies)
+    count = len(table.symbols)
+    owner = np.repeat(np.arange(count, dtype=np.min_scalar_type(count)), table.frequencies)
     frequency = table.frequencies.astype(np.int64)
     start = np.cumsum(frequency) - frequency
-    words = np.frombuffer(b"".join(block.words for block in blocks) + bytes(2), "<u2")
-    sizes = np.array([len(block.words) // 2 for block in blocks])
+    sizes = np.array([len(block.words) // 4 for block in blocks])
+    words = np.frombuffer(b"".join(block.words[: 4 * size] for block, size in zip(blocks, sizes)) + bytes(4), "<u4")
     cursor = np.cumsum(sizes) - sizes
 
     state = np.frombuffer(b"".join(block.checkpoint for block in blocks), "<i8")
-    grid = np.empty((len(blocks), -(-max(block.length for block in blocks) // LANES), LANES), np.uint32)
+    grid = np.empty((len(blocks), -(-max(block.length for block in blocks) // LANES), LANES), owner.dtype)
     for step in range(grid.shape[1]):
         slot = state & (2**PRECISION - 1)
-        entry = owner[slot].astype(np.intp)
+        entry = owner.take(slot)
         grid[:, step] = entry.reshape(-1, LANES)
-        state = frequency[entry] * (state >> PRECISION) + slot - start[entry]
+        entry = entry.astype(np.intp)
+        state = frequency.take(entry) * (state >> PRECISION) + slot - start.take(entry)
         hungry = np.flatnonzero(state < _LOW)
-        for _ in range(2):
-            block = hungry // LANES
-            wanted = np.bincount(block, minlength=len(blocks))
-            place = (cursor - np.cumsum(wanted) + wanted)[block] + np.arange(len(hungry))
-            state[hungry] = refilled = state[hungry] << _WORD_BITS | words.take(place, mode="clip")
-            cursor += wanted
-            hungry = hungry[refilled < _LOW]
-            if not hungry.size:
-                break
+        block = hungry // LANES
+        wanted = np.bincount(block, minlength=len(blocks))
+        cursor += wanted
+        places = (cursor - np.cumsum(wanted)).take(block) + np.arange(len(hungry))
+        state[hungry] = state.take(hungry) << _WORD_BITS | words.take(places, mode="clip")
 
     symbols = table.symbols.astype("<u4")
-    parts = [symbols[lanes.ravel()[: block.length]] for lanes, block in zip(grid, blocks)]
+    parts = [symbols.take(lanes.ravel()[: block.length]) for lanes, block in zip(grid, blocks)]
     if any(zlib.crc32(part) != block.crc32 for part, block in zip(parts, blocks)):
         raise CorruptBlockError("the ids of a block do not match its checksum")
     return np.concatenate(parts)

@@ -104,7 +104,7 @@ def _tokenized_runs(
     doc_ids, lengths, ids = [], [], []
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy() + 1
-        for block in blocks(sizes, min(2 * BLOCK_BYTES, segment_tokens)):
+        for block in blocks(sizes, min(BLOCK_BYTES // 2, segment_tokens)):
             tokens, counts = tokenizer().encode(batch["text"][block].to_pylist())
             doc_ids += batch["doc_id"][block].to_pylist()
             lengths.append(counts + 1)

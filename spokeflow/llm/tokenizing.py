@@ -8,16 +8,16 @@ from __future__ import annotations
 import os
 import struct
 import unicodedata
+from array import array
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 from tokenizers import Tokenizer
 
-from spokeflow.llm.texts import WHITE_SPACE, trim_cache
+from spokeflow.llm.texts import WHITE_SPACE, ranges, word_hashes
 
-_CACHED_WORDS = 650_000
-_CACHED_BYTES = 64
+_SLOT_BITS = 22
+_CACHED_IDS = 2**24
 _PROBE = "It's  a Straße b.c, d...\n\n Éa  x1,5 I.\u0301 <|a|>\t'd' end. "
 
 _SPACE, _LETTER, _STOP = 1, 2, 3
@@ -49,9 +49,11 @@ def read_definition(path: str) -> str:
 class CachingTokenizer:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, with no truncation or padding.
 
-    This pays with tokenizers that fold case and drop white space. Texts are cut where white space begins, and
+    This pays with tokenizers that fold case and drop white space. Texts are cut at white space, and
     between a letter and a comma or full stop, and a word of plain letters goes straight to the tokenizer's model.
     A tokenizer for which a probe text comes out differently in this way gets whole texts instead.
+
+    The cache is a few arrays of bounded size. A word's hash picks its one slot, and the latest word there wins.
     """
 
     def __init__(self, definition: str):
@@ -59,7 +61,8 @@ class CachingTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model, self._alphabet = self._tokenizer.model, byte_alphabet()
-        self._known: dict[bytes, bytes] = {}
+        self._slots = np.zeros(2**_SLOT_BITS, [("hash", np.uint64), ("first", np.int32), ("count", np.int32)])
+        self._ids = array("I")
         probe = [_PROBE.encode()]
         self._by_words = np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
 
@@ -72,35 +75,42 @@ class CachingTokenizer:
         return np.concatenate([np.array(part, "<u4") for part in ids]), np.array([len(part) for part in ids])
 
     def _encode_words(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        data, bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
-        kinds = np.frombuffer(data.translate(_KINDS), np.uint8)
-        before, after = kinds[:-1], kinds[1:]
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (after == _SPACE) & (before != _SPACE) | (after == _STOP) & (before == _LETTER)
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        words = words.dictionary_encode()
-        found = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        packed = pa.array(found, pa.large_binary()).take(words.indices)
-        offsets = np.frombuffer(packed.buffers()[1], np.int64, len(cuts)) // 4
-        ids = np.frombuffer(packed.buffers()[2] or b"", "<u4", offsets[-1])
-        return ids, np.diff(offsets[np.searchsorted(cuts, bounds)])
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        trim_cache(self._known, _CACHED_WORDS)
-        packed = list(map(self._known.get, words))
-        for at in [at for at, ids in enumerate(packed) if ids is None]:
-            packed[at] = pack_ids(self._encode_word(words[at]))
-            if len(words[at]) <= _CACHED_BYTES:
-                self._known[words[at]] = packed[at]
-        return packed
-
-    def _encode_word(self, word: bytes) -> list[int]:
-        text = word.lstrip().decode(errors="replace")
-        folded = text.lower()
+        if len(self._ids) > _CACHED_IDS:
+            self._slots["hash"], self._ids = 0, array("I")
+        data = b" ".join(texts)
+        starts, lengths = _spans(data)
+        hashes = word_hashes(data, starts, lengths)
+        found = self._slots.take(_slot(hashes))
+        missed = np.flatnonzero(found["hash"] != hashes)
+        new, first, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
+        bounds = [len(self._ids)]
+        for start, length in zip(starts[missed[first]].tolist(), lengths[missed[first]].tolist()):
+            self._ids.extend(self._encode_word(data[start : start + length].decode(errors="replace")))
+            bounds.append(len(self._ids))
+        entries = np.rec.fromarrays([new, bounds[:-1], np.diff(bounds)], self._slots.dtype)
+        self._slots[_slot(new)], found[missed] = entries, entries[which]
+
+        counts = found["count"].astype(np.int64)
+        ids = np.frombuffer(self._ids, np.uint32)[ranges(found["first"], counts)]
+        words_before = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)]))
+        return ids, np.diff(np.append(0, np.cumsum(counts))[words_before])
+
+    def _encode_word(self, word: str) -> list[int]:
+        folded = word.lower()
         # Python lowers a capital sigma by its place in the word, and the library does not.
-        if folded.isalpha() and "Σ" not in text and unicodedata.is_normalized("NFC", text):
+        if folded.isalpha() and "Σ" not in word and unicodedata.is_normalized("NFC", word):
             spelled = folded if folded.isascii() else folded.encode().decode("latin-1").translate(self._alphabet)
             return [token.id for token in self._model.tokenize(spelled)]
-        return self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+
+def _spans(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the words, of which a comma or full stop after a letter begins a new one."""
+    kinds = np.frombuffer((b" " + data + b" ").translate(_KINDS), np.uint8)
+    space, joint = kinds == _SPACE, (kinds[:-1] == _LETTER) & (kinds[1:] == _STOP)
+    starts = np.flatnonzero(space[:-1] & ~space[1:] | joint)
+    return starts, np.flatnonzero(~space[:-1] & space[1:] | joint) - starts
+
+
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
