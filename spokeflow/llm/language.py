@@ -29,6 +29,8 @@ _LETTER = regex.compile(r"\p{L}")
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _TEXTS_PER_PRODUCT = 32
 _SHARPNESS = 8.0
+# However large a language is, only about so many times its examples reach the task that picks them.
+_OVERDRAW = 1.25
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,9 @@ def fit_language_model(
     """
     draw = F.xxhash64("doc_id")
     labelled = docs.select("doc_id", "lang").dropna()
-    chosen = top_rows(labelled, ["lang"], [draw, "doc_id"], examples_per_language, "rank").select("doc_id")
+    counted = labelled.join(broadcast_if_small(labelled.groupBy("lang").count()), "lang")
+    drawn = counted.where(F.pmod(draw, "count") < _OVERDRAW * examples_per_language + 16)
+    chosen = top_rows(drawn, ["lang"], [draw, "doc_id"], examples_per_language, "rank").select("doc_id")
     examples = materialize(
         docs.select("doc_id", "lang", "text")
         .join(broadcast_if_small(chosen), "doc_id", "left_semi")
