@@ -62,7 +62,7 @@ def fit_attention_model(
 ) -> AttentionModel:
     """Learn `label` from whole texts: `max_examples` at most, chosen by a hash, with `max_passages` in all.
 
-    Spark encodes the passages, and only their features come to the driver. Without labels every score is 0.5.
+    Spark encodes the passages, and only their features are collected. Without labels every score is 0.5.
     """
     encode = block_udf(lambda block: [passage_features(text).tobytes() for text in block], "binary")
     order = [F.xxhash64("doc_id"), "bag"]

@@ -69,7 +69,7 @@ def fit_language_model(
 
     Rows without a `doc_id`, a language or a letter teach nothing. Each example counts once as a whole and
     once by a few of its words, so that short texts are learned as well. Only the landmarks, which the
-    languages share evenly, and sums of kernel products come to the driver.
+    languages share evenly, and sums of kernel products are collected.
     """
     draw = F.xxhash64("doc_id")
     labelled = docs.select("doc_id", "lang").dropna()

@@ -51,7 +51,7 @@ def plan_mix(
     null counts as 0.
 
     `copies` is the rate rounded up or down, never above `cap`, such that each source comes near its target.
-    Reruns agree. A text without words gets no copy. Only one row per source comes to the driver.
+    Reruns agree. A text without words gets no copy. Only one row per source is collected.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     values = {f"trait{number}": trait.cast("double") for number, trait in enumerate(traits(size))}
