@@ -11,12 +11,13 @@ import re
 from collections import defaultdict
 
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokeflow.functions.columns import ColumnOrName
 from spokeflow.llm.texts import block_udf, utf8
 from spokeflow.operators.ranking import last_rows
-from spokeflow.sources.workspace import Passes, materialize
+from spokeflow.sources.workspace import Passes, broadcast_if_small, materialize
 
 MIN_SENTENCE_CHARS = 16
 
@@ -53,30 +54,28 @@ def split_levels(text: str) -> dict[int, list[str]]:
 def link_replies(messages: DataFrame) -> DataFrame:
     """From `message_id`, `sent_ts`, `role` and `text`: these, with no quotes in the text, and `parent_id`.
 
-    A quoted passage points at the latest earlier message that wrote it. The parent is the message that at least
-    half of a level's quoted text points at, in the shallowest level that has one: if the message that was
-    answered is missing, a deeper quote links to the one before it. Among equal originals, one whose own quote
-    matches the next level wins. Without such a message, `parent_id` is null.
+    A quoted passage points at the latest earlier message that wrote it. A message that is quoted whole is the
+    parent, and among equal ones, that whose own quote matches the next level. Failing that, the parent is the
+    message that at least half of a level's quoted text points at, in the shallowest level that has one: if the
+    message that was answered is missing, a deeper quote links to the one before it. Otherwise it is null.
 
     Ties in time go by id, and a null time is the earliest. Of rows that share an id the latest counts, and rows
-    without one are left out.
+    without one are left out. Quotes are never shuffled as text.
     """
     parse = block_udf(lambda block: [_parse(text.decode(errors="replace")) for text in block], _PARSED)
-    columns = ["sent_ts", "role", "text"]
-    known = messages.select("message_id", *columns).where(F.col("message_id").isNotNull())
-    parsed = materialize(
-        last_rows(known, ["message_id"], columns, columns)
-        .select("message_id", "sent_ts", "role", parse(utf8("text")).alias("parsed"))
-        .select("message_id", "sent_ts", "role", "parsed.*")
-    )
-    votes = (
-        _originals(parsed)
-        .groupBy("message_id", "level", "original")
-        .agg(F.sum("weight").alias("weight"), F.bool_or("in_context").alias("in_context"))
-        .where("weight >= 0.5")
-    )
-    preference = F.struct(-F.col("level"), "in_context", F.round("weight", 6), "original")
-    parents = votes.groupBy("message_id").agg(F.max_by("original.message_id", preference).alias("parent_id"))
+    known = messages.where(F.col("message_id").isNotNull())
+    parsed = known.select("message_id", "sent_ts", "role", parse(utf8("text")).alias("parsed"))
+    parsed, _ = Passes(messages.sparkSession, "messages").store(parsed.select(*parsed.columns[:-1], "parsed.*"))
+    parsed = _one_row_per_id(parsed)
+    by_whole = materialize(_parents(_passages(parsed).where("weight = 1 AND level <= 1")))
+
+    # Sentences and deeper levels are joined only for the quotes that are still without a parent.
+    quoting = parsed.where(F.array_max("passages.level") > 0).select("message_id")
+    unanswered = broadcast_if_small(quoting.join(by_whole, "message_id", "left_anti"))
+    sought = _passages(parsed.join(unanswered, "message_id", "left_semi")).where("level > 0")
+    wanted = broadcast_if_small(sought.select("passage").distinct())
+    written = _passages(parsed).where("level = 0").join(wanted, "passage", "left_semi")
+    parents = materialize(by_whole.unionByName(_parents(sought.unionByName(written))))
     bodies = parsed.select("message_id", "sent_ts", "role", F.col("body").alias("text"))
     return bodies.join(parents, "message_id", "left")
 
@@ -88,13 +87,13 @@ def order_replies(linked: DataFrame) -> DataFrame:
     that reply's id. So each message is in exactly one conversation. Pointer jumping numbers the turns, in as
     many joins as the logarithm of the longest conversation.
     """
-    linked = materialize(linked)
+    links = materialize(linked.select("message_id", "sent_ts", "parent_id"))
     firsts = (
-        linked.where(F.col("parent_id").isNotNull())
+        links.where(F.col("parent_id").isNotNull())
         .groupBy("parent_id")
         .agg(F.min(F.struct("sent_ts", "message_id"))["message_id"].alias("message_id"))
     )
-    chains = linked.select("message_id").join(firsts, "message_id", "left").select(
+    chains = links.select("message_id").join(firsts, "message_id", "left").select(
         "message_id",
         F.coalesce("parent_id", "message_id").alias("conversation_id"),
         F.col("parent_id").isNotNull().cast("long").alias("turn"),
@@ -134,16 +133,38 @@ def format_conversations(turns: DataFrame, turns_per_part: int = 64) -> DataFram
     )
 
 
-def _originals(parsed: DataFrame) -> DataFrame:
+def _one_row_per_id(parsed: DataFrame) -> DataFrame:
+    """Only the rows of repeated ids are shuffled."""
+    repeated = broadcast_if_small(parsed.groupBy("message_id").count().where("count > 1").select("message_id"))
+    columns = parsed.columns[1:]
+    latest = last_rows(parsed.join(repeated, "message_id", "left_semi"), ["message_id"], columns, columns)
+    return parsed.join(repeated, "message_id", "left_anti").unionByName(materialize(latest))
+
+
+def _passages(parsed: DataFrame) -> DataFrame:
+    hour = F.coalesce(F.floor(F.unix_seconds(F.col("sent_ts").cast("timestamp")) / 3600), F.lit(-(2**62)))
+    return parsed.select("message_id", "sent_ts", hour.alias("hour"), F.inline("passages"))
+
+
+def _parents(passages: DataFrame) -> DataFrame:
+    votes = (
+        _originals(passages)
+        .groupBy("message_id", "level", "original")
+        .agg(F.sum("weight").alias("weight"), F.bool_or("in_context").alias("in_context"))
+        .where("weight >= 0.5")
+    )
+    preference = F.struct(-F.col("level"), "in_context", F.round("weight", 6), "original")
+    return votes.groupBy("message_id").agg(F.max_by("original.message_id", preference).alias("parent_id"))
+
+
+def _originals(rows: DataFrame) -> DataFrame:
     """Each quoted passage with its `original`, by an as-of join that is exact for any number of copies.
 
     A task sorts only one hour of one passage; across hours, a passage has one row each.
     """
-    hour = F.coalesce(F.floor(F.unix_seconds(F.col("sent_ts").cast("timestamp")) / 3600), F.lit(-(2**62)))
-    rows = parsed.select("message_id", "sent_ts", hour.alias("hour"), F.inline("passages"))
     writer = F.when(F.col("level") == 0, F.struct("sent_ts", "message_id"))
 
-    def latest_before(value, keys: list[str], *order):
+    def latest_before(value: ColumnOrName, keys: list[str], *order: ColumnOrName) -> Column:
         return F.max(value).over(Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
 
     hours = rows.groupBy("passage", "hour").agg(F.max(writer).alias("writer"))
