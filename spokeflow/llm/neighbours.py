@@ -81,7 +81,9 @@ def fit_coder(vectors: DataFrame, k: int, recall: float = 0.97, sample_size: int
     The radius holds the share `recall` of the `k` true neighbours within the sample. Neighbours only come
     closer as rows are added, so on the whole table it holds more.
     """
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_size).select("vector").toArrow()
+    # Thinning first keeps every task from sending a sample of its own.
+    thinned = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(max(vectors.count(), 1))) < 1.25 * sample_size + 16)
+    sample = thinned.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_size).select("vector").toArrow()
     points = _matrix(sample["vector"], 1)
     centre = _directions(points).mean(0) if len(points) else np.zeros(1)
     centred = _directions(points) - centre
