@@ -38,13 +38,21 @@ def block_udf(function: Callable[[list[bytes]], Sequence], returns: str) -> Call
     arrow_type = to_arrow_type(result_type)
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         for batch in batches:
             for block in blocks(pc.binary_length(batch).to_numpy(), BLOCK_BYTES):
                 yield pa.array(function(batch[block].to_pylist()), arrow_type)
+        release_memory()
 
     return F.arrow_udf(evaluate, result_type)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would keep the peak of every stage."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def blocks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into runs whose sizes add up to `limit` at most. A larger item stands alone."""
     ends = np.cumsum(sizes, dtype=np.int64)
