@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.operators.skew import salted_join
 from spokeflow.sources.workspace import Passes
 
 
@@ -29,9 +30,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Point each node's larger neighbours at its least neighbour."""
+    """Point each node's larger neighbours at its least neighbour. A whole component may share one root."""
     least = links.groupBy("node").agg(F.min("root").alias("least")).withColumnRenamed("node", "root")
-    return links.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    found = salted_join(links, least, "root", "node", "left")
+    return found.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
