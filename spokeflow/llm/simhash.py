@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from spokeflow.llm import bktree
 from spokeflow.llm.texts import block_udf, blocks, utf8, word_runs
 from spokeflow.operators.components import component_roots
+from spokeflow.operators.skew import salted_join
 from spokeflow.sources.workspace import broadcast_if_small, materialize, materialize_measured
 
 SEED = 42
@@ -44,7 +45,9 @@ def near_duplicate_groups(
     """`doc_id`, `fingerprint` and `component_id`, the least id that links of `radius` bits at most reach.
 
     Copies take part through one fingerprint, and a task passes on only a spanning forest of the links that it
-    finds. Texts without words form a group. A null id is never a `component_id` unless its group has no other.
+    finds. Joins back to a group's members are salted, since one group may hold much of the corpus.
+
+    Texts without words form a group. A null id is never a `component_id` unless its group has no other.
     """
     hashed = materialize(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
     firsts, measured = materialize_measured(
@@ -54,8 +57,8 @@ def near_duplicate_groups(
     roots = component_roots(links).withColumnRenamed("node", "fingerprint")
     members = firsts.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     least = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = materialize(members.join(least, "root").select("fingerprint", "component_id"))
-    return hashed.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    components = materialize(salted_join(members, least, "root", "fingerprint").select("fingerprint", "component_id"))
+    return salted_join(hashed, components, "fingerprint", "doc_id").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
