@@ -25,7 +25,7 @@ def index_name(day: Column, prefix: str = INDEX_PREFIX) -> Column:
 
 def open_index(spark: SparkSession, path: str, grace_seconds: float = 3600) -> SnapshotTable:
     """The daily indices of stage documents that the map reads."""
-    return SnapshotTable(spark, path, STORED_DOCUMENT, "index_name", grace_seconds)
+    return SnapshotTable(spark, path, STORED_DOCUMENT, "index_name", grace_seconds, tiers=2)
 
 
 def open_direct_index(spark: SparkSession, path: str) -> SnapshotTable:

@@ -12,7 +12,7 @@ import uuid
 from collections import Counter, deque
 from collections.abc import Callable, Iterable
 from contextlib import suppress
-from itertools import count
+from itertools import count, islice
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,8 @@ class SnapshotTable:
 
     As a streaming sink, it combines every `fan_in` batches of a partition into one folder, every
     `fan_in` of those into one, and so on. A day of one-second batches ends as a few dozen folders.
+    With a number of `tiers`, it stops there and leaves the larger rewrites, which would stall a batch,
+    to a maintenance job.
 
     What this object wrote and later superseded is deleted after `grace_seconds`, which gives
     running readers time to finish. It never deletes files of other runs. The manifest records when
@@ -51,11 +53,13 @@ class SnapshotTable:
         schema: str | StructType,
         partition: str | None = None,
         grace_seconds: float = 3600,
+        tiers: int | None = None,
     ):
         self.spark = spark
         self.schema = as_schema(schema)
         self.partition = partition
         self.grace_seconds = grace_seconds
+        self.tiers = tiers
         root = Location(spark, path)
         self._data, self._manifests = root / "data", root / "manifests"
         self._own_folders: set[str] = set()
@@ -174,7 +178,7 @@ class SnapshotTable:
         return json.loads((self._manifests / names[-1]).read_text())
 
     def _combine_small_folders(self) -> None:
-        for tier in count():
+        for tier in islice(count(), self.tiers):
             peers = [folder for folder in self.folders() if folder.startswith(f"load=tier{tier}-")]
             depths = Counter(map(self.partition_of, peers))
             crowded = [folder for folder in peers if depths[self.partition_of(folder)] >= self.fan_in]

@@ -85,6 +85,15 @@ def test_small_batches_are_combined_in_tiers(spark, tmp_path):
     assert stored.unreferenced() == []
 
 
+def test_a_batch_combines_no_more_tiers_than_allowed(spark, tmp_path):
+    stored = SnapshotTable(spark, str(tmp_path), SCHEMA, "part", grace_seconds=0, tiers=1)
+    stored.fan_in = 2
+    for number in range(4):
+        stored.write(spark.createDataFrame([("a", number)], SCHEMA), Batch("job", number))
+    assert column(stored.read(), "n") == list(range(4))
+    assert [folder.partition("-")[0] for folder in stored.folders()] == ["load=tier1", "load=tier1"]
+
+
 def test_a_keyed_table_merges_and_skips_redone_batches(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("part").agg(F.sum("n").alias("n"))
