@@ -22,11 +22,13 @@ from spokeflow.indices.backfill import backfill as backfill_indices
 from spokeflow.indices.backfill import open_daily_quarantine
 from spokeflow.indices.daily import INDEX_PREFIX, open_direct_index, open_index
 from spokeflow.indices.dock_history import DockHistory
+from spokeflow.maps.live import LiveLayer, LiveZones
 from spokeflow.plans.catalogue import named_queries
 from spokeflow.session import build_session
 from spokeflow.sources.sinks import BatchLog, ConnectorSink, Sink
 from spokeflow.sources.topics import Topic, open_topic
 from spokeflow.streaming import ingest, upserts
+from spokeflow.streaming import positions as current
 from spokeflow.streaming.dedup import start_dedup_job
 from spokeflow.streaming.dumps import DumpLoader
 from spokeflow.streaming.followers import GeofenceEvents, LowBatteryAlerts, RideDetection
@@ -47,6 +49,13 @@ _WATCHERS = {
     "silence": SilentBikeAlerts,
 }
 
+_LIVE_TABLES = {
+    "positions": current.open_current_positions,
+    "layer": lambda spark, path: LiveLayer(spark, path).table,
+    "zone-counts": lambda spark, path: LiveZones(spark, path).table,
+    "latest-positions": current.open_document_positions,
+}
+
 
 def command(function: Callable) -> Callable:
     """Register a function as the command of the same name."""
@@ -164,20 +173,35 @@ def live_map(
     positions: str,
     quarantine: str,
     layer: str | None = None,
+    zones: str | None = None,
+    zone_counts: str | None = None,
+    moves: str | None = None,
     seed_archive: str | None = None,
 ) -> None:
-    """Keep each bike's current position from the raw topic, and with --layer the map's tiles."""
-    table = upserts.open_current_positions(spark, positions)
-    if seed_archive:
-        upserts.load_archive(table, spark.read.schema(schemas.ARCHIVED_REPORT).parquet(seed_archive))
-    tiles = upserts.open_live_layer(spark, layer) if layer else None
-    await_jobs(upserts.start_position_job(source, table, _quarantine(spark, quarantine), run, tiles))
+    """Keep each bike's current position from the raw topic, and if wanted the map's tiles, zones and moves."""
+    if bool(zones) != bool(zone_counts):
+        raise SystemExit("--zones and --zone-counts go together")
+    table = current.open_current_positions(spark, positions)
+    if seed_archive and not run.has_begun(spark):
+        current.load_archive(table, spark.read.schema(schemas.ARCHIVED_REPORT).parquet(seed_archive))
+    tiles = LiveLayer(spark, layer) if layer else None
+    areas = LiveZones(spark, zone_counts, spark.read.schema(schemas.MAP_ZONE).parquet(zones)) if zones else None
+    log = BatchLog(spark, moves, current.MOVE) if moves else None
+    await_jobs(current.start_position_job(source, table, _quarantine(spark, quarantine), run, tiles, areas, log))
 
 
 @command
 def latest_positions(spark: SparkSession, run: Run, source: Topic, positions: str) -> None:
     """Keep each bike's current position from the stage topic."""
-    await_jobs(upserts.start_document_position_job(source, upserts.open_document_positions(spark, positions), run))
+    await_jobs(current.start_document_position_job(source, current.open_document_positions(spark, positions), run))
+
+
+@command
+def compact_live(
+    spark: SparkSession, table: str, holds: Literal["positions", "layer", "zone-counts", "latest-positions"]
+) -> None:
+    """Merge the large folders of a table that `live-map` or `latest-positions` keeps, while that job goes on."""
+    _LIVE_TABLES[holds](spark, table).compact()
 
 
 @command

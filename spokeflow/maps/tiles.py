@@ -12,39 +12,16 @@ from spokeflow.operators.ranking import top_rows
 from spokeflow.operators.sequences import with_neighbours
 from spokeflow.sources.workspace import materialize_measured
 
-TILE_TOTALS = "z int, x int, y int, bikes bigint, docked bigint, charge bigint"
-
 _HEAT_KERNEL = {-1: 1, 0: 2, 1: 1}
 
 
-def _at_every_zoom(finest_tiles: DataFrame) -> DataFrame:
+def at_every_zoom(finest_tiles: DataFrame) -> DataFrame:
     """Repeat rows of the finest zoom for each `z`, with `x` and `y` of the tile around them."""
     levels = MAX_ZOOM - F.col("z")
     zooms = finest_tiles.withColumn("z", F.explode(F.sequence(F.lit(0), F.lit(MAX_ZOOM))))
     return zooms.withColumns({"x": zoom_out("x", levels), "y": zoom_out("y", levels)})
 
 
-def tile_changes(arrived: DataFrame, left: DataFrame) -> DataFrame:
-    """What the totals of the tiles at every zoom gain when the positions `arrived` replace those that `left`."""
-
-    def signed(positions: DataFrame, sign: int) -> DataFrame:
-        return positions.select(
-            F.lit(MAX_ZOOM).alias("z"),
-            *tile("coord_x", "coord_y", MAX_ZOOM),
-            F.lit(sign).alias("bikes"),
-            (sign * (F.col("bike_in_station") == 1).cast("int")).alias("docked"),
-            (sign * F.col("battery").cast("bigint")).alias("charge"),
-        )
-
-    return tile_totals(_at_every_zoom(tile_totals(signed(arrived, 1).union(signed(left, -1)))))
-
-
-def tile_totals(changes: DataFrame) -> DataFrame:
-    """Add up changes by tile. A tile in which they cancel out has no row."""
-    totals = changes.groupBy("z", "x", "y").agg(*[F.sum(name).alias(name) for name in ("bikes", "docked", "charge")])
-    return totals.where("bikes != 0 OR docked != 0 OR charge != 0")
-
-
 def tile_pyramid(documents: DataFrame) -> DataFrame:
     """Reports, exact distinct bikes and mean battery per tile at every zoom.
 
@@ -66,7 +43,7 @@ def tile_pyramid(documents: DataFrame) -> DataFrame:
     finest = visits.groupBy("x", "y", counts_from.alias("counts_from")).agg(
         *totals, F.count("bike_num").alias("bikes")
     )
-    return _at_every_zoom(finest).groupBy("z", "x", "y").agg(
+    return at_every_zoom(finest).groupBy("z", "x", "y").agg(
         F.sum("reports").alias("reports"),
         F.sum(F.when(F.col("z") >= F.col("counts_from"), F.col("bikes")).otherwise(0)).alias("bikes"),
         F.try_divide(F.sum("charge"), F.sum("batteries")).alias("mean_battery"),
@@ -77,7 +54,7 @@ def adaptive_tiles(documents: DataFrame, parts: int = 200) -> DataFrame:
     """Split the world's tile, and then its children, while they hold over 1/`parts` of all reports."""
     points = with_fix(documents).select("bike_num", *tile("lon", "lat", MAX_ZOOM))
     finest, measured = materialize_measured(points.groupBy("x", "y").count(), reports=F.sum("count"))
-    loads = _at_every_zoom(finest).groupBy("z", "x", "y").agg(F.sum("count").alias("reports"))
+    loads = at_every_zoom(finest).groupBy("z", "x", "y").agg(F.sum("count").alias("reports"))
     # The tiles of one zoom share all reports, so fewer than `parts` of them are split.
     split = loads.where((F.col("z") < MAX_ZOOM) & (F.col("reports") * parts > (measured["reports"] or 0)))
     split_at = split.groupBy("z").agg(F.collect_list(_tile_key(F.col("x"), F.col("y")))).collect()

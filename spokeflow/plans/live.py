@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from spokeflow import schemas
 from spokeflow.plans.trial import Trial
 from spokeflow.sources.tables import read_table
-from spokeflow.streaming import upserts
 from spokeflow.streaming.dedup import start_dedup_job
 from spokeflow.streaming.followers import GeofenceEvents, LowBatteryAlerts, RideDetection
+from spokeflow.streaming.positions import open_document_positions, start_document_position_job
 from spokeflow.streaming.runner import await_jobs
 from spokeflow.streaming.silence import SilentBikeAlerts
 from spokeflow.streaming.views import VIEW_UPDATE, start_view_update_job
@@ -27,8 +27,8 @@ def _run_over_archive(spark: SparkSession, data_dir: str, job_type: type, *argum
 def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the stage topic and keep every bike's current position."""
     trial = Trial(spark, data_dir, "latest")
-    positions = upserts.open_document_positions(spark, trial.path("positions"))
-    await_jobs(upserts.start_document_position_job(trial.source("stage_messages"), positions, trial.run))
+    positions = open_document_positions(spark, trial.path("positions"))
+    await_jobs(start_document_position_job(trial.source("stage_messages"), positions, trial.run))
     return positions.read()
 
 

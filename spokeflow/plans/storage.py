@@ -8,8 +8,10 @@ from spokeflow.indices import maintenance
 from spokeflow.indices.backfill import backfill, open_daily_quarantine
 from spokeflow.indices.daily import import_documents, open_index
 from spokeflow.indices.dock_history import DockHistory
+from spokeflow.maps.live import LiveLayer, LiveZones
 from spokeflow.plans.trial import Trial
 from spokeflow.streaming import upserts
+from spokeflow.streaming.positions import load_archive, open_current_positions, start_position_job
 from spokeflow.streaming.runner import await_jobs
 from spokeflow.telemetry.reshape import RECORD_COLUMNS
 
@@ -17,19 +19,27 @@ from spokeflow.telemetry.reshape import RECORD_COLUMNS
 def raw_to_live_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw stream, keep the map layer of where the bikes are now, at every zoom."""
     trial = Trial(spark, data_dir, "live-map")
-    positions = upserts.open_current_positions(spark, trial.path("positions"))
-    layer = upserts.open_live_layer(spark, trial.path("layer"))
-    raw = trial.source("raw_messages")
-    await_jobs(upserts.start_position_job(raw, positions, trial.quarantine, trial.run, layer))
+    positions, layer = open_current_positions(spark, trial.path("positions")), LiveLayer(spark, trial.path("layer"))
+    await_jobs(start_position_job(trial.source("raw_messages"), positions, trial.quarantine, trial.run, layer))
     return layer.read()
 
 
+def raw_to_live_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the bikes that are in each zone now: first by the archive, then by their moves in the raw stream."""
+    trial = Trial(spark, data_dir, "live-zones")
+    positions = open_current_positions(spark, trial.path("positions"))
+    load_archive(positions, trial.table("bike_reports"))
+    zones = LiveZones(spark, trial.path("zones"), trial.table("map_zones"))
+    await_jobs(start_position_job(trial.source("raw_messages"), positions, trial.quarantine, trial.run, zones=zones))
+    return zones.read()
+
+
 def current_positions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed each bike's position from the archive, then keep it current from the raw stream."""
     trial = Trial(spark, data_dir, "positions")
-    positions = upserts.open_current_positions(spark, trial.path("positions"))
-    upserts.load_archive(positions, trial.table("bike_reports"))
-    await_jobs(upserts.start_position_job(trial.source("raw_messages"), positions, trial.quarantine, trial.run))
+    positions = open_current_positions(spark, trial.path("positions"))
+    load_archive(positions, trial.table("bike_reports"))
+    await_jobs(start_position_job(trial.source("raw_messages"), positions, trial.quarantine, trial.run))
     return positions.read().select(*RECORD_COLUMNS, "origin")
 
 

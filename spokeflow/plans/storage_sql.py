@@ -1,6 +1,6 @@
 """What the queries of `storage` return, in DuckDB's SQL."""
 
-from spokeflow.plans.common_sql import BY_BIKE, index_of, readings, tile, utc, well_formed
+from spokeflow.plans.common_sql import BY_BIKE, HAS_FIX, index_of, readings, tile, utc, well_formed, zones_around
 from spokeflow.plans.ingest_sql import RAW_REPORTS, RECORD, STAGE_DOCUMENTS
 
 NEWEST_MESSAGE = "position_time DESC, update_time DESC, msg_partition DESC, msg_offset DESC"
@@ -27,6 +27,13 @@ SELECT * FROM (SELECT *, 'archive' AS origin FROM archived UNION ALL BY NAME SEL
 QUALIFY row_number() OVER (PARTITION BY bike_num ORDER BY date_position DESC, last_update DESC, origin) = 1
 """
 
+LIVE_ZONES_SQL = f"""
+WITH standing AS (SELECT *, coord_x AS lon, coord_y AS lat FROM ({CURRENT_POSITIONS_SQL}) WHERE {HAS_FIX}),
+{zones_around("standing", "bike_num, bike_in_station, battery")}
+SELECT zone_id, count(*) AS bikes, count(*) FILTER (bike_in_station = 1) AS docked, avg(battery) AS mean_battery
+FROM around GROUP BY zone_id
+"""
+
 REPORT_VERSIONS_SQL = f"""
 WITH {STAGE_DOCUMENTS}
 SELECT bike_num, position_time AS date_position, {index_of("position_time")} AS index_name,

@@ -17,8 +17,8 @@ _SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# A large fleet's streaming state does not fit on the executors' heaps.
-_CLUSTER_DEFAULTS = {
+# A large fleet's streaming state does not fit on the executors' heaps, and keyed state needs RocksDB anywhere.
+ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -37,7 +37,7 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config(map=_STARTUP_SETTINGS | (settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     given = spark.sparkContext.getConf()
-    for key, value in (_SQL_DEFAULTS if is_local(spark) else _SQL_DEFAULTS | _CLUSTER_DEFAULTS).items():
+    for key, value in (_SQL_DEFAULTS if is_local(spark) else _SQL_DEFAULTS | ROCKSDB_STATE).items():
         if not given.contains(key):
             spark.conf.set(key, value)
     return spark

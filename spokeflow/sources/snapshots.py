@@ -37,7 +37,7 @@ class SnapshotTable:
     As a streaming sink, it combines every `fan_in` batches of a partition into one folder, every
     `fan_in` of those into one, and so on. A day of one-second batches ends as a few dozen folders.
     With a number of `tiers`, it stops there and leaves the larger rewrites, which would stall a batch,
-    to a maintenance job.
+    to a maintenance job. Likewise, it never combines a folder of more than `combined_bytes`.
 
     What this object wrote and later superseded is deleted after `grace_seconds`, which gives
     running readers time to finish. It never deletes files of other runs. The manifest records when
@@ -54,17 +54,20 @@ class SnapshotTable:
         partition: str | None = None,
         grace_seconds: float = 3600,
         tiers: int | None = None,
+        combined_bytes: int | None = None,
     ):
         self.spark = spark
         self.schema = as_schema(schema)
         self.partition = partition
         self.grace_seconds = grace_seconds
         self.tiers = tiers
+        self.combined_bytes = combined_bytes
         root = Location(spark, path)
         self._data, self._manifests = root / "data", root / "manifests"
         self._own_folders: set[str] = set()
         self._own_manifests: deque[Location] = deque()
         self._superseded: deque[tuple[float, str]] = deque()
+        self._too_large: set[str] = set()
 
     def exists(self) -> bool:
         return bool(self._manifests.names())
@@ -180,12 +183,19 @@ class SnapshotTable:
     def _combine_small_folders(self) -> None:
         for tier in islice(count(), self.tiers):
             peers = [folder for folder in self.folders() if folder.startswith(f"load=tier{tier}-")]
+            peers = list(filter(self._is_combinable, peers)) if len(peers) >= self.fan_in else []
             depths = Counter(map(self.partition_of, peers))
             crowded = [folder for folder in peers if depths[self.partition_of(folder)] >= self.fan_in]
             if not crowded:
                 return
             self.commit(self.stage(self.scan(crowded), f"tier{tier + 1}"), crowded)
 
+    def _is_combinable(self, folder: str) -> bool:
+        if self.combined_bytes is not None and folder not in self._too_large:
+            if (self._data / folder).size() > self.combined_bytes:
+                self._too_large.add(folder)
+        return folder.startswith("load=tier") and folder not in self._too_large
+
     def _tidy_up(self, manifest: Location, removed: set[str]) -> None:
         self._own_manifests.append(manifest)
         if len(self._own_manifests) > _MANIFESTS_KEPT:
@@ -214,8 +224,9 @@ class KeyedTable(SnapshotTable):
         merge: Callable[[DataFrame], DataFrame],
         partition: str | None = None,
         grace_seconds: float = 3600,
+        combined_bytes: int | None = None,
     ):
-        super().__init__(spark, path, schema, partition, grace_seconds)
+        super().__init__(spark, path, schema, partition, grace_seconds, combined_bytes=combined_bytes)
         self.merge = merge
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
@@ -225,3 +236,9 @@ class KeyedTable(SnapshotTable):
 
     def stage(self, rows: DataFrame, label: str = "bulk") -> list[str]:
         return super().stage(self.merge(rows), label)
+
+    def compact(self) -> None:
+        """Merge the folders that no micro-batch combines any more. The job that writes the table may go on."""
+        large = [folder for folder in self.folders() if not self._is_combinable(folder)]
+        if len(large) > 1:
+            self.commit(self.stage(self.scan(large)), large)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokeflow import schemas
 from spokeflow.functions.times import HOUR, local_micros
+from spokeflow.operators.combining import thinned
 from spokeflow.sources.sinks import Sink
 from spokeflow.sources.topics import Topic
 from spokeflow.streaming.runner import Route, Run, start_routes
@@ -25,22 +26,17 @@ def start_dedup_job(raw: Topic, records: Sink, set_aside: Sink, run: Run) -> Str
     updated = local_micros("update_time")
     overdue = F.abs(updated - F.unix_micros("msg_ts")) > MAX_CLOCK_GAP
     reports = reject_where(decode_typed_reports(run.follow(raw)), overdue=overdue)
-    # A message that is set aside is a group of its own, so one decoding serves both outputs.
-    message = F.struct(*schemas.column_names(schemas.QUARANTINED_MESSAGE))
-    sightings = as_records(reports).select(
-        F.when(accepted(), F.timestamp_micros(updated)).otherwise(F.col("msg_ts")).alias("event_time"),
-        F.when(rejected(), message).alias("message"),
-        *RECORD_COLUMNS,
-        F.current_timestamp().alias("seen"),
-    )
-    # dropDuplicates would shuffle every copy to one task, whereas an aggregate first merges them.
-    # All rows of a micro-batch have the same current time, which tells new records from known ones.
+    # Only a message that is set aside keeps its identity, which makes it unlike all others. So one decoding
+    # serves both outputs.
+    message = [F.when(rejected(), F.col(name)).alias(name) for name in schemas.column_names(schemas.QUARANTINED_MESSAGE)]
+    event_time = F.when(accepted(), F.timestamp_micros(updated)).otherwise(F.col("msg_ts"))
+    # The state compares bytes, and adding zero turns -0.0 into 0.0.
+    typed = as_records(reports).withColumns({axis: F.col(axis) + 0.0 for axis in ("coord_x", "coord_y")})
+    identity = ["event_time", "msg_partition", "msg_offset", *RECORD_COLUMNS]
     first_sightings = (
-        sightings.withWatermark("event_time", run.watermark_delay(2 * MAX_CLOCK_GAP))
-        .groupBy("event_time", "message", *RECORD_COLUMNS)
-        .agg((F.min("seen") == F.max("seen")).alias("is_new"))
-        .where("is_new")
-        .select("message.*", *RECORD_COLUMNS)
+        thinned(typed.select(event_time.alias("event_time"), *message, *RECORD_COLUMNS), identity)
+        .withWatermark("event_time", run.watermark_delay(2 * MAX_CLOCK_GAP))
+        .dropDuplicates(identity)
     )
     routes = [Route("emitted", records, accepted()), Route("set_aside", set_aside, rejected())]
-    return start_routes("dedup", first_sightings, routes, run, "update")
+    return start_routes("dedup", first_sightings, routes, run)

@@ -1,19 +1,72 @@
-"""Live rides, battery alerts and zone crossings, found with the batch jobs' sequence operators."""
+"""Live rides, battery alerts and zone crossings: jobs that follow each bike's readings as they settle.
+
+The aggregate ahead of them leaves a bike one reading per second at most, however much its tracker sends.
+"""
 
 from __future__ import annotations
 
+import math
+from abc import abstractmethod
+from collections.abc import Iterable
+from operator import itemgetter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from spokeflow.functions.geo import has_fix
-from spokeflow.functions.times import local_time
+from spokeflow.functions.geo import EARTH_RADIUS_M, has_fix
+from spokeflow.functions.times import SECOND, local_time
 from spokeflow.operators.polygons import ZoneIndex
-from spokeflow.operators.sequences import Runs, with_neighbours
-from spokeflow.streaming.runner import Run
-from spokeflow.streaming.settling import BikeFollower
-from spokeflow.telemetry.tracks import MAX_STEP, NEWEST_VERSION, day_chunk, moving_runs, plausible_battery
+from spokeflow.operators.workers import send_with_tasks
+from spokeflow.sources.sinks import no_rows
+from spokeflow.streaming.keyed import Fold, Step, fold_by_key, fold_to_end, saved_states
+from spokeflow.streaming.runner import Route, Run, start_routes
+from spokeflow.streaming.settling import SettlingJob
+from spokeflow.telemetry.tracks import MAX_SPEED_M_S, MAX_STEP, MIN_SPEED_M_S, NEWEST_VERSION, plausible_battery
+
+send_with_tasks(__name__)
+
+_BY_TIME = itemgetter("t")
+
+
+class BikeFollower(SettlingJob):
+    """Folds each bike's settled readings, which are all later than those of earlier batches."""
+
+    fold: Fold
+
+    # Spark numbers a job's stateful operators from its end.
+    groups_operator = 1
+
+    @abstractmethod
+    def usable(self, reports: DataFrame) -> DataFrame:
+        """The reports that count, reduced to `event_time`, `bike_num`, the version and the values."""
+
+    @abstractmethod
+    def readings(self, newest: DataFrame) -> DataFrame:
+        """What the fold needs of the newest version of each `bike_num` and `t`."""
+
+    @abstractmethod
+    def present(self, emitted: DataFrame) -> DataFrame:
+        """Add the columns of `output_schema` to what the fold emits."""
+
+    def start(self, reports: DataFrame) -> StreamingQuery:
+        emitted = self.present(fold_by_key(self.settled(reports), ["bike_num"], self.fold))
+        return start_routes(self.name, emitted, [Route("emitted", self.output)], self.run, keyed_state=True)
+
+    def group(self, reports: DataFrame) -> DataFrame:
+        usable = self.usable(reports.where("bike_num IS NOT NULL"))
+        keys = ["event_time", "bike_num"]
+        values = [name for name in usable.columns if name not in (*keys, *NEWEST_VERSION)]
+        return usable.groupBy(*keys).agg(F.max(F.struct(*NEWEST_VERSION, *values)).alias("newest"))
 
-_POINT = "struct<t: bigint, lon: double, lat: double>"
+    def flatten(self, groups: DataFrame) -> DataFrame:
+        return self.readings(groups.select("bike_num", F.unix_micros("event_time").alias("t"), "newest.*"))
+
+    def conclude(self, groups: DataFrame) -> DataFrame:
+        states = no_rows(self.spark, f"bike_num string, {self.fold.state_schema}")
+        if self.run.has_begun(self.spark):
+            states = saved_states(self.spark, self.run.checkpoint)
+        return self.present(fold_to_end(states, groups, "bike_num", self.fold))
 
 
 class _TrackFollower(BikeFollower):
@@ -23,33 +76,72 @@ class _TrackFollower(BikeFollower):
         return located.select("event_time", "bike_num", *NEWEST_VERSION, *position)
 
 
+class _OpenRun(Fold):
+    """The run of moving steps that ends at a bike's last point. It is a ride from its second point on."""
+
+    state_schema = "start bigint, t bigint, points bigint, distance_m double, lon double, lat double"
+    output_schema = "start bigint, t bigint, points bigint, distance_m double"
+    has_timers = True
+
+    def advance(self, run: dict | None, points: Iterable[dict]) -> Step:
+        rides = []
+        for point in sorted(points, key=_BY_TIME):
+            if run and (metres := _ridden_m(run, point)):
+                run = run | point | {"points": run["points"] + 1, "distance_m": run["distance_m"] + metres}
+                continue
+            if run and run["points"] > 1:
+                rides.append(run)
+            run = point | {"start": point["t"], "points": 1, "distance_m": 0.0}
+        return run, rides
+
+    def due(self, run: dict) -> int | None:
+        return math.ceil((run["t"] + MAX_STEP) / 1000) if run["points"] > 1 else None
+
+    def expire(self, run: dict) -> Step:
+        return None, [run]
+
+
+def _ridden_m(a: dict, b: dict) -> float:
+    """The length of a step if it is a moving one, as `tracks.is_moving` has it, and else 0."""
+    across, up = (math.sin(math.radians(b[axis] - a[axis]) / 2) for axis in ("lon", "lat"))
+    haversine = up**2 + math.cos(math.radians(a["lat"])) * math.cos(math.radians(b["lat"])) * across**2
+    metres, duration = 2 * EARTH_RADIUS_M * math.asin(math.sqrt(min(haversine, 1))), b["t"] - a["t"]
+    return metres if duration <= MAX_STEP and MIN_SPEED_M_S <= metres / (duration / SECOND) <= MAX_SPEED_M_S else 0.0
+
+
 class RideDetection(_TrackFollower):
-    """Writes a ride once no later report can extend it, and carries only those that still can be."""
+    """Writes a ride once no later report can extend it."""
 
     name = "ride detection"
     output_schema = (
         "bike_num string, start_ts timestamp_ntz, end_ts timestamp_ntz, points bigint, distance_m double"
     )
-    carried_schema = f"bike_num string, first {_POINT}, last {_POINT}, points bigint, distance_m double"
-
-    def advance(self, carried: DataFrame, readings: DataFrame, closing: bool = False) -> DataFrame:
-        runs = moving_runs()
-        is_ride = F.col("points") > 1
-        earlier = carried.withColumns({"chunk": F.lit(-(2**62)), "at_end": F.lit(True)})
-        new = runs.pieces(readings, day_chunk()).where(F.col("at_end") | is_ride)
-        joined = runs.join(earlier.unionByName(new, allowMissingColumns=True))
-        may_go_on = F.lit(False)
-        if not closing:
-            settled_until = readings.agg(F.max("t")).first()[0]
-            may_go_on = F.col("following").isNull() & (F.col("last.t") >= settled_until - MAX_STEP)
-        return joined.withColumns(
-            {
-                "start_ts": local_time("first.t"),
-                "end_ts": local_time("last.t"),
-                "keep": may_go_on,
-                "emit": is_ride & ~may_go_on,
-            }
-        )
+    fold = _OpenRun()
+
+    def readings(self, newest: DataFrame) -> DataFrame:
+        return newest.select("bike_num", "t", "lon", "lat")
+
+    def present(self, emitted: DataFrame) -> DataFrame:
+        return emitted.withColumns({"start_ts": local_time("start"), "end_ts": local_time("t")})
+
+
+class _OpenAlert(Fold):
+    """The reading that raised a bike's alert. A bike without one has no state."""
+
+    state_schema = "t bigint, report_id bigint, battery int"
+    output_schema = f"{state_schema}, cleared bigint"
+
+    def advance(self, earlier: dict | None, readings: Iterable[dict]) -> Step:
+        alert, emitted = earlier, []
+        for reading in sorted(readings, key=_BY_TIME):
+            if alert is None and reading["low"]:
+                alert = reading
+            elif alert and not reading["low"]:
+                emitted.append(alert | {"cleared": reading["t"]})
+                alert = None
+        if alert and alert is not earlier:
+            emitted.append(alert)
+        return alert, emitted
 
 
 class LowBatteryAlerts(BikeFollower):
@@ -62,29 +154,20 @@ class LowBatteryAlerts(BikeFollower):
     output_schema = (
         "bike_num string, raised_ts timestamp_ntz, report_id bigint, battery int, cleared_ts timestamp_ntz"
     )
-    carried_schema = "bike_num string, t bigint, report_id bigint, battery int"
+    fold = _OpenAlert()
     raise_at = 15
     clear_at = 30
 
     def usable(self, reports: DataFrame) -> DataFrame:
         return reports.where(plausible_battery()).select("event_time", "bike_num", *NEWEST_VERSION, "battery")
 
-    def advance(self, carried: DataFrame, readings: DataFrame, closing: bool = False) -> DataFrame:
+    def readings(self, newest: DataFrame) -> DataFrame:
         low = F.col("battery") <= self.raise_at
-        decisive = readings.where(low | (F.col("battery") >= self.clear_at)).select(*carried.columns)
-        states = carried.withColumn("is_new", F.lit(False)).unionByName(
-            decisive.withColumn("is_new", F.lit(True))
-        )
-        runs = Runs("bike_num", "t", ["report_id", "battery", "is_new", "low"], lambda a, b: a.low == b.low)
-        alerts = runs.find(states.withColumn("low", low), day_chunk(), F.col("first.low"))
-        return alerts.select(
-            "bike_num",
-            "first.*",
-            local_time("first.t").alias("raised_ts"),
-            local_time("following").alias("cleared_ts"),
-            F.col("following").isNull().alias("keep"),
-            (F.col("first.is_new") | F.col("following").isNotNull()).alias("emit"),
-        )
+        decisive = newest.where(low | (F.col("battery") >= self.clear_at))
+        return decisive.select("bike_num", "t", "report_id", "battery", low.alias("low"))
+
+    def present(self, emitted: DataFrame) -> DataFrame:
+        return emitted.withColumns({"raised_ts": local_time("t"), "cleared_ts": local_time("cleared")})
 
     def alerts(self) -> DataFrame:
         """Each alert in its latest state."""
@@ -92,6 +175,22 @@ class LowBatteryAlerts(BikeFollower):
         return raised.agg(F.max("cleared_ts").alias("cleared_ts"))
 
 
+class _ZonesAround(Fold):
+    """The watched zones around a bike's last point."""
+
+    state_schema = "zone_ids array<bigint>"
+    output_schema = "zone_id bigint, t bigint, report_id bigint, crossing string"
+
+    def advance(self, state: dict | None, points: Iterable[dict]) -> Step:
+        events = []
+        for point in sorted(points, key=_BY_TIME):
+            now = point["zone_ids"]
+            for zone_id in {*now} ^ {*state["zone_ids"]} if state else ():
+                events.append(point | {"zone_id": zone_id, "crossing": "enter" if zone_id in now else "exit"})
+            state = {"zone_ids": now}
+        return state, events
+
+
 class GeofenceEvents(_TrackFollower):
     """Writes an event whenever two consecutive points of a bike differ in a watched zone."""
 
@@ -99,27 +198,15 @@ class GeofenceEvents(_TrackFollower):
     output_schema = (
         "bike_num string, zone_id bigint, date_position timestamp_ntz, report_id bigint, crossing string"
     )
-    carried_schema = "bike_num string, t bigint, report_id bigint, zone_ids array<bigint>"
+    fold = _ZonesAround()
     watched_kinds = ("service_area", "no_parking")
 
     def __init__(self, spark: SparkSession, output: str, run: Run, zones: DataFrame):
         super().__init__(spark, output, run)
         self.zones = ZoneIndex(zones.where(F.col("zone_kind").isin(*self.watched_kinds)))
 
-    def advance(self, carried: DataFrame, readings: DataFrame, closing: bool = False) -> DataFrame:
-        points = carried.unionByName(self.zones.locate(readings).select(*carried.columns))
-        now, before = F.col("zone_ids"), F.col("before.zone_ids")
-        changed = F.concat(F.array_except(now, before), F.array_except(before, now))
-        matters = (now != before) | F.col("after").isNull()
-        return (
-            with_neighbours(points, ["bike_num"], "t", day_chunk(), ["zone_ids"], matters, before=-1, after=1)
-            .select("*", F.posexplode_outer(changed).alias("position", "zone_id"))
-            .withColumns(
-                {
-                    "date_position": local_time("t"),
-                    "crossing": F.when(F.array_contains(now, F.col("zone_id")), "enter").otherwise("exit"),
-                    "emit": F.col("zone_id").isNotNull(),
-                    "keep": F.col("after").isNull() & (F.coalesce("position", F.lit(0)) == 0),
-                }
-            )
-        )
+    def readings(self, newest: DataFrame) -> DataFrame:
+        return self.zones.locate(newest).select("bike_num", "t", "report_id", "zone_ids")
+
+    def present(self, emitted: DataFrame) -> DataFrame:
+        return emitted.withColumn("date_position", local_time("t"))

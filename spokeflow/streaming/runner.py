@@ -16,6 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from spokeflow.functions.times import SECOND
+from spokeflow.session import ROCKSDB_STATE
+from spokeflow.sources.files import Location
 from spokeflow.sources.sinks import Batch, BatchLog, Sink
 from spokeflow.sources.topics import Topic
 
@@ -46,6 +48,10 @@ class Run:
     def follow(self, topic: Topic) -> DataFrame:
         return topic.stream(self.checkpoint, self.from_latest)
 
+    def has_begun(self, spark: SparkSession) -> bool:
+        """Whether the checkpoint holds a finished batch."""
+        return bool((Location(spark, self.checkpoint) / "commits").names())
+
     def watermark_delay(self, micros: int = 0) -> str:
         return f"{micros // SECOND + self.disorder_seconds} seconds"
 
@@ -68,11 +74,12 @@ class Route:
 
 
 def start_routes(
-    job: str, stream: DataFrame, routes: Sequence[Route], run: Run, output_mode: str = "append"
+    job: str, stream: DataFrame, routes: Sequence[Route], run: Run, keyed_state: bool = False
 ) -> StreamingQuery:
     """Start a job that feeds all routes, in their order, from one reading of the stream.
 
     If it stops between two routes, Spark redoes the batch, and each sink skips what it already has.
+    A stream with `keyed_state` gets the state store that this needs.
     """
     for route in routes:
         if isinstance(route.sink, BatchLog):
@@ -100,27 +107,28 @@ def start_routes(
     writer = (
         stream.writeStream.queryName(f"{job} at {run.checkpoint}")
         .option("checkpointLocation", run.checkpoint)
-        .outputMode(output_mode)
         .trigger(**trigger)
         .foreachBatch(deliver)
     )
-    with _shuffle_partitions(stream.sparkSession, run.state_partitions):
+    partitions = {"spark.sql.shuffle.partitions": str(run.state_partitions)} if run.state_partitions else {}
+    with _settings(stream.sparkSession, partitions | (ROCKSDB_STATE if keyed_state else {})):
         query = writer.start()
     query_id.set_result(query.id)
     return query
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """A query copies the session's settings as it starts, and has no option of its own for this one."""
-    setting = "spark.sql.shuffle.partitions"
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """A query copies the session's settings as it starts, and has no options of its own for these."""
     with _STARTING:
-        usual = spark.conf.get(setting)
-        spark.conf.set(setting, partitions or usual)
+        usual = {key: spark.conf.get(key) for key in settings}
         try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
             yield
         finally:
-            spark.conf.set(setting, usual)
+            for key, value in usual.items():
+                spark.conf.set(key, value)
 
 
 def await_jobs(*queries: StreamingQuery, poll_seconds: int = 5) -> Counter:

@@ -9,7 +9,6 @@ tracker's reports before the shuffle and spreads them over the cluster by time.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +17,8 @@ from pyspark.sql.types import StructType
 
 from spokeflow import schemas
 from spokeflow.functions.times import HOUR, local_micros
-from spokeflow.operators.ranking import last_rows
-from spokeflow.sources.files import Location
-from spokeflow.sources.sinks import Batch, BatchLog, no_rows
-from spokeflow.sources.snapshots import KeyedTable
-from spokeflow.streaming.runner import Route, Run, start_routes
-from spokeflow.telemetry.tracks import NEWEST_VERSION
+from spokeflow.sources.sinks import BatchLog, no_rows
+from spokeflow.streaming.runner import Run
 
 MAX_DELAY = 2 * HOUR
 
@@ -40,6 +35,7 @@ class SettlingJob(ABC):
 
     name: str
     output_schema: str
+    groups_operator = 0
 
     def __init__(self, spark: SparkSession, output: str, run: Run):
         self.spark = spark
@@ -52,20 +48,20 @@ class SettlingJob(ABC):
 
     @abstractmethod
     def flatten(self, groups: DataFrame) -> DataFrame:
-        """Unpack the groups, whether settled or not, for `write` and `conclude`."""
+        """Unpack the groups, whether settled or not."""
 
     @abstractmethod
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        """Turn the groups that have just settled into output."""
+    def start(self, reports: DataFrame) -> StreamingQuery:
+        """Start turning the `settled` groups into output."""
 
     @abstractmethod
     def conclude(self, groups: DataFrame) -> DataFrame:
         """The output that is still to come if the unsettled `groups` are the last."""
 
-    def start(self, reports: DataFrame) -> StreamingQuery:
+    def settled(self, reports: DataFrame) -> DataFrame:
+        """The stream of the groups, unpacked, each once it has settled."""
         counted = reports.observe("lateness", F.count_if(~is_on_time()).alias("not_on_time"))
-        settled = self.flatten(self._groups(counted))
-        return start_routes(self.name, settled, [Route("settled", self)], self.run)
+        return self.flatten(self._groups(counted))
 
     def results(self) -> DataFrame:
         """What a stopped job has written, plus what it would if the stream ended here.
@@ -83,82 +79,11 @@ class SettlingJob(ABC):
 
     def _unsettled(self) -> DataFrame:
         nothing = self._groups(no_rows(self.spark, schemas.ARCHIVED_REPORT))
-        if not (Location(self.spark, self.run.checkpoint) / "commits").names():
+        if not self.run.has_begun(self.spark):
             return nothing
-        state = self.spark.read.format("statestore").load(self.run.checkpoint)
+        state = self.spark.read.format("statestore").load(self.run.checkpoint, operatorId=self.groups_operator)
         # The state's own field names repeat, so its fields are named by position.
         fields, keys = nothing.schema.fields, len(state.schema["key"].dataType)
         halves = {"key": StructType(fields[:keys]), "value": StructType(fields[keys:])}
         named = state.select(*[F.col(half).cast(shape.simpleString()) for half, shape in halves.items()])
         return named.select("key.*", "value.*")
-
-
-class Carrying:
-    """A sink for logic that carries at most one row per bike from each micro-batch to the next.
-
-    `advance` is given the carried rows and the batch, as whole DataFrames, and flags the rows to
-    `emit` and those to `keep`. The carried rows move on last, so a redone batch starts from the
-    same ones. They are part of a job's state, and so live with its checkpoint. A batch writes only
-    those that it has changed, and a null for each that it has dropped.
-    """
-
-    def __init__(self, advance: Callable[[DataFrame, DataFrame], DataFrame], output: BatchLog, run: Run, schema: str):
-        def newest(changes: DataFrame) -> DataFrame:
-            return last_rows(changes, ["bike_num"], ["batch"], ["row", "batch"])
-
-        self._advance, self._output = advance, output
-        changes = f"bike_num string, row struct<{schema}>, batch bigint"
-        self.changes = KeyedTable(output.spark, f"{run.checkpoint}/carried", changes, newest, grace_seconds=600)
-
-    def carried(self) -> DataFrame:
-        return self.changes.read().where("row IS NOT NULL").select("row.*")
-
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        if self.changes.holds(batch):
-            return
-        carried = self.carried()
-        progress = self._advance(carried, rows).persist()
-        try:
-            self._output.write(progress.where("emit"), batch)
-            old, new = (
-                side.select("bike_num", F.struct(*carried.columns).alias(name))
-                for side, name in ((carried, "old"), (progress.where("keep"), "row"))
-            )
-            both = old.unionByName(new, allowMissingColumns=True).groupBy("bike_num")
-            changed = both.agg(F.max("old").alias("old"), F.max("row").alias("row")).where("NOT old <=> row")
-            self.changes.write(changed.withColumn("batch", F.lit(batch.number).cast("bigint")), batch)
-        finally:
-            progress.unpersist()
-
-
-class BikeFollower(SettlingJob):
-    """A job that follows each bike's readings in time order, as they settle."""
-
-    carried_schema: str
-
-    def __init__(self, spark: SparkSession, output: str, run: Run):
-        super().__init__(spark, output, run)
-        self._carrying = Carrying(self.advance, self.output, run, self.carried_schema)
-
-    @abstractmethod
-    def usable(self, reports: DataFrame) -> DataFrame:
-        """The reports that count, reduced to `event_time`, `bike_num`, the version and the values."""
-
-    @abstractmethod
-    def advance(self, carried: DataFrame, readings: DataFrame, closing: bool = False) -> DataFrame:
-        """As for `Carrying`. All readings are later than the carried rows; none follows if `closing`."""
-
-    def group(self, reports: DataFrame) -> DataFrame:
-        usable = self.usable(reports.where("bike_num IS NOT NULL"))
-        keys = ["event_time", "bike_num"]
-        values = [name for name in usable.columns if name not in (*keys, *NEWEST_VERSION)]
-        return usable.groupBy(*keys).agg(F.max(F.struct(*NEWEST_VERSION, *values)).alias("newest"))
-
-    def flatten(self, groups: DataFrame) -> DataFrame:
-        return groups.select("bike_num", F.unix_micros("event_time").alias("t"), "newest.*")
-
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        self._carrying.write(rows, batch)
-
-    def conclude(self, groups: DataFrame) -> DataFrame:
-        return self.advance(self._carrying.carried(), groups, closing=True).where("emit")

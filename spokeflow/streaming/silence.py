@@ -2,64 +2,81 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokeflow.functions.columns import floor_div
+from spokeflow.functions.columns import clamp, floor_div
 from spokeflow.functions.times import HOUR
+from spokeflow.operators.combining import thinned
+from spokeflow.operators.workers import send_with_tasks
 from spokeflow.sources.sinks import BatchLog
+from spokeflow.streaming.keyed import Fold, Step, fold_by_key
 from spokeflow.streaming.runner import Route, Run, start_routes
-from spokeflow.streaming.settling import Carrying
+
+send_with_tasks(__name__)
 
 SILENCE_ALERT = "bike_num string, last_heard timestamp, alert_ts timestamp, heard_again timestamp"
 
+_LAST_TICK = 2**63 // 1000
+
+
+class _LastHeard(Fold):
+    state_schema = "last bigint, alerted boolean"
+    output_schema = "last bigint, next bigint"
+    has_timers = True
+
+    def __init__(self, max_silence: int):
+        self.max_silence = max_silence
+
+    def advance(self, state: dict | None, signs: Iterable[dict]) -> Step:
+        silences = []
+        for heard in sorted(sign["heard"] for sign in signs):
+            if state and heard - state["last"] > self.max_silence:
+                silences.append(state | {"next": heard})
+            if state is None or heard > state["last"]:
+                state = {"last": heard, "alerted": False}
+        return state, silences
+
+    def due(self, state: dict) -> int | None:
+        return None if state["alerted"] else state["last"] + self.max_silence + 1
+
+    def expire(self, state: dict) -> Step:
+        return state | {"alerted": True}, [state]
+
 
 class SilentBikeAlerts:
     """Writes a row as soon as a bike has been silent too long, and another when it is heard again.
 
-    Any report is a sign of life, and the clock is the latest arrival so far. One row per bike is
-    carried between batches, and one for the reports that name no bike. So a report that is read out
-    of order sets back neither its bike nor the clock.
+    Any report is a sign of life, and the clock is the latest arrival so far, also of reports that name no bike.
+    A report that is read out of order sets back neither its bike nor the clock. Each bike has a timer, so a batch
+    touches only the bikes that it hears and those that fall silent.
     """
 
     def __init__(self, spark: SparkSession, output: str, run: Run, max_silence: int = 12 * HOUR):
         self.output = BatchLog(spark, output, SILENCE_ALERT)
         self.run = run
         self.max_silence = max_silence
-        self._carrying = Carrying(self._advance, self.output, run, "bike_num string, last bigint, alerted boolean")
 
     def start(self, reports: DataFrame) -> StreamingQuery:
-        signs = reports.select("bike_num", F.unix_micros("received_ts").alias("heard"))
-        return start_routes("silent bikes", signs, [Route(None, self._carrying)], self.run)
+        heard = F.unix_micros("received_ts")
+        # Watermarks and timers tick in milliseconds. On this clock, a tick stands for a microsecond.
+        clock = F.timestamp_millis(clamp(heard, 0, _LAST_TICK))
+        timed = reports.withColumn("clock", clock).withWatermark("clock", "0 seconds")
+        signs = timed.select("bike_num", heard.alias("heard"), floor_div(heard, self.max_silence).alias("span"))
+        # No silence fits inside a span of the allowed length, so a span's two ends are enough.
+        ends = thinned(signs, ["bike_num", "span"], ["heard"], both_ends=True).drop("span").dropna()
+        alerts = fold_by_key(ends, ["bike_num"], _LastHeard(self.max_silence)).select(
+            "bike_num",
+            F.timestamp_micros("last").alias("last_heard"),
+            F.timestamp_micros(F.col("last") + self.max_silence).alias("alert_ts"),
+            F.timestamp_micros("next").alias("heard_again"),
+        )
+        return start_routes("silent bikes", alerts, [Route("emitted", self.output)], self.run, keyed_state=True)
 
     def alerts(self) -> DataFrame:
         """Each alert in its latest state."""
         raised = self.output.read().groupBy("bike_num", "last_heard", "alert_ts")
         return raised.agg(F.max("heard_again").alias("heard_again"))
-
-    def _advance(self, carried: DataFrame, signs: DataFrame) -> DataFrame:
-        clock = signs.select("heard").union(carried.select("last")).agg(F.max("heard")).first()[0]
-        # No silence fits inside a span of the allowed length, so a span's two ends are enough.
-        spans = (
-            signs.groupBy("bike_num", floor_div("heard", self.max_silence))
-            .agg(F.min("heard").alias("first"), F.max("heard").alias("last"))
-            .select("bike_num", "first", "last", F.lit(False).alias("alerted"))
-        )
-        in_order = Window.partitionBy("bike_num").orderBy(F.col("first").asc_nulls_first())
-        is_last = F.col("next").isNull()
-        silent = F.coalesce("next", F.lit(clock)) - F.col("last") > self.max_silence
-        return (
-            carried.unionByName(spans, allowMissingColumns=True)
-            .withColumns({"next": F.lead("first").over(in_order), "last": F.max("last").over(in_order)})
-            .withColumns(
-                {
-                    "last_heard": F.timestamp_micros("last"),
-                    "alert_ts": F.timestamp_micros(F.col("last") + self.max_silence),
-                    "heard_again": F.timestamp_micros("next"),
-                    "emit": F.col("bike_num").isNotNull() & silent & ~(is_last & F.col("alerted")),
-                    "keep": is_last,
-                }
-            )
-            .withColumn("alerted", silent)
-        )

@@ -1,36 +1,21 @@
-"""Jobs that keep one row per bike or per report, whatever the order in which messages arrive."""
+"""Index one document per report, whatever the order in which its versions arrive."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokeflow import schemas
 from spokeflow.indices.daily import INDEX_PREFIX, index_name
-from spokeflow.maps.tiles import TILE_TOTALS, tile_changes, tile_totals
-from spokeflow.operators.ranking import last_rows
-from spokeflow.sources.sinks import Batch, Sink
+from spokeflow.sources.sinks import Sink
 from spokeflow.sources.snapshots import KeyedTable
 from spokeflow.sources.topics import Topic
-from spokeflow.sources.workspace import BROADCAST_ROW_LIMIT
 from spokeflow.streaming.ingest import start_decoded
-from spokeflow.streaming.runner import Route, Run, start_routes
-from spokeflow.telemetry.decode import (
-    accepted,
-    check_times,
-    decode_documents,
-    decode_typed_reports,
-    reject_where,
-)
+from spokeflow.streaming.runner import Route, Run
+from spokeflow.telemetry.decode import accepted, check_times, decode_documents, reject_where
 from spokeflow.telemetry.reshape import as_records
 
-CURRENT_POSITION = f"{schemas.TYPED_RECORD}, origin string, msg_partition int, msg_offset bigint"
-
 DOCUMENT_POSITION = (
     "bike_num string, msg_partition int, msg_offset bigint, lat double, lon double, battery int, "
     "address string, date_position timestamp_ntz, last_update timestamp_ntz"
@@ -38,112 +23,22 @@ DOCUMENT_POSITION = (
 
 REPORT_VERSION = f"{DOCUMENT_POSITION}, versions bigint, index_name string"
 
-_ARRIVAL = ("msg_partition", "msg_offset")
-
-
-def _newest_per_bike(rows: DataFrame, schema: str, *tie_breaks: str) -> DataFrame:
-    columns = [name for name in schemas.column_names(schema) if name != "bike_num"]
-    return last_rows(rows, ["bike_num"], ["date_position", "last_update", *tie_breaks, *_ARRIVAL], columns)
-
-
-def open_current_positions(spark: SparkSession, path: str) -> KeyedTable:
-    """Each bike's newest typed record. With equal times, the archive's goes before the stream's."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        ranked = rows.withColumn("archived", F.col("origin") == "archive")
-        return _newest_per_bike(ranked, CURRENT_POSITION, "archived")
-
-    return KeyedTable(spark, path, CURRENT_POSITION, merge)
-
-
-def load_archive(positions: KeyedTable, reports: DataFrame) -> None:
-    """Seed the positions from the report archive. Loading it again changes nothing."""
-    origin = {"origin": F.lit("archive"), "msg_partition": F.lit(0), "msg_offset": F.col("report_id")}
-    staged = positions.stage(reports.where("bike_num IS NOT NULL").withColumns(origin))
-    positions.commit(staged, marks={"archive": staged})
-
-
-class LiveLayer(KeyedTable):
-    """The tiles in which bikes stand now, at every zoom, stored as changes that add up."""
-
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        mean_battery = (F.col("charge") / F.col("bikes")).alias("mean_battery")
-        return super().read(partitions).select("z", "x", "y", "bikes", "docked", mean_battery)
-
+ARRIVAL = ("msg_partition", "msg_offset")
 
-def open_live_layer(spark: SparkSession, path: str) -> LiveLayer:
-    return LiveLayer(spark, path, TILE_TOTALS, tile_totals)
 
-
-@dataclass(frozen=True)
-class _MappedPositions:
-    """Upserts positions, after it has written to the layer what that changes for the batch's bikes.
-
-    The layer notes which change of the positions it is up to. If they are at another, because they were
-    seeded or ran without it, the layer is drawn anew.
-    """
-
-    positions: KeyedTable
-    layer: LiveLayer
-
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        if not self.layer.holds(batch):
-            rows, before = rows.select(*self.positions.schema.names), self.positions.scan(self.positions.folders())
-            expected = {"positions": self.positions.marks() | {batch.writer: batch.number}}
-            if self.layer.mark("positions") == self.positions.marks():
-                bikes = rows.select("bike_num").distinct()
-                bikes = F.broadcast(bikes) if rows.count() <= BROADCAST_ROW_LIMIT else bikes
-                before = self.positions.merge(before.join(bikes, "bike_num", "left_semi"))
-                self.layer.write(tile_changes(self.positions.merge(before.unionByName(rows)), before), batch, expected)
-            else:
-                everything = tile_changes(self.positions.merge(before.unionByName(rows)), rows.limit(0))
-                self.layer.replace(everything, batch, expected)
-        self.positions.write(rows, batch)
-
-
-def start_position_job(
-    raw: Topic, positions: KeyedTable, quarantine: Sink, run: Run, layer: LiveLayer | None = None
-) -> StreamingQuery:
-    """Upsert raw reports into the current positions, and keep the map `layer` in step with them."""
-
-    def stream_records(reports: DataFrame) -> DataFrame:
-        return as_records(reports).withColumn("origin", F.lit("stream"))
-
-    routes = [Route("upserted", _MappedPositions(positions, layer) if layer else positions, accepted(), stream_records)]
-    return start_decoded("positions", decode_typed_reports(run.follow(raw)), quarantine, routes, run)
-
-
-def _identified_documents(messages: DataFrame) -> DataFrame:
+def identified_documents(messages: DataFrame) -> DataFrame:
     """Stage documents, rejected unless they name a bike and have well-formed times."""
     documents = reject_where(decode_documents(messages), bikeNum=F.col("bike_num").isNull())
     return as_records(check_times(documents)).select("*", "location.*")
 
 
-def open_document_positions(spark: SparkSession, path: str) -> KeyedTable:
-    """Each bike's newest stage document, as a sink for the changes of the job below."""
-    return KeyedTable(spark, path, DOCUMENT_POSITION, partial(_newest_per_bike, schema=DOCUMENT_POSITION))
-
-
-def start_document_position_job(stage: Topic, changes: Sink, run: Run) -> StreamingQuery:
-    """Follow the stage topic, and emit a bike's position whenever a newer one arrives.
-
-    The state is one row per bike. There is no watermark: no report is too late, and no bike expires.
-    """
-    located = _identified_documents(run.follow(stage)).where(accepted()).dropna(subset=["lat", "lon"])
-    # All rows of a micro-batch have the same current time, which tells whose newest report is new.
-    stamped = located.withColumn("seen", F.current_timestamp())
-    newest = _newest_per_bike(stamped, f"{DOCUMENT_POSITION}, seen timestamp")
-    changed = newest.where(F.col("seen") == F.current_timestamp()).drop("seen")
-    return start_routes("latest positions", changed, [Route("emitted", changes)], run, "update")
-
-
 def open_report_index(spark: SparkSession, path: str) -> KeyedTable:
     """Daily indices with one document per bike and position time, and its number of `versions`."""
     keys = ["date_position", "bike_num", "index_name"]
     values = [name for name in schemas.column_names(DOCUMENT_POSITION) if name not in keys]
 
     def merge(rows: DataFrame) -> DataFrame:
-        winner = F.max_by(F.struct(*values), F.struct("last_update", *_ARRIVAL))
+        winner = F.max_by(F.struct(*values), F.struct("last_update", *ARRIVAL))
         merged = rows.groupBy(*keys).agg(winner.alias("winner"), F.sum("versions").alias("versions"))
         return merged.select(*keys, "winner.*", "versions")
 
@@ -160,4 +55,4 @@ def start_report_indexer(
         return documents.withColumns({"index_name": name, "versions": F.lit(1)})
 
     routes = [Route("upserted", index, accepted(), versions)]
-    return start_decoded("report indexer", _identified_documents(run.follow(stage)), quarantine, routes, run)
+    return start_decoded("report indexer", identified_documents(run.follow(stage)), quarantine, routes, run)

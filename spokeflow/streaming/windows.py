@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from spokeflow.functions.geo import has_fix, tile
 from spokeflow.functions.times import local_time
-from spokeflow.sources.sinks import Batch
+from spokeflow.streaming.runner import Route, start_routes
 from spokeflow.streaming.settling import SettlingJob
 from spokeflow.telemetry.tracks import LOW_BATTERY, plausible_battery
 
@@ -20,8 +21,9 @@ class _WindowJob(SettlingJob):
     def flatten(self, groups: DataFrame) -> DataFrame:
         return groups.withColumn("window_start", local_time(F.unix_micros("window.start"))).drop("window")
 
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        self.output.write(self.conclude(rows), batch)
+    def start(self, reports: DataFrame) -> StreamingQuery:
+        routes = [Route("settled", self.output, shape=self.conclude)]
+        return start_routes(self.name, self.settled(reports), routes, self.run)
 
 
 class TileWindows(_WindowJob):

@@ -22,6 +22,7 @@ STATEMENTS = {
     ingest.batch_backlog_plan: ingest_sql.BATCH_WAITS_SQL,
     ingest.raw_schema_drift: ingest_sql.KEY_TYPES_SQL,
     storage.raw_to_live_map_job: storage_sql.LIVE_LAYER_SQL,
+    storage.raw_to_live_zones_job: storage_sql.LIVE_ZONES_SQL,
     storage.current_positions_upsert: storage_sql.CURRENT_POSITIONS_SQL,
     storage.index_upsert_by_report: storage_sql.REPORT_VERSIONS_SQL,
     storage.replay_backfill_index: storage_sql.BACKFILL_COUNTS_SQL,
