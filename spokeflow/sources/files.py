@@ -28,8 +28,12 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def status(self):
+        """Hadoop's description of this file or folder."""
+        return self._fs.getFileStatus(self._path)
+
     def is_file(self) -> bool:
-        return self.exists() and self._fs.getFileStatus(self._path).isFile()
+        return self.exists() and self.status().isFile()
 
     def size(self) -> int:
         """The bytes of a file, or of all files under a folder."""
@@ -44,6 +48,11 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def files(self) -> list[Location]:
+        """The files that `names` leads to, at any depth."""
+        entries = [self / name for name in self.names()]
+        return [file for entry in entries for file in ([entry] if entry.status().isFile() else entry.files())]
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -71,7 +80,7 @@ class Location:
 
     def modified(self) -> int:
         """Milliseconds since the epoch."""
-        return self._fs.getFileStatus(self._path).getModificationTime()
+        return self.status().getModificationTime()
 
     def set_modified(self, millis: int) -> None:
         self._fs.setTimes(self._path, millis, -1)

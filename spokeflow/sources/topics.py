@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass, field
 from itertools import chain
 
@@ -10,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow import schemas
+from spokeflow.sources.commit_log import CommitLog
 from spokeflow.sources.files import Location
-from spokeflow.sources.sinks import Batch, BatchLog
+from spokeflow.sources.sinks import Batch, as_schema
 
 KAFKA_SCHEME = "kafka://"
 ARRIVAL_HEADER = "arrival-micros"
@@ -20,6 +22,9 @@ ARRIVAL_HEADER = "arrival-micros"
 _BATCH_BYTES = 32 * 2**20
 _BATCH_MESSAGES = 1_000_000
 
+# File systems limit the entries of a folder.
+_SEGMENT_BATCHES = 10_000
+
 
 def file_stream_options(spark: SparkSession, options: dict[str, str]) -> dict[str, str]:
     """`options` for a file stream that looks into subfolders and limits its batches."""
@@ -27,11 +32,18 @@ def file_stream_options(spark: SparkSession, options: dict[str, str]) -> dict[st
     return {"recursiveFileLookup": "true"} | ({} if "maxFilesPerTrigger" in options else limit) | options
 
 
-class FolderTopic(BatchLog):
+class FolderTopic:
     """A topic kept as Parquet files. Published messages keep the position of their source.
 
-    `options` go to Spark's file stream. `tasks` spreads what is read over that many tasks, at the
-    cost of a shuffle: for a topic whose files are too few to keep the cluster busy decoding.
+    Publishing enters a batch's files in the folder's `CommitLog`. So a follower lists no folders at a trigger, and
+    nobody sees part of a batch. From then on, only what is published belongs to the topic. A folder that other
+    programs fill has no log, and is listed.
+
+    `options` go to Spark's file stream. For a publisher, `retentionSeconds` among them lets old messages expire
+    as they do on a broker, read or not, which bounds the log. Their files are not deleted.
+
+    `tasks` spreads what is read over that many tasks, at the cost of a shuffle: for a topic whose files are too few
+    to keep the cluster busy decoding.
     """
 
     def __init__(
@@ -42,13 +54,46 @@ class FolderTopic(BatchLog):
         schema: str = schemas.MESSAGE,
         tasks: int | None = None,
     ):
-        super().__init__(spark, path, schema)
+        self.spark = spark
+        self.folder = Location(spark, path)
+        self.schema = as_schema(schema)
         self.options = options or {}
         self.tasks = tasks
+        self._log: CommitLog | None = None
+        self._published: dict[str, int] = {}
+
+    def prepare(self) -> None:
+        """Let followers subscribe before the first batch is published."""
+        if self._log is None:
+            retention = self.options.get("retentionSeconds")
+            self._log = CommitLog(self.spark, self.folder, None if retention is None else int(retention))
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        """Publish a batch, unless an earlier attempt has. The files of one that failed are in no reader's sight."""
+        self.prepare()
+        # Only the first batch after a start or a failure can be one that is redone, so only then is the log read.
+        follows_on = self._published.pop(batch.writer, batch.number) < batch.number
+        if follows_on or not self.holds(batch):
+            draft = self.folder / f"_drafts/{uuid.uuid4().hex}"
+            rows.select(*self.schema.names).write.parquet(draft.path)
+            segment = self.folder / f"segment={batch.number // _SEGMENT_BATCHES}"
+            segment.create()
+            files = {name: segment / f"{_batch_name(batch)}-{name}" for name in draft.names()}
+            for name, file in files.items():
+                (draft / name).move_to(file)
+            self._log.append(list(files.values()))
+            draft.delete()
+        self._published[batch.writer] = batch.number
+
+    def holds(self, batch: Batch) -> bool:
+        return bool(self._scan(pathGlobFilter=f"{_batch_name(batch)}-*").inputFiles())
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
-        return self._spread(reader.parquet(self.folder.path))
+        return self._spread(self._scan())
+
+    def _scan(self, **options: str) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).options(recursiveFileLookup=True, **options)
+        return reader.parquet(self.folder.path)
 
     def stream(self, checkpoint: str, from_latest: bool = False) -> DataFrame:
         """Follow the topic; with `from_latest`, skip what it held at the job's very first start."""
@@ -78,6 +123,10 @@ class FolderTopic(BatchLog):
         return json.loads(saved.read_text())
 
 
+def _batch_name(batch: Batch) -> str:
+    return f"{batch.writer}-{batch.number:012d}"
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on Kafka brokers. It needs Spark's Kafka connector, and delivers at least once."""

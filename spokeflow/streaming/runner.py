@@ -19,7 +19,7 @@ from spokeflow.functions.times import SECOND
 from spokeflow.session import ROCKSDB_STATE
 from spokeflow.sources.files import Location
 from spokeflow.sources.sinks import Batch, BatchLog, Sink
-from spokeflow.sources.topics import Topic
+from spokeflow.sources.topics import FolderTopic, Topic
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +82,7 @@ def start_routes(
     A stream with `keyed_state` gets the state store that this needs.
     """
     for route in routes:
-        if isinstance(route.sink, BatchLog):
+        if isinstance(route.sink, BatchLog | FolderTopic):
             route.sink.prepare()
     tallies = [F.count("*"), *[F.count_if(route.condition) for route in routes]]
     # The id comes from the checkpoint, and the first batch may begin before `start` has returned it.
@@ -121,14 +121,17 @@ def start_routes(
 def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, and has no options of its own for these."""
     with _STARTING:
-        usual = {key: spark.conf.get(key) for key in settings}
+        usual = {key: spark.conf.get(key, None) for key in settings}
         try:
             for key, value in settings.items():
                 spark.conf.set(key, value)
             yield
         finally:
             for key, value in usual.items():
-                spark.conf.set(key, value)
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def await_jobs(*queries: StreamingQuery, poll_seconds: int = 5) -> Counter:
