@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow import schemas
-from spokeflow.functions.times import utc_day
-from spokeflow.indices.daily import INDEX_PREFIX, index_documents, index_name
+from spokeflow.functions.times import DAY, epoch_micros
+from spokeflow.indices.daily import INDEX_PREFIX, index_documents
 from spokeflow.sources.snapshots import SnapshotTable
 from spokeflow.sources.topics import Topic
-from spokeflow.telemetry.decode import accepted, decode_reports, rejected, without_accepted_payloads
+from spokeflow.telemetry.decode import decode_reports, rejected
 from spokeflow.telemetry.reshape import as_documents
 
 
@@ -20,20 +22,22 @@ def open_daily_quarantine(spark: SparkSession, path: str) -> SnapshotTable:
 
 
 def backfill(
-    raw: Topic, index: SnapshotTable, quarantine: SnapshotTable, prefix: str = INDEX_PREFIX
+    raw: Topic,
+    index: SnapshotTable,
+    quarantine: SnapshotTable,
+    prefix: str = INDEX_PREFIX,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
     """Replace every day on which the topic has a message, and no other. Returns counts per day.
 
-    Days are swapped whole, so the job can be run again after a failure or a success.
+    The topic is read and decoded once, and nothing is cached or shuffled: each task writes its documents and its
+    rejected messages side by side. Days are swapped whole, so the job can be run again after a failure or a
+    success. `first_day` and `last_day` narrow it down, such as to spare a day of which the topic has lost a part.
     """
-    reports = without_accepted_payloads(decode_reports(raw.read())).persist()
-    try:
-        documents = index.stage(index_documents(as_documents(reports.where(accepted())), prefix))
-        rejects = quarantine.stage(
-            reports.where(rejected()).withColumn("index_name", index_name(utc_day("msg_ts"), prefix))
-        )
-    finally:
-        reports.unpersist()
+    reports = as_documents(decode_reports(_arrived_between(raw.read(), first_day, last_day)))
+    message = F.when(rejected(), F.struct(*schemas.column_names(schemas.QUARANTINED_MESSAGE))).alias("message")
+    documents, rejects = index.stage_apart(index_documents(reports, prefix, message), "message", quarantine)
     days = {index.partition_of(folder) for folder in documents + rejects}
     quarantine.commit(rejects, quarantine.folders(days))
     index.commit(documents, index.folders(days))
@@ -47,3 +51,12 @@ def backfill(
         F.count_distinct("bike_num").alias("bikes"),
         F.coalesce(F.sum("battery"), F.lit(0)).alias("battery_sum"),
     )
+
+
+def _arrived_between(messages: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
+    """Plain comparisons, so that a topic in files skips those of other days."""
+    if first_day:
+        messages = messages.where(F.col("msg_ts") >= F.timestamp_micros(F.lit(epoch_micros(first_day))))
+    if last_day:
+        messages = messages.where(F.col("msg_ts") < F.timestamp_micros(F.lit(epoch_micros(last_day) + DAY)))
+    return messages

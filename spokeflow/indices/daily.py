@@ -33,8 +33,8 @@ def open_direct_index(spark: SparkSession, path: str) -> SnapshotTable:
     return SnapshotTable(spark, path, DIRECT_RECORD, "index_name")
 
 
-def index_documents(documents: DataFrame, prefix: str = INDEX_PREFIX) -> DataFrame:
-    """Decoded messages as stored documents.
+def index_documents(documents: DataFrame, prefix: str = INDEX_PREFIX, *extra: Column) -> DataFrame:
+    """Decoded messages as stored documents, with any `extra` columns.
 
     The id and the ingest time come from the message and not from the indexer's clock, so a replay
     files every document under the same day again.
@@ -45,6 +45,7 @@ def index_documents(documents: DataFrame, prefix: str = INDEX_PREFIX) -> DataFra
         F.col("msg_ts").alias("ingest_ts"),
         *DOCUMENT_COLUMNS,
         F.lit(1).cast("bigint").alias("copies"),
+        *extra,
     )
 
 

@@ -114,9 +114,30 @@ class SnapshotTable:
     def stage(self, rows: DataFrame, label: str = "bulk") -> list[str]:
         """Write rows where no reader looks yet, and return their folders for `commit`."""
         load = f"load={label}-{uuid.uuid4().hex}"
-        target = self._data / load
-        rows.select(*self.schema.names).write.parquet(target.path, partitionBy=self.partition)
-        folders = [f"{load}/{name}" for name in target.names()] if self.partition else [load]
+        rows.select(*self.schema.names).write.parquet((self._data / load).path, partitionBy=self.partition)
+        return self._staged(load)
+
+    def stage_apart(self, rows: DataFrame, aside: str, other: SnapshotTable) -> tuple[list[str], list[str]]:
+        """`stage` for two tables from one pass over `rows`. Where the struct `aside` is set, it goes to `other`.
+
+        Only those rows are written a second time, since the other table may be on another file system.
+        """
+        load, partitions = f"load=bulk-{uuid.uuid4().hex}", [self.partition] if self.partition else []
+        draft, both = self._data / f"_{load}", rows.select(*self.schema.names, aside)
+        side = F.when(F.col(aside).isNull(), "own").otherwise("other")
+        both.withColumn("side", side).write.parquet(draft.path, partitionBy=["side", *partitions])
+        own, others = [], []
+        if (folder := draft / "side=own").exists():
+            folder.move_to(self._data / load)
+            own = self._staged(load)
+        if (folder := draft / "side=other").exists():
+            set_aside = self.spark.read.schema(both.schema).parquet(folder.path)
+            others = other.stage(set_aside.select(f"{aside}.*", *partitions))
+        draft.delete()
+        return own, others
+
+    def _staged(self, load: str) -> list[str]:
+        folders = [f"{load}/{name}" for name in (self._data / load).names()] if self.partition else [load]
         self._own_folders.update(folders)
         return folders
 

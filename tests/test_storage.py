@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import date, datetime
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -105,6 +106,19 @@ def test_a_keyed_table_merges_and_skips_redone_batches(spark, tmp_path):
     assert column(totals.scan(totals.folders()), "n") == [11, 44]
 
 
+def test_a_batch_never_rewrites_a_large_folder_and_compaction_takes_only_those(spark, tmp_path):
+    totals = KeyedTable(spark, str(tmp_path), SCHEMA, lambda rows: rows.distinct(), combined_bytes=10_000)
+    large = spark.range(5000).select(F.sha1(F.col("id").cast("string")).alias("part"), F.col("id").alias("n"))
+    for number in range(2):
+        totals.write(large, Batch("job", number))
+    untouched = totals.folders()
+    for number in range(2, 7):
+        totals.write(large.where("n < 3"), Batch("job", number))
+    assert totals.folders()[:2] == untouched and len(small := totals.folders()[2:]) == 2
+    totals.compact()
+    assert totals.folders()[:-1] == small and totals.read().count() == 5000
+
+
 def test_compaction_leaves_an_index_that_changed_meanwhile(index, monkeypatch):
     busy, stage = index.partitions()[-1], index.stage
     before = index.read([busy]).count()
@@ -172,6 +186,33 @@ def test_backfill_replaces_the_covered_days_and_no_others(spark, index, tmp_path
     assert (index.read(covered).count(), index.folders(others)) == (2, untouched)
 
 
+def test_backfill_of_a_range_of_days_ends_at_midnight_utc(spark, tmp_path):
+    raw, rejects = FolderTopic(spark, f"{tmp_path}/raw"), open_daily_quarantine(spark, f"{tmp_path}/rejects")
+    times = [datetime(2024, 2, day, *clock) for day in (17, 18, 19) for clock in ((), (23, 59, 59, 999_999))]
+    for number, time in enumerate(times):
+        raw.write(messages(spark, [payload()], number, time), Batch("feed", number))
+    index, day = open_index(spark, f"{tmp_path}/index"), date(2024, 2, 18)
+    assert column(backfill(raw, index, rejects, first_day=day, last_day=day), "documents") == [2]
+    assert index.partitions() == ["bike-data-2024.02.18"]
+
+
+def test_backfill_reads_the_topic_once_without_a_cache_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    index, rejects = open_index(spark, f"{tmp_path}/index"), open_daily_quarantine(spark, f"{tmp_path}/rejects")
+    sent, reads = messages(spark, [payload(), "oops", payload()]), spark.sparkContext.accumulator(0)
+    counted = sent.mapInArrow(lambda batches: (reads.add(len(batch)) or batch for batch in batches), sent.schema)
+    raw = SimpleNamespace(read=lambda: counted)
+    for method in ("persist", "cache", "checkpoint"):
+        monkeypatch.setattr(type(sent), method, fail)
+    with monkeypatch.context() as patch:
+        patch.setattr(index, "commit", fail)
+        with pytest.raises(OSError, match="lost the cluster"):
+            backfill(raw, index, rejects)
+    assert reads.value == 3 and index.read().isEmpty()
+    assert [(day.documents, day.rejected) for day in backfill(raw, index, rejects).collect()] == [(2, 1)]
+    assert reads.value == 6
+    assert rejects.read().select("msg_value", "reject_reason").collect() == [("oops", "malformed_json")]
+
+
 def test_late_reports_split_and_join_stored_runs(spark, tmp_path):
     history, day = DockHistory(spark, str(tmp_path)), 86_400
 
