@@ -186,6 +186,14 @@ def field_denylist(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_keys(_raw_messages(spark, data_dir))
 
 
+def raw_to_lean_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Republish the raw stream without unwanted keys. Returns each message's keys, and how many are still unwanted."""
+    trial = Trial(spark, data_dir, "deny-list")
+    lean = trial.topic("lean")
+    await_jobs(ingest.start_denylist_job(trial.source("raw_messages"), lean, trial.quarantine, trial.run))
+    return without_keys(lean.read()).drop("document").withColumnRenamed("removed", "unwanted_left")
+
+
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's keys and their JSON types day by day, and when each first appeared."""
     return audits.schema_drift(_raw_messages(spark, data_dir))

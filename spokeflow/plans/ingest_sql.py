@@ -1,6 +1,7 @@
 """What the queries of `ingest` return, in DuckDB's SQL."""
 
 from spokeflow.plans.common_sql import MICROSECONDS, TIMES, index_of, utc, well_formed
+from spokeflow.telemetry.denylist import UNWANTED_KEYS
 
 _NUMERIC = "('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"
 
@@ -268,3 +269,11 @@ SELECT batch_limit, msg_partition, arrival_day, count(*) AS messages, count(*) F
        avg(wait_s) AS mean_wait_s, max(wait_s) AS max_wait_s
 FROM placed GROUP BY 1, 2, 3
 """
+
+LEAN_KEYS_SQL = f"""
+SELECT msg_partition, msg_offset,
+       coalesce(array_to_string(list_sort(list_distinct(
+           list_filter(json_keys(doc), lambda key: key NOT IN {UNWANTED_KEYS}))), ','), '') AS kept_keys,
+       0 AS unwanted_left
+FROM {_objects("raw_messages")} WHERE doc IS NOT NULL
+"""

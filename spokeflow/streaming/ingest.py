@@ -6,6 +6,7 @@ is either passed on or quarantined with its payload and the reason.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -29,6 +30,7 @@ from spokeflow.telemetry.decode import (
     rejected,
     without_accepted_payloads,
 )
+from spokeflow.telemetry.denylist import UNWANTED_KEYS, with_lean_documents
 from spokeflow.telemetry.repair import decode_leniently
 from spokeflow.telemetry.reshape import RECORD_COLUMNS, archived_reports, as_records, record_messages, stage_messages
 
@@ -103,6 +105,16 @@ def start_record_job(raw: Topic, records: Sink, quarantine: Sink, run: Run) -> S
     return start_decoded("records", decode_typed_reports(run.follow(raw)), quarantine, routes, run)
 
 
+def start_denylist_job(
+    source: Topic, lean: Sink, quarantine: Sink, run: Run, keys: Iterable[str] = UNWANTED_KEYS
+) -> StreamingQuery:
+    """Republish each JSON object, valid report or not, without `keys`. Its key, place and arrival time stay."""
+    payload = F.coalesce("document", "msg_value")
+    cut = with_lean_documents(run.follow(source), keys).withColumn("msg_value", payload).drop("document", "removed")
+    routes = [Route("rejected", quarantine, rejected()), Route("published", lean, accepted())]
+    return start_routes("deny-list", cut, routes, run)
+
+
 def start_archive_job(raw: Topic, archive: Sink, quarantine: Sink, run: Run) -> StreamingQuery:
     """Append the typed records to the archive, from which rides and fleet reports are computed."""
     routes = [_archive_route(archive, repaired=False)]

@@ -1,93 +1,101 @@
-"""Remove unwanted keys from documents of any schema."""
+"""Remove unwanted keys from documents of any schema, in one pass that never leaves the JVM.
+
+Payloads are first checked to be JSON, and then spliced as text, so all that stays is kept exactly as it was sent.
+"""
 
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.payloads import VARIANT
 from spokeflow.operators.parsing import with_json_members
-from spokeflow.operators.workers import send_with_tasks
+from spokeflow.telemetry.decode import MALFORMED, accepted
 
 # Keys of the feed that no consumer needs, spelled as the feed spells them.
 UNWANTED_KEYS = ("Speed", "qrcode", "Batery", "rangeEstimated")
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_COLON = re.compile(r"\s*:\s*")
-_COMMA = re.compile(r"\s*,")
 
+# JSON allows this character only as an escape, so it can mark a place in the text.
+_MARK = "\x01"
+_UP_TO_BRACKET = rf'(?:[^"\[\]{{}}]++|{_STRING})*+[\[\]{{}}]?'
 
-def without_keys(messages: DataFrame, keys: Iterable[str] = UNWANTED_KEYS) -> DataFrame:
-    """For each payload that is a JSON object: the `document` less `keys`, at any depth.
 
-    `kept_keys` lists the remaining top-level keys, and `removed` counts the members cut out. The text is
-    spliced, so all that stays is kept exactly as it was sent.
+def with_lean_documents(messages: DataFrame, keys: Iterable[str] = UNWANTED_KEYS) -> DataFrame:
+    """Add the `document`, a payload less `keys` at any depth, and the number of members `removed`.
 
-    In valid JSON, a quoted word between `{` or `,` and a colon can only be a key, so regular expressions cut
-    out such members at any depth. Only a payload in which an unwanted value is itself nested, or a key may hide
-    behind escapes, goes through Python.
+    Members inside a removed value do not count. A payload that is not exactly one JSON object gets a
+    `reject_reason` and no document. Keys match exactly, however they are escaped. This works on streams as well.
     """
-    unwanted = frozenset(keys)
-    key = rf'\s*+"(?:{"|".join(map(re.escape, sorted(unwanted))) or "(?!)"})"\s*+:\s*+'
-    # Letters and digits can only be escaped by their code; any other character in a key has more ways.
-    escape = r"\\u00[3-7]" if re.fullmatch(r"\w*", "".join(unwanted), re.ASCII) else r"\\"
-    is_hard = F.col("msg_value").rlike(rf"{escape}|[{{,]{key}[\[{{]")
-    easy, hard = (
-        with_json_members(messages.where(chosen), {"any_key": VARIANT}).where("body IS NOT NULL")
-        for chosen in (~is_hard, is_hard)
-    )
+    spellings = "|".join(["".join(map(_spellings, name)) for name in sorted(set(keys))] or ["(?!)"])
+    key = rf'\s*+"(?:{spellings})"\s*+:\s*+'
+    nested_key = key + r"(?=[\[{])"
+
+    checked = with_json_members(messages, {"any_key": VARIANT})
+    checked = checked.withColumn("reject_reason", F.when(F.col("body").isNull(), MALFORMED))
+    is_nested = accepted() & F.col("msg_value").rlike("[{,]" + nested_key)
+    marked = F.regexp_replace("msg_value", _up_to_value("{,", nested_key), f"$0{_MARK}")
+    pieces = F.when(is_nested, F.regexp_extract_all(marked, F.lit(_UP_TO_BRACKET), 0))
+    flat = F.when(accepted(), F.coalesce(_marked_values_as_zero(F.col("_pieces")), "msg_value"))
+
     scalar = rf"(?:{_STRING}|[^\s,}}]++)"
-    later_cut = F.regexp_replace("msg_value", f",{key}{scalar}", "")
-    document = F.regexp_replace(later_cut, rf"\{{{key}{scalar}\s*+,?", "{").alias("document")
-    removed = F.regexp_count("msg_value", F.lit(f"[{{,]{key}")).alias("removed")
-    place = ["msg_partition", "msg_offset"]
-    spliced = hard.select(*place, _nested_cutter(unwanted)("msg_value").alias("cut")).select(*place, "cut.*")
-    kept_keys = F.array_join(F.sort_array(F.array_distinct(F.json_object_keys("document"))), ",")
+    later_cut = F.regexp_replace("_flat", _up_to_value(",", key) + scalar, "$1")
+    document = F.regexp_replace(later_cut, _up_to_value("{", key) + scalar + r"\s*+,?", "$1{")
     return (
-        easy.select(*place, document, removed)
-        .unionByName(spliced)
-        .select(*place, "document", kept_keys.alias("kept_keys"), "removed")
+        checked.withColumn("_pieces", pieces)
+        .withColumn("_flat", flat)
+        .withColumns({"document": document, "removed": F.regexp_count("_flat", F.lit(_up_to_value("{,", key)))})
+        .drop("body", "_pieces", "_flat")
     )
 
 
-def _nested_cutter(unwanted: frozenset[str]) -> Callable[[str], Column]:
-    send_with_tasks(__name__)
-    next_suspect = _suspect_pattern(unwanted)
-
-    @F.arrow_udf("document string, removed int")
-    def cut(texts: pa.Array) -> pa.Array:
-        decoder = json.JSONDecoder(parse_int=str)
-        results = [_cut_members(text, unwanted, next_suspect, decoder) for text in texts.to_pylist()]
-        return pa.array(results, pa.struct([("document", pa.string()), ("removed", pa.int32())]))
-
-    return cut
-
-
-def _suspect_pattern(unwanted: frozenset[str]) -> re.Pattern:
-    """Skips whole strings up to the next one that is an unwanted word, or hides behind escapes."""
-    words = "|".join(re.escape(key) for key in sorted(unwanted))
-    return re.compile(rf'(?:[^"]++|"(?!(?:{words})")[^"\\]*+")*+({_STRING})')
-
-
-def _cut_members(
-    text: str, unwanted: frozenset[str], next_suspect: re.Pattern, decoder: json.JSONDecoder
-) -> tuple[str, int]:
-    kept, copied, position, removed = "", 0, 0, 0
-    while suspect := next_suspect.match(text, position):
-        start, position = suspect.span(1)
-        colon = _COLON.match(text, position)
-        if not colon or decoder.raw_decode(text, start)[0] not in unwanted:
-            continue
-        kept += text[copied:start]
-        position = decoder.raw_decode(text, colon.end())[1]
-        if comma := _COMMA.match(text, position):
-            position = comma.end()
-        else:
-            kept = kept.rstrip().removesuffix(",")
-        copied, removed = position, removed + 1
-    return kept + text[copied:], removed
+def without_keys(messages: DataFrame, keys: Iterable[str] = UNWANTED_KEYS) -> DataFrame:
+    """For each payload that is a JSON object: its place, `document`, top-level `kept_keys` and `removed`."""
+    lean = with_lean_documents(messages, keys).where(accepted())
+    return lean.select("msg_partition", "msg_offset", "document", top_keys("document").alias("kept_keys"), "removed")
+
+
+def top_keys(document: str) -> Column:
+    """An object's distinct keys in code point order, joined by commas."""
+    return F.array_join(F.sort_array(F.array_distinct(F.json_object_keys(document))), ",")
+
+
+def _up_to_value(before_key: str, key: str) -> str:
+    """A pattern that goes on from its last match, over whole strings, to a key after one of these characters."""
+    return rf'\G((?:[^"{before_key}]++|{_STRING}|[{before_key}](?!{key}))*+)[{before_key}]{key}'
+
+
+def _spellings(character: str) -> str:
+    """A pattern for all ways in which a JSON string can hold a character."""
+    units = character.encode("utf-16-be").hex(" ", 2).split()
+    ways = {json.dumps(character, ensure_ascii=False)[1:-1], *(["\\/"] if character == "/" else [])}
+    literal = ["".join(rf"\x{{{ord(part):x}}}" for part in way) for way in sorted(ways)]
+    return "(?:" + "|".join([*literal, "".join(rf"\\u(?i:{unit})" for unit in units)]) + ")"
+
+
+def _marked_values_as_zero(pieces: Column) -> Column:
+    """Join pieces that each end in a bracket, with 0 in place of every marked object or array.
+
+    No pattern can find the end of a value of any depth, so this counts the brackets.
+    """
+
+    def walked(at: Column, depth: Column, done: Column, kept: Column) -> Column:
+        return F.struct(at.alias("at"), depth.alias("depth"), done.alias("done"), kept.alias("kept"))
+
+    def kept_up_to(walk: Column, last: Column) -> Column:
+        return F.concat(walk.kept, F.array_join(F.slice(pieces, walk.done + 1, last - walk.done), ""))
+
+    def step(walk: Column, piece: Column) -> Column:
+        at, deeper = walk.at + 1, F.when(F.right(piece, F.lit(1)).isin("[", "{"), 1).otherwise(-1)
+        return (
+            F.when(walk.depth > 0, walked(at, walk.depth + deeper, at, walk.kept))
+            .when(piece.contains(_MARK), walked(at, F.lit(1), at, kept_up_to(walk, at)))
+            .otherwise(walked(at, walk.depth, walk.done, walk.kept))
+        )
+
+    start = walked(F.lit(0), F.lit(0), F.lit(0), F.lit(""))
+    return F.regexp_replace(F.aggregate(pieces, start, step, lambda walk: kept_up_to(walk, walk.at)), f"{_MARK}.", "0")

@@ -252,6 +252,23 @@ def test_denylist_keeps_the_rest_of_the_text_as_it_was_sent(spark):
     assert [tuple(row) for row in found.collect()] == list(cases.values())
 
 
+def test_denylist_on_deep_values_and_long_payloads(spark):
+    deep = '{"Speed":1,"a":{"qrcode":' + "[" * 400 + '"]"' + "]" * 400 + ',"b":2}}'
+    long = json.dumps({"text": 'x,"Speed":{' * 20_000, "list": [{"Speed": [{}], "n": [n]} for n in range(2000)]})
+    assert_keys_removed(messages(spark, [deep, long]))
+
+
+def test_denylist_takes_any_keys_however_they_are_escaped(spark):
+    unwanted = [":", ",", "", "a/b", 'q"\n', "é😀", ".*"]
+    kept = {"a,": ":{", "b": [",", ":"], "x": "é😀"}
+    sent = dict.fromkeys(unwanted, [1]) | kept
+    texts = [json.dumps(sent, ensure_ascii=plain, separators=",:") for plain in (True, False)]
+    texts.append(texts[0].replace("/", "\\/").replace("00e9", "00E9"))
+    found = without_keys(messages(spark, texts), unwanted).collect()
+    assert [(json.loads(row.document), row.removed) for row in found] == [(kept, len(unwanted))] * 3
+    assert sorted(row.document for row in without_keys(messages(spark, texts), []).collect()) == sorted(texts)
+
+
 def test_a_number_in_a_text_field_is_spelled_by_its_value(spark):
     spellings = {"42": "42", "42.0": "42.0", "1.50": "1.5", "1e3": "1000.0", "-0.25": "-0.25"}
     sent = [payload(DeviceName="?").replace('"?"', number) for number in spellings]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -11,52 +11,20 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from spokeflow.indices.daily import open_direct_index, open_index
-from spokeflow.plans.trial import Trial
-from spokeflow.sources.sinks import Batch, ConnectorSink, Sink
+from spokeflow.sources.sinks import ConnectorSink
 from spokeflow.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
 from spokeflow.streaming import ingest, upserts
 from spokeflow.streaming.dumps import DumpLoader
+from spokeflow.streaming.positions import start_document_position_job
 from spokeflow.streaming.runner import await_jobs
 from spokeflow.telemetry import audits
 from spokeflow.telemetry.reshape import read_stage_messages
-from tests.builders import START, column, messages, payload, records
+from tests.builders import column, messages, payload, records
+from tests.feeds import CrashOnce, Feed, crash_then_resume
 
 GOOD, BAD_TIME = payload(), payload(datePosition="soon")
 
 
-class Feed(Trial):
-    """A raw topic that a test appends to, and folders for the job under test."""
-
-    def __init__(self, spark):
-        super().__init__(spark, "", "test")
-        self.raw, self.stage = self.topic("raw"), self.topic("stage")
-        self.sent = 0
-
-    def send(self, *payloads: str | None, at: datetime = START) -> None:
-        self.raw.write(messages(self.spark, list(payloads), self.sent, at).coalesce(1), Batch("feed", self.sent))
-        self.sent += len(payloads)
-
-
-@dataclass
-class CrashOnce:
-    """Fails the job once, just after its sink has taken a batch."""
-
-    sink: Sink
-    crashed: bool = False
-
-    def write(self, rows, batch):
-        self.sink.write(rows, batch)
-        if not self.crashed:
-            self.crashed = True
-            raise OSError("lost the cluster")
-
-
-def crash_then_resume(start) -> None:
-    with pytest.raises(StreamingQueryException, match="lost the cluster"):
-        await_jobs(start())
-    await_jobs(start())
-
-
 @pytest.fixture
 def feed(spark):
     return Feed(spark)
@@ -162,6 +130,14 @@ def test_preview_does_not_depend_on_how_the_stream_is_cut(feed):
     assert {row["batch_size"] for row in shown} == {18}
 
 
+def test_the_denylist_job_republishes_any_object_once_and_sets_the_rest_aside(feed):
+    feed.send('{"a":{"secret":[1]},"Speed":2}', '["secret"]')
+    lean = CrashOnce(feed.stage)
+    crash_then_resume(lambda: ingest.start_denylist_job(feed.raw, lean, feed.quarantine, feed.run, ["secret"]))
+    assert column(feed.stage.read(), "msg_value") == ['{"a":{},"Speed":2}']
+    assert column(feed.quarantine.read(), "msg_value") == ['["secret"]']
+
+
 def test_redrive_recovers_nothing_twice(feed):
     archive = ingest.open_archive(feed.spark, feed.path("archive"))
     hopeless = ingest.open_quarantine(feed.spark, feed.path("hopeless"))
@@ -185,34 +161,6 @@ def test_dump_loader_loads_no_file_twice(feed, tmp_path):
     assert [name[-6:] for name in column(loader.bad_lines.read(), "file_name")] == ["a.json", "b.json"]
 
 
-def test_live_map_follows_the_newest_report_and_clears_old_tiles(feed):
-    positions = upserts.open_current_positions(feed.spark, feed.path("positions"))
-    layer = upserts.open_live_layer(feed.spark, feed.path("layer"))
-    for minute, lon in ((30, 10), (40, -100), (35, 50)):
-        feed.send(payload(datePosition=f"2024-01-15T10:{minute}:00", geometry={"coordinates": [lon, 40]}))
-        await_jobs(upserts.start_position_job(feed.raw, positions, feed.quarantine, feed.run, layer))
-    assert column(positions.read(), "coord_x") == [-100]
-    assert column(layer.read(), "z") == list(range(21))
-    assert records(layer.read().where("z = 1").select("x", "y", "bikes")) == [dict(x=0, y=0, bikes=1)]
-
-
-def test_live_map_writes_only_the_tiles_that_a_batch_changes(feed):
-    positions = upserts.open_current_positions(feed.spark, feed.path("positions"))
-    layer = upserts.open_live_layer(feed.spark, feed.path("layer"))
-
-    def deliver(bikes: range, minute: int, battery: int, drawn=layer):
-        common = dict(datePosition=f"2024-01-15T10:{minute}:00", porcBattery=battery)
-        feed.send(*[payload(DeviceName=str(n), geometry={"coordinates": [n, 40]}, **common) for n in bikes])
-        await_jobs(upserts.start_position_job(feed.raw, positions, feed.quarantine, feed.run, drawn))
-        return records(layer.read().where("z = 0").select("bikes", "mean_battery"))
-
-    deliver(range(100), 30, 50)
-    assert deliver(range(1), 31, 100) == [dict(bikes=100, mean_battery=50.5)]
-    assert layer.scan(layer.folders()[-1:]).count() == 21
-    deliver(range(100, 110), 32, 0, drawn=None)
-    assert deliver(range(1), 33, 0) == [dict(bikes=110, mean_battery=45.0)]
-
-
 def stage_document(day: int, update: int, battery: int) -> str:
     return (
         f'{{"bikeNum":"7","battery":{battery},"location":{{"lat":1,"lon":2}},'
@@ -237,7 +185,7 @@ def test_latest_positions_survive_a_restart_and_only_changes_are_emitted(feed):
     changes = feed.log("changes", upserts.DOCUMENT_POSITION)
     for day, battery in ((15, 60), (14, 99), (16, 40)):
         feed.send(stage_document(day, 0, battery))
-        await_jobs(upserts.start_document_position_job(feed.raw, changes, feed.run))
+        await_jobs(start_document_position_job(feed.raw, changes, feed.run))
     assert column(changes.read(), "battery") == [40, 60]
 
 

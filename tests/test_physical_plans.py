@@ -39,6 +39,12 @@ def test_decoding_is_narrow_stays_in_the_jvm_and_is_not_copied_into_filters(spar
     assert "msg_key" not in plan
 
 
+def test_the_denylist_is_one_scan_without_python_or_a_shuffle(spark, sample_dir):
+    plan = final_plan(ingest.field_denylist(spark, sample_dir))
+    assert plan.count("FileScan") == 1 and plan.count("aggregate(") == 1
+    assert "Exchange" not in plan and "Python" not in plan
+
+
 def test_a_view_reads_only_its_indices_and_pushes_its_box_down(spark, sample_dir, tmp_path):
     index = open_index(spark, str(tmp_path))
     import_documents(index, read_table(spark, sample_dir, "indexed_docs"))
