@@ -47,9 +47,8 @@ class LiveTotals(ABC):
         return self.table.read().select(*self.keys, "bikes", "docked", mean_battery)
 
     def write(self, moves: DataFrame, batch: Batch) -> None:
-        ends = [F.struct(F.col(end).alias("at"), F.lit(sign).alias("sign")) for end, sign in (("before", -1), ("after", 1))]
-        signed = moves.select(F.inline(F.array(*ends))).where("at IS NOT NULL").select("at.*", "sign")
-        self.table.write(self._changes(signed), batch)
+        ends = moves.selectExpr("stack(2, before, -1, after, 1) AS (position, sign)").where("position IS NOT NULL")
+        self.table.write(self._changes(ends.select("position.*", "sign")), batch)
 
     def catch_up(self, positions: KeyedTable) -> None:
         """Count all positions anew, unless both tables have taken the same batches and loads."""

@@ -28,7 +28,8 @@ def start_dedup_job(raw: Topic, records: Sink, set_aside: Sink, run: Run) -> Str
     reports = reject_where(decode_typed_reports(run.follow(raw)), overdue=overdue)
     # Only a message that is set aside keeps its identity, which makes it unlike all others. So one decoding
     # serves both outputs.
-    message = [F.when(rejected(), F.col(name)).alias(name) for name in schemas.column_names(schemas.QUARANTINED_MESSAGE)]
+    names = schemas.column_names(schemas.QUARANTINED_MESSAGE)
+    message = [F.when(rejected(), F.col(name)).alias(name) for name in names]
     event_time = F.when(accepted(), F.timestamp_micros(updated)).otherwise(F.col("msg_ts"))
     # The state compares bytes, and adding zero turns -0.0 into 0.0.
     typed = as_records(reports).withColumns({axis: F.col(axis) + 0.0 for axis in ("coord_x", "coord_y")})

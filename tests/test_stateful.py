@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from spokeflow import schemas
 from spokeflow.plans import live_sql
 from spokeflow.plans.trial import Trial
-from spokeflow.sources.sinks import Batch
-from spokeflow.sources.snapshots import SnapshotTable
+from spokeflow.sources.sinks import Batch, BatchLog
 from spokeflow.streaming.dedup import start_dedup_job
 from spokeflow.streaming.followers import GeofenceEvents, LowBatteryAlerts, RideDetection
 from spokeflow.streaming.runner import await_jobs
@@ -49,7 +48,8 @@ class Arrivals(Trial):
     def follow(self, job_type, *reports: dict):
         """Deliver reports to a new instance of a job, as a restart would make it."""
         job = job_type(self.spark, self.path("output"), self.run)
-        self.counters = await_jobs(job.start(self.deliver(table(self.spark, "bike_reports", list(reports)))))
+        self.query = job.start(self.deliver(table(self.spark, "bike_reports", list(reports))))
+        self.counters = await_jobs(self.query)
         return job
 
 
@@ -128,7 +128,7 @@ def test_an_alert_is_written_when_raised_and_again_when_cleared_even_through_a_c
     job = arrivals.follow(LowBatteryAlerts, *levels[:4])
     assert [(row["battery"], row["cleared_ts"]) for row in records(job.output.read())] == [(15, None)]
     with monkeypatch.context() as patch:
-        patch.setattr(SnapshotTable, "commit", lambda *_, **__: 1 / 0)
+        patch.setattr(BatchLog, "write", lambda *arguments, write=BatchLog.write: write(*arguments) or 1 / 0)
         with pytest.raises(StreamingQueryException, match="division by zero"):
             arrivals.follow(LowBatteryAlerts, *levels[4:])
     job = arrivals.follow(LowBatteryAlerts)
@@ -154,10 +154,18 @@ def test_a_batch_of_old_reports_does_not_raise_an_alert_again(arrivals):
     assert column(job.output.read(), "bike_num") == ["b"]
 
 
-def test_a_small_batch_writes_only_the_carried_rows_that_it_changes(arrivals):
+def test_a_small_batch_touches_only_the_state_of_its_own_bikes(arrivals):
     arrivals.follow(SilentBikeAlerts, *[report(bike, 0, bike_num=str(bike)) for bike in range(200)])
     arrivals.follow(SilentBikeAlerts, report(200, 60, bike_num="7"))
-    assert arrivals.spark.read.parquet(f"{arrivals.run.checkpoint}/carried/data").count() == 201
+    states = [progress.stateOperators[0] for progress in arrivals.query.recentProgress]
+    assert (states[-1].numRowsTotal, sum(state.numRowsUpdated for state in states)) == (200, 1)
+    assert sum(state.customMetrics["rocksdbGetCount"] for state in states) < 20
+
+
+def test_a_silence_of_one_microsecond_too_long_raises_an_alert(arrivals):
+    heard = [report(0, 0, delay=0.000001), report(1, 0, delay=0.000002, bike_num="just in time")]
+    job = arrivals.follow(SilentBikeAlerts, *heard, report(2, 12 * HOUR, delay=0.000002, bike_num=None))
+    assert column(job.alerts(), "bike_num") == ["b"]
 
 
 def test_small_views_meet_only_the_documents_around_them(spark):
