@@ -22,6 +22,7 @@ from spokeflow.indices.backfill import backfill as backfill_indices
 from spokeflow.indices.backfill import open_daily_quarantine
 from spokeflow.indices.daily import INDEX_PREFIX, open_direct_index, open_index
 from spokeflow.indices.dock_history import DockHistory
+from spokeflow.indices.history import History, deliveries
 from spokeflow.maps.live import LiveLayer, LiveZones
 from spokeflow.plans.catalogue import named_queries
 from spokeflow.session import build_session
@@ -37,6 +38,7 @@ from spokeflow.streaming.silence import SilentBikeAlerts
 from spokeflow.streaming.windows import ActiveBikes, TileWindows
 from spokeflow.telemetry import audits
 from spokeflow.telemetry.decode import accepted, decode_typed_reports
+from spokeflow.telemetry.denylist import UNWANTED_KEYS
 from spokeflow.telemetry.reshape import archived_reports
 
 COMMANDS: dict[str, Callable] = {}
@@ -108,6 +110,15 @@ def fan_out(spark: SparkSession, run: Run, source: Topic, stage: Topic, records:
     await_jobs(ingest.start_fanout_job(source, stage, records, _quarantine(spark, quarantine), run))
 
 
+@command
+def strip_keys(
+    spark: SparkSession, run: Run, source: Topic, destination: Topic, quarantine: str, key: list | None = None
+) -> None:
+    """Republish JSON messages without the named keys, or else without those that no consumer of the feed needs."""
+    rejects = _quarantine(spark, quarantine)
+    await_jobs(ingest.start_denylist_job(source, destination, rejects, run, key or UNWANTED_KEYS))
+
+
 @command
 def archive(spark: SparkSession, run: Run, source: Topic, table: str, quarantine: str) -> None:
     """Append raw reports to the archive that the fleet reports read."""
@@ -253,12 +264,30 @@ def watch(
 
 
 @command
-def backfill(spark: SparkSession, source: Topic, index: str, quarantine: str, prefix: str = INDEX_PREFIX) -> None:
-    """Rebuild the daily indices for every day that the raw topic holds."""
-    days = backfill_indices(source, open_index(spark, index), open_daily_quarantine(spark, quarantine), prefix)
+def backfill(
+    spark: SparkSession,
+    source: Topic,
+    index: str,
+    quarantine: str,
+    prefix: str = INDEX_PREFIX,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> None:
+    """Rebuild the daily indices for every day that the raw topic holds, or for those in a range."""
+    rejects = open_daily_quarantine(spark, quarantine)
+    days = backfill_indices(source, open_index(spark, index), rejects, prefix, first_day, last_day)
     days.orderBy("index_name").show(1000, truncate=False)
 
 
+@command
+def consolidate(spark: SparkSession, reports: str, raw: Topic, stage: Topic, index: str, history: str) -> None:
+    """Merge the archive, both topics and the daily indices into one history that holds each report once."""
+    merged, archived = History(spark, history), spark.read.schema(schemas.ARCHIVED_REPORT).parquet(reports)
+    archived = archived.select(*schemas.column_names(schemas.ARCHIVED_REPORT))
+    merged.rebuild(deliveries(archived, raw.read(), stage.read(), open_index(spark, index).read()))
+    merged.ledger().show()
+
+
 @command
 def compact(spark: SparkSession, index: str, name: list | None = None) -> None:
     """Rewrite the named daily indices, or all, into few files and without repeats."""

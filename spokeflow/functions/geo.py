@@ -46,13 +46,31 @@ def in_space(lon: ColumnOrName, lat: ColumnOrName) -> list[Column]:
 
 def tile_x(lon: ColumnOrName, zoom: int) -> Column:
     """The tile column, counted eastward and clamped to the grid."""
-    return _tile_index((as_column(lon) + 180) / 360, zoom)
+    return _tile_index(_eastward(lon), zoom)
 
 
 def tile_y(lat: ColumnOrName, zoom: int) -> Column:
     """The tile row, counted southward and clamped to the grid."""
+    return _tile_index(_southward(lat), zoom)
+
+
+def plane_x(lon: ColumnOrName, zoom: int) -> Column:
+    """How many tiles, with their fraction, a position lies from the map's western edge."""
+    return clamp(_eastward(lon), 0.0, 1.0) * float(2**zoom)
+
+
+def plane_y(lat: ColumnOrName, zoom: int) -> Column:
+    """How many tiles, with their fraction, a position lies from the map's northern edge."""
+    return clamp(_southward(lat), 0.0, 1.0) * float(2**zoom)
+
+
+def _eastward(lon: ColumnOrName) -> Column:
+    return (as_column(lon) + 180) / 360
+
+
+def _southward(lat: ColumnOrName) -> Column:
     angle = F.radians(clamp(lat, -MERCATOR_LATITUDE_LIMIT, MERCATOR_LATITUDE_LIMIT))
-    return _tile_index((1 - F.log(F.tan(angle) + 1 / F.cos(angle)) / math.pi) / 2, zoom)
+    return (1 - F.log(F.tan(angle) + 1 / F.cos(angle)) / math.pi) / 2
 
 
 def _tile_index(fraction: Column, zoom: int) -> Column:

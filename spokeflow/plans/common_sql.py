@@ -25,13 +25,21 @@ def metres(lon1: str, lat1: str, lon2: str, lat2: str) -> str:
     return f"(2 * 6371000 * asin(sqrt(CASE WHEN {haversine} > 1 THEN 1 ELSE {haversine} END)))"
 
 
+def eastward(lon: str) -> str:
+    return f"({lon} + 180) / 360"
+
+
+def southward(lat: str) -> str:
+    angle = f"radians(least(greatest({lat}, -85.05112878), 85.05112878))"
+    return f"(1 - ln(tan({angle}) + 1 / cos({angle})) / pi()) / 2"
+
+
 def tile_x(lon: str, zoom: int | str) -> str:
-    return _on_grid(f"({lon} + 180) / 360", zoom)
+    return _on_grid(eastward(lon), zoom)
 
 
 def tile_y(lat: str, zoom: int | str) -> str:
-    angle = f"radians(least(greatest({lat}, -85.05112878), 85.05112878))"
-    return _on_grid(f"(1 - ln(tan({angle}) + 1 / cos({angle})) / pi()) / 2", zoom)
+    return _on_grid(southward(lat), zoom)
 
 
 def _on_grid(fraction: str, zoom: int | str) -> str:
@@ -76,11 +84,11 @@ edges AS (
 )"""
 
 
-def readings(name: str, condition: str) -> str:
+def readings(name: str, condition: str, table: str = "bike_reports") -> str:
     return f"""
 {name} AS (
     SELECT *, coord_x AS lon, coord_y AS lat, date_position AS ts, CAST(date_position AS DATE) AS day
-    FROM bike_reports WHERE bike_num IS NOT NULL AND {condition}
+    FROM {table} WHERE bike_num IS NOT NULL AND {condition}
     QUALIFY row_number() OVER (PARTITION BY bike_num, date_position ORDER BY last_update DESC, report_id DESC) = 1
 )"""
 

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeflow.maps import panels, paths, tiles, views
+from spokeflow.maps import panels, paths, tiles, traffic, views
 from spokeflow.plans.trial import Trial
 from spokeflow.sources.tables import read_table
 
@@ -128,3 +128,9 @@ def simplified_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tiles where undocked bikes gather, merged into hot spots of any shape."""
     return paths.hotspots(read_table(spark, data_dir, "bike_reports"))
+
+
+def ride_traffic_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the bikes of all towns are ridden between their reports, how much and how fast."""
+    home, others = (read_table(spark, data_dir, name) for name in ("bike_reports", "town_reports"))
+    return traffic.ride_traffic(home.union(others))

@@ -1,6 +1,21 @@
 """What the queries of `maps` return, in DuckDB's SQL."""
 
-from spokeflow.plans.common_sql import HAS_FIX, HOURLY_STATES, TIMES, TRACK, fix, metres, tile, utc, zones_around
+from spokeflow.plans.common_sql import (
+    BY_BIKE,
+    HAS_FIX,
+    HOURLY_STATES,
+    STEPS_OF_TRACK,
+    TIMES,
+    TRACK,
+    eastward,
+    fix,
+    metres,
+    readings,
+    southward,
+    tile,
+    utc,
+    zones_around,
+)
 
 _DOCS = f"docs AS (SELECT *, location.lon, location.lat, {TIMES} FROM indexed_docs)"
 _FIXES = f"{_DOCS}, fixes AS (SELECT * FROM docs WHERE {fix('lon', 'lat')})"
@@ -195,3 +210,32 @@ SELECT x, y, bike_days, root[1] AS cluster_x, root[2] AS cluster_y, count(*) OVE
        CAST(sum(bike_days) OVER (PARTITION BY root) AS BIGINT) AS cluster_bike_days
 FROM dense JOIN (SELECT x, y, min(origin) AS root FROM reached GROUP BY 1, 2) USING (x, y)
 """
+
+
+def _passage(axis: str, bound: str, standing: int) -> str:
+    near, far = (f"({axis} + {side} - {axis}0) / ({axis}1 - {axis}0)" for side in (0, 1))
+    return f"CASE WHEN {axis}0 = {axis}1 THEN {standing} ELSE {bound}({near}, {far}) END"
+
+
+def _box_tiles(axis: str) -> str:
+    first, last = (f"CAST(least(floor({end}({axis}0, {axis}1)), 262143) AS INT)" for end in ("least", "greatest"))
+    return f"CAST(unnest(generate_series({first}, {last})) AS INT) AS {axis}"
+
+
+RIDE_TRAFFIC_SQL = f"""
+WITH {readings("track", HAS_FIX, "(FROM bike_reports UNION ALL BY NAME FROM town_reports)")}, {STEPS_OF_TRACK},
+points AS (
+    SELECT *, {eastward("lon")} * 262144 AS x1, least(greatest({southward("lat")}, 0), 1) * 262144 AS y1 FROM steps
+), lines AS (
+    SELECT *, lag(x1) OVER {BY_BIKE} AS x0, lag(y1) OVER {BY_BIKE} AS y0,
+           count(*) FILTER (NOT moving) OVER {BY_BIKE} AS ride
+    FROM points QUALIFY moving
+), shares AS (
+    SELECT *, least(1, {_passage("x", "greatest", 1)}, {_passage("y", "greatest", 1)})
+              - greatest(0, {_passage("x", "least", 0)}, {_passage("y", "least", 0)}) AS share
+    FROM (SELECT *, {_box_tiles("y")} FROM (SELECT *, {_box_tiles("x")} FROM lines))
+)
+SELECT x, y, count(DISTINCT (bike_num, ride)) AS rides, count(DISTINCT bike_num) AS bikes,
+       sum(share * step_m) AS distance_m, sum(share * step_s) AS duration_s, distance_m / duration_s AS speed_mps
+FROM shares WHERE share > 0 GROUP BY x, y
+"""

@@ -8,6 +8,7 @@ from spokeflow.indices import maintenance
 from spokeflow.indices.backfill import backfill, open_daily_quarantine
 from spokeflow.indices.daily import import_documents, open_index
 from spokeflow.indices.dock_history import DockHistory
+from spokeflow.indices.history import History, deliveries
 from spokeflow.maps.live import LiveLayer, LiveZones
 from spokeflow.plans.trial import Trial
 from spokeflow.streaming import upserts
@@ -93,3 +94,21 @@ def station_flag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history = DockHistory(spark, trial.path("history"))
     history.merge(trial.table("bike_reports"))
     return history.read()
+
+
+def _consolidated(spark: SparkSession, data_dir: str) -> History:
+    trial = Trial(spark, data_dir, "history")
+    history = History(spark, trial.path("history"))
+    raw, stage = (trial.source(f"{layer}_messages").read() for layer in ("raw", "stage"))
+    history.rebuild(deliveries(trial.table("bike_reports"), raw, stage, trial.table("indexed_docs")))
+    return history
+
+
+def history_consolidation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the archive, both topics and the daily indices into one history that holds each report once."""
+    return _consolidated(spark, data_dir).read()
+
+
+def history_source_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build that history, and show for each source how many rows were doubled, quarantined, superseded or stored."""
+    return _consolidated(spark, data_dir).ledger()

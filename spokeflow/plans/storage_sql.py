@@ -1,6 +1,6 @@
 """What the queries of `storage` return, in DuckDB's SQL."""
 
-from spokeflow.plans.common_sql import BY_BIKE, HAS_FIX, index_of, readings, tile, utc, well_formed, zones_around
+from spokeflow.plans.common_sql import BY_BIKE, HAS_FIX, TIMES, index_of, readings, tile, utc, well_formed, zones_around
 from spokeflow.plans.ingest_sql import RAW_REPORTS, RECORD, STAGE_DOCUMENTS
 
 NEWEST_MESSAGE = "position_time DESC, update_time DESC, msg_partition DESC, msg_offset DESC"
@@ -89,3 +89,46 @@ SELECT bike_num, valid_from, lead(valid_from) OVER (PARTITION BY bike_num ORDER
        bike_in_station, reports
 FROM runs
 """
+
+_DELIVERIES = f"""{RAW_REPORTS}, {STAGE_DOCUMENTS},
+delivered AS (
+    SELECT DISTINCT 'archive' AS source, 1 AS place, 0 AS part, report_id AS id, {utc("received_ts")} AS received,
+           bike_num, date_position, last_update, bike_in_station, battery, coord_x AS lon, coord_y AS lat, address
+    FROM bike_reports
+    UNION ALL
+    SELECT 'raw', 2, msg_partition, msg_offset, arrived, CASE WHEN stage_reason IS NULL THEN bike_num END,
+           position_time, update_time, bike_in_station, battery, coord_x, coord_y, address
+    FROM reports
+    UNION ALL
+    SELECT 'stage', 3, msg_partition, msg_offset, arrived, bike_num,
+           position_time, update_time, NULL, battery, lon, lat, address
+    FROM documents
+    UNION ALL
+    SELECT 'index', 4, 0, document_id, {utc("ingest_ts")}, bike_num,
+           {TIMES}, NULL, battery, location.lon, location.lat, address
+    FROM indexed_docs
+), usable AS (
+    SELECT *, count(*) OVER report AS deliveries, min(received) OVER report AS first_received,
+           row_number() OVER (report ORDER BY last_update DESC, place, part DESC, id DESC) = 1 AS wins
+    FROM delivered WHERE bike_num IS NOT NULL AND date_position IS NOT NULL AND last_update IS NOT NULL
+    WINDOW report AS (PARTITION BY bike_num, date_position)
+)"""
+
+MERGED_HISTORY_SQL = f"""
+WITH {_DELIVERIES}
+SELECT bike_num, date_position, source, last_update, bike_in_station, battery, lon, lat, address, deliveries,
+       first_received
+FROM usable WHERE wins
+"""
+
+SOURCE_LEDGER_SQL = f"""
+WITH {_DELIVERIES}, sources AS (
+    SELECT 'archive' AS source, count(*) AS read, count(*) - count(DISTINCT report_id) AS doubled FROM bike_reports
+    UNION ALL SELECT 'raw', count(*), 0 FROM raw_messages
+    UNION ALL SELECT 'stage', count(*), 0 FROM stage_messages
+    UNION ALL SELECT 'index', count(*), 0 FROM indexed_docs
+)
+SELECT source, read, doubled, read - doubled - count(wins) AS quarantined,
+       count(*) FILTER (NOT wins) AS superseded, count(*) FILTER (wins) AS stored
+FROM sources LEFT JOIN usable USING (source) WHERE read > 0 GROUP BY source, read, doubled
+"""

@@ -143,7 +143,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
     found["map_requests"] = _requests(chance, found["indexed_docs"])
     for rows in found.values():
         chance.shuffle(rows)
-    return found
+    return found | {"town_reports": _town_reports(chance)}
 
 
 def _sometimes(chance: random.Random, usual, odd: list, share: float = 0.1):
@@ -336,6 +336,20 @@ def _reports(chance: random.Random) -> list[dict]:
     return rows
 
 
+def _town_reports(chance: random.Random) -> list[dict]:
+    """A town on longitude 0, a ride along that line, one across the date line and one beyond the map's edge."""
+    rows = [
+        row | dict(bike_num=row["bike_num"] and f"town-{row['bike_num']}", coord_x=row["coord_x"] + 3.7)
+        for row in _reports(chance)
+    ]
+    lines = [[(0.0, 50.001), (0.0, 50.003)], [(179.9995, 10.0), (-179.9995, 10.0001)], [(1.0, 88.0), (1.02, 88.001)]]
+    for number, line in enumerate(lines):
+        for step, (lon, lat) in enumerate(line):
+            time = datetime(2024, 3, 30, 12, step)
+            rows.append(rows[0] | dict(bike_num=f"line-{number}", coord_x=lon, coord_y=lat, date_position=time))
+    return [row | dict(report_id=200_000 + number) for number, row in enumerate(rows)]
+
+
 def _stations(chance: random.Random) -> list[dict]:
     places = [(-3.70, 40.42), (-3.70, 40.42), (-3.7003, 40.42), (-3.69, 40.41), (-179.9999, 10.0), (0.0, 0.0)]
     places += [(None, 40.4), (NAN, 40.4), (10.0, 89.99)] + [_place(chance) for _ in range(40)]

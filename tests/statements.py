@@ -20,6 +20,7 @@ STATEMENTS = {
     ingest.topic_offset_audit: ingest_sql.OFFSET_HOLES_SQL,
     ingest.feed_outages: ingest_sql.OUTAGES_SQL,
     ingest.batch_backlog_plan: ingest_sql.BATCH_WAITS_SQL,
+    ingest.raw_to_lean_topic_job: ingest_sql.LEAN_KEYS_SQL,
     ingest.raw_schema_drift: ingest_sql.KEY_TYPES_SQL,
     storage.raw_to_live_map_job: storage_sql.LIVE_LAYER_SQL,
     storage.raw_to_live_zones_job: storage_sql.LIVE_ZONES_SQL,
@@ -30,6 +31,8 @@ STATEMENTS = {
     storage.index_retention_rollup: storage_sql.EXPIRED_SUMMARY_SQL,
     storage.reindex_by_position_day: storage_sql.REFILED_COUNTS_SQL,
     storage.station_flag_history: storage_sql.DOCK_HISTORY_SQL,
+    storage.history_consolidation_job: storage_sql.MERGED_HISTORY_SQL,
+    storage.history_source_ledger: storage_sql.SOURCE_LEDGER_SQL,
     live.stream_latest_positions: live_sql.NEWEST_DOCUMENTS_SQL,
     live.stream_dedup_reports: live_sql.DISTINCT_RECORDS_SQL,
     live.stream_tile_windows: live_sql.TILE_WINDOWS_SQL,
@@ -56,6 +59,7 @@ STATEMENTS = {
     maps.fleet_playback_frames: maps_sql.PLAYBACK_FRAMES_SQL,
     maps.geojson_track_export: maps_sql.DAILY_LINES_SQL,
     maps.hotspot_clusters: maps_sql.HOTSPOTS_SQL,
+    maps.ride_traffic_map: maps_sql.RIDE_TRAFFIC_SQL,
     fleet.bike_rides: fleet_sql.RIDES_SQL,
     fleet.district_flows: fleet_sql.DISTRICT_FLOWS_SQL,
     fleet.tile_net_flow: fleet_sql.NET_FLOW_SQL,

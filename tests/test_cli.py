@@ -7,9 +7,12 @@ import pytest
 from spokeflow import cli
 from spokeflow.fleet.open_data import OpenTrips
 from spokeflow.indices.dock_history import DockHistory
+from spokeflow.indices.history import History
+from spokeflow.maps.live import LiveZones
 from spokeflow.plans.catalogue import named_queries
 from spokeflow.sources.sinks import Batch
 from spokeflow.sources.topics import FolderTopic
+from spokeflow.streaming.keyed import saved_states
 from tests.builders import column, messages, payload
 
 
@@ -26,6 +29,9 @@ def run(spark, tmp_path, monkeypatch):
 def test_what_the_flow_indexes_can_be_compacted_and_mapped(spark, run, tmp_path):
     run("deliver --source @/raw --stage @/s --index @/indexed_docs.parquet --quarantine @/bad --checkpoint @/c --once")
     run("compact --index @/indexed_docs.parquet --name bike-data-2024.01.15")
+    run("archive --source @/raw --table @/archive --quarantine @/bad --checkpoint @/d --once")
+    run("consolidate --reports @/archive --raw @/raw --stage @/s --index @/indexed_docs.parquet --history @/all")
+    assert column(History(spark, f"{tmp_path}/all").read(), "deliveries") == [4, 7]
     run("query --name tile_rollup --data @ --output @/tiles")
     assert column(spark.read.parquet(f"{tmp_path}/tiles").where("z = 0"), "reports") == [2]
 
@@ -49,6 +55,21 @@ def test_a_connector_takes_its_options(spark, run, tmp_path):
 def test_a_watcher_follows_the_raw_topic(spark, run, tmp_path):
     run("watch --job active-bikes --source @/raw --output @/out --checkpoint @/c --once --state-partitions 2")
     assert spark.read.format("statestore").load(f"{tmp_path}/c").count() == 4
+    run("watch --job silence --source @/raw --output @/alerts --checkpoint @/d --once --state-partitions 2")
+    assert saved_states(spark, f"{tmp_path}/d").count() == 1
+
+
+def test_the_live_map_is_seeded_once_and_its_tables_can_be_compacted(spark, run, tmp_path, awkward_dir):
+    for _ in range(2):
+        run(
+            f"live-map --source @/raw --positions @/now --seed-archive {awkward_dir}/bike_reports.parquet"
+            f" --zones {awkward_dir}/map_zones.parquet --zone-counts @/zones --moves @/moves"
+            " --quarantine @/bad --checkpoint @/c --once --state-partitions 2"
+        )
+    counts = column(LiveZones(spark, f"{tmp_path}/zones").read(), "bikes")
+    run("compact-live --table @/zones --holds zone-counts")
+    assert column(LiveZones(spark, f"{tmp_path}/zones").read(), "bikes") == counts != []
+    assert column(spark.read.parquet(f"{tmp_path}/moves"), "bike_num") == ["000042"]
 
 
 @pytest.mark.parametrize(
@@ -59,7 +80,7 @@ def test_a_watcher_follows_the_raw_topic(spark, run, tmp_path):
         ("fan-out --stage @/stage --records @/out --quarantine @/bad", "out", 3),
         ("dedup --table @/out --quarantine @/bad --disorder-seconds 5", "out", 2),
         ("live-map --positions @/now --layer @/out --quarantine @/bad", "out/data", 21),
-        ("watch --job silence --output @/out", "c/carried/data", 1),
+        ("strip-keys --destination @/out --key Address --quarantine @/bad", "out", 4),
     ],
 )
 def test_commands_on_the_raw_topic(spark, run, tmp_path, line, output, rows):
@@ -81,7 +102,7 @@ def test_commands_on_the_stage_topic(spark, run, tmp_path):
 
 
 def test_batch_commands(spark, run, tmp_path, capsys):
-    run("backfill --source @/raw --index @/index --quarantine @/bad")
+    run("backfill --source @/raw --index @/index --quarantine @/bad --first-day 2024-01-15")
     run("refile --index @/index --target @/refiled")
     run("expire --index @/index --summary @/summary --keep 0")
     capsys.readouterr()
