@@ -1,6 +1,6 @@
 """The corpus operators with their production settings, each a function of a session and a data folder.
 
-The folder holds `documents` (doc_id, text, lang, source), `labels` (doc_id, quality) and `embeddings`
+The folder holds `documents` (doc_id, text, lang, source), `labels` (doc_id, quality, toxic) and `embeddings`
 (vec_id, embedding), each as `<name>.parquet`.
 """
 
@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from spokeflow.llm import attention, language, mixing, neighbours, ngram_model, quality_rules, simhash, token_files
 from spokeflow.llm.bpe import BytePairCodec
+from spokeflow.llm.collocations import mine_collocations
 from spokeflow.llm.examples import in_fold
+from spokeflow.llm.filter_audit import audit_orders, failure_counts, surface_counts
+from spokeflow.llm.minhash import near_duplicate_classes
 from spokeflow.llm.tokenizing import tokenizer_file
 from spokeflow.sources.files import Location
 from spokeflow.sources.tables import table_path
@@ -114,6 +117,29 @@ def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("doc_id", *digest_columns(F.col("coded")))
 
 
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations of two to five words, among those seen 100 times or more."""
+    return mine_collocations(read_documents(spark, data_dir)).drop("left_extensions", "right_extensions")
+
+
+def minhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, linked where they share 85% of their five-word shingles."""
+    return near_duplicate_classes(read_documents(spark, data_dir), min_percent=85)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what five filters remove in every order: of short, repetitive, loud, marked-up and copied texts."""
+    counts = surface_counts("text", symbols="#$%&*|")
+    failures = {
+        "A": counts["words"] < 100,
+        "B": 100 * counts["distinct_words"] < 80 * counts["words"],
+        "C": 100 * counts["capitals"] > 10 * counts["code_points"],
+        "D": counts["symbols"] > 0,
+    }
+    docs, labels = read_documents(spark, data_dir), read_labels(spark, data_dir)
+    return audit_orders(failure_counts(docs, failures, F.coalesce("lang", F.lit("")), labels), "ABCDE")
+
+
 def digest_columns(coded: Column) -> list[Column]:
     """`n_tokens`, `ids_sha256` and `decoded_sha256` of a round trip."""
     return [

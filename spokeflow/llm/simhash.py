@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.llm import bktree
+from spokeflow.llm.forests import unite
 from spokeflow.llm.texts import block_udf, blocks, utf8, word_runs
 from spokeflow.operators.components import component_roots
 from spokeflow.operators.skew import salted_join
@@ -165,16 +166,6 @@ def _search_trees(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa
         leaders = np.arange(len(values))
         roots = np.repeat(starts, counts)
         for query, node in bktree.search(nodes.view(np.uint64), parents, queries.view(np.uint64), roots, radius):
-            leaders = _unite(leaders, place[len(nodes) + query], place[node])
+            leaders = unite(leaders, place[len(nodes) + query], place[node])
         linked = leaders != np.arange(len(values))
         yield pa.record_batch({"a": values[linked], "b": values[leaders[linked]]})
-
-
-def _unite(leaders: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Merge the sets of each pair. Every position ends up pointing straight at the least of its set."""
-    while (apart := leaders[left] != leaders[right]).any():
-        left, right = leaders[left[apart]], leaders[right[apart]]
-        np.minimum.at(leaders, np.maximum(left, right), np.minimum(left, right))
-        while (leaders != (jumped := leaders[leaders])).any():
-            leaders = jumped
-    return leaders

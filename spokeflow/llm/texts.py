@@ -79,6 +79,29 @@ def word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2].copy(), edges[1::2] - edges[::2]
 
 
+def word_ids(text: bytes, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """A number for each word, equal exactly where the bytes are, and the distinct words that they index."""
+    edges = np.append(np.column_stack([starts, starts + lengths]), len(text)).astype(np.int32)
+    words_and_gaps = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(text)])
+    encoded = words_and_gaps.take(np.arange(0, len(words_and_gaps), 2)).dictionary_encode()
+    return encoded.indices.to_numpy(), encoded.dictionary
+
+
+def window_ids(ids: np.ndarray, width: int) -> np.ndarray:
+    """A number for each run of `width` consecutive ids, equal exactly where the runs are."""
+    covered = 1
+    while step := min(covered, width - covered):
+        pairs = pa.array(ids[:-step].astype(np.int64) << 32 | ids[step:])
+        ids, covered = pairs.dictionary_encode().indices.to_numpy(), covered + step
+    return ids
+
+
+def strong_hashes(values: pa.Array) -> np.ndarray:
+    """The 64-bit XXH3 hash of each text or binary value."""
+    as_bytes = values.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes), np.uint64, len(values))
+
+
 def word_hashes(text: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Each word's 64-bit hash, which stands for the word wherever words are only compared.
 

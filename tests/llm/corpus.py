@@ -18,6 +18,7 @@ DOCUMENT = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.stri
 
 # Names that the operators use for columns of their own.
 CLASHING = ["score", "size", "label", "rank", "row", "id", "copies", "fingerprint", "block", "draw", "with.dot"]
+CLASHING += ["hash", "part", "mask", "node", "group", "digest", "shard", "count"]
 
 
 def words_of(text: str | None) -> list[str]:
@@ -62,12 +63,24 @@ def odd_rows(first_id: int = 10_000) -> list[tuple]:
     return [(first_id + number, text, None, None) for number, text in enumerate(texts)]
 
 
-def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+def mixed_rows() -> list[tuple]:
+    """Prose, junk, shouting, exact and near copies, and the odd rows."""
+    chance, clean = random.Random(4), clean_rows(120)
+    texts = [junk(chance, 60) for _ in range(30)] + [row[1].upper() for row in clean[:6]]
+    texts += [row[1] + ending for row in clean[6:20] for ending in ("", " more")]
+    return clean + [(500 + number, text, None, "s1") for number, text in enumerate(texts)] + odd_rows()
+
+
+def document_table(rows: list[tuple]) -> pa.Table:
     """The rows, with extra columns that no operator may trip over."""
     table = pa.Table.from_pylist([dict(zip(DOCUMENT.names, row)) for row in rows], DOCUMENT)
     for name in CLASHING:
         table = table.append_column(name, pa.array([name] * len(rows), pa.string()))
-    return spark.createDataFrame(table).repartition(3)
+    return table
+
+
+def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    return spark.createDataFrame(document_table(rows)).repartition(3)
 
 
 def labels(spark: SparkSession, rows: list[tuple]) -> DataFrame:
