@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.operators.skew import salted_join
+from spokeflow.operators.skew import SALTS, salted_join
 from spokeflow.sources.workspace import Passes
 
 
@@ -37,7 +37,15 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Point each node and its smaller neighbours at the least of them."""
-    least = links.groupBy("node").agg(F.min("root").alias("least"))
-    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return links.join(least, "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    """Point each node and its smaller neighbours at the least of them.
+
+    A node may have a whole component as neighbours. So they are dealt into parts, each of which points at its own
+    least, and only those meet by node.
+    """
+    root, local, least = map(F.col, ("root", "local", "least"))
+    in_part = Window.partitionBy("node", F.pmod(F.xxhash64(root), F.lit(SALTS)))
+    across_parts = Window.partitionBy("node", F.when(root != local, root))
+    found = links.distinct().withColumn("local", F.min(root).over(in_part))
+    found = found.withColumn("least", F.min(local).over(across_parts))
+    moved = F.when(root == least, F.col("node")).otherwise(root)
+    return found.select(moved.alias("node"), least.alias("root")).distinct()
