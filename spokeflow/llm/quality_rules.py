@@ -8,7 +8,18 @@ from pyspark.sql import functions as F
 
 from spokeflow.llm.decision_lists import Rule, first_match, learn_rules
 from spokeflow.llm.examples import labelled_texts
-from spokeflow.llm.texts import BLOCK_BYTES, WHITE_SPACE, block_udf, chain, is_repeated, utf8, word_hashes, word_spans
+from spokeflow.llm.texts import (
+    BLOCK_BYTES,
+    WHITE_SPACE,
+    block_udf,
+    chain,
+    is_repeated,
+    utf8,
+    window_ids,
+    word_hashes,
+    word_ids,
+    word_spans,
+)
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -30,7 +41,8 @@ def text_statistics(text: Column | str) -> Column:
     """A struct of the counts in `STATISTICS`, over a whole text; all 0 for a null or empty one.
 
     Lines end at a line feed and count only if they hold a word; `n_dup_lines` are those equal to an earlier
-    one. `n_repeat_words` are the words in any 8-word window that the text has twice or more.
+    one. `n_repeat_words` are the words in any 8-word window that the text has twice or more. A text is counted
+    in one piece, which takes about 15 times its size in memory.
     """
     schema = ", ".join(f"{name} long" for name in STATISTICS)
     return block_udf(lambda block: [_count(text) for text in block], schema)(utf8(text))
@@ -101,13 +113,16 @@ def _kept(statistics: Column, rules: list[Rule]) -> Column:
 
 
 def _count(text: bytes) -> tuple[int, ...]:
-    words = word_hashes(text, *word_spans(text))
+    spans = word_spans(text)
     lines = [line for line in text.split(b"\n") if line.strip()]
     data, histogram = np.frombuffer(text, np.uint8), np.zeros(256, np.int64)
     for start in range(0, len(data), BLOCK_BYTES):
         histogram += np.bincount(data[start : start + BLOCK_BYTES], minlength=256)
-    repeat_words, dup_lines = int(in_repeated_window(words).sum()), len(lines) - len(set(lines))
-    return len(words), repeat_words, len(lines), dup_lines, *(_COUNTED @ histogram).tolist()
+    repeat_words, dup_lines = 0, len(lines) - len(set(lines))
+    # Hashes quickly clear the texts without a repeat. In the others, the words themselves are compared.
+    if in_repeated_window(word_hashes(text, *spans)).any():
+        repeat_words = int(_covered(is_repeated(window_ids(word_ids(text, *spans)[0], REPEAT_WINDOW))).sum())
+    return len(spans[0]), repeat_words, len(lines), dup_lines, *(_COUNTED @ histogram).tolist()
 
 
 def in_repeated_window(words: np.ndarray) -> np.ndarray:
@@ -116,6 +131,8 @@ def in_repeated_window(words: np.ndarray) -> np.ndarray:
     while width < REPEAT_WINDOW:
         windows, width = chain(windows[:-width], windows[width:]), 2 * width
     repeated = is_repeated(windows)
-    if not repeated.any():
-        return np.zeros(len(words), bool)
-    return np.convolve(repeated, np.ones(REPEAT_WINDOW, bool))
+    return _covered(repeated) if repeated.any() else np.zeros(len(words), bool)
+
+
+def _covered(windows: np.ndarray) -> np.ndarray:
+    return np.convolve(windows, np.ones(REPEAT_WINDOW, bool))

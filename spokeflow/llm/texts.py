@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -23,7 +23,7 @@ BLOCK_BYTES = 2**20
 
 _GAP = re.compile(rb"\s")
 _IS_SPACE = bytes(byte in WHITE_SPACE for byte in range(256))
-_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -32,6 +32,11 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def text_bytes(docs: DataFrame) -> int:
+    """The size of all texts, in which even an empty one counts like a short word."""
+    return docs.select(F.sum(F.length(utf8("text")) + 4)).first()[0] or 0
+
+
 def block_udf(function: Callable[[list[bytes]], Sequence], returns: str) -> Callable[[Column], Column]:
     """A column function of binary values, given one that maps a block of them to as many results."""
     result_type = DataType.fromDDL(returns)
@@ -103,15 +108,15 @@ def strong_hashes(values: pa.Array) -> np.ndarray:
 
 
 def word_hashes(text: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Each word's 64-bit hash, which stands for the word wherever words are only compared.
+    """A fast 64-bit hash of each word. Collisions can be made on purpose, so no exact result may rest on it.
 
     All words are hashed together, eight bytes at a time. Only the rare long ones are taken singly.
     """
     eight_bytes = np.ndarray(len(text) + 1, "<u8", text + bytes(8), strides=(1,))
-    hashes = chain(lengths.view(np.uint64), eight_bytes[starts] & _LOW_BYTES.take(lengths, mode="clip"))
+    hashes = chain(lengths.view(np.uint64), eight_bytes[starts] & LOW_BYTES.take(lengths, mode="clip"))
     longer = np.flatnonzero(lengths > 8)
     for offset in (8, 16):
-        part = eight_bytes[starts[longer] + offset] & _LOW_BYTES.take(lengths[longer] - offset, mode="clip")
+        part = eight_bytes[starts[longer] + offset] & LOW_BYTES.take(lengths[longer] - offset, mode="clip")
         hashes[longer] = chain(hashes[longer], part)
         longer = longer[lengths[longer] > offset + 8]
     for at in longer:

@@ -9,15 +9,19 @@ import os
 import struct
 import unicodedata
 from array import array
+from itertools import count
 from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from spokeflow.llm.texts import WHITE_SPACE, ranges, word_hashes
+from spokeflow.llm.texts import LOW_BYTES, WHITE_SPACE, chain, ranges, trim_cache, word_ids
 
 _SLOT_BITS = 22
+_SLOT = np.dtype([("low", np.uint64), ("high", np.uint64), ("first", np.int32), ("count", np.int32)])
+_KEY_BYTES = 15
 _CACHED_IDS = 2**24
+_CACHED_LONG_WORDS = 2**17
 _PROBE = "It's  a Straße b.c, d...\n\n Éa  x1,5 I.\u0301 <|a|>\t'd' end. "
 
 _SPACE, _LETTER, _STOP = 1, 2, 3
@@ -54,6 +58,7 @@ class CachingTokenizer:
     A tokenizer for which a probe text comes out differently in this way gets whole texts instead.
 
     The cache is a few arrays of bounded size. A word's hash picks its one slot, and the latest word there wins.
+    A slot holds the word's own bytes, so words whose hashes collide are never mistaken for each other.
     """
 
     def __init__(self, definition: str):
@@ -61,8 +66,9 @@ class CachingTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model, self._alphabet = self._tokenizer.model, byte_alphabet()
-        self._slots = np.zeros(2**_SLOT_BITS, [("hash", np.uint64), ("first", np.int32), ("count", np.int32)])
-        self._ids = array("I")
+        self._slots, self._ids = np.zeros(2**_SLOT_BITS, _SLOT), array("I")
+        self._long_words: dict[bytes, int] = {}
+        self._serials = count()
         probe = [_PROBE.encode()]
         self._by_words = np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
 
@@ -76,25 +82,37 @@ class CachingTokenizer:
 
     def _encode_words(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         if len(self._ids) > _CACHED_IDS:
-            self._slots["hash"], self._ids = 0, array("I")
+            self._slots["high"], self._ids = 0, array("I")
         data = b" ".join(texts)
         starts, lengths = _spans(data)
-        hashes = word_hashes(data, starts, lengths)
-        found = self._slots.take(_slot(hashes))
-        missed = np.flatnonzero(found["hash"] != hashes)
-        new, first, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
+        low, high = self._keys(data, starts, lengths)
+        slots = (chain(high, low) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+        found = self._slots.take(slots)
+        missed = np.flatnonzero((found["low"] != low) | (found["high"] != high))
+        which, new = word_ids(data, starts[missed], lengths[missed])
         bounds = [len(self._ids)]
-        for start, length in zip(starts[missed[first]].tolist(), lengths[missed[first]].tolist()):
-            self._ids.extend(self._encode_word(data[start : start + length].decode(errors="replace")))
+        for word in new.to_numpy(zero_copy_only=False):
+            self._ids.extend(self._encode_word(word.decode(errors="replace")))
             bounds.append(len(self._ids))
-        entries = np.rec.fromarrays([new, bounds[:-1], np.diff(bounds)], self._slots.dtype)
-        self._slots[_slot(new)], found[missed] = entries, entries[which]
+        entries = [low[missed], high[missed], np.take(bounds, which), np.diff(bounds)[which]]
+        self._slots[slots[missed]] = found[missed] = np.rec.fromarrays(entries, _SLOT)
 
         counts = found["count"].astype(np.int64)
         ids = np.frombuffer(self._ids, np.uint32)[ranges(found["first"], counts)]
         words_before = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)]))
         return ids, np.diff(np.append(0, np.cumsum(counts))[words_before])
 
+    def _keys(self, data: bytes, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Two numbers that only equal words share: a word's bytes and length, or a serial number if it is longer."""
+        eight_bytes = np.ndarray(len(data) + 9, "<u8", data + bytes(16), strides=(1,))
+        low, high = (eight_bytes[starts + at] & LOW_BYTES.take(lengths - at, mode="clip") for at in (0, 8))
+        high |= lengths.view(np.uint64) << np.uint64(56)
+        trim_cache(self._long_words, _CACHED_LONG_WORDS)
+        longer = np.flatnonzero(lengths > _KEY_BYTES)
+        words = (data[start:end] for start, end in zip(starts[longer].tolist(), (starts + lengths)[longer].tolist()))
+        low[longer], high[longer] = list(map(self._long_words.setdefault, words, self._serials)), 2**64 - 1
+        return low, high
+
     def _encode_word(self, word: str) -> list[int]:
         folded = word.lower()
         # Python lowers a capital sigma by its place in the word, and the library does not.
@@ -110,7 +128,3 @@ def _spans(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     space, joint = kinds == _SPACE, (kinds[:-1] == _LETTER) & (kinds[1:] == _STOP)
     starts = np.flatnonzero(space[:-1] & ~space[1:] | joint)
     return starts, np.flatnonzero(~space[:-1] & space[1:] | joint) - starts
-
-
-def _slot(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)

@@ -14,11 +14,14 @@ SYLLABLES = {
     "cc": ["ло", "ва", "ст", "ни", "ко", "ра", "ый", "же", "пр", "до"],
 }
 
+# Two words that were built to have the same fast hash.
+COLLIDING = ("vljpwiakzzyzwzzz", "hufpilgihicnskin")
+
 DOCUMENT = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
 
 # Names that the operators use for columns of their own.
 CLASHING = ["score", "size", "label", "rank", "row", "id", "copies", "fingerprint", "block", "draw", "with.dot"]
-CLASHING += ["hash", "part", "mask", "node", "group", "digest", "shard", "count"]
+CLASHING += ["hash", "part", "mask", "node", "group", "digest", "shard", "count", "with`tick"]
 
 
 def words_of(text: str | None) -> list[str]:
@@ -55,6 +58,7 @@ def odd_rows(first_id: int = 10_000) -> list[tuple]:
         "12 345 ?!",
         "One",
         "two WORDS",
+        " ".join(f"{word} 1 2 3 4 5 6 7" for word in COLLIDING),
         "no break here\x1c\x85 J̌ İ ΣΑΣ 😀😀 漢字かな \x00 é",
         "It's  they'll<|endoftext|> <|ENDOFTEXT|>x'<|startoftext|>\r\n\r\n  1,5.",
         "same line\nsame line\n\n\nsame line\r\n  \nother",

@@ -28,6 +28,28 @@ def test_the_kernel_counts_shared_ngrams():
     assert language.LandmarkKernel(spectra[:3])(spectra) == pytest.approx(np.array(expected), abs=1e-6)
 
 
+def test_the_fit_equals_plain_kernel_ridge_regression_on_the_landmarks(spark, monkeypatch):
+    rows = clean_rows(12, words=(5, 30))
+    monkeypatch.setattr(language, "_snippet", lambda text, draw: text[:9])
+    model = language.fit_language_model(documents(spark, rows), ridge=0.5)
+
+    def kernel(texts: list[str]) -> np.ndarray:
+        ours, theirs = ([set(language.spectrum(text)) for text in side] for side in (texts, [row[1] for row in rows]))
+        return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in theirs] for a in ours])
+
+    seen = kernel([row[1] for row in rows] + [row[1][:9] for row in rows])
+    targets = np.array([[row[2] == lang for lang in model.languages] for row in rows * 2])
+    coefficients = np.linalg.solve(seen.T @ seen + 0.5 * seen[:12], seen.T @ targets)
+    unseen = [row[1] for row in clean_rows(6, seed=1)]
+    found = language.presence_product(list(map(language.spectrum, unseen)), model.weights)
+    assert found == pytest.approx(kernel(unseen) @ coefficients, abs=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    undecided = language.LanguageModel(["aa", "bb"], np.ones((2**language.NGRAM_BITS, 2), np.float32))
+    assert predictions(spark, undecided, [(1, "kari", None, None)])[1] == dict(doc_id=1, lang="aa", score=0.5)
+
+
 def test_the_end_of_a_long_text_counts():
     assert set(language.spectrum("ab" * 2**20 + "xyz")) == set(language.spectrum("ab" * 4 + "xyz"))
 
