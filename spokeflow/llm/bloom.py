@@ -10,6 +10,7 @@ A probe then costs one access to memory, and most often one that is cached.
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 
@@ -17,10 +18,10 @@ from spokeflow.llm.texts import chain
 
 BITS_PER_ENTRY = 10
 
-# An entry's hash chooses one of these words, each of which has up to five bits set.
+# An entry's hash chooses a word from one of five tables. Those of the n-th table have up to n bits set.
 _PATTERN_BITS = 13
 _SEEDS = chain(np.arange(2**_PATTERN_BITS, dtype=np.uint64), np.uint64(1))
-_PATTERNS = np.bitwise_or.reduce([np.uint64(1) << (_SEEDS >> np.uint64(6 * n) & np.uint64(63)) for n in range(5)])
+_PATTERNS = np.bitwise_or.accumulate([np.uint64(1) << (_SEEDS >> np.uint64(6 * n) & np.uint64(63)) for n in range(5)])
 
 # The least count of each level: 1, 2, 3, 4, 6, 8, 12, 18 and so on, by a factor of 1.5.
 LEVEL_FLOORS = np.array([math.ceil(1.5**level) for level in range(100)], np.int64)
@@ -30,36 +31,58 @@ _MULTIPLIERS = _SEEDS[: len(LEVEL_FLOORS)] | np.uint64(1)
 # The words at a filter's end that only the higher levels of keys can reach, and the size of an empty one.
 SPARE_WORDS = len(LEVEL_FLOORS)
 
+# A level is believed only if errors alone would reach it less often than this.
+_DOUBT = 0.05
 
-def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A filter of evenly spread keys, sized for its entries, so that about 2% of probes err however much it holds."""
+
+class Filter(NamedTuple):
+    """The `words`, the `table` that their patterns come from, and the share of probes that err."""
+
+    words: np.ndarray
+    table: int
+    error_rate: float
+
+
+def build_filter(keys: np.ndarray, counts: np.ndarray, max_words: int) -> Filter:
+    """A filter of all these evenly spread keys, in which about 2% of probes err if `max_words` allows it."""
     levels = np.searchsorted(LEVEL_FLOORS, counts, "right")
-    words = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 64 + SPARE_WORDS, np.uint64)
+    entries = max(int(levels.sum()), 1)
+    words = np.zeros(min(entries * BITS_PER_ENTRY // 64 + SPARE_WORDS, max_words), np.uint64)
+    table = min(max(round(0.6 * 64 * len(words) / entries), 1), len(_PATTERNS)) - 1
     firsts = _first_words(keys, np.array([len(words)]))
     for level in range(levels.max(initial=0)):
         reached = np.flatnonzero(levels > level)
         keys, firsts, levels = keys[reached], firsts[reached], levels[reached]
-        np.bitwise_or.at(words, firsts + level, _patterns(keys, level))
-    return words
+        np.bitwise_or.at(words, firsts + level, _patterns(keys, table, level))
+    fill = np.bitwise_count(words[: len(words) - SPARE_WORDS + 1]) / 64
+    return Filter(words, table, float(np.mean(fill ** (table + 1))))
 
 
-def probe_levels(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def probe_levels(
+    words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, tables: np.ndarray, keys: np.ndarray
+) -> np.ndarray:
     """Each key's level, 0 if absent. Its filter is the `sizes` of `words` from `starts` on."""
     levels, rows = np.zeros(len(keys), np.uint8), np.arange(len(keys))
     firsts = starts + _first_words(keys, sizes)
     for level in range(len(_ESTIMATES) - 1):
-        patterns = _patterns(keys, level)
+        patterns = _patterns(keys, tables, level)
         present = np.flatnonzero(words[level:][firsts] & patterns == patterns)
         if not present.size:
             break
-        keys, firsts, rows = keys[present], firsts[present], rows[present]
+        keys, firsts, tables, rows = keys[present], firsts[present], tables[present], rows[present]
         levels[rows] = level + 1
     return levels
 
 
-def estimated_counts(levels: np.ndarray) -> np.ndarray:
-    """The geometric middle of each level's range of counts."""
-    return _ESTIMATES[levels]
+def estimated_counts(levels: np.ndarray, error_rate: float = 0.0) -> np.ndarray:
+    """The geometric middle of each level's range of counts.
+
+    In a crowded filter, the levels that errors add on average are taken off, and one that they often reach
+    counts as absent.
+    """
+    rate, read = min(error_rate, 0.999), np.arange(len(_ESTIMATES))
+    believed = np.maximum(read - round(rate / (1 - rate)), 0) * (rate**read < _DOUBT)
+    return _ESTIMATES[believed][levels]
 
 
 def _first_words(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -67,5 +90,5 @@ def _first_words(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(32)).view(np.int64) * (sizes - SPARE_WORDS) >> 32
 
 
-def _patterns(keys: np.ndarray, level: int) -> np.ndarray:
-    return _PATTERNS[(keys * _MULTIPLIERS[level] >> np.uint64(64 - _PATTERN_BITS)).view(np.int64)]
+def _patterns(keys: np.ndarray, tables: np.ndarray | int, level: int) -> np.ndarray:
+    return _PATTERNS[tables, (keys * _MULTIPLIERS[level] >> np.uint64(64 - _PATTERN_BITS)).view(np.int64)]

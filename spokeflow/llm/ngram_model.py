@@ -1,172 +1,111 @@
-"""Scoring texts with an n-gram language model whose counts are held in log-frequency Bloom filters.
+"""Scoring texts with an n-gram language model whose counts are held in a broadcast log-frequency Bloom filter.
 
 Tokens are the words, with A-Z in lower case, and one end token, which is also the context of the first word.
-They are told apart by 63-bit hashes. Every n-gram of the corpus is counted and stored: the key space is cut into
-shards of bounded size, and each shard has its own filter, beside the exact counts of its single tokens.
+Every n-gram of the corpus is counted and stored. The key space is cut into shards of bounded size, each task builds
+the filter of one, and the filters are broadcast side by side.
 """
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.llm.bloom import SPARE_WORDS, build_filter, estimated_counts, probe_levels
-from spokeflow.llm.texts import BLOCK_BYTES, block_udf, blocks, chain, distinct, utf8, word_hashes, word_spans
+from spokeflow.llm.packing import pack, pack_ascending, run_bounds, unpack, unpack_ascending
+from spokeflow.llm.texts import block_udf, blocks, chain, strong_hashes, text_bytes, utf8, word_ids, word_spans
 from spokeflow.sources.workspace import materialize_measured
 
-BROADCAST_BYTES = 256 * 2**20
-
+_KEY_BITS = 48
 _END = np.uint64(0x5851F42D4C957F2D)
 _ONE = np.uint64(1)
 _LEAST_SHARDS = 64
 _TEXT_BYTES_PER_SHARD = 12 * 2**20
 _COUNTING_BYTES = 4 * 2**20
-_SCORES = pa.schema(
-    {"n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()}
-)
-_SHARD_DDL = "shard long, filter binary, tokens binary, counts binary, n_tokens long"
-_SCORES_DDL = "n_tokens long, n_known long, base_score double, score double"
+_NOTABLE_ERROR_RATE = 0.1
 
-# Maps sorted distinct keys to their levels in the filter and their exact counts (0 beyond single tokens).
-Lookup = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+_SHARD = "shard long, filter binary, table long, error_rate double, n_tokens long, n_distinct long"
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """`shards` is a stored table. `n_tokens` and `n_distinct` count the training tokens."""
+    """`n_tokens` and `n_distinct` count the training tokens. The share `error_rate` of the filter's probes err."""
 
-    shards: DataFrame
-    n_shards: int
+    filter: Broadcast
     order: int
     n_tokens: int
     n_distinct: int
     filter_bytes: int
-
-    @property
-    def size(self) -> int:
-        return self.filter_bytes + 16 * self.n_distinct
-
-
-def fit_ngram_model(docs: DataFrame, order: int = 2) -> NgramModel:
-    """Count the n-grams, up to length `order`, of every `text`. Tasks add up their counts before the shuffle."""
+    error_rate: float
+
+    def log_probability(self, text: Column | str, prior_weight: float = 2000.0) -> Column:
+        """The log10 probability of a whole text, from the filter alone. Nothing is shuffled.
+
+        P(w | h) = (c(hw) + prior_weight * P(w | shorter h)) / (c(h) + prior_weight), and a single token's count is
+        raised by one half. A null or empty text is its end token. A model that has seen nothing gives every text 0.
+        A text is scored in one piece, which takes about 30 times its size in memory.
+        """
+        shared, order, error_rate = self.filter, self.order, self.error_rate
+        denominator = self.n_tokens + 0.5 * (self.n_distinct + 1)
+
+        def score(texts: list[bytes]) -> np.ndarray:
+            ngrams, lengths = _ngrams(texts, order)
+            keys, places = np.unique(np.concatenate([keys for keys, _ in ngrams]), return_inverse=True)
+            shorter, *longer = estimated_counts(_look_up(shared.value, keys), error_rate)[places].reshape(order, -1)
+            probability = (shorter + 0.5) / denominator
+            for (_, whole), counts in zip(ngrams[1:], longer):
+                context = np.roll(shorter, 1) * whole
+                # An n-gram is no more frequent than its parts, which takes back many of the filter's errors.
+                shorter = np.minimum(counts, np.minimum(context, shorter))
+                probability = (shorter + prior_weight * probability) / (context + prior_weight)
+            return np.add.reduceat(np.log10(probability.clip(max=1)), np.cumsum(lengths) - lengths)
+
+        return block_udf(score, "double")(utf8(text))
+
+
+def fit_ngram_model(docs: DataFrame, order: int = 2, max_bytes: int = 128 * 2**20) -> NgramModel:
+    """Count the n-grams, up to length `order`, of every `text`, and broadcast their filter.
+
+    The filter grows with the corpus, by 10 bits an entry, up to `max_bytes`, which every Python worker holds once.
+    Beyond that it still takes every n-gram, but errs more often, and the rarer ones can no longer be told from
+    errors. So give it all the memory that the workers can spare. Tasks add up their counts before the shuffle.
+    """
     texts = docs.select(utf8("text").alias("text"))
-    n_shards = max(_LEAST_SHARDS, math.ceil(_text_bytes(texts) * max(1, order - 1) / _TEXT_BYTES_PER_SHARD))
+    n_shards = max(_LEAST_SHARDS, math.ceil(text_bytes(texts) * max(1, order - 1) / _TEXT_BYTES_PER_SHARD))
+    if (max_words := max_bytes // 8 // n_shards) <= SPARE_WORDS:
+        raise ValueError(f"a filter of {max_bytes} bytes can say nothing about a corpus of this size")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(pc.binary_length(batch["text"]).to_numpy(), _COUNTING_BYTES):
                 ngrams, _ = _ngrams(batch["text"][block].to_pylist(), order)
                 keys, counts = np.unique(np.concatenate([keys[whole] for keys, whole in ngrams]), return_counts=True)
-                shard, keys, counts = _by_shard(n_shards, keys, counts)
-                yield pa.record_batch({"shard": shard, "keys": keys, "counts": counts})
+                bounds = run_bounds(shard := _shard_of(keys, n_shards))
+                runs = [shard[bounds[:-1]], pack_ascending(keys, bounds), pack(counts, bounds)]
+                yield pa.record_batch(runs, ["shard", "keys", "counts"])
 
     shards, totals = materialize_measured(
         texts.mapInArrow(count, "shard long, keys binary, counts binary")
         .groupBy("shard")
-        .applyInArrow(lambda parts: _build_shard(parts, n_shards), _SHARD_DDL),
-        tokens=F.sum("n_tokens"),
-        token_bytes=F.sum(F.length("tokens")),
+        .applyInArrow(lambda parts: _build_shard(parts, n_shards, max_words), _SHARD),
+        n_tokens=F.sum("n_tokens"),
+        n_distinct=F.sum("n_distinct"),
         filter_bytes=F.sum(F.length("filter")),
+        error_rate=F.avg("error_rate"),
     )
-    n_distinct = (totals["token_bytes"] or 0) // 8
-    return NgramModel(shards, n_shards, order, totals["tokens"] or 0, n_distinct, totals["filter_bytes"] or 0)
-
-
-def score_texts(
-    docs: DataFrame, model: NgramModel, prior_weight: float = 2000.0, broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
-    """`doc_id`, `n_tokens`, `n_known` and two log10 probabilities of each whole `text`.
-
-    `base_score` comes from the exact token counts, each raised by one half. `score` comes from the filter
-    alone: P(w | h) = (c(hw) + prior_weight * P(w | shorter h)) / (c(h) + prior_weight). An empty text is
-    its end token. A model that has seen nothing gives every text 0.
-
-    The model is broadcast if it takes `broadcast_bytes` at most. A larger one stays where it is, and the
-    probes travel to its shards. The results are the same.
-    """
-    score = partial(
-        _score_block,
-        order=model.order,
-        denominator=model.n_tokens + 0.5 * (model.n_distinct + 1),
-        prior_weight=prior_weight,
-    )
-    texts = docs.select("doc_id", utf8("text").alias("text"))
-    if model.size > broadcast_bytes:
-        return _score_by_shuffle(texts, model, score)
-    rows = model.shards.orderBy("shard").toLocalIterator(prefetchPartitions=True)
-    shared = docs.sparkSession.sparkContext.broadcast(_pack(rows, model.n_shards, model.filter_bytes, model.n_distinct))
-    scores = block_udf(lambda block: list(zip(*score(block, partial(_look_up, shared.value)))), _SCORES_DDL)
-    return texts.select("doc_id", scores("text").alias("scores")).select("doc_id", "scores.*")
-
-
-def _score_by_shuffle(texts: DataFrame, model: NgramModel, score: Callable) -> DataFrame:
-    """Each block of texts asks once for each of its keys, so a frequent word does not crowd its shard."""
-    order, n_shards = model.order, model.n_shards
-    n_blocks = 1 + _text_bytes(texts) // (2 * BLOCK_BYTES)
-
-    def ask(block: pa.Table) -> pa.Table:
-        ngrams, _ = _ngrams(block["text"].to_pylist(), order)
-        shard, keys = _by_shard(n_shards, distinct(np.concatenate([keys for keys, _ in ngrams])))
-        return pa.table({"block": pa.repeat(block["block"][0], len(shard)), "shard": shard, "keys": keys})
-
-    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        rows = shard.to_pylist()
-        sizes = (sum(len(row["filter"]) for row in rows), sum(len(row["tokens"]) // 8 for row in rows))
-        packed = _pack(rows, n_shards, *sizes)
-        found = [_look_up(packed, np.frombuffer(keys, np.uint64)) for keys in asked["keys"].to_pylist()]
-        return asked.select(["block", "shard"]).append_column(
-            "levels", pa.array([levels.tobytes() for levels, _ in found], pa.binary())
-        ).append_column("counts", pa.array([counts.tobytes() for _, counts in found], pa.binary()))
-
-    def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("shard")
-        found = _joined(answers["levels"], np.uint8), _joined(answers["counts"], np.int64)
-        scores = pa.table(score(block["text"].to_pylist(), lambda keys: found), _SCORES.names).cast(_SCORES)
-        return scores.add_column(0, "doc_id", block["doc_id"])
-
-    def in_blocks() -> DataFrame:
-        return texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
-
-    answers = (
-        in_blocks()
-        .groupBy("block")
-        .applyInArrow(ask, "block long, shard long, keys binary")
-        .groupBy("shard")
-        .cogroup(model.shards.groupBy("shard"))
-        .applyInArrow(answer, "block long, shard long, levels binary, counts binary")
-    )
-    schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {_SCORES_DDL}"
-    return in_blocks().groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
-
-
-def _score_block(
-    texts: list[bytes], lookup: Lookup, order: int, denominator: float, prior_weight: float
-) -> list[np.ndarray]:
-    ngrams, lengths = _ngrams(texts, order)
-    keys, places = np.unique(np.concatenate([keys for keys, _ in ngrams]), return_inverse=True)
-    levels, exact = lookup(keys)
-    places = places.reshape(order, -1)
-    exact = exact[places[0]]
-
-    shorter = estimated_counts(levels[places[0]])
-    probability = (shorter + 0.5) / denominator
-    for (_, whole), place in zip(ngrams[1:], places[1:]):
-        context = np.roll(shorter, 1) * whole
-        # An n-gram is no more frequent than its parts, which takes back many of the filter's errors.
-        shorter = np.minimum(estimated_counts(levels[place]), np.minimum(context, shorter))
-        probability = (shorter + prior_weight * probability) / (context + prior_weight)
-
-    per_text = partial(np.add.reduceat, indices=np.cumsum(lengths) - lengths)
-    base = np.log10((exact + 0.5) / denominator)
-    return [lengths, per_text(exact > 0, dtype=np.int64), per_text(base), per_text(np.log10(probability.clip(max=1)))]
+    totals = {name: value or 0 for name, value in totals.items()}
+    if totals["error_rate"] > _NOTABLE_ERROR_RATE:
+        logging.getLogger(__name__).warning("%.0f%% of the filter's probes err", 100 * totals["error_rate"])
+    shared = docs.sparkSession.sparkContext.broadcast(_side_by_side(shards, n_shards, totals["filter_bytes"]))
+    return NgramModel(shared, order, **totals)
 
 
 def _ngrams(texts: list[bytes], order: int) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
@@ -177,81 +116,50 @@ def _ngrams(texts: list[bytes], order: int) -> tuple[list[tuple[np.ndarray, np.n
     joined = b" ".join(texts).lower()
     starts, sizes = word_spans(joined)
     ends = np.searchsorted(starts, np.cumsum([len(text) + 1 for text in texts]))
-    tokens, lengths = np.insert(word_hashes(joined, starts, sizes), ends, _END) | _ONE, np.diff(ends, prepend=0) + 1
+    ids, words = word_ids(joined, starts, sizes)
+    tokens, lengths = np.insert(strong_hashes(words)[ids], ends, _END), np.diff(ends, prepend=0) + 1
     position = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    ngrams = [(tokens, position >= 0)]
+    unused = np.uint64(64 - _KEY_BITS)
+    ngrams = [(tokens >> unused | _ONE, position >= 0)]
     for length in range(2, order + 1):
         whole = position >= length - 2
-        ngrams.append((chain(np.roll(ngrams[-1][0], 1), tokens) * whole & ~_ONE, whole))
+        ngrams.append((chain(np.roll(ngrams[-1][0], 1), tokens) * whole >> unused & ~_ONE, whole))
     return ngrams, lengths
 
 
 def _shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     """Shards are ranges of keys, so sorted keys are also sorted by shard."""
-    return ((keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).view(np.int64)
+    return ((keys >> np.uint64(_KEY_BITS - 32)) * np.uint64(n_shards) >> np.uint64(32)).view(np.int64)
 
 
 def _within_shard(keys: np.ndarray, n_shards: int) -> np.ndarray:
     """A shard's range of keys, stretched over all 64 bits."""
-    return keys * np.uint64(n_shards)
-
+    return keys * np.uint64(n_shards << 64 - _KEY_BITS)
 
-def _by_shard(n_shards: int, keys: np.ndarray, *values: np.ndarray) -> list:
-    """The shards that sorted keys fall in, and per shard the bytes of its keys and of their values."""
-    shard = _shard_of(keys, n_shards)
-    cuts = np.flatnonzero(np.diff(shard)) + 1
-    packed = [[part.tobytes() for part in np.split(column, cuts)] for column in (keys, *values)]
-    return [shard[np.append(0, cuts)], *packed]
 
-
-def _build_shard(parts: pa.Table, n_shards: int) -> pa.Table:
-    keys, counts = _joined(parts["keys"], np.uint64), _joined(parts["counts"], np.int64)
+def _build_shard(parts: pa.Table, n_shards: int, max_words: int) -> pa.Table:
+    keys, counts = unpack_ascending(parts["keys"])[0].view(np.uint64), unpack(parts["counts"])[0]
     order = np.argsort(keys)
-    keys = keys[order]
-    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    firsts = run_bounds(keys := keys[order])[:-1]
     keys, counts = keys[firsts], np.add.reduceat(counts[order], firsts)
-    single = keys & _ONE == _ONE
-    return pa.table(
-        {
-            "shard": parts["shard"][:1],
-            "filter": [build_filter(_within_shard(keys, n_shards), counts).tobytes()],
-            "tokens": [keys[single].tobytes()],
-            "counts": [counts[single].tobytes()],
-            "n_tokens": [counts[single].sum()],
-        }
-    )
-
-
-def _pack(shards: Iterable, n_shards: int, filter_bytes: int, n_distinct: int) -> dict[str, np.ndarray]:
-    """Ascending shards as a few flat arrays. A shard that is missing reads the empty filter at the start."""
-    filters = np.zeros(SPARE_WORDS + filter_bytes // 8, np.uint64)
-    starts, sizes = np.zeros(n_shards, np.int64), np.full(n_shards, SPARE_WORDS)
-    tokens, counts = np.zeros(1 + n_distinct, np.uint64), np.zeros(1 + n_distinct, np.int64)
-    start, first = SPARE_WORDS, 1
-    for row in shards:
-        end, last = start + len(row["filter"]) // 8, first + len(row["tokens"]) // 8
-        starts[row["shard"]], sizes[row["shard"]] = start, end - start
-        filters[start:end] = np.frombuffer(row["filter"], np.uint64)
-        tokens[first:last] = np.frombuffer(row["tokens"], np.uint64)
-        counts[first:last] = np.frombuffer(row["counts"], np.int64)
-        start, first = end, last
-    return {"filters": filters, "starts": starts, "sizes": sizes, "tokens": tokens, "counts": counts}
-
-
-def _look_up(packed: dict[str, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    starts, sizes = packed["starts"], packed["sizes"]
-    shard = _shard_of(keys, len(starts))
-    levels = probe_levels(packed["filters"], starts[shard], sizes[shard], _within_shard(keys, len(starts)))
-    single, exact = np.flatnonzero(keys & _ONE), np.zeros(len(keys), np.int64)
-    places = np.searchsorted(packed["tokens"], keys[single], "right") - 1
-    exact[single] = packed["counts"][places] * (packed["tokens"][places] == keys[single])
-    return levels, exact
+    words, table, error_rate = build_filter(_within_shard(keys, n_shards), counts, max_words)
+    single = counts[keys & _ONE == _ONE]
+    row = dict(shard=parts["shard"][0].as_py(), filter=words.tobytes(), table=table, error_rate=error_rate)
+    return pa.Table.from_pylist([row | dict(n_tokens=single.sum(), n_distinct=len(single))])
 
 
-def _joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+def _side_by_side(shards: DataFrame, n_shards: int, filter_bytes: int) -> tuple[np.ndarray, ...]:
+    """All words, and each shard's start, size and table. A shard that is missing reads the empty filter in front."""
+    words, end = np.zeros(SPARE_WORDS + filter_bytes // 8, np.uint64), SPARE_WORDS
+    starts, sizes, tables = np.zeros(n_shards, np.int64), np.full(n_shards, SPARE_WORDS), np.zeros(n_shards, np.uint8)
+    for row in shards.toLocalIterator(prefetchPartitions=True):
+        start, end = end, end + len(row["filter"]) // 8
+        starts[row.shard], sizes[row.shard], tables[row.shard] = start, end - start, row.table
+        words[start:end] = np.frombuffer(row["filter"], np.uint64)
+    return words, starts, sizes, tables
 
 
-def _text_bytes(texts: DataFrame) -> int:
-    """The texts' size, in which every end token counts like a short word."""
-    return texts.select(F.sum(F.length("text") + 4)).first()[0] or 0
+def _look_up(shared: tuple[np.ndarray, ...], keys: np.ndarray) -> np.ndarray:
+    words, starts, sizes, tables = shared
+    shard = _shard_of(keys, len(starts))
+    return probe_levels(words, starts[shard], sizes[shard], tables[shard], _within_shard(keys, len(starts)))

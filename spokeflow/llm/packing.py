@@ -46,7 +46,7 @@ def unpack(runs: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 def pack_ascending(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """`pack` for runs that ascend and are not empty, of which only the steps are stored."""
-    steps = np.diff(values, prepend=0)
+    steps = np.diff(values, prepend=values.dtype.type(0))
     steps[bounds[:-1]] = values[bounds[:-1]]
     return pack(steps, bounds)
 

@@ -16,6 +16,7 @@ from spokeflow.llm.examples import in_fold
 from spokeflow.llm.filter_audit import audit_orders, failure_counts, surface_counts
 from spokeflow.llm.minhash import near_duplicate_classes
 from spokeflow.llm.tokenizing import tokenizer_file
+from spokeflow.llm.unigrams import with_base_scores
 from spokeflow.sources.files import Location
 from spokeflow.sources.tables import table_path
 from spokeflow.sources.workspace import work_folder
@@ -61,9 +62,9 @@ def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability, from a model that has not seen the held-out fifth."""
     docs, held_out = read_documents(spark, data_dir), in_fold(5, 1)
     model = ngram_model.fit_ngram_model(docs.where(~held_out))
-    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
-    return ngram_model.score_texts(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.log_probability("text").alias("score"), "text")
+    return with_base_scores(scored, ~F.col("held_out")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 
 
@@ -92,7 +93,7 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of each one whose id is divisible by 20."""
     vectors = neighbours.usable_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
-    coder = neighbours.fit_coder(vectors, NEIGHBOURS)
+    coder = neighbours.fit_coder(vectors)
     return neighbours.nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, coder, NEIGHBOURS)
 
 

@@ -5,10 +5,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spokeflow.llm import bloom, queries
-from spokeflow.llm.ngram_model import fit_ngram_model, score_texts
-from tests.llm.corpus import by_id, clean_rows, documents, lower_ascii, odd_rows, words_of
+from spokeflow.llm.ngram_model import fit_ngram_model
+from spokeflow.llm.unigrams import with_base_scores
+from tests.llm.corpus import COLLIDING, by_id, clean_rows, documents, lower_ascii, odd_rows, words_of
 
 END = "\n"
 TRAINING = clean_rows(60) + clean_rows(5) + odd_rows()[:-1]
@@ -30,13 +32,15 @@ def exact_log_probability(text: str | None, counts: Counter, order: int, denomin
     return total
 
 
-def test_the_filter_never_lowers_a_count_and_seldom_raises_one():
+@pytest.mark.parametrize(("max_words", "most_errors"), [(2**30, 0.03), (1000, 0.55)])
+def test_the_filter_never_lowers_a_count_and_knows_how_often_it_raises_one(max_words, most_errors):
     chance = np.random.default_rng(0)
     keys, counts = chance.integers(0, 2**64, 40_000, np.uint64), chance.zipf(2.0, 20_000)
-    packed = bloom.build_filter(keys[:20_000], counts)
-    levels = bloom.probe_levels(packed, np.zeros(len(keys), int), np.full(len(keys), len(packed)), keys)
+    words, table, error_rate = bloom.build_filter(keys[:20_000], counts, max_words)
+    levels = bloom.probe_levels(words, *(np.full(len(keys), value) for value in (0, len(words), table)), keys)
     true_levels = np.searchsorted(bloom.LEVEL_FLOORS, np.append(counts, np.zeros(20_000)), "right")
-    assert (levels >= true_levels).all() and (levels > true_levels).mean() < 0.03
+    assert len(words) <= max_words and (levels >= true_levels).all()
+    assert pytest.approx(error_rate, abs=0.01) == (levels > true_levels).mean() < most_errors
     assert np.abs(np.log(bloom.estimated_counts(true_levels[:20_000]) / counts)).max() < math.log(1.25)
 
 
@@ -52,27 +56,38 @@ def test_scores_follow_exact_counts(spark, order):
 
     model = fit_ngram_model(documents(spark, TRAINING), order)
     assert (model.n_tokens, model.n_distinct) == (sum(singles.values()), len(singles))
-    found = by_id(score_texts(documents(spark, SCORED), model, prior_weight=50))
+    found = by_id(documents(spark, SCORED).select("doc_id", model.log_probability("text", 50).alias("score")))
     for doc_id, text, *_ in SCORED:
-        row, sequence = found[doc_id], tokens(text)
-        assert (row["n_tokens"], row["n_known"]) == (len(sequence), sum(token in singles for token in sequence))
-        assert row["base_score"] == pytest.approx(exact_log_probability(text, counts, 1, denominator, 50), rel=1e-9)
         expected = exact_log_probability(text, counts, order, denominator, 50)
-        assert row["score"] == pytest.approx(expected, rel=0.03, abs=0.5)
+        assert found[doc_id]["score"] == pytest.approx(expected, rel=0.03, abs=0.5)
 
 
-@pytest.mark.parametrize("training", [TRAINING, []])
-def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, training):
-    model = fit_ngram_model(documents(spark, training), order=3)
-    docs = documents(spark, SCORED + SCORED[:2] + [(None, "no id", None, None), (-1, SCORED[-1][1] + " x", None, None)])
-    broadcast, shuffled = (Counter(score_texts(docs, model, broadcast_bytes=size).collect()) for size in (2**30, -1))
-    assert broadcast == shuffled and broadcast.total() == len(SCORED) + 4
-    assert training or {row.score for row in broadcast} == {0}
+def test_a_filter_that_is_far_too_small_keeps_its_budget_and_its_scores_stay_near(spark):
+    docs = documents(spark, TRAINING + odd_rows()[-1:])
+    roomy, tight = fit_ngram_model(docs, 3), fit_ngram_model(docs, 3, max_bytes=150_000)
+    assert tight.filter_bytes <= 150_000 < roomy.filter_bytes / 3 and roomy.error_rate < 0.03 < 0.3 < tight.error_rate
+    scores = documents(spark, clean_rows(20, seed=1)).select(*(m.log_probability("text") for m in (roomy, tight)))
+    assert all(second == pytest.approx(first, rel=0.1) for first, second in scores.collect())
 
 
-def test_an_empty_table_has_no_scores(spark):
+def test_base_scores_rest_on_exact_counts_and_one_shuffle_of_the_texts(spark):
+    rows = SCORED + SCORED[:2] + [(None, "no id end", None, "s1"), (-1, f"END {COLLIDING[0]}", None, "s1")]
+    counts = Counter((token,) for row in rows if row[3] in ("s1", "s2", "s3") for token in tokens(row[1]))
+    denominator = counts.total() + 0.5 * (len(counts) + 1)
+    docs = documents(spark, rows).withColumn("copy", F.col("text"))
+    scored = with_base_scores(docs, F.col("source") > "s0", block_bytes=50_000)
+    assert Counter((row.doc_id, row.copy) for row in scored.collect()) == Counter(row[:2] for row in rows)
+    for row in scored.collect():
+        known = [(token,) in counts for token in tokens(row.copy)]
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(known), sum(known), counts.total())
+        assert row.base_score == pytest.approx(exact_log_probability(row.copy, counts, 1, denominator, 0), rel=1e-9)
+    assert "ReusedExchange [row" in scored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_an_empty_table_has_no_scores_and_teaches_nothing(spark):
     nothing = documents(spark, [])
-    assert score_texts(nothing, fit_ngram_model(nothing)).count() == 0
+    assert with_base_scores(nothing, F.lit(True)).collect() == []
+    assert documents(spark, SCORED[:1]).select(fit_ngram_model(nothing).log_probability("text")).collect() == [(0,)]
 
 
 def test_context_helps_on_held_out_documents(spark, sample_dir):
