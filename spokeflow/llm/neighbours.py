@@ -3,16 +3,20 @@
 Vectors get 64-bit codes from a rotation learned by iterative quantisation. A code is split into substrings, and
 each has its own table. Two codes within a Hamming radius are, by the pigeonhole principle, within a fraction of
 that radius in some substring, so probing the tables retrieves every such code. The vectors then rank them.
+
+A code holds only a direction, and a long vector can win from far aside. So vectors are indexed in bands of like
+length, and each band is searched as widely as one of its vectors could point and still beat the best found.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.llm.texts import ranges
@@ -22,16 +26,34 @@ CODE_BITS = 64
 
 _ROTATION_STEPS = 25
 _CALIBRATION_QUERIES = 256
+_ANGLE_STEPS = 180
+_LEAST_PAIRS = 200
+# A search begins at the radius that should hold so many times the rows wanted, and widens by so many bits at most.
+_FIRST_HAUL = 4
+_WIDENING = 8
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
 class Coder:
-    """Codes are the signs of a direction less `centre`, turned by `rotation`. Searches reach `radius` bits."""
+    """Codes are the signs of a direction less `centre`, turned by `rotation`.
+
+    `radii` holds, for each step of angle, how far apart the codes of two such directions may be. `shares` holds, for
+    each radius, the share of all pairs within it. Without them, every search reaches all codes.
+    """
 
     centre: np.ndarray
     rotation: np.ndarray
-    radius: int = CODE_BITS
+    radii: np.ndarray | None = None
+    shares: np.ndarray | None = None
+
+    def radius_for_cosine(self, cosine: float) -> int:
+        if self.radii is None or not cosine > -1:
+            return CODE_BITS
+        return int(self.radii[_angle_steps(cosine)])
+
+    def radius_for_share(self, share: float) -> int:
+        return CODE_BITS if self.shares is None else min(int(np.searchsorted(self.shares, share)), CODE_BITS)
 
     def encode(self, vectors: np.ndarray) -> np.ndarray:
         """Components beyond those that the rotation was learned for do not enter a code."""
@@ -56,6 +78,8 @@ class MultiIndex:
 
     def within(self, code: np.uint64, radius: int) -> np.ndarray:
         """The ascending positions of all codes that differ from `code` in `radius` bits at most."""
+        if radius >= CODE_BITS:
+            return np.arange(len(self.codes))
         share, spare = divmod(radius, len(self._tables))
         found = np.zeros(len(self.codes), bool)
         for number, (shift, flips, rows, starts, counts) in enumerate(self._tables):
@@ -75,94 +99,127 @@ def usable_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: st
     return named.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0))
 
 
-def fit_coder(vectors: DataFrame, k: int, recall: float = 0.97, sample_size: int = 8192) -> Coder:
-    """Learn the rotation from `sample_size` vectors at most, chosen by a hash of the id, and set the radius.
+def fit_coder(vectors: DataFrame, recall: float = 0.95, sample_size: int = 8192) -> Coder:
+    """Learn the rotation and the radii from `sample_size` vectors at most, chosen by a hash of the id.
 
-    The radius holds the share `recall` of the `k` true neighbours within the sample. Neighbours only come
-    closer as rows are added, so on the whole table it holds more.
+    An angle's radius holds the share `recall` of the sample's pairs at that angle. Lengths play no part, so the
+    sample need not have seen the rare long vectors.
     """
     # Thinning first keeps every task from sending a sample of its own.
     thinned = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(max(vectors.count(), 1))) < 1.25 * sample_size + 16)
     sample = thinned.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_size).select("vector").toArrow()
-    points = _matrix(sample["vector"], 1)
+    points = _matrix(sample["vector"].combine_chunks(), 1)
     centre = _directions(points).mean(0) if len(points) else np.zeros(1)
     centred = _directions(points) - centre
     rotation = np.random.default_rng(0).standard_normal((len(centre), CODE_BITS))
     for _ in range(_ROTATION_STEPS):
         left, _, right = np.linalg.svd(centred.T @ np.sign(centred @ rotation), full_matrices=False)
         rotation = left @ right
-    if len(points) <= k + 1:
-        return Coder(centre, rotation)
-    codes = Coder(centre, rotation).encode(points)
-    products = points[:_CALIBRATION_QUERIES] @ points.T
-    np.fill_diagonal(products, -np.inf)
-    nearest = np.argpartition(-products, k - 1, axis=1)[:, :k]
-    distances = np.bitwise_count(codes[nearest] ^ codes[: len(nearest), None])
-    return Coder(centre, rotation, int(np.quantile(distances, recall, method="higher")))
+    coder = Coder(centre, rotation)
+    if len(points) < _CALIBRATION_QUERIES:
+        return coder
+    return Coder(centre, rotation, *_calibrate(_directions(points), coder.encode(points), recall))
 
 
 def nearest_neighbours(
-    queries: DataFrame, vectors: DataFrame, coder: Coder, k: int, shard_rows: int = 16_384, block_rows: int = 1024
+    queries: DataFrame, vectors: DataFrame, coder: Coder, k: int, shard_rows: int = 16_384
 ) -> DataFrame:
     """`query_id`, `rank`, `vec_id` and `score` of each query's `k` best rows found, other than its own id.
 
-    Both inputs come from `usable_vectors`. Every row is indexed, in shards of about `shard_rows`, and each
-    block of queries visits each shard. Where the radius finds too few, it grows, so a query gets `k` rows
-    unless there are fewer. `score` is the exact inner product in double precision, and ties go to the smaller
-    id. A shorter vector is padded with zeros, and rows that share an id count as their best.
+    Both inputs come from `usable_vectors`. Every row is shuffled, encoded and indexed once, in a shard of about
+    `shard_rows`, and the queries stream past each shard. A query gets `k` rows unless there are fewer. `score` is the
+    exact inner product in double precision, and ties go to the smaller id. A shorter vector is padded with zeros,
+    and rows that share an id count as their best.
     """
-    shards, blocks = math.ceil(vectors.count() / shard_rows) or 1, math.ceil(queries.count() / block_rows) or 1
-
-    def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
-        return rows.select("vec_id", "vector", part.alias(own), _each_of(copies).alias(other))
-
+    shards = math.ceil(vectors.count() / shard_rows) or 1
+    homes, visits = F.pmod(F.xxhash64("vec_id"), F.lit(shards)), F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
     found = (
-        dealt(queries, "block", blocks, "shard", shards)
-        .groupBy("shard", "block")
-        .cogroup(dealt(vectors, "shard", shards, "block", blocks).groupBy("shard", "block"))
-        .applyInArrow(lambda block, shard: _search(block, shard, coder, k), "query_id long, vec_id long, score double")
+        vectors.select("vec_id", "vector", F.lit(False).alias("is_query"), homes.cast("int").alias("shard"))
+        .union(queries.select("vec_id", "vector", F.lit(True), visits))
+        .repartitionById(shards, "shard")
+        .sortWithinPartitions("is_query")
+        .mapInArrow(lambda batches: _serve(batches, coder, k), "query_id long, vec_id long, score double")
     )
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     ranked = top_rows(best, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-
-def _search(block: pa.Table, shard: pa.Table, coder: Coder, k: int) -> pa.Table:
-    if not len(block) or not len(shard):
-        return _FOUND.empty_table()
-    points = _matrix(shard["vector"], len(coder.centre))
-    queries = _matrix(block["vector"], points.shape[1])
-    ids, index = shard["vec_id"].to_numpy(), MultiIndex(coder.encode(points))
-    wanted = k + len(ids) - len(np.unique(ids))
-    found = []
-    for query_id, query, code in zip(block["vec_id"].to_numpy(), queries, coder.encode(queries)):
-        radius = coder.radius
-        while len(rows := index.within(code, radius)) <= wanted and radius < CODE_BITS:
-            radius += 2
-        rows = rows[ids[rows] != query_id]
-        # Unlike a matrix product, this adds up every row in the same order, so equal vectors tie exactly.
-        scores = np.einsum("ij,j->i", points[rows], query[: points.shape[1]])
-        if len(rows) > wanted:
-            close = scores >= np.partition(scores, -wanted)[-wanted]
-            rows, scores = rows[close], scores[close]
-        best = np.lexsort((ids[rows], -scores))[:wanted]
-        found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-    return pa.table([np.concatenate(column) for column in zip(*found)], schema=_FOUND)
-
-
-def _matrix(vectors: pa.ChunkedArray, least_width: int) -> np.ndarray:
-    lists = vectors.combine_chunks()
+def _calibrate(directions: np.ndarray, codes: np.ndarray, recall: float) -> tuple[np.ndarray, np.ndarray]:
+    """An angle with too few pairs takes the radius of the next wider one that has enough."""
+    others = ~np.eye(_CALIBRATION_QUERIES, len(codes), dtype=bool)
+    steps = _angle_steps(directions[:_CALIBRATION_QUERIES] @ directions.T)[others]
+    distances = np.bitwise_count(codes[:_CALIBRATION_QUERIES, None] ^ codes)[others]
+    pairs = np.bincount(steps * (CODE_BITS + 1) + distances, minlength=(_ANGLE_STEPS + 1) * (CODE_BITS + 1))
+    within = pairs.reshape(-1, CODE_BITS + 1).cumsum(1)
+    known = np.flatnonzero(within[:, -1] >= _LEAST_PAIRS)
+    radii = np.append(np.maximum.accumulate((within < recall * within[:, -1:]).sum(1)[known]), CODE_BITS)
+    return radii[np.searchsorted(known, np.arange(len(within)))], within.sum(0) / len(steps)
+
+
+def _angle_steps(cosines: np.ndarray | float) -> np.ndarray:
+    return (np.arccos(np.clip(cosines, -1, 1)) * _ANGLE_STEPS / math.pi).astype(np.intp)
+
+
+def _serve(batches: Iterator[pa.RecordBatch], coder: Coder, k: int) -> Iterator[pa.RecordBatch]:
+    """A shard's own rows come first, and then the queries."""
+    own, shard = [], None
+    for batch in batches:
+        count = batch["is_query"].false_count
+        own += [batch[:count]] if count else []
+        if own and count < len(batch):
+            shard = shard or _Shard(pa.Table.from_batches(own).combine_chunks().to_batches()[0], coder, k)
+            yield shard.search(batch[count:])
+
+
+class _Shard:
+    """Rows in bands whose lengths differ by a factor of two at most, the longest first, each with its index."""
+
+    def __init__(self, rows: pa.RecordBatch, coder: Coder, k: int):
+        self.coder, self.ids, self.points = coder, rows["vec_id"].to_numpy(), _matrix(rows["vector"], len(coder.centre))
+        self.wanted = k + len(self.ids) - len(np.unique(self.ids))
+        lengths, codes = _lengths(self.points), coder.encode(self.points)
+        bands = np.floor(np.log2(lengths.max()) - np.log2(lengths))
+        members = [np.flatnonzero(bands == band) for band in np.unique(bands)]
+        self.bands = [(rows, lengths[rows].min(), lengths[rows].max(), MultiIndex(codes[rows])) for rows in members]
+
+    def search(self, queries: pa.RecordBatch) -> pa.RecordBatch:
+        points = _matrix(queries["vector"], self.points.shape[1])
+        found = map(self._nearest, queries["vec_id"].to_numpy(), points, _lengths(points), self.coder.encode(points))
+        return pa.record_batch([np.concatenate(column) for column in zip(*found)], schema=_FOUND)
+
+    def _nearest(self, query_id: int, query: np.ndarray, length: float, code: np.uint64) -> tuple[np.ndarray, ...]:
+        rows, scores, to_beat, seen = np.zeros(0, np.intp), np.zeros(0), -math.inf, self.ids == query_id
+        for members, shortest, longest, index in self.bands:
+            radius, reach = -1, self.coder.radius_for_share(_FIRST_HAUL * self.wanted / len(members))
+            while (cosine := min(to_beat / shortest, to_beat / longest) / length) < 1 + 1e-9:
+                if (needed := self.coder.radius_for_cosine(cosine)) <= radius:
+                    break
+                radius, reach = min(needed, reach), reach + _WIDENING
+                new = members[index.within(code, radius)]
+                new = new[~seen[new]]
+                seen[new] = True
+                # Unlike a matrix product, this adds up every row in the same order, so equal vectors tie exactly.
+                products = np.einsum("ij,j->i", self.points[new], query[: self.points.shape[1]])
+                rows, scores = np.append(rows, new), np.append(scores, products)
+                if len(rows) >= self.wanted:
+                    to_beat = np.partition(scores, -self.wanted)[-self.wanted]
+                    rows, scores = rows[scores >= to_beat], scores[scores >= to_beat]
+        best = np.lexsort((self.ids[rows], -scores))[: self.wanted]
+        return np.full(len(best), query_id), self.ids[rows[best]], scores[best]
+
+
+def _matrix(lists: pa.ListArray, least_width: int) -> np.ndarray:
     lengths = lists.value_lengths().to_numpy()
     matrix = np.zeros((len(lists), lengths.max(initial=least_width)))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
     return matrix
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    largest = np.abs(vectors).max(1)
+    return largest * np.linalg.norm(vectors / largest[:, None], axis=1)
+
+
 def _directions(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max(1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+    return vectors / _lengths(vectors)[:, None]

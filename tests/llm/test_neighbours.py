@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from spokeflow.llm import neighbours, queries
@@ -12,7 +13,7 @@ from spokeflow.llm import neighbours, queries
 def search(spark, rows: list[tuple], k: int = 20, **settings) -> dict[int, list[tuple]]:
     schema = "vec_id long, embedding array<float>, score int, shard int"
     vectors = neighbours.usable_vectors(spark.createDataFrame([(*row, 0, 0) for row in rows], schema))
-    coder = neighbours.fit_coder(vectors, k, sample_size=1000)
+    coder = neighbours.fit_coder(vectors, sample_size=1000)
     return by_query(neighbours.nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, coder, k, **settings))
 
 
@@ -27,13 +28,15 @@ def by_query(result) -> dict[int, list[tuple]]:
 def recall(found: dict[int, list[tuple]], points: np.ndarray) -> float:
     """Also checks that every query has 20 rows, with exact scores and in order."""
     assert sorted(found) == list(range(0, len(points), 20))
-    hits = []
+    hits, points = [], points.astype(float)
     for query, rows in found.items():
-        scores = points.astype(float) @ points[query].astype(float)
+        scores = points @ points[query]
         scores[query] = -np.inf
         assert [score for _, score in rows] == pytest.approx([scores[row] for row, _ in rows], rel=1e-12, abs=1e-12)
         assert len(rows) == 20 and rows == sorted(rows, key=lambda row: (-row[1], row[0]))
-        hits += [row in np.argsort(-scores.round(9), kind="stable")[:20] for row, _ in rows]
+        close = np.flatnonzero(scores >= np.partition(scores, -20)[-20] - 1e-9)
+        best = close[np.argsort(-scores[close].round(9), kind="stable")[:20]]
+        hits += [row in best for row, _ in rows]
     return np.mean(hits)
 
 
@@ -58,7 +61,17 @@ def test_recall_against_brute_force(spark, kind):
     if kind == "copies":
         points[::3] = points[0]
     points = points.astype(np.float32)
-    assert recall(search(spark, list(enumerate(points.tolist())), shard_rows=1000, block_rows=64), points) >= 0.9
+    assert recall(search(spark, list(enumerate(points.tolist())), shard_rows=1000), points) >= 0.9
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_rare_long_vectors_are_found_wherever_they_point(spark, seed):
+    chance = np.random.default_rng(seed)
+    points = chance.normal(chance.normal(0, 3, (50, 32))[chance.integers(50, size=40_000)])
+    points[chance.integers(40_000, size=40)] *= chance.uniform(10, 30, (40, 1))
+    vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(40_000), "vector": list(points)}))
+    found = neighbours.nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, neighbours.fit_coder(vectors), 20)
+    assert recall(by_query(found), points) >= 0.95
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
