@@ -1,83 +1,60 @@
 """Chats from mail and forum messages, whose only sign of what they answer is what they quote.
 
-Lines are sorted into quote levels by their leading `>` marks. The passages of each level are hashed with case and
-white space folded, so that wrapping a quote anew does not matter, and joined to the passages that earlier
-messages wrote themselves. The links give conversations in reply order, in which no quote is left.
+The hashes of quoted passages are joined to those that earlier messages wrote themselves. The links give
+conversations in reply order, in which no quote is left.
 """
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
-
-import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.columns import ColumnOrName
-from spokeflow.llm.texts import block_udf, utf8
+from spokeflow.llm.originals import with_originals
+from spokeflow.llm.quote_parsing import ALL_BLOCKS, FULL_CONTEXT, PARSED, parse_message
+from spokeflow.llm.texts import WHITE_SPACE, block_udf, utf8
 from spokeflow.operators.ranking import last_rows
 from spokeflow.sources.workspace import Passes, broadcast_if_small, materialize
 
-MIN_SENTENCE_CHARS = 16
-
-_MARKS = re.compile(r"[ \t]{0,3}(?:>[ \t]*)+")
-# The verbs with which mail programs introduce a quote, in English, French, German and Spanish.
-_ATTRIBUTION = re.compile(r".{0,200}\b(?:wrote|writes|a écrit|schrieb|escribió)\b.{0,100}:\s*")
-_SENTENCE_END = re.compile(r"(?<=[.!?]) ")
-_PARSED = """body string, passages array<struct<passage: long, level: int, weight: double, in_context: boolean>>"""
-
-
-def split_levels(text: str) -> dict[int, list[str]]:
-    """Each quote level's runs of lines, without their marks. Level 0 is the message's own text.
-
-    A line such as "Ann wrote:" belongs to the quote that follows it, and is dropped.
-    """
-    runs: list[tuple[int, list[str]]] = []
-    for line in text.split("\n"):
-        marks = _MARKS.match(line)
-        level, line = (marks[0].count(">"), line[marks.end() :]) if marks else (0, line)
-        if not runs or runs[-1][0] != level:
-            runs.append((level, []))
-        runs[-1][1].append(line)
-    levels = defaultdict(list)
-    for (level, lines), (next_level, _) in zip(runs, [*runs[1:], (0, [])]):
-        run = "\n".join(lines).rstrip()
-        before, _, last_line = run.rpartition("\n")
-        if next_level > level and _ATTRIBUTION.fullmatch(last_line):
-            run = before.rstrip()
-        if run:
-            levels[level].append(run.lstrip("\r\n"))
-    return levels
-
 
 def link_replies(messages: DataFrame) -> DataFrame:
     """From `message_id`, `sent_ts`, `role` and `text`: these, with no quotes in the text, and `parent_id`.
 
-    A quoted passage points at the latest earlier message that wrote it. A message that is quoted whole is the
-    parent, and among equal ones, that whose own quote matches the next level. Failing that, the parent is the
-    message that at least half of a level's quoted text points at, in the shallowest level that has one: if the
-    message that was answered is missing, a deeper quote links to the one before it. Otherwise it is null.
+    Each block of marked lines looks for its own original: a message that wrote it whole, and of equal ones that
+    which also quotes the block's deeper levels. Failing that, it is the message that wrote half of a level's text or
+    more. The parent is the original of the shallowest such level, so if the message that was answered is missing, a
+    deeper quote links to the one before it. Replies to equal copies take them in turn, as `with_originals` says.
 
-    Ties in time go by id, and a null time is the earliest. Of rows that share an id the latest counts, and rows
-    without one are left out. Quotes are never shuffled as text.
+    Marked lines stay in the text, as code or a remark might, unless they have an original or are attributed to
+    somebody. Ties in time go by id, and a null time is the earliest. Of rows that share an id the latest counts, and
+    rows without one are left out. A null text is an empty one, which can be answered too.
     """
-    parse = block_udf(lambda block: [_parse(text.decode(errors="replace")) for text in block], _PARSED)
+    parse = block_udf(lambda block: [parse_message(text.decode(errors="replace")) for text in block], PARSED)
     known = messages.where(F.col("message_id").isNotNull())
     parsed = known.select("message_id", "sent_ts", "role", parse(utf8("text")).alias("parsed"))
-    parsed, _ = Passes(messages.sparkSession, "messages").store(parsed.select(*parsed.columns[:-1], "parsed.*"))
-    parsed = _one_row_per_id(parsed)
-    by_whole = materialize(_parents(_passages(parsed).where("weight = 1 AND level <= 1")))
-
-    # Sentences and deeper levels are joined only for the quotes that are still without a parent.
-    quoting = parsed.where(F.array_max("passages.level") > 0).select("message_id")
-    unanswered = broadcast_if_small(quoting.join(by_whole, "message_id", "left_anti"))
-    sought = _passages(parsed.join(unanswered, "message_id", "left_semi")).where("level > 0")
-    wanted = broadcast_if_small(sought.select("passage").distinct())
-    written = _passages(parsed).where("level = 0").join(wanted, "passage", "left_semi")
-    parents = materialize(by_whole.unionByName(_parents(sought.unionByName(written))))
-    bodies = parsed.select("message_id", "sent_ts", "role", F.col("body").alias("text"))
-    return bodies.join(parents, "message_id", "left")
+    parsed = _one_row_per_id(_stored(parsed.select(*parsed.columns[:-1], "parsed.*")))
+    passages = parsed.select("message_id", "sent_ts", F.inline("passages"))
+    surest = passages.where(f"level <= 1 AND context = {FULL_CONTEXT}")
+    votes = _stored(_votes(surest.withColumn("open", F.lit(True))))
+
+    # Sentences and deeper levels are joined only for the blocks that are still without an original.
+    block = ["message_id", "block"]
+    unmatched = broadcast_if_small(passages.select(*block).dropna().distinct().join(votes, block, "left_anti"))
+    if not unmatched.isEmpty():
+        sought = passages.join(unmatched, block, "left_semi")
+        written = passages.where("level = 0").join(broadcast_if_small(sought.select("passage").distinct()), "passage")
+        answered = votes.select("original.message_id", F.lit(False).alias("open")).distinct()
+        written = written.join(answered, "message_id", "left").fillna({"open": True})
+        votes = votes.union(_votes(sought.unionByName(written, allowMissingColumns=True)))
+
+    preference = F.struct("attributed", -F.col("level"), "context", F.round("weight", 5), "original")
+    parent = F.max_by("original.message_id", preference).alias("parent_id")
+    parents = _stored(votes.groupBy("message_id").agg(parent, F.collect_set("block").alias("quotes")))
+    quotes = F.coalesce("quotes", F.array())
+    all_quoted = F.array_contains(quotes, ALL_BLOCKS)
+    own = F.filter("parts", lambda part: part.block.isNull() | ~(all_quoted | F.array_contains(quotes, part.block)))
+    text = F.rtrim(F.ltrim(F.array_join(own["text"], "\n"), F.lit("\r\n")), F.lit(WHITE_SPACE.decode()))
+    linked = parsed.join(parents, "message_id", "left")
+    return linked.select("message_id", "sent_ts", "role", text.alias("text"), "parent_id")
 
 
 def order_replies(linked: DataFrame) -> DataFrame:
@@ -141,58 +118,15 @@ def _one_row_per_id(parsed: DataFrame) -> DataFrame:
     return parsed.join(repeated, "message_id", "left_anti").unionByName(materialize(latest))
 
 
-def _passages(parsed: DataFrame) -> DataFrame:
-    hour = F.coalesce(F.floor(F.unix_seconds(F.col("sent_ts").cast("timestamp")) / 3600), F.lit(-(2**62)))
-    return parsed.select("message_id", "sent_ts", hour.alias("hour"), F.inline("passages"))
-
+def _stored(rows: DataFrame) -> DataFrame:
+    return Passes(rows.sparkSession, "messages").store(rows)[0]
 
-def _parents(passages: DataFrame) -> DataFrame:
-    votes = (
-        _originals(passages)
-        .groupBy("message_id", "level", "original")
-        .agg(F.sum("weight").alias("weight"), F.bool_or("in_context").alias("in_context"))
-        .where("weight >= 0.5")
-    )
-    preference = F.struct(-F.col("level"), "in_context", F.round("weight", 6), "original")
-    return votes.groupBy("message_id").agg(F.max_by("original.message_id", preference).alias("parent_id"))
 
-
-def _originals(rows: DataFrame) -> DataFrame:
-    """Each quoted passage with its `original`, by an as-of join that is exact for any number of copies.
-
-    A task sorts only one hour of one passage; across hours, a passage has one row each.
-    """
-    writer = F.when(F.col("level") == 0, F.struct("sent_ts", "message_id"))
-
-    def latest_before(value: ColumnOrName, keys: list[str], *order: ColumnOrName) -> Column:
-        return F.max(value).over(Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
-
-    hours = rows.groupBy("passage", "hour").agg(F.max(writer).alias("writer"))
-    earlier = hours.select("passage", "hour", latest_before("writer", ["passage"], "hour").alias("earlier"))
+def _votes(passages: DataFrame) -> DataFrame:
+    """Each `original` that wrote half of a level of a block, or more."""
     return (
-        rows.withColumn("recent", latest_before(writer, ["passage", "hour"], "sent_ts", "message_id", F.desc("level")))
-        .where("level > 0")
-        .join(earlier, ["passage", "hour"])
-        .withColumn("original", F.coalesce("recent", "earlier"))
-        .where(F.col("original").isNotNull())
+        with_originals(passages)
+        .groupBy("message_id", "block", "attributed", "level", "original")
+        .agg(F.sum("weight").alias("weight"), F.max("context").alias("context"))
+        .where("weight >= 0.5")
     )
-
-
-def _parse(text: str) -> tuple[str, list[tuple[int, int, float, bool]]]:
-    """The message's own text, and its passages, each weighted by its share of its level.
-
-    A level's passages are its whole text, its longer sentences, and its whole text together with the next level.
-    """
-    levels = split_levels(text)
-    folded = {level: [" ".join(run.casefold().split()) for run in runs] for level, runs in levels.items()}
-    passages = []
-    for level, runs in folded.items():
-        whole = " ".join(runs)
-        sentences = {part for run in runs for part in _SENTENCE_END.split(run) if len(part) >= MIN_SENTENCE_CHARS}
-        passages += [(_hash(part), level, len(part) / len(whole), False) for part in sorted(sentences | {whole})]
-        passages.append((_hash("\n".join([whole, " ".join(folded.get(level + 1, []))])), level, 1.0, True))
-    return "\n".join(levels[0]), passages
-
-
-def _hash(passage: str) -> int:
-    return xxhash.xxh3_64_intdigest(passage.encode()) - 2**63

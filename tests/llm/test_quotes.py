@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import random
+from collections import defaultdict
 from datetime import UTC, datetime, timedelta
 
 import pytest
 
-from spokeflow.llm.quotes import format_conversations, link_replies, order_replies, split_levels
+from spokeflow.llm.quote_parsing import split_levels
+from spokeflow.llm.quotes import format_conversations, link_replies, order_replies
 
 QUESTION = "Where do I return a bike at night? The station by the river was full."
 ANSWER = "Any station with a free dock will do."
@@ -59,6 +62,41 @@ def test_many_copies_link_each_to_the_latest(spark):
     assert parents(spark, rows) == {n: n - 1 if n % 2 else None for n in range(200)}
 
 
+def test_replies_take_unanswered_copies_in_turn_as_a_plain_queue_would_deal_them(spark):
+    chance, rows, expected = random.Random(2), [], {}
+    queues, latest = defaultdict(list), {}
+    for number in range(900):
+        text, replies = chance.choice([QUESTION, ANSWER]), chance.random() < (0.25, 0.8)[number // 150 % 2]
+        time = number // 7 if number > 300 else None
+        rows.append((number, time, f"Reply {number}\n{quoted(text)}" if replies else text))
+        if replies:
+            expected[number] = queues[text].pop(0) if queues[text] else latest.get(text)
+        else:
+            expected[number], latest[text] = None, number
+            queues[text].append(number)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        assert parents(spark, rows) == expected
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_marked_lines_without_an_original_stay_and_break_no_link(spark):
+    own = "Try this:\n>>> print(1)\n1\n> Note that this remark is longer than all that the message really quotes.\nBye."
+    second = f"{own}\n\n{quoted('How?')}"
+    rows = [(1, 0, "How?"), (2, 1, second), (3, 2, f"{quoted(second)}\nThanks."), (4, 3, f"Hm.\n{quoted(own)}")]
+    rows += [(5, 4, f"Gone.\nAnn wrote:\n{quoted('A lost message.')}"), (6, -1, ""), (7, 5, ">>>> deep")]
+    found = {row.message_id: (row.parent_id, row.text) for row in link_replies(mail(spark, rows)).collect()}
+    linked = {2: (1, own), 3: (2, "Thanks."), 4: (2, "Hm.")}
+    assert found == linked | {1: (None, "How?"), 5: (None, "Gone."), 6: (None, ""), 7: (None, ">>>> deep")}
+
+
+def test_an_empty_turn_is_answered_in_its_own_conversation(spark):
+    rows = [(1, 0, QUESTION), (2, 1, ANSWER), (3, 2, quoted(QUESTION)), (4, 3, quoted(ANSWER)), (5, 4, None)]
+    rows += [(6, 5, f"Well?\n{quoted(ANSWER, 2)}"), (7, 6, f"So?\n{quoted(QUESTION, 2)}"), (8, 7, "Eh?\nBo wrote:\n>")]
+    assert parents(spark, rows) == {1: None, 2: None, 3: 1, 4: 2, 5: None, 6: 4, 7: 3, 8: 5}
+
+
 def test_odd_rows(spark):
     long_text = "word " * 300_000
     rows = [(1, None, QUESTION), (1, None, QUESTION), (2, None, quoted(QUESTION)), (None, 0, ANSWER)]
