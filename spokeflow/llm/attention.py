@@ -1,8 +1,9 @@
 """A quality classifier by attention-based multiple-instance learning (Ilse, Tomczak and Welling 2018).
 
-A document is a bag of passages, and only the bag has a label. One layer encodes every passage, gated attention
-weighs the passages against each other, and a logistic output scores their weighted mean. So the model can learn
-that one bad passage spoils a long document, which an average over the text would hide.
+A document is a bag of passages, and only the bag has a label. One layer encodes every passage, from its form and
+from the mean of its words' learned embeddings. Gated attention weighs the passages against each other, and a
+logistic output scores their weighted mean. So the model can learn that one bad passage spoils a long document,
+which an average over the text would hide.
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.llm.examples import labelled_texts
-from spokeflow.llm.passages import FEATURES, passage_features
+from spokeflow.llm.passages import FEATURES, PASSAGE, WORD_BUCKETS, passages_of
 from spokeflow.llm.texts import block_udf, utf8
 
 Weights = dict[str, np.ndarray]
 
+_EMBEDDING = 4
 _ENCODING = 32
 _ATTENTION = 16
 _BAGS_PER_STEP = 64
@@ -38,14 +40,14 @@ class AttentionModel:
     def score(self, text: Column | str) -> Column:
         """A struct of `score`, the probability of label 1, and `attention`, the weight of each passage.
 
-        A null or empty text is scored as one empty passage.
+        A null or empty text is scored as one empty passage. A text is scored in one piece, which takes about 20
+        times its size in memory.
         """
         centre, spread, weights = self.centre, self.spread, self.weights
 
         def classify(block: list[bytes]) -> list[tuple[float, np.ndarray]]:
-            bags = [passage_features(text) for text in block]
-            sizes = np.array([len(bag) for bag in bags])
-            scores, layers = forward(weights, (np.concatenate(bags) - centre) / spread, sizes)
+            features, words, sizes = _stacked([passages_of(text) for text in block])
+            scores, layers = forward(weights, (features - centre) / spread, words, sizes)
             attention = np.split(layers["attention"].astype(np.float32), np.cumsum(sizes)[:-1])
             return list(zip(scores.round(9).tolist(), attention))
 
@@ -62,11 +64,11 @@ def fit_attention_model(
 ) -> AttentionModel:
     """Learn `label` from whole texts: `max_examples` at most, chosen by a hash, with `max_passages` in all.
 
-    Spark encodes the passages, and only their features are collected. Without labels every score is 0.5.
+    Spark encodes the passages, of which 228 bytes each are collected. Without labels every score is 0.5.
     """
-    encode = block_udf(lambda block: [passage_features(text).tobytes() for text in block], "binary")
+    encode = block_udf(lambda block: [passages_of(text).tobytes() for text in block], "binary")
     order = [F.xxhash64("doc_id"), "bag"]
-    passages = F.length("bag") / (4 * FEATURES)
+    passages = F.length("bag") / PASSAGE.itemsize
     examples = (
         labelled_texts(docs, labels, label, max_examples)
         .select("doc_id", "label", encode(utf8("text")).alias("bag"))
@@ -77,24 +79,23 @@ def fit_attention_model(
         .toArrow()
         .sort_by("so_far")
     )
-    bags = [np.frombuffer(bag, np.float32).reshape(-1, FEATURES) for bag in examples["bag"].to_pylist()]
+    bags = [np.frombuffer(bag, PASSAGE) for bag in examples["bag"].to_pylist()]
     return train(bags, examples["label"].to_numpy(), steps)
 
 
 def train(bags: list[np.ndarray], labels: np.ndarray, steps: int) -> AttentionModel:
     """Minimise the log loss with Adam, on batches drawn from a fixed seed, at a rate that falls to 0."""
     random = np.random.default_rng(0)
-    features = bags[0].shape[1] if bags else FEATURES
-    weights = initial_weights(features, random)
+    weights = initial_weights(FEATURES, random)
     if not bags:
-        return AttentionModel(np.zeros(features), np.ones(features), weights)
-    stacked = np.concatenate(bags)
+        return AttentionModel(np.zeros(FEATURES), np.ones(FEATURES), weights)
+    stacked = _stacked(bags)[0]
     centre, spread = stacked.mean(0, dtype=float), np.maximum(stacked.std(0, dtype=float), _LEAST_SPREAD)
     first, second = ({name: np.zeros_like(value) for name, value in weights.items()} for _ in range(2))
     for step in range(1, steps + 1):
         batch = random.integers(len(bags), size=_BAGS_PER_STEP)
-        inputs = (np.concatenate([bags[at] for at in batch]) - centre) / spread
-        slopes = gradients(weights, inputs, np.array([len(bags[at]) for at in batch]), labels[batch])
+        features, words, sizes = _stacked([bags[at] for at in batch])
+        slopes = gradients(weights, (features - centre) / spread, words, sizes, labels[batch])
         rate = _LEARNING_RATE * (1 - step / (steps + 1)) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         for name, value in weights.items():
             slope = slopes[name] + _WEIGHT_DECAY * value
@@ -109,7 +110,8 @@ def initial_weights(features: int, random: np.random.Generator) -> Weights:
         return random.standard_normal(shape) / np.sqrt(shape[0])
 
     return {
-        "encoder": layer(features, _ENCODING),
+        "embeddings": np.zeros((_EMBEDDING, WORD_BUCKETS)),
+        "encoder": layer(features + _EMBEDDING, _ENCODING),
         "encoder_bias": np.zeros(_ENCODING),
         "signal": layer(_ENCODING, _ATTENTION),
         "gate": layer(_ENCODING, _ATTENTION),
@@ -119,23 +121,28 @@ def initial_weights(features: int, random: np.random.Generator) -> Weights:
     }
 
 
-def forward(weights: Weights, inputs: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """The scores of bags whose passages stand one after the other in `inputs`, and the layers in between."""
+def forward(
+    weights: Weights, features: np.ndarray, words: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The scores of bags whose passages stand one after the other, and the layers in between."""
     starts = np.cumsum(sizes) - sizes
+    inputs = np.column_stack([features, *(axis.take(words).mean(1) for axis in weights["embeddings"])])
     encoded = np.tanh(inputs @ weights["encoder"] + weights["encoder_bias"])
     signal, gate = np.tanh(encoded @ weights["signal"]), _sigmoid(encoded @ weights["gate"])
     relevance = (signal * gate) @ weights["relevance"]
     attention = np.exp(relevance - np.repeat(np.maximum.reduceat(relevance, starts), sizes))
     attention /= np.repeat(np.add.reduceat(attention, starts), sizes)
     pooled = np.add.reduceat(attention[:, None] * encoded, starts)
-    layers = {"encoded": encoded, "signal": signal, "gate": gate, "attention": attention, "pooled": pooled}
+    layers = dict(inputs=inputs, encoded=encoded, signal=signal, gate=gate, attention=attention, pooled=pooled)
     return _sigmoid(pooled @ weights["output"] + weights["output_bias"]), layers
 
 
-def gradients(weights: Weights, inputs: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> Weights:
+def gradients(
+    weights: Weights, features: np.ndarray, words: np.ndarray, sizes: np.ndarray, labels: np.ndarray
+) -> Weights:
     """The slopes of the bags' mean log loss."""
-    scores, layers = forward(weights, inputs, sizes)
-    encoded, signal, gate, attention, pooled = layers.values()
+    scores, layers = forward(weights, features, words, sizes)
+    inputs, encoded, signal, gate, attention, pooled = layers.values()
     error = (scores - labels) / len(sizes)
     pull = np.repeat(error, sizes) * attention
     to_relevance = pull * (encoded @ weights["output"] - np.repeat(pooled @ weights["output"], sizes))
@@ -143,7 +150,9 @@ def gradients(weights: Weights, inputs: np.ndarray, sizes: np.ndarray, labels: n
     to_signal, to_gate = to_product * gate * (1 - signal**2), to_product * signal * gate * (1 - gate)
     to_encoded = np.outer(pull, weights["output"]) + to_signal @ weights["signal"].T + to_gate @ weights["gate"].T
     to_encoder = to_encoded * (1 - encoded**2)
+    to_words = np.repeat(weights["encoder"][-_EMBEDDING:] @ to_encoder.T / words.shape[1], words.shape[1], axis=1)
     return {
+        "embeddings": np.array([np.bincount(words.ravel(), axis, WORD_BUCKETS) for axis in to_words]),
         "encoder": inputs.T @ to_encoder,
         "encoder_bias": to_encoder.sum(0),
         "signal": encoded.T @ to_signal,
@@ -154,5 +163,11 @@ def gradients(weights: Weights, inputs: np.ndarray, sizes: np.ndarray, labels: n
     }
 
 
+def _stacked(bags: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features and the words of all passages, and the sizes of the bags."""
+    passages = np.frombuffer(b"".join(bag.tobytes() for bag in bags), PASSAGE)
+    return passages["features"], passages["words"].astype(np.intp), np.array([len(bag) for bag in bags])
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)

@@ -1,4 +1,4 @@
-"""Cutting texts into passages, and describing each by numbers that do not depend on its language."""
+"""Cutting texts into passages, each described by its form and by its words."""
 
 from __future__ import annotations
 
@@ -31,13 +31,18 @@ _LENGTH_BANDS = np.array([2, 3, 5, 8, 12, 20])
 
 FEATURES = _KINDS + len(_LENGTH_BANDS) + 1 + 4
 
+WORD_BUCKETS = 2**14
 
-def passage_features(text: bytes) -> np.ndarray:
-    """A row for every passage. Passages are equally long, of 64 words at most, and cover the whole text.
+PASSAGE = np.dtype([("features", np.float32, FEATURES), ("words", np.uint16, PASSAGE_WORDS)])
 
-    A row holds the square roots of shares: of the bytes of each kind, of the words of each band of length, of
+
+def passages_of(text: bytes) -> np.ndarray:
+    """A `PASSAGE` for every passage. They are equally long, of 64 words at most, and cover the whole text.
+
+    `features` are the square roots of shares: of the bytes of each kind, of the words of each band of length, of
     words that recur in the passage, that follow themselves or that lie in a window which recurs anywhere in
-    the text, and of a full passage. A text without words is one passage.
+    the text, and of a full passage. `words` are hashed into buckets, and bucket 0 fills the places left over.
+    A text without words is one passage.
     """
     starts, lengths = word_spans(text)
     data, words = np.frombuffer(text.translate(_KIND_OF), np.uint8), word_hashes(text, starts, lengths)
@@ -65,4 +70,7 @@ def passage_features(text: bytes) -> np.ndarray:
         by_word / np.maximum(sizes, 1)[:, None],
         sizes[:, None] / PASSAGE_WORDS,
     ]
-    return np.sqrt(np.hstack(shares), dtype=np.float32)
+    passages = np.zeros(count, PASSAGE)
+    passages["features"] = np.sqrt(np.hstack(shares))
+    passages["words"][np.arange(PASSAGE_WORDS) < sizes[:, None]] = 1 + words % np.uint64(WORD_BUCKETS - 1)
+    return passages

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.llm import attention, quality_rules, queries
 from spokeflow.llm.decision_lists import first_match, learn_rules
-from spokeflow.llm.passages import FEATURES, passage_features
+from spokeflow.llm.passages import FEATURES, passages_of
 from tests.llm.corpus import by_id, clean_rows, documents, junk, labels, odd_rows, prose, words_of
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -76,21 +76,23 @@ def test_labels_of_one_class_give_no_rules(spark, count, marks):
 
 def test_gradients_equal_finite_differences():
     chance, sizes, marks = np.random.default_rng(0), np.array([1, 4, 2]), np.array([1, 0, 1])
-    inputs = chance.standard_normal((7, 5))
+    inputs = chance.standard_normal((7, 5)), chance.integers(9, size=(7, 3))
     weights = {name: chance.standard_normal(w.shape) / 2 for name, w in attention.initial_weights(5, chance).items()}
 
     def loss(name: str, change: np.ndarray) -> float:
-        scores, _ = attention.forward(weights | {name: weights[name] + change}, inputs, sizes)
+        scores, _ = attention.forward(weights | {name: weights[name] + change}, *inputs, sizes)
         return -np.log(np.where(marks, scores, 1 - scores)).mean()
 
-    for name, slope in attention.gradients(weights, inputs, sizes, marks).items():
+    for name, slope in attention.gradients(weights, *inputs, sizes, marks).items():
         change = 1e-6 * chance.standard_normal(slope.shape)
         assert (loss(name, change) - loss(name, -change)) / 2 == pytest.approx((slope * change).sum(), rel=1e-4)
 
 
 def test_passages_cover_the_whole_text():
     for _, text, *_ in odd_rows():
-        features = passage_features((text or "").encode())
+        passages = passages_of((text or "").encode())
+        features = passages["features"]
+        assert np.count_nonzero(passages["words"]) == len(words_of(text))
         assert features.shape == (max(1, -(-len(words_of(text)) // 64)), FEATURES) and np.isfinite(features).all()
         assert round(float((features[:, -1].astype(float) ** 2).sum() * 64)) == len(words_of(text))
 
@@ -108,6 +110,16 @@ def test_attention_finds_the_one_bad_passage_at_the_end(spark):
     assert all(0 <= row["score"] <= 1 and sum(row["attention"]) == pytest.approx(1) for row in found.values())
 
 
+def test_classes_of_equal_form_are_told_apart_by_their_words(spark):
+    def corpus(seed: int) -> list[tuple]:
+        chance, swapped = random.Random(seed), str.maketrans("krtmns", "rkmtsn")
+        return [(n, prose(chance, 200).translate({} if n % 2 else swapped), None, None) for n in range(200)]
+
+    model = attention.fit_attention_model(documents(spark, corpus(1)), labels(spark, [(n, n % 2) for n in range(200)]))
+    scores = documents(spark, corpus(2)).select("doc_id", model.score("text")["score"]).collect()
+    assert all((score >= 0.5) == doc_id % 2 for doc_id, score in scores)
+
+
 @pytest.mark.parametrize("count", [0, 3])
 def test_without_labels_every_score_is_one_half(spark, count):
     docs = documents(spark, clean_rows(count))
