@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.llm.texts import WORD
-from spokeflow.sources.workspace import broadcast_if_small, materialize
+from spokeflow.operators.ranking import numbered
+from spokeflow.sources.workspace import broadcast_if_small, materialize, materialize_measured
 
 MAX_SOURCES = 100_000
 
@@ -26,12 +27,18 @@ MAX_SOURCES = 100_000
 _SLOPE_PENALTY = 0.01
 _TOLERANCE = 1e-6
 _MAX_STEPS = 100
+# Near the solution, floating-point error can hide what a step gains. This far off, that is no excuse.
+_ACCEPTABLE_MISS = 1e-3
 _DOCUMENTS_PER_LOT = 4096
 
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
 
 
+class NotConverged(ArithmeticError):
+    """Newton's method has ended without rates that meet the targets."""
+
+
 def log_length(size: Column) -> list[Column]:
     return [F.log1p(size)]
 
@@ -51,9 +58,10 @@ def plan_mix(
     null counts as 0.
 
     `copies` is the rate rounded up or down, never above `cap`, such that each source comes near its target.
-    Reruns agree. A text without words gets no copy. Only one row per source is collected.
+    Which of equal rates go up is drawn from a hash of id and size, so reruns agree. A text without words gets no
+    copy. Only one row per source is collected. If no such rates are found, this raises `NotConverged`.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    size = _size()
     values = {f"trait{number}": trait.cast("double") for number, trait in enumerate(traits(size))}
     names, named = list(values), [F.coalesce(value, F.lit(0.0)).alias(name) for name, value in values.items()]
     sized = materialize(docs.select("doc_id", "source", size.alias("size"), *named))
@@ -88,12 +96,33 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Every row of `docs`, with all its columns, as many times as the plan has `copies` of its `doc_id`.
 
-    Rows that share an id, or lack one, all get the most that any of them was given.
+    Rows that share an id, or lack one, are told apart by source and size. Those that are equal in these too share
+    out their copies evenly, so every source gets exactly the words that were planned.
     """
-    copies = plan.groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
     rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("row"))
-    joined = rows.join(broadcast_if_small(copies), F.col("id").eqNullSafe(F.col("doc_id")))
-    return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    by_id, measured = materialize_measured(
+        plan.groupBy("doc_id").agg(F.when(F.min("copies") == F.max("copies"), F.max("copies")).alias("copies")),
+        unclear=F.count_if(F.col("copies").isNull()),
+    )
+    same_id = F.col("id").eqNullSafe(F.col("doc_id"))
+    counted = rows.join(broadcast_if_small(by_id.where("copies > 0")), same_id).select("row", "copies")
+    if measured["unclear"]:
+        unclear = rows.join(broadcast_if_small(by_id.where("copies IS NULL")), same_id, "left_semi")
+        counted = counted.union(_shared_out(unclear, plan))
+    return counted.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+
+def _size(text: str = "text") -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def _shared_out(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    kinds = plan.groupBy(F.struct("doc_id", "source", "size").alias("kind"))
+    planned = kinds.agg(F.sum("copies").alias("total"), F.count("*").alias("alike"))
+    kind, lot = F.struct("row.doc_id", "row.source", _size("row.text").alias("size")), F.xxhash64("row.text")
+    placed = numbered(rows.withColumn("kind", kind), ["kind"], F.shiftright(lot, 56), [lot], "place")
+    copies = F.expr("CAST((total + place - 1) div alike AS INT)").alias("copies")
+    return placed.join(planned, "kind").select("row", copies).where("copies > 0")
 
 
 def capped_targets(
@@ -158,9 +187,12 @@ def _solve_dual(
         value = integral[free].sum() + fixed - target[free] @ terms[free] + penalty * slopes @ slopes / 2
         return value, firsts[free, 0] - target[free], balance, seconds[free]
 
+    def miss() -> float:
+        return max(np.abs(excess / target[free]).max(), np.abs(balance).max() / target.sum())
+
     value, excess, balance, seconds = evaluate(terms, slopes)
     for _ in range(_MAX_STEPS):
-        if max(np.abs(excess / target[free]).max(), np.abs(balance).max() / target.sum()) < _TOLERANCE:
+        if miss() < _TOLERANCE:
             break
         # The terms' block of the Hessian is diagonal, so only a system in the slopes is left to solve.
         own, cross = seconds[:, 0, 0] + 1e-3 * np.abs(excess) + 1e-12, seconds[:, 0, 1:]
@@ -171,9 +203,13 @@ def _solve_dual(
         length = min(1, 2 / max(np.abs(term_step).max(), np.abs(slope_step).max()))
         while (trial := evaluate(terms + length * term_step, slopes + length * slope_step))[0] > value:
             if (length := length / 2) < 1e-6:
-                return terms, slopes
+                break
+        if trial[0] > value:
+            break
         terms, slopes = terms + length * term_step, slopes + length * slope_step
         value, excess, balance, seconds = trial
+    if not miss() < _ACCEPTABLE_MISS:
+        raise NotConverged(f"the rates still miss a target by {miss():.2%}")
     return terms, slopes
 
 

@@ -73,18 +73,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     ids = materialize(
         groups.groupBy("doc_id").agg(F.bool_or(is_first).alias("stays"), F.count("*").alias("rows")).dropna()
     )
+    rows = docs.select("doc_id", F.struct("*").alias("row")).where(F.col("doc_id").isNotNull())
     special = broadcast_if_small(ids.where("NOT stays OR rows > 1").select("doc_id"))
-    single = docs.where(F.col("doc_id").isNotNull()).join(special, "doc_id", "left_anti")
+    single = rows.join(special, "doc_id", "left_anti")
     shared = ids.where("stays AND rows > 1").select("doc_id")
     if not shared.isEmpty():
-        repeated = docs.join(broadcast_if_small(shared), "doc_id", "left_semi")
-        single = single.unionByName(_one_row_per_id(repeated))
-    return single.select(*(single[f"`{name}`"] for name in docs.columns))
-
-
-def _one_row_per_id(docs: DataFrame) -> DataFrame:
-    row = F.struct(*(docs[f"`{name}`"] for name in docs.columns))
-    return docs.groupBy("doc_id").agg(F.min_by(row, F.to_json(row)).alias("row")).select("row.*")
+        repeated = rows.join(broadcast_if_small(shared), "doc_id", "left_semi")
+        single = single.union(repeated.groupBy("doc_id").agg(F.min_by("row", F.to_json("row"))))
+    return single.select("row.*")
 
 
 def hamming_links(fingerprints: DataFrame, count: int, radius: int, shard_size: int) -> DataFrame:

@@ -49,6 +49,50 @@ def test_rates_are_a_tilt_that_restores_the_lengths(plan):
     assert len(slopes) == 3 and np.ptp(slopes) < 1e-3 < slopes[0]
 
 
+def test_rates_equal_those_that_plain_bisection_finds(plan):
+    """The penalised balance rises with the slope, and a source's words rise with its term."""
+
+    def root(function) -> float:
+        low, high = -20.0, 20.0
+        for _ in range(35):
+            low, high = ((low + high) / 2, high) if function((low + high) / 2) < 0 else (low, (low + high) / 2)
+        return high
+
+    cells = plan.groupby(["source", "size"], dropna=False, as_index=False)
+    cells = cells.agg(words=("size", "sum"), target=("target", "first"), rate=("rate", "first"))
+    words, trait, targets = cells.words.to_numpy(), np.log1p(cells["size"].to_numpy()), cells.target.to_numpy()
+    trait -= np.average(trait, weights=words)
+    trait /= np.average(trait**2, weights=words) ** 0.5
+    sources = [np.flatnonzero(cells.source.fillna("") == name) for name in cells.source.fillna("").unique()]
+
+    def rates(slope: float) -> np.ndarray:
+        found = np.exp(slope * trait)
+        for at in sources:
+            term = root(lambda term: words[at] @ np.minimum(found[at] * np.exp(term), 3) - targets[at[0]])
+            found[at] = np.minimum(found[at] * np.exp(term), 3)
+        return found
+
+    slope = root(lambda slope: np.average(rates(slope) * trait, weights=words) + 0.01 * slope)
+    assert cells.rate.to_numpy() == pytest.approx(rates(slope), abs=1e-4)
+
+
+def test_rates_that_miss_their_targets_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_MAX_STEPS", 1)
+    with pytest.raises(mixing.NotConverged):
+        mixing.plan_mix(documents(spark, sized_rows()), rotating_weights)
+
+
+def test_rows_that_share_an_id_get_exactly_the_planned_words(spark):
+    docs = documents(spark, [(number % 7 or None, *rest) for number, *rest in sized_rows()[::20]])
+    planned = mixing.plan_mix(docs, rotating_weights)
+    taken, expected = Counter(), Counter()
+    for row in mixing.apply_mix(docs, planned).collect():
+        taken[row.source] += len(words_of(row.text))
+    for row in planned.collect():
+        expected[row.source] += row.taken
+    assert taken == expected
+
+
 def test_reruns_agree_however_the_rows_are_dealt(spark, plan):
     again = mixing.plan_mix(documents(spark, sized_rows()[::-1]).repartition(7), rotating_weights).collect()
     assert {row.doc_id: row.copies for row in again} == dict(zip(plan.doc_id, plan.copies))
