@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
 Every stage takes a session, the documents that its predecessor kept, and the data folder. All but the last
-return the columns that they were given, extra ones included, and an empty table stays empty.
+return the columns that they were given, extra ones included, and an empty table stays empty. No stage cuts a
+text short: a very long one is judged, counted and encoded whole, in memory of up to 30 times its size.
 """
 
 from __future__ import annotations
@@ -16,7 +17,10 @@ from spokeflow.sources.workspace import work_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short and repetitive texts, and those that rules learned from the folder's labels reject."""
+    """Drop null, short and repetitive texts, and those that rules learned from the folder's labels reject.
+
+    The rules test shares, so length alone never condemns a very long text.
+    """
     return quality_rules.keep_good(docs, quality_rules.fit_quality_rules(docs, queries.read_labels(spark, sf_dir)))
 
 
@@ -24,22 +28,32 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Drop texts without a letter, and those that are not clearly in one of the languages that `lang` names.
 
     A row's own `lang` only teaches the model, and may be null. If every one is null, all texts with a letter stay.
+    A very long text counts with all its n-grams.
     """
     return language.keep_identified(docs, language.fit_language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group whose fingerprints link at 4 bits or fewer."""
+    """Keep one row, that with the least id, of each group whose fingerprints link at 4 bits or fewer.
+
+    All shingles of a very long text vote, a block at a time. Rows without an id go.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat each row 0 to 3 times, so that the sources, null included, come near their weights."""
+    """Repeat each row 0 to 3 times, so that the sources, null included, come near their weights.
+
+    A very long text is taken whole or not at all, so its source may miss its target by half of it.
+    """
     return mixing.apply_mix(docs, mixing.plan_mix(docs, queries.rotating_weights))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row, copies included: `doc_id`, `n_tokens`, digests of the ids and of their decoding, and `ids`."""
+    """Per row, copies included: `doc_id`, `n_tokens`, digests of the ids and of their decoding, and `ids`.
+
+    A null text is an empty one, and a very long one gives one very long row.
+    """
     codec = BytePairCodec(spark, tokenizer_file(queries.BYTE_TOKENIZER))
     coded = docs.select("doc_id", codec.round_trip("text").alias("coded"))
     return coded.select("doc_id", *queries.digest_columns(F.col("coded")), "coded.ids")
