@@ -35,6 +35,7 @@ _CELL_LOAD = 0.05
 _LEAST_RANGES = 256
 _CELLS_PER_RANGE = 2**21
 _SHARDS_PER_TASK = 24
+_ROWS_IN_MEMORY = 2**20
 
 _SHARD = "languages array<string>, words binary, word_languages binary, symbols binary, size long"
 _COUNTED = pa.schema({"lang": pa.string(), "phrase": pa.binary(), "count": pa.int64()})
@@ -63,8 +64,9 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, shard_byte
             yield from (_Shard(batch[row : row + 1]).tallies(max_words, n_cells, width) for row in range(len(batch)))
         release_memory()
 
-    def walk(shard: pa.Table, busy: pa.Table) -> pa.Table:
-        return _Shard(shard).phrases(max_words, n_cells, np.sort(unpack_ascending(busy["cells"])[0]))
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (batch[row : row + 1] for batch in batches for row in range(len(batch)))
+        return _summed(_Shard(row).phrases(max_words, n_cells, row["busy"].flatten()) for row in rows)
 
     busy = (
         shards.mapInArrow(tally, "shard long, range long, cells binary, counts binary")
@@ -73,10 +75,11 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, shard_byte
     )
     # Frequent phrases recur from shard to shard, so a task that walks many merges most before the shuffle.
     tasks = max(2 * spark.sparkContext.defaultParallelism, math.ceil(measured["shards"] / _SHARDS_PER_TASK))
-    indexed, answered = (side.repartition(tasks, "shard").groupBy("shard") for side in (shards, busy))
+    answers = busy.repartition(tasks, "shard").groupBy("shard").agg(F.collect_list("cells").alias("busy"))
     return (
-        indexed.cogroup(answered)
-        .applyInArrow(walk, "lang string, phrase binary, count long")
+        shards.repartition(tasks, "shard")
+        .join(answers, "shard", "left")
+        .mapInArrow(walk, "lang string, phrase binary, count long")
         .groupBy("lang", F.col("phrase").cast("string").alias("phrase"))
         .agg(F.sum("count").alias("count"))
         .where(F.col("count") >= min_count)
@@ -156,7 +159,7 @@ class _Shard:
             }
         )
 
-    def phrases(self, max_words: int, n_cells: int, busy: np.ndarray) -> pa.Table:
+    def phrases(self, max_words: int, n_cells: int, busy_cells: pa.Array) -> pa.Table:
         """The counts of the phrases that may be frequent, length by length.
 
         A phrase is no more frequent than its parts. So it must be both a right and a left extension of phrases
@@ -164,7 +167,8 @@ class _Shard:
         """
         words_in = np.bincount(self.language_of[self.symbols[self.symbols > 0]], minlength=len(self.languages))
         found = [pa.table([self.languages, [b""] * len(words_in), words_in], schema=_COUNTED)]
-        index, busy = BidirectionalIndex(self.symbols, max_words), np.append(busy, n_cells)
+        index = BidirectionalIndex(self.symbols, max_words)
+        busy = np.append(np.sort(unpack_ascending(busy_cells)[0]), n_cells)
         patterns, keys, phrases = index.empty_pattern(), None, None
         for _ in range(max_words):
             from_the_left = np.zeros(len(self.symbols), bool)
@@ -184,6 +188,23 @@ class _Shard:
         return pa.concat_tables(found)
 
 
+def _summed(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of equal phrases, and pass them on whenever they fill half of the room."""
+    held = _COUNTED.empty_table()
+    for table in tables:
+        if len(held := pa.concat_tables([held, table])) > _ROWS_IN_MEMORY:
+            if 2 * len(held := _added_up(held)) > _ROWS_IN_MEMORY:
+                yield from held.to_batches()
+                held = _COUNTED.empty_table()
+    yield from _added_up(held).to_batches()
+    release_memory()
+
+
+def _added_up(counts: pa.Table) -> pa.Table:
+    sums = counts.group_by(["lang", "phrase"], use_threads=False).aggregate([("count", "sum")])
+    return sums.rename_columns({"count_sum": "count"}).select(_COUNTED.names)
+
+
 def _cells(keys: np.ndarray, n_cells: int) -> np.ndarray:
     return (keys % np.uint64(n_cells)).view(np.int64)
 
