@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.llm.phrase_counts import frequent_phrases
-from spokeflow.operators.ranking import top_rows
-from spokeflow.operators.skew import salted_join
-from spokeflow.sources.workspace import Passes
+from spokeflow.operators.ranking import numbered, top_rows
+from spokeflow.operators.skew import SALTS, salted_join
+from spokeflow.sources.workspace import Passes, materialize
+
+_BANDS_PER_DOUBLING = 8
 
 
 def mine_collocations(
@@ -42,11 +44,11 @@ def rank_phrases(counts: DataFrame, limit: int, covered_percent: int = 100) -> D
         .select("key.*", "a", "l", "r", "n", "score", "left_extensions", "right_extensions")
         .fillna(0)
     )
-    # Ranking in two steps of about equal size keeps a large language out of a single task.
-    lot = F.pmod(F.xxhash64("phrase"), F.lit(1 + math.isqrt(measured["count"] // max(limit, 1))))
-    order = [F.desc("score"), F.desc("a"), "phrase"]
-    finalists = top_rows(scored.withColumn("lot", lot), ["lang", "lot"], order, limit, "rank")
-    ranked = top_rows(finalists, ["lang"], order, limit, "rank")
+    # No task sorts a whole language: lots put forward their best, and those are numbered by bands of score.
+    lot = F.pmod(F.xxhash64("phrase"), F.lit(SALTS + math.isqrt(measured["count"] // max(limit, 1))))
+    order, band = [F.desc("score"), F.desc("a"), "phrase"], -F.floor(_BANDS_PER_DOUBLING * F.log2(F.col("score") + 1))
+    finalists = materialize(top_rows(scored.withColumn("lot", lot), ["lang", "lot"], order, limit, "rank"))
+    ranked = numbered(finalists, ["lang"], band, order, "rank").where(F.col("rank") <= limit)
     return ranked.select("lang", F.col("rank").cast("long"), *scored.columns[1:])
 
 
