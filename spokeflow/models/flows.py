@@ -46,9 +46,10 @@ def service_regions(edges: DataFrame, min_staying: float = 0.6) -> DataFrame:
     """Each tile's region, named after its least tile, and the share of the region's rides that stay.
 
     Plain modularity cuts a compact town into regions so small that most rides leave them. So regions go on
-    merging until `min_staying` of all rides end in the region in which they start, but never into a single one.
+    merging until `min_staying` of all rides end in the region in which they start, and half of each region's own
+    rides do, but never into a single one.
     """
-    regions = materialize(communities(edges, min_staying))
+    regions = materialize(communities(edges, min_staying, min_each=0.5))
     sizes = regions.groupBy("community").agg(F.count("*").alias("region_tiles"))
     return regions.join(sizes.join(_region_traffic(edges, regions), "community", "left"), "community").select(
         _x("node").alias("x"),

@@ -9,50 +9,63 @@ from spokeflow.sources.workspace import Passes, materialize, materialize_measure
 
 # When no merge gains any more, the resolution drops to this share of the best affinity that is left.
 _LOWERING = 0.9
-_BOTH_WAYS = (("source", "target"), ("target", "source"))
 
 
-def communities(edges: DataFrame, min_staying: float = 0.0, max_share: float = 2 / 3) -> DataFrame:
+def communities(
+    edges: DataFrame, min_staying: float = 0.0, min_each: float = 0.0, max_share: float = 2 / 3
+) -> DataFrame:
     """The `community` of each `node`, named after its least member. Edge direction is ignored.
 
     The *affinity* of two groups is the weight between them over what their degrees would give by chance, and a
     merge raises modularity if it is above the resolution, at first 1. In each pass, groups join the neighbour
     with which they gain most, and the graph shrinks. If less than `min_staying` of the weight then lies within
-    communities, the resolution is lowered and merging goes on from there.
+    communities, the resolution is lowered and merging goes on from there. Last, each group is merged that is
+    *leaky*: keeps less than `min_each` of the weight that has its source in it.
 
-    No merge gives a community more than `max_share` of all edge ends, so a graph never ends as a single one,
-    even if `min_staying` cannot be reached otherwise.
+    Only such a merge gives a community more than `max_share` of all edge ends, and none gives it all. So a graph
+    never ends as a single community, even if the two least shares cannot be reached otherwise.
     """
-    ends = F.inline(F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in _BOTH_WAYS)))
     graphs, memberships = (Passes(edges.sparkSession, label) for label in ("contraction", "members"))
-    links, resolution = edges.select(ends, "weight"), 1.0
+    links = edges.selectExpr("stack(2, source, target, weight, target, source, 0 * weight) AS (a, b, sent)", "weight")
+    resolution, is_inside = 1.0, F.col("a") == F.col("b")
     members = links.select(F.col("a").alias("node"), F.col("a").alias("community")).distinct()
     while True:
         links, weight = graphs.store(
-            links.groupBy("a", "b").agg(F.sum("weight").alias("weight")),
+            links.groupBy("a", "b").agg(F.sum("weight").alias("weight"), F.sum("sent").alias("sent")),
             total=F.sum("weight"),
-            inside=F.sum(F.when(F.col("a") == F.col("b"), F.col("weight")).otherwise(0)),
+            inside=F.sum(F.when(is_inside, F.col("weight")).otherwise(0)),
         )
         total = float(weight["total"] or 1)
-        pairs, best = materialize_measured(_pairs(links, total, max_share), affinity=F.max("affinity"))
-        if best["affinity"] is None or best["affinity"] <= resolution and weight["inside"] >= min_staying * total:
+        pairs, found = materialize_measured(
+            _pairs(links, total, min_each, max_share),
+            of_all=F.max("affinity"),
+            of_leaky=F.max(F.when(F.col("leaky"), F.col("affinity"))),
+        )
+        best, in_force = found["of_all"], resolution
+        if best and best <= resolution and weight["inside"] < min_staying * total:
+            resolution = in_force = _LOWERING * best
+        elif best and best <= resolution:
+            pairs, best = pairs.where("leaky"), found["of_leaky"]
+            in_force = _LOWERING * (best or 0)
+        if best is None:
             names = members.groupBy("community").agg(F.min("node").alias("least"))
             return members.join(names, "community").select("node", F.col("least").alias("community"))
-        if best["affinity"] <= resolution:
-            resolution = _LOWERING * best["affinity"]
-        merges = materialize(_merges(pairs, total, resolution, max_share))
+        merges = materialize(_merges(pairs, total, in_force, max_share))
         links = _relabel(_relabel(links, "a", merges), "b", merges)
         members, _ = memberships.store(_relabel(members, "community", merges))
 
 
-def _pairs(links: DataFrame, total: float, max_share: float) -> DataFrame:
-    """The linked groups `a`, `b` that are small enough to merge, with their degrees and `affinity`."""
-    degrees = links.groupBy("a").agg(F.sum("weight").cast("double").alias("degree"))
+def _pairs(links: DataFrame, total: float, min_each: float, max_share: float) -> DataFrame:
+    """The linked groups `a`, `b` that may merge, with their degrees and `affinity`, and whether either is `leaky`."""
+    kept = F.sum(F.when(F.col("a") == F.col("b"), F.col("sent")).otherwise(0))
+    degrees = links.groupBy("a").agg(F.sum("weight").cast("double"), kept < min_each * F.sum("sent"))
+    merged = F.col("a_degree") + F.col("b_degree")
     return (
         links.where("a != b")
-        .join(degrees.toDF("a", "a_degree"), "a")
-        .join(degrees.toDF("b", "b_degree"), "b")
-        .where(F.col("a_degree") + F.col("b_degree") <= max_share * total)
+        .join(degrees.toDF("a", "a_degree", "a_leaky"), "a")
+        .join(degrees.toDF("b", "b_degree", "b_leaky"), "b")
+        .withColumn("leaky", F.col("a_leaky") | F.col("b_leaky"))
+        .where((merged <= max_share * total) | F.col("leaky") & (merged < total))
         .withColumn("affinity", F.col("weight") * total / (F.col("a_degree") * F.col("b_degree")))
     )
 
@@ -69,10 +82,11 @@ def _merges(pairs: DataFrame, total: float, resolution: float, max_share: float)
     moving = chosen.select("a", "choice.*").where("a_degree < b_degree OR (a_degree = b_degree AND a < b)")
     grown = F.col("b_degree") + F.sum("a_degree").over(Window.partitionBy("b").orderBy(F.desc("gain"), "a"))
     affinity = F.col("weight") * total / (F.col("a_degree") * (F.col("grown") - F.col("a_degree")))
+    fits = (F.col("grown") <= max_share * total) | (F.col("grown") == F.col("a_degree") + F.col("b_degree"))
     return (
         moving.join(moving.select(F.col("a").alias("b")), "b", "left_anti")
         .withColumn("grown", grown)
-        .where((affinity > resolution) & (F.col("grown") <= max_share * total))
+        .where((affinity > resolution) & fits)
         .select("a", "b")
     )
 

@@ -214,6 +214,14 @@ def test_cliques_are_found_whole(spark):
     assert found == {node: clique[0] for clique in cliques for node in clique} | {30: 30}
 
 
+def test_a_group_that_most_of_its_weight_leaves_is_merged(spark):
+    cliques = [range(0, 4), range(4, 8)]
+    edges = [(a, b, 10) for clique in cliques for a, b in permutations(clique, 2)]
+    edges += [(3, 4, 1), (9, 9, 6), *((9, node, 1) for node in range(7))]
+    rows = spark.createDataFrame(edges, EDGE)
+    assert [dict(communities(rows, min_each=share).collect())[9] for share in (0.4, 0.5)] == [9, 0]
+
+
 def plan_cost(spark, nets: dict[tuple, int], **settings) -> float:
     balances = spark.createDataFrame([(*cell, net) for cell, net in nets.items()], "x int, y int, net long")
     moved: dict[tuple, int] = defaultdict(int)
