@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.fleet.trackers import delay, report_faults
-from spokeflow.functions.geo import between_points
+from spokeflow.functions.geo import between_points, tile
 from spokeflow.functions.times import DAY, SECOND, utc_day
-from spokeflow.sources.workspace import broadcast_if_small, materialize_measured
+from spokeflow.sources.workspace import broadcast_if_small, materialize, materialize_measured
 from spokeflow.telemetry.tracks import MAX_SPEED_M_S, battery_used, is_moving, this_point, track_with_neighbours
 
 # Each sign of trouble, and what too much of it suggests.
@@ -27,14 +27,22 @@ SIGNS = {
     "standing_drain": "tampering",
     "ridden_m": "theft",
     "unridden_m": "theft",
+    "carried_off_m": "theft",
 }
 
+# A busy day or a trip in the van also brings much of the first three, whereas little but theft brings the last.
+_WEIGHTS = {"reports": 0.5, "ridden_m": 0.5, "unridden_m": 0.5, "carried_off_m": 3.0}
+
 # Any report can go wrong by chance, so these only count beyond what that many reports would bring.
 _PER_REPORT = ("missing_fixes", "unreadable_values", "jumps", "frozen_fixes", "clock_faults", "standing_drain")
 
 _DRIFT_M = 300
 _BINS_PER_DOUBLING = 4
 
+# The fleet is at home in the tiles, about two kilometres wide, that are ridden in on several bike-days.
+_HOME_ZOOM = 14
+_HOME_BIKE_DAYS = 3
+
 
 def bike_day_signs(reports: DataFrame) -> DataFrame:
     """The `SIGNS` of each bike and day of arrival; a faulty clock cannot move a report's day."""
@@ -51,14 +59,16 @@ def bike_day_signs(reports: DataFrame) -> DataFrame:
     ).distinct()
 
     before, point, metres, moving = F.col("before"), this_point("battery"), F.col("metres"), F.col("moving")
-    steps = track_with_neighbours(dated, "battery", "day", "bike_in_station", before=-1).withColumns(
+    steps = track_with_neighbours(dated, "battery", "day", "bike_in_station", before=-1, after=1).withColumns(
         {"metres": between_points(before, point), "moving": is_moving(before, point)}
     )
     displaced = ~moving & (metres > _DRIFT_M)
     too_fast = metres > MAX_SPEED_M_S * (point.t - before.t) / SECOND
+    stays = between_points(point, F.col("after")) <= _DRIFT_M
     of_steps = steps.select(
         "bike_num",
         "day",
+        *tile("lon", "lat", _HOME_ZOOM),
         (displaced & too_fast).cast("int").alias("jumps"),
         # A working receiver wanders by a few metres, also on a bike that stands still.
         (metres == 0).cast("int").alias("frozen_fixes"),
@@ -66,32 +76,45 @@ def bike_day_signs(reports: DataFrame) -> DataFrame:
         F.when(~moving & ~displaced, F.greatest(battery_used(before, point), F.lit(0))).alias("standing_drain"),
         F.when(moving, F.floor(metres)).alias("ridden_m"),
         F.when(displaced & ~too_fast, F.floor(metres)).alias("unridden_m"),
+        F.when(displaced & stays, F.floor(metres)).alias("carried_off_m"),
     )
-    both = of_reports.unionByName(of_steps, allowMissingColumns=True)
+    both = of_reports.unionByName(_carried_off_only_abroad(of_steps), allowMissingColumns=True)
     return both.groupBy("bike_num", "day").agg(*[F.coalesce(F.sum(sign), F.lit(0)).alias(sign) for sign in SIGNS])
 
 
+def _carried_off_only_abroad(signs: DataFrame) -> DataFrame:
+    """A van takes a bike to where others are ridden. A thief does not, and unlike a bad fix the bike stays there."""
+    keys = ["bike_num", "day", "x", "y"]
+    visits = materialize(signs.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in signs.columns[len(keys) :]]))
+    ridden = visits.where("ridden_m > 0").groupBy("x", "y").count().where(F.col("count") >= _HOME_BIKE_DAYS)
+    abroad = F.when(F.col("count").isNull(), F.col("carried_off_m"))
+    return visits.join(broadcast_if_small(ridden), ["x", "y"], "left").withColumn("carried_off_m", abroad)
+
+
 def anomaly_scores(reports: DataFrame) -> DataFrame:
-    """Every bike-day with its `score` and rank, the sign that weighs most, and what that suggests.
+    """Every bike-day with its `score` and rank, the cause that its signs suggest most, and the main sign of that.
 
     The model is each sign's distribution over all bike-days. A sign's surprise is minus the
-    logarithm of the share of days that have at least as much of it, and the score is their sum. It
-    needs no labels and no common scale, and one extreme tracker does not make the others look normal.
+    logarithm of the share of days that have at least as much of it, and the score is their weighted sum.
+    It needs no labels and no common scale, and one extreme tracker does not make the others look normal.
     """
     days, rates = materialize_measured(
         bike_day_signs(reports), **{sign: F.sum(sign) / F.sum("reports") for sign in _PER_REPORT}
     )
     bins = {sign: _bin(_excess(sign, rates[sign] or 0.0) if sign in rates else F.col(sign)) for sign in SIGNS}
     surprises = {sign: F.get(F.lit(table), bins[sign]) for sign, table in _learn_surprises(days, bins).items()}
-    named = [F.struct(surprise.alias("surprise"), F.lit(sign).alias("sign")) for sign, surprise in surprises.items()]
-    greatest = F.greatest(*named)
-    suggestions = F.create_map(*[F.lit(text) for pair in SIGNS.items() for text in pair])
-    scored = days.withColumns(
-        {
-            "score": F.round(sum(surprises.values()), 2),
-            "main_sign": F.when(greatest.surprise > 0, greatest.sign),
-        }
-    ).withColumn("suggests", suggestions[F.col("main_sign")])
+    surprises |= {sign: surprises[sign] * weight for sign, weight in _WEIGHTS.items()}
+    days = days.withColumn("surprises", F.struct(*[surprise.alias(sign) for sign, surprise in surprises.items()]))
+    surprises = {sign: F.col("surprises")[sign] for sign in SIGNS}
+    of_cause = {cause: sum(surprises[sign] for sign in SIGNS if SIGNS[sign] == cause) for cause in SIGNS.values()}
+    weighed = [
+        F.struct(of_cause[cause].alias("total"), surprises[sign].alias("own"), F.lit([sign, cause]).alias("names"))
+        for sign, cause in SIGNS.items()
+    ]
+    names = F.when(F.col("greatest.total") > 0, F.col("greatest.names"))
+    scored = days.withColumn("greatest", F.greatest(*weighed)).withColumns(
+        {"score": F.round(sum(surprises.values()), 2), "main_sign": names[0], "suggests": names[1]}
+    )
     # Equal scores share a rank, so only the few distinct scores are sorted, and not the days.
     higher = Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
     rank = 1 + F.coalesce(F.sum("count").over(higher), F.lit(0))

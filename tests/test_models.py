@@ -193,6 +193,7 @@ def test_most_rides_stay_within_their_region(spark, large_dir):
     assert (regions.region_rides * regions.share_staying).sum() / edges.total() == pytest.approx(staying)
     by_chance = ((regions.region_rides / edges.total()) ** 2).sum()
     assert len(regions) > 1 and staying > 0.5 and staying > by_chance + 0.15
+    assert regions.share_staying.min() >= 0.5
 
 
 def test_depots_sit_at_their_means_and_beat_the_grid(spark, data_dir):
@@ -284,3 +285,11 @@ def test_hit_rates_count_each_checked_day_once_per_finding(spark):
 def test_incidents_rank_far_above_sound_days(spark, large_dir):
     shares = {row.finding: row.flagged_share for row in models.anomaly_hit_rates(spark, large_dir).collect()}
     assert min(shares[finding] for finding in ("tracker", "tampering", "theft")) > 3 * shares["none"]
+
+
+def test_thefts_are_found_and_named_in_towns_that_played_no_part_in_choosing_their_sign(spark, large_dir):
+    """The sign `carried_off_m` was chosen by looking at the first town alone."""
+    tables = (read_table(spark, large_dir, name) for name in ("town_reports", "workshop_checks"))
+    reports, checks = (rows.where("bike_num NOT LIKE '0001-%'") for rows in tables)
+    thefts = anomalies.hit_rates(anomalies.anomaly_scores(reports), checks).where("finding = 'theft'").first()
+    assert thefts.bike_days >= 15 and thefts.explained >= 0.7 * thefts.bike_days
