@@ -19,7 +19,7 @@ Comparison = Callable[[pa.ChunkedArray], np.ndarray]
 
 
 def spanning_links(members: DataFrame, compare: Comparison, part_size: int, weight: Column | None = None) -> DataFrame:
-    """Links `a`, `b` that connect any two nodes which share a group and which `compare` links.
+    """Links `a`, `b` that connect any two nodes which share a group and which `compare` links. They may repeat.
 
     `members` is a stored table of `group`, `node` and `value`. A member counts as its `weight`, by default 1, and a
     group is dealt into parts of about `part_size`. A meeting has two parts at most.
@@ -54,7 +54,7 @@ def spanning_links(members: DataFrame, compare: Comparison, part_size: int, weig
         .where("other != part OR parts = 1")
         .withColumns({"meeting": F.expr("least(part, other) * parts + greatest(part, other)"), "part": F.lit(0)})
     )
-    return Passes(members.sparkSession, "forests").store(_links(first.union(_meet(seated, compare))))[0]
+    return _links(first.union(_meet(seated, compare)))
 
 
 def unite(leaders: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -72,7 +72,7 @@ def _dealt_into(parts: Column | str) -> Column:
 
 
 def _links(met: DataFrame) -> DataFrame:
-    return met.where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
+    return met.where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
 
 
 def _meet(seated: DataFrame, compare: Comparison) -> DataFrame:
@@ -92,5 +92,7 @@ def _meet(seated: DataFrame, compare: Comparison) -> DataFrame:
         news = ~is_host | (leaders != np.arange(len(meeting)))
         return pa.table(columns, ["group", "node", "leader", "settled"]).filter(news)
 
-    meetings = seated.select("group", "meeting", "part", "node", "value").groupBy("group", "meeting")
-    return meetings.applyInArrow(hold, "group long, node long, leader long, settled boolean")
+    # Meetings take long for their few bytes, so adaptive execution must not merge their tasks.
+    tasks = int(seated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seats = seated.select("group", "meeting", "part", "node", "value").repartition(tasks, "group", "meeting")
+    return seats.groupBy("group", "meeting").applyInArrow(hold, "group long, node long, leader long, settled boolean")
