@@ -17,16 +17,17 @@ def component_roots(edges: DataFrame) -> DataFrame:
     links = edges.where("a != b").select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
     )
-    passes, previous = Passes(edges.sparkSession, "components"), None
-    while True:
-        links, fingerprint = passes.store(
-            _small_star(_large_star(links)),
-            links=F.count("*"),
-            checksum=F.bit_xor(F.xxhash64("node", "root")),
-        )
-        if fingerprint == previous:
-            return links
-        previous = fingerprint
+    passes = Passes(edges.sparkSession, "components")
+    links, _ = passes.store(links.distinct())
+    while not _are_stars(links):
+        links, _ = passes.store(_small_star(_large_star(links)))
+    return links
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether no node has a second link, as a node or as a root."""
+    ends = links.selectExpr("stack(2, node, true, root, false) AS (end, is_node)").groupBy("end")
+    return ends.agg((F.bool_or("is_node") & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
 
 
 def _large_star(links: DataFrame) -> DataFrame:
