@@ -25,6 +25,13 @@ ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk, Spark's usual way to rename a checkpoint file starts several processes.
+_LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -37,7 +44,7 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config(map=_STARTUP_SETTINGS | (settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     given = spark.sparkContext.getConf()
-    for key, value in (_SQL_DEFAULTS if is_local(spark) else _SQL_DEFAULTS | ROCKSDB_STATE).items():
+    for key, value in (_SQL_DEFAULTS | (_LOCAL_DEFAULTS if is_local(spark) else ROCKSDB_STATE)).items():
         if not given.contains(key):
             spark.conf.set(key, value)
     return spark

@@ -68,6 +68,7 @@ class SnapshotTable:
         self._own_manifests: deque[Location] = deque()
         self._superseded: deque[tuple[float, str]] = deque()
         self._too_large: set[str] = set()
+        self._newest: tuple[str, dict] = "", {}
 
     def exists(self) -> bool:
         return bool(self._manifests.names())
@@ -79,7 +80,7 @@ class SnapshotTable:
         """The live data folders, of the given partitions or of all."""
         live = self._manifest()["folders"]
         if partitions is None:
-            return live
+            return list(live)
         wanted = set(partitions)
         return [folder for folder in live if self.partition_of(folder) in wanted]
 
@@ -93,7 +94,7 @@ class SnapshotTable:
         return self.marks().get(name)
 
     def marks(self) -> dict:
-        return self._manifest()["marks"]
+        return dict(self._manifest()["marks"])
 
     def holds(self, batch: Batch) -> bool:
         return self.marks().get(batch.writer, -1) >= batch.number
@@ -199,7 +200,9 @@ class SnapshotTable:
         names = self._manifests.names()
         if not names:
             return {"version": 0, "folders": [], "marks": {}}
-        return json.loads((self._manifests / names[-1]).read_text())
+        if self._newest[0] != names[-1]:
+            self._newest = names[-1], json.loads((self._manifests / names[-1]).read_text())
+        return self._newest[1]
 
     def _combine_small_folders(self) -> None:
         for tier in islice(count(), self.tiers):
