@@ -48,7 +48,7 @@ def plain_ranking(counts: Counter, min_count: int, limit: int, covered_percent:
 
 def phrase_rows() -> list[tuple]:
     chance = random.Random(3)
-    sayings = ["New York", "of the", "a a a a a a", "É b", "￿ z", "😀 z", "one two three four five six", "x\ty", "it"]
+    sayings = ["New York", "of the", "a a a a a a", "É b", "\uffff z", "😀 z", "1 2 3 4 5 6", "x\ty", "it"]
     texts = ["".join(chance.choice(sayings) + chance.choice("    ,.\n\r!") for _ in range(30)) for _ in range(60)]
     return [(number % 50, text, chance.choice(["aa", "", "und", None]), None) for number, text in enumerate(texts)]
 
