@@ -25,8 +25,10 @@ ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# On a local disk, Spark's usual way to rename a checkpoint file starts several processes.
 _LOCAL_DEFAULTS = {
+    # A backlog of small files would be looked up with one task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # On a local disk, Spark's usual way to rename a checkpoint file starts several processes.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
