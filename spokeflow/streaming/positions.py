@@ -37,6 +37,7 @@ CURRENT_POSITION = f"{schemas.TYPED_RECORD}, origin string, msg_partition int, m
 MOVE = f"bike_num string, before struct<{CURRENT_POSITION}>, after struct<{CURRENT_POSITION}>"
 
 _KEYS = ("bike_num", "lane")
+_REJECTED = f"message struct<{schemas.QUARANTINED_MESSAGE}>"
 
 
 class PositionsTakenOver(RuntimeError):
@@ -46,9 +47,7 @@ class PositionsTakenOver(RuntimeError):
 class _Newest(Fold):
     def __init__(self, schema: str):
         self.state_schema = schema
-        self.output_schema = (
-            f"before struct<{schema}>, after struct<{schema}>, message struct<{schemas.QUARANTINED_MESSAGE}>"
-        )
+        self.output_schema = f"before struct<{schema}>, after struct<{schema}>, {_REJECTED}"
 
     def advance(self, state: dict | None, rows: Iterable[dict]) -> Step:
         newest, emitted = state, []

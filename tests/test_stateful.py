@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import UTC
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -14,8 +17,10 @@ from spokeflow import schemas
 from spokeflow.plans import live_sql
 from spokeflow.plans.trial import Trial
 from spokeflow.sources.sinks import Batch, BatchLog
+from spokeflow.streaming import positions
 from spokeflow.streaming.dedup import start_dedup_job
 from spokeflow.streaming.followers import GeofenceEvents, LowBatteryAlerts, RideDetection
+from spokeflow.streaming.keyed import Fold
 from spokeflow.streaming.runner import await_jobs
 from spokeflow.streaming.silence import SilentBikeAlerts
 from spokeflow.streaming.views import VIEW_UPDATE, start_view_update_job, view_candidates
@@ -168,6 +173,13 @@ def test_a_silence_of_one_microsecond_too_long_raises_an_alert(arrivals):
     assert column(job.alerts(), "bike_num") == ["b"]
 
 
+def test_every_fold_loads_on_a_worker_that_lacks_this_package(tmp_path):
+    folds = Fold.__subclasses__()
+    assert positions.__name__ in {fold.__module__ for fold in folds}
+    script = "import pickle, sys; sys.modules['spokeflow'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(folds), cwd=tmp_path, check=True)
+
+
 def test_small_views_meet_only_the_documents_around_them(spark):
     now, corners = START.replace(tzinfo=UTC), [(-3.8 + x / 50, 40.3 + y / 50) for x in range(15) for y in range(15)]
     views = [dict(request_ts=now, west=x, south=y, east=x + 0.005, north=y + 0.005) for x, y in corners]
