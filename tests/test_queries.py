@@ -8,16 +8,20 @@ import pytest
 
 from spokeflow.plans import fleet
 from spokeflow.plans.catalogue import named_queries
+from tests import awkward
 from tests.comparison import assert_same_table, run_sql
 from tests.statements import STATEMENTS
 
-# One awkward service area reaches the pole: millions of tiles, which SQL would pair with every hour.
-CASES = [
-    (query, tables)
-    for tables in ("sample_dir", "awkward_dir")
-    for query in STATEMENTS
-    if (query, tables) != (fleet.service_coverage, "awkward_dir")
-]
+CASES = [(query, tables) for tables in ("sample_dir", "awkward_dir") for query in STATEMENTS]
+CASES[CASES.index((fleet.service_coverage, "awkward_dir"))] = fleet.service_coverage, "awkward_town_dir"
+
+
+@pytest.fixture(scope="session")
+def awkward_town_dir(tmp_path_factory) -> str:
+    """The awkward tables less the service area that reaches the pole, whose tiles SQL would pair with every hour."""
+    tables = awkward.tables(seed=1)
+    zones = [zone for zone in tables["map_zones"] if all(point["lat"] != 90 for point in zone["boundary"] or ())]
+    return awkward.write_tables(tmp_path_factory.mktemp("town"), tables | {"map_zones": zones})
 
 
 @pytest.fixture(scope="module")
