@@ -175,6 +175,9 @@ def _narrow_down(candidates: DataFrame, occupied: DataFrame, outer_level: int, l
     edge, inner = 2**level, F.col("_inner")
     cubes = occupied.withColumn("_inner", F.array(*_cube(_CUBE, level).values()))
     cubes = cubes.withColumns(_cube(_CUBE, outer_level)).distinct()
+    if outer_level == _CUBE_LEVELS[0]:
+        # All sites share the outermost cube. The Earth's surface passes through under 50,000 of the next.
+        cubes = F.broadcast(cubes)
     from_middle = F.sqrt(sum(((inner[i] + 0.5) * edge - F.col("_site")[i]) ** 2 for i in range(3)))
     # A little more than the diagonal, to be safe from floating-point error.
     reach = F.min("_from_middle").over(Window.partitionBy(inner)) + 1.001 * math.sqrt(3) * edge

@@ -30,14 +30,22 @@ _LEVELS_PER_STEP = 3
 # Senders whose offer to a receiver is within so many cells of the best are watched while prices settle.
 _NEAR_OFFER = 2.0
 _STALLED = 0.999
+_STALLED_TURNS = 12
 
 
-def transport_plan(balances: DataFrame, bound: float = 1.1, part_size: int = 48) -> DataFrame:
+class BoundNotProven(ArithmeticError):
+    """The plan has stopped improving, and no prices show it to be within the bound."""
+
+
+def transport_plan(
+    balances: DataFrame, bound: float = 1.1, part_size: int = 192, max_part_size: int = 1536
+) -> DataFrame:
     """Moves, with `amount` and Euclidean `distance`, that cancel the `net` of each cell `x`, `y`.
 
     The nets must add up to zero, and no coordinate may be negative. The sum of amount times distance is at
     most `bound` times the least possible. Parts hold `part_size` moves, and are doubled only when a whole
-    turn of passes has neither gained anything nor proved the bound.
+    turn of passes has neither gained anything nor proved the bound. No task ever gets more than `max_part_size`:
+    if parts of that size stall for many turns, this raises `BoundNotProven`.
     """
     send_with_tasks(__name__)
     cells, measured = materialize_measured(
@@ -54,6 +62,7 @@ def transport_plan(balances: DataFrame, bound: float = 1.1, part_size: int = 48)
     from_x, from_y, to_x, to_y = map(F.col, _ENDS)
     places = [(from_x + to_x, from_y + to_y), (from_x, from_y), (to_x, to_y)]
     passes, cost, least = Passes(balances.sparkSession, "transport"), math.inf, 0.0
+    stalled = 0
     for turn in count():
         before = cost
         for number, (x, y) in enumerate(places):
@@ -68,7 +77,11 @@ def transport_plan(balances: DataFrame, bound: float = 1.1, part_size: int = 48)
         if cost <= bound * least * (1 + 1e-9):
             return moves
         routes = materialize(routes.union(offers.select(*_ENDS)).distinct())
-        part_size *= 2 if cost > _STALLED * before else 1
+        if cost > _STALLED * before:
+            stalled += part_size >= max_part_size
+            part_size = min(2 * part_size, max_part_size)
+        if stalled == _STALLED_TURNS:
+            raise BoundNotProven(f"the plan costs {cost:.1f}, and only {least:.1f} is proven to be needed")
 
 
 def _distance() -> Column:
@@ -132,7 +145,8 @@ def _near_offers(cells: DataFrame, senders: DataFrame, levels: list[int]) -> Dat
         reach = F.min("offer").over(Window.partitionBy(inner)) + math.sqrt(8) * half + _NEAR_OFFER
         offers = (
             offers.select(*_FROM, "price", "outer")
-            .join(squares, "outer")
+            # All senders share the outermost square, which has 64 inner ones at most.
+            .join(F.broadcast(squares) if outer_level == levels[0] else squares, "outer")
             .withColumn("offer", F.col("price") + to_middle)
             .withColumn("reach", reach)
             .where("offer <= reach")
