@@ -35,7 +35,7 @@ _CELL_LOAD = 0.05
 _LEAST_RANGES = 256
 _CELLS_PER_RANGE = 2**21
 _SHARDS_PER_TASK = 24
-_ROWS_IN_MEMORY = 2**20
+_ROWS_IN_MEMORY = 2**19
 
 _SHARD = "languages array<string>, words binary, word_languages binary, symbols binary, size long"
 _COUNTED = pa.schema({"lang": pa.string(), "phrase": pa.binary(), "count": pa.int64()})
@@ -189,20 +189,16 @@ class _Shard:
 
 
 def _summed(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
-    """Add up the counts of equal phrases, and pass them on whenever they fill half of the room."""
+    """Add up the counts of equal phrases, and pass them on whenever there are too many to hold."""
     held = _COUNTED.empty_table()
     for table in tables:
-        if len(held := pa.concat_tables([held, table])) > _ROWS_IN_MEMORY:
-            if 2 * len(held := _added_up(held)) > _ROWS_IN_MEMORY:
-                yield from held.to_batches()
-                held = _COUNTED.empty_table()
-    yield from _added_up(held).to_batches()
-    release_memory()
-
-
-def _added_up(counts: pa.Table) -> pa.Table:
-    sums = counts.group_by(["lang", "phrase"], use_threads=False).aggregate([("count", "sum")])
-    return sums.rename_columns({"count_sum": "count"}).select(_COUNTED.names)
+        both = pa.concat_tables([held, table]).group_by(["lang", "phrase"], use_threads=False)
+        held = both.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"}).select(_COUNTED.names)
+        if len(held) > _ROWS_IN_MEMORY:
+            yield from held.to_batches()
+            held = _COUNTED.empty_table()
+        release_memory()
+    yield from held.to_batches()
 
 
 def _cells(keys: np.ndarray, n_cells: int) -> np.ndarray:
