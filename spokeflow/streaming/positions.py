@@ -37,7 +37,10 @@ CURRENT_POSITION = f"{schemas.TYPED_RECORD}, origin string, msg_partition int, m
 MOVE = f"bike_num string, before struct<{CURRENT_POSITION}>, after struct<{CURRENT_POSITION}>"
 
 _KEYS = ("bike_num", "lane")
-_REJECTED = f"message struct<{schemas.QUARANTINED_MESSAGE}>"
+
+# A rejected message need not be valid text, so it passes through Python as bytes.
+_MESSAGE = f"struct<{schemas.QUARANTINED_MESSAGE}>"
+_MESSAGE_BYTES = _MESSAGE.replace(" string", " binary")
 
 
 class PositionsTakenOver(RuntimeError):
@@ -47,7 +50,7 @@ class PositionsTakenOver(RuntimeError):
 class _Newest(Fold):
     def __init__(self, schema: str):
         self.state_schema = schema
-        self.output_schema = f"before struct<{schema}>, after struct<{schema}>, {_REJECTED}"
+        self.output_schema = f"before struct<{schema}>, after struct<{schema}>, message {_MESSAGE_BYTES}"
 
     def advance(self, state: dict | None, rows: Iterable[dict]) -> Step:
         newest, emitted = state, []
@@ -73,7 +76,7 @@ def position_moves(decoded: DataFrame, schema: str, known: DataFrame | None = No
     flooding tracker does not crowd one part of the state. Rejected messages come through with their columns and
     without a move, each task's in a `lane` of their own, so that the stream is decoded only once.
     """
-    message = F.struct(*schemas.column_names(schemas.QUARANTINED_MESSAGE))
+    message = F.struct(*schemas.column_names(schemas.QUARANTINED_MESSAGE)).cast(_MESSAGE_BYTES)
     rows = decoded.select(
         *[F.when(accepted(), F.col(name)).alias(name) for name in schemas.column_names(schema)],
         F.when(rejected(), message).alias("message"),
@@ -84,6 +87,7 @@ def position_moves(decoded: DataFrame, schema: str, known: DataFrame | None = No
     candidates = thinned(rows, ["bike_num", *apart], ["date_position", "last_update", *ARRIVAL]).drop(*apart)
     initial = None if known is None else known.withColumn("lane", F.lit(None).cast("int"))
     moves = fold_by_key(candidates, _KEYS, _Newest(schema), initial)
+    moves = moves.withColumn("message", F.col("message").cast(_MESSAGE))
     return moves.select("bike_num", "before", "after", "message.*")
 
 

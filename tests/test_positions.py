@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.maps.live import LiveLayer, LiveZones
 from spokeflow.operators.combining import thinned
+from spokeflow.sources.sinks import Batch
 from spokeflow.sources.snapshots import SnapshotTable
 from spokeflow.streaming.keyed import saved_states
 from spokeflow.streaming.positions import (
@@ -20,7 +21,7 @@ from spokeflow.streaming.positions import (
     start_position_job,
 )
 from spokeflow.streaming.runner import await_jobs
-from tests.builders import column, payload, records, report, table
+from tests.builders import column, messages, payload, records, report, table
 from tests.feeds import CrashOnce, Feed, crash_then_resume
 
 
@@ -123,6 +124,14 @@ def test_a_layer_that_has_missed_batches_is_drawn_anew_and_changed_positions_sto
         live.start(layer=live.layer)
 
 
+def test_a_payload_that_is_not_text_reaches_the_quarantine_byte_for_byte(live):
+    # Made-up bytes that are not UTF-8.
+    garbled = messages(live.spark, [None]).withColumn("msg_value", F.unhex(F.lit("ACED00FF")).cast("string"))
+    live.raw.write(garbled, Batch("feed", 0))
+    await_jobs(live.start())
+    assert live.quarantine.read().select(F.hex("msg_value")).collect() == [("ACED00FF",)]
+
+
 def test_a_flooding_key_leaves_each_task_as_a_few_rows(spark):
     rows = spark.range(0, 30_000, 1, 3).select(F.when(F.col("id") % 3 == 0, "hot").alias("key"), "id")
     assert column(thinned(rows, ["key"], ["id"]), "id") == [9998, 9999, 19_998, 19_999, 29_997, 29_999]
