@@ -11,7 +11,7 @@ from tests.llm.corpus import document_table, mixed_rows
 def odd_corpus_dir(tmp_path_factory) -> str:
     """A data folder of `mixed_rows`, in which texts with symbols are labelled as bad."""
     folder, rows = tmp_path_factory.mktemp("corpus"), mixed_rows()
-    marks = [dict(doc_id=row[0], quality=int("#" not in (row[1] or "")), toxic=row[0] % 2) for row in rows[::2]]
+    marks = [dict(doc_id=row[0], quality=int("#" not in (row[1] or "")), toxic=row[0] % 2) for row in rows[:-1:2]]
     pq.write_table(document_table(rows), folder / "documents.parquet")
     pq.write_table(pa.Table.from_pylist([*marks, dict(doc_id=1)]), folder / "labels.parquet")
     return str(folder)

@@ -60,6 +60,12 @@ def test_conjunctions_are_recovered_from_noisy_labels_and_run_in_spark(spark):
     assert matches == [next((str(rule) for rule in rules if rule.holds(example)), None) for example in examples]
 
 
+def test_of_two_equally_telling_features_the_earlier_is_used():
+    values = np.random.default_rng(0).random(500)
+    rules = learn_rules({"z": values, "a": values}, values > 0.8)
+    assert {part.feature for rule in rules for part in rule.conditions} == {"z"}
+
+
 def test_rules_reject_unseen_junk_and_keep_clean_text_of_any_length(spark):
     (rows, marks), (unseen, truth) = (labelled_corpus(seed, lambda chance, _: junk(chance, 80)) for seed in (1, 2))
     rules = quality_rules.fit_quality_rules(documents(spark, rows + rows[:9]), labels(spark, marks + ODD_LABELS))
