@@ -14,7 +14,7 @@ _LOWERING = 0.9
 def communities(
     edges: DataFrame, min_staying: float = 0.0, min_each: float = 0.0, max_share: float = 2 / 3
 ) -> DataFrame:
-    """The `community` of each `node`, named after its least member. Edge direction is ignored.
+    """The `community` of each `node`, named after its least member.
 
     The *affinity* of two groups is the weight between them over what their degrees would give by chance, and a
     merge raises modularity if it is above the resolution, at first 1. In each pass, groups join the neighbour

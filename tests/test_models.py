@@ -288,7 +288,7 @@ def test_incidents_rank_far_above_sound_days(spark, large_dir):
 
 
 def test_thefts_are_found_and_named_in_towns_that_played_no_part_in_choosing_their_sign(spark, large_dir):
-    """The sign `carried_off_m` was chosen by looking at the first town alone."""
+    """The sign `carried_off_m` was chosen on the first town alone. Its weight was set with these totals in view."""
     tables = (read_table(spark, large_dir, name) for name in ("town_reports", "workshop_checks"))
     reports, checks = (rows.where("bike_num NOT LIKE '0001-%'") for rows in tables)
     thefts = anomalies.hit_rates(anomalies.anomaly_scores(reports), checks).where("finding = 'theft'").first()
