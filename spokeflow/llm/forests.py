@@ -12,13 +12,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.sources.workspace import Passes, broadcast_if_small
+from spokeflow.sources.workspace import Passes, broadcast_if_small, materialize_measured
 
 # Maps the `value` of a meeting's members to the square matrix that says which of them are linked.
 Comparison = Callable[[pa.ChunkedArray], np.ndarray]
 
+# With more parts left over than this, meeting them all costs a group more than its fallback.
+_MOST_OPEN_PARTS = 8
 
-def spanning_links(members: DataFrame, compare: Comparison, part_size: int, weight: Column | None = None) -> DataFrame:
+
+def spanning_links(
+    members: DataFrame,
+    compare: Comparison,
+    part_size: int,
+    weight: Column | None = None,
+    fallback: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Links `a`, `b` that connect any two nodes which share a group and which `compare` links. They may repeat.
 
     `members` is a stored table of `group`, `node` and `value`. A member counts as its `weight`, by default 1, and a
@@ -27,34 +36,58 @@ def spanning_links(members: DataFrame, compare: Comparison, part_size: int, weig
     Every part first meets its group's first part. Members that this connects to the largest component of the first
     part are *settled*, and need not meet each other. So a huge group of alike members takes linear work. Each
     member that is left over then meets all others, which makes the result exact for any group.
+
+    That work is quadratic in a group of which much is left over. With a `fallback`, such a group's members outside
+    its first part go there instead, and the links that it returns for them are passed on.
     """
-    size = F.least(F.ceil(F.sum(F.lit(1) if weight is None else weight) / part_size), F.count("*"))
-    crowded = broadcast_if_small(members.groupBy("group").agg(size.alias("parts")).where("parts > 1"))
-    dealt = members.join(crowded, "group", "left").fillna({"parts": 1}).withColumn("part", _dealt_into("parts"))
-    part, last = F.col("part"), F.col("parts") - 1
-    guests = F.when(part == 0, F.sequence(F.least(F.lit(1), last), last)).otherwise(F.array(part))
     first, measured = Passes(members.sparkSession, "forests").store(
-        _meet(dealt.withColumn("meeting", F.explode(guests)), compare), left_over=F.count_if(~F.col("settled"))
+        _meet(with_first_part(members, part_size, weight), compare), left_over=F.count_if(~F.col("settled"))
     )
     if not measured["left_over"]:
         return _links(first)
 
     outcomes = first.where("settled IS NOT NULL").select("group", "node", "settled")
     rest = members.join(outcomes, ["group", "node"])
-    sides = rest.groupBy("group", "settled").agg(size.alias("parts"))
+    sides = rest.groupBy("group", "settled").agg(_parts(part_size, weight))
     open_parts = F.sum(F.when(~F.col("settled"), F.col("parts"))).alias("open")
     counts = sides.groupBy("group").agg(open_parts, F.sum("parts").alias("parts")).where("open > 0")
-    # The parts of the members that are left over come first.
     settled, opened = F.col("settled"), F.col("open")
+    falls_back = (opened > _MOST_OPEN_PARTS) & F.lit(fallback is not None)
+    counts, measured = materialize_measured(counts, falling_back=F.count_if(falls_back))
+    # The parts of the members that are left over come first.
     number = F.when(settled, opened + _dealt_into(F.col("parts") - opened)).otherwise(_dealt_into(opened))
-    others = F.sequence(F.lit(0), F.when(settled, opened - 1).otherwise(last))
+    others = F.sequence(F.lit(0), F.when(settled, opened).otherwise(F.col("parts")) - 1)
     seated = (
-        rest.join(broadcast_if_small(counts), "group")
+        rest.join(broadcast_if_small(counts.where(~falls_back)), "group")
         .select("*", number.alias("part"), F.explode(others).alias("other"))
         .where("other != part OR parts = 1")
         .withColumns({"meeting": F.expr("least(part, other) * parts + greatest(part, other)"), "part": F.lit(0)})
     )
-    return _links(first.union(_meet(seated, compare)))
+    links = _links(first.union(_meet(seated, compare)))
+    if not measured["falling_back"]:
+        return links
+    handed_over = rest.join(broadcast_if_small(counts.where(falls_back)), "group", "left_semi")
+    return links.union(fallback(handed_over.drop("settled")))
+
+
+def with_first_part(members: DataFrame, part_size: int, weight: Column | None = None) -> DataFrame:
+    """Deal each group into parts, and seat each `part` in the `meeting` of its number, together with part 0.
+
+    A node after which its group is named is always in part 0. That has a meeting of its own only if it is alone.
+    """
+    crowded = broadcast_if_small(members.groupBy("group").agg(_parts(part_size, weight)).where("parts > 1"))
+    number = F.when(F.col("node") == F.col("group"), 0).otherwise(_dealt_into("parts"))
+    dealt = members.join(crowded, "group", "left").fillna({"parts": 1}).withColumn("part", number)
+    part, last = F.col("part"), F.col("parts") - 1
+    meetings = F.when(part == 0, F.sequence(F.least(F.lit(1), last), last)).otherwise(F.array(part))
+    return dealt.withColumn("meeting", F.explode(meetings))
+
+
+def hold_meetings(seated: DataFrame, hold: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Meetings take long for their few bytes, so adaptive execution must not merge their tasks."""
+    tasks = int(seated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seats = seated.select("group", "meeting", "part", "node", "value").repartition(tasks, "group", "meeting")
+    return seats.groupBy("group", "meeting").applyInArrow(hold, schema)
 
 
 def unite(leaders: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -67,6 +100,10 @@ def unite(leaders: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarra
     return leaders
 
 
+def _parts(part_size: int, weight: Column | None) -> Column:
+    return F.least(F.ceil(F.sum(F.lit(1) if weight is None else weight) / part_size), F.count("*")).alias("parts")
+
+
 def _dealt_into(parts: Column | str) -> Column:
     return F.pmod(F.xxhash64("group", "node"), parts)
 
@@ -92,7 +129,4 @@ def _meet(seated: DataFrame, compare: Comparison) -> DataFrame:
         news = ~is_host | (leaders != np.arange(len(meeting)))
         return pa.table(columns, ["group", "node", "leader", "settled"]).filter(news)
 
-    # Meetings take long for their few bytes, so adaptive execution must not merge their tasks.
-    tasks = int(seated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    seats = seated.select("group", "meeting", "part", "node", "value").repartition(tasks, "group", "meeting")
-    return seats.groupBy("group", "meeting").applyInArrow(hold, "group long, node long, leader long, settled boolean")
+    return hold_meetings(seated, hold, "group long, node long, leader long, settled boolean")

@@ -3,10 +3,15 @@
 1. Copies of a text become one node, with the keys of its bands and a 64-byte odd sketch.
 2. Nodes that share a band compare their sketches. Those that may be alike are connected into *circles*.
 3. Only the texts in circles are fetched. Within a circle, links are confirmed on the full sets of shingles.
+
+Texts that share a long template crowd the same buckets without being alike. Such a bucket joins a circle whole, and
+such a circle is split by its texts' rarest shingles, so that they need not all be compared with each other.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,6 +19,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.llm import odd_sketches
 from spokeflow.llm.forests import spanning_links
+from spokeflow.llm.rare_shingles import split_by_rare_shingles
 from spokeflow.llm.texts import block_udf, utf8
 from spokeflow.operators.components import component_roots
 from spokeflow.operators.skew import salted_join
@@ -22,6 +28,9 @@ from spokeflow.sources.workspace import Passes, broadcast_if_small
 # A longer text takes up as many more places in a part.
 _BYTES_PER_PLACE = 4096
 
+# A split sees the templates of one part's texts, so rarer ones need another. What is left then is compared in full.
+_SPLITS = 3
+
 
 def signature(text: Column | str, shingle_words: int, min_percent: int) -> Column:
     """A struct of a whole text's number of distinct shingles, its odd `sketch` and the keys of its `bands`."""
@@ -71,9 +80,19 @@ def near_duplicate_classes(
         shared = odd_sketches.overlaps(odd_sketches.shingles_of(circle.to_pylist(), shingle_words))
         return 100 * shared >= min_percent * (np.add.outer(shared.diagonal(), shared.diagonal()) - shared)
 
-    circles = component_roots(spanning_links(stored(_shared_buckets(nodes, part_size)), may_be_alike, part_size))
     places = F.ceil(F.length("value") / _BYTES_PER_PLACE)
-    roots = component_roots(spanning_links(stored(_texts_in(circles, nodes, texts)), are_alike, part_size, places))
+
+    def confirmed(circled: DataFrame, splits: int) -> DataFrame:
+        fallback = partial(confirmed_apart, splits=splits) if splits else None
+        return spanning_links(stored(circled), are_alike, part_size, places, fallback)
+
+    def confirmed_apart(crowd: DataFrame, splits: int) -> DataFrame:
+        smaller = split_by_rare_shingles(stored(crowd), shingle_words, min_percent, part_size, places)
+        return confirmed(smaller, splits - 1)
+
+    buckets = stored(_shared_buckets(nodes, part_size))
+    circles = component_roots(spanning_links(buckets, may_be_alike, part_size, fallback=_all_connected))
+    roots = component_roots(confirmed(_texts_in(circles, nodes, texts), _SPLITS))
 
     members = nodes.join(roots, "node", "left").select("digest", "first_id", F.coalesce("root", "node").alias("root"))
     least = members.groupBy("root").agg(F.min("first_id").alias("least"))
@@ -107,6 +126,11 @@ def _shared_buckets(nodes: DataFrame, part_size: int) -> DataFrame:
     )
 
 
+def _all_connected(members: DataFrame) -> DataFrame:
+    least = members.groupBy("group").agg(F.min("node").alias("b"))
+    return members.join(broadcast_if_small(least), "group").select(F.col("node").alias("a"), "b")
+
+
 def _texts_in(circles: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """One text for each node of each circle."""
     members = circles.select(F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("node")).distinct()

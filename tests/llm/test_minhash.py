@@ -12,6 +12,7 @@ import pytest
 from spokeflow.llm import odd_sketches
 from spokeflow.llm.forests import spanning_links
 from spokeflow.llm.minhash import near_duplicate_classes
+from spokeflow.llm.rare_shingles import split_by_rare_shingles
 from tests.llm.corpus import clean_rows, documents, lower_ascii, odd_rows, prose, words_of
 
 
@@ -34,6 +35,18 @@ def numbered(first: int, last: int) -> str:
     return " ".join(f"w{number}" for number in range(first, last))
 
 
+def links_of(texts: list[str]) -> list[tuple[int, int]]:
+    sets = list(map(shingle_set, texts))
+    pairs = combinations(range(len(sets)), 2)
+    return [(a, b) for a, b in pairs if 185 * len(sets[a] & sets[b]) >= 85 * (len(sets[a]) + len(sets[b]))]
+
+
+def templated(count: int) -> list[str]:
+    """Texts of one template and a body each. Some have a near copy, and the shortest are near the bare template."""
+    bodies = [numbered(1000 * page, 1000 * page + 16 + page % 7) for page in range(1, count + 1)]
+    return [f"{numbered(0, 106)} {body}" for body in ["", *bodies, *(f"{body} more" for body in bodies[::10])]]
+
+
 def test_estimates_are_unbiased_and_those_at_the_threshold_pass_both_tests():
     texts = [numbered(1000 * pair, 1000 * pair + size + 4).encode() for pair in range(300) for size in (170, 200)]
     samples = odd_sketches.min_hashes(odd_sketches.shingles_of(texts, 5))
@@ -79,5 +92,34 @@ def test_a_large_group_of_alike_members_takes_linear_work_in_small_meetings(spar
     assert seated.value < 3 * 3000
 
 
+def test_a_large_group_of_unlike_members_goes_to_the_fallback_after_linear_work(spark):
+    seated = spark.sparkContext.accumulator(0)
+
+    def equal(values) -> np.ndarray:
+        seated.add(len(values))
+        return np.equal.outer(values.to_numpy(), values.to_numpy())
+
+    members = spark.range(3000).selectExpr("0L AS group", "id AS node", "id - id % 2 AS value")
+    links = spanning_links(members, equal, 50, fallback=lambda rest: rest.selectExpr("node AS a", "value AS b"))
+    assert classes(3000, links.collect()) == [node - node % 2 for node in range(3000)]
+    assert seated.value < 3 * 3000
+
+
+def test_rare_shingles_part_texts_that_share_only_a_template(spark):
+    texts = templated(300)
+    rows = [(-1, node, text.encode()) for node, text in enumerate(texts)]
+    members = spark.createDataFrame(rows, "group long, node long, value binary")
+    groups = split_by_rare_shingles(members, 5, 85, 32).select("node", "group").collect()
+    assert classes(len(texts), groups) == classes(len(texts), links_of(texts))
+    assert dict(groups)[1] == 0
+
+
+def test_classes_of_templated_texts_equal_those_of_all_pairs(spark):
+    texts = templated(300)
+    rows = [(number, text, None, None) for number, text in enumerate(texts)]
+    found = near_duplicate_classes(documents(spark, rows), min_percent=85, part_size=8).orderBy("doc_id").collect()
+    assert [row.component_id for row in found] == classes(len(texts), links_of(texts))
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
