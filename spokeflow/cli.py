@@ -23,6 +23,7 @@ from spokeflow.indices.backfill import open_daily_quarantine
 from spokeflow.indices.daily import INDEX_PREFIX, open_direct_index, open_index
 from spokeflow.indices.dock_history import DockHistory
 from spokeflow.indices.history import History, deliveries
+from spokeflow.indices.reconcile import compare_days, repair_days
 from spokeflow.maps.live import LiveLayer, LiveZones
 from spokeflow.plans.catalogue import named_queries
 from spokeflow.session import build_session
@@ -279,6 +280,30 @@ def backfill(
     days.orderBy("index_name").show(1000, truncate=False)
 
 
+@command
+def reconcile(
+    spark: SparkSession,
+    source: Topic,
+    index: str,
+    repair: bool = False,
+    quarantine: str | None = None,
+    drop_surplus: bool = False,
+    prefix: str = INDEX_PREFIX,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> None:
+    """Show how each daily index differs from the raw topic. With --repair, rebuild those that lack documents."""
+    if repair != bool(quarantine):
+        raise SystemExit("--repair and --quarantine go together")
+    table = open_index(spark, index)
+    balances = compare_days(source, table, prefix, first_day, last_day)
+    if repair:
+        balances = repair_days(source, table, open_daily_quarantine(spark, quarantine), balances, prefix, drop_surplus)
+    for day in balances:
+        counts = f"{day.expected} expected, {day.missing} missing, {day.surplus} surplus"
+        print(f"{day.index_name}: {counts}{', rebuilt' if day.rebuilt else ''}")
+
+
 @command
 def consolidate(spark: SparkSession, reports: str, raw: Topic, stage: Topic, index: str, history: str) -> None:
     """Merge the archive, both topics and the daily indices into one history that holds each report once."""

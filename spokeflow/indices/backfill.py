@@ -35,13 +35,7 @@ def backfill(
     rejected messages side by side. Days are swapped whole, so the job can be run again after a failure or a
     success. `first_day` and `last_day` narrow it down, such as to spare a day of which the topic has lost a part.
     """
-    reports = as_documents(decode_reports(_arrived_between(raw.read(), first_day, last_day)))
-    message = F.when(rejected(), F.struct(*schemas.column_names(schemas.QUARANTINED_MESSAGE))).alias("message")
-    documents, rejects = index.stage_apart(index_documents(reports, prefix, message), "message", quarantine)
-    days = {index.partition_of(folder) for folder in documents + rejects}
-    quarantine.commit(rejects, quarantine.folders(days))
-    index.commit(documents, index.folders(days))
-
+    days = replace_days(arrived_between(raw.read(), first_day, last_day), index, quarantine, prefix)
     stored = index.read(days).select("index_name", "bike_num", "battery")
     messages = stored.unionByName(quarantine.read(days).select("index_name"), allowMissingColumns=True)
     return messages.groupBy("index_name").agg(
@@ -53,7 +47,18 @@ def backfill(
     )
 
 
-def _arrived_between(messages: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
+def replace_days(messages: DataFrame, index: SnapshotTable, quarantine: SnapshotTable, prefix: str) -> set[str]:
+    """Make raw `messages` all that both tables hold of their days, and return the names of those indices."""
+    reports = as_documents(decode_reports(messages))
+    message = F.when(rejected(), F.struct(*schemas.column_names(schemas.QUARANTINED_MESSAGE))).alias("message")
+    documents, rejects = index.stage_apart(index_documents(reports, prefix, message), "message", quarantine)
+    days = {index.partition_of(folder) for folder in documents + rejects}
+    quarantine.commit(rejects, quarantine.folders(days))
+    index.commit(documents, index.folders(days))
+    return days
+
+
+def arrived_between(messages: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
     """Plain comparisons, so that a topic in files skips those of other days."""
     if first_day:
         messages = messages.where(F.col("msg_ts") >= F.timestamp_micros(F.lit(epoch_micros(first_day))))

@@ -9,8 +9,10 @@ from spokeflow.indices.backfill import backfill, open_daily_quarantine
 from spokeflow.indices.daily import import_documents, open_index
 from spokeflow.indices.dock_history import DockHistory
 from spokeflow.indices.history import History, deliveries
+from spokeflow.indices.reconcile import DAY_BALANCE, compare_days, repair_days
 from spokeflow.maps.live import LiveLayer, LiveZones
 from spokeflow.plans.trial import Trial
+from spokeflow.sources.sinks import local_rows
 from spokeflow.streaming import upserts
 from spokeflow.streaming.positions import load_archive, open_current_positions, start_position_job
 from spokeflow.streaming.runner import await_jobs
@@ -61,6 +63,16 @@ def replay_backfill_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(trial.source("raw_messages"), open_index(spark, trial.path("index")), rejects)
 
 
+def index_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold the daily indices against the raw topic and rebuild the days that lack documents, but no others."""
+    trial = Trial(spark, data_dir, "repair")
+    raw, index = trial.source("raw_messages"), open_index(spark, trial.path("index"))
+    import_documents(index, trial.table("indexed_docs"))
+    balances = repair_days(raw, index, open_daily_quarantine(spark, trial.path("rejects")), compare_days(raw, index))
+    afterwards = index.read().groupBy("index_name").count().toDF("index_name", "stored_after")
+    return local_rows(spark, balances, DAY_BALANCE).join(afterwards, "index_name")
+
+
 def index_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the documents by index and compact them. Returns those that stay, with their copies."""
     trial = Trial(spark, data_dir, "compaction")

@@ -52,6 +52,28 @@ SELECT {index_of("arrived")} AS index_name, count(*) AS messages,
 FROM reports GROUP BY 1
 """
 
+DAY_BALANCES_SQL = f"""
+WITH {RAW_REPORTS}, sides AS (
+    SELECT {index_of("arrived")} AS index_name, bike_num, battery, coord_y AS lat, coord_x AS lon, coord_x, coord_y,
+           replace(address, ',', ' ') AS address, date_position, last_update, true AS in_topic
+    FROM reports WHERE stage_reason IS NULL
+    UNION ALL
+    SELECT index_name, bike_num, battery, location.lat, location.lon, coord_x, coord_y,
+           address, date_position, last_update, false
+    FROM indexed_docs
+), contents AS (
+    SELECT * EXCLUDE (in_topic), count(*) FILTER (in_topic) AS sent, count(*) FILTER (NOT in_topic) AS held
+    FROM sides GROUP BY ALL
+), days AS (
+    SELECT index_name, CAST(sum(sent) AS BIGINT) AS expected, CAST(sum(held) AS BIGINT) AS stored,
+           CAST(sum(greatest(sent - held, 0)) AS BIGINT) AS missing,
+           CAST(sum(greatest(held - sent, 0)) AS BIGINT) AS surplus
+    FROM contents GROUP BY 1
+)
+SELECT *, missing > 0 AND surplus = 0 AS rebuilt, CASE WHEN rebuilt THEN expected ELSE stored END AS stored_after
+FROM days
+"""
+
 DISTINCT_DOCUMENTS_SQL = f"""
 SELECT document_id, index_name, {utc("ingest_ts")} AS ingest_ts, bike_num, date_position, count(*) OVER alike AS copies
 FROM indexed_docs d

@@ -27,6 +27,7 @@ STATEMENTS = {
     storage.current_positions_upsert: storage_sql.CURRENT_POSITIONS_SQL,
     storage.index_upsert_by_report: storage_sql.REPORT_VERSIONS_SQL,
     storage.replay_backfill_index: storage_sql.BACKFILL_COUNTS_SQL,
+    storage.index_repair_job: storage_sql.DAY_BALANCES_SQL,
     storage.index_compaction: storage_sql.DISTINCT_DOCUMENTS_SQL,
     storage.index_retention_rollup: storage_sql.EXPIRED_SUMMARY_SQL,
     storage.reindex_by_position_day: storage_sql.REFILED_COUNTS_SQL,

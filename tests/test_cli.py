@@ -44,6 +44,16 @@ def test_what_is_archived_can_be_turned_into_rides(spark, run, tmp_path):
     assert column(spark.read.parquet(f"{tmp_path}/recovered"), "battery") == [7]
 
 
+def test_a_lost_day_is_reported_and_rebuilt_only_on_request(run, capsys):
+    for options in ("", "--repair --quarantine @/bad", ""):
+        run(f"reconcile --source @/raw --index @/index {options}")
+    assert capsys.readouterr().out.splitlines() == [
+        "bike-data-2024.01.15: 3 expected, 3 missing, 0 surplus",
+        "bike-data-2024.01.15: 3 expected, 3 missing, 0 surplus, rebuilt",
+        "bike-data-2024.01.15: 3 expected, 0 missing, 0 surplus",
+    ]
+
+
 def test_a_connector_takes_its_options(spark, run, tmp_path):
     run(
         "direct-index --source @/raw --index @/out --connector csv --connector-option sep=; --run-date 2024-05-06"
