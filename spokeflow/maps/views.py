@@ -15,6 +15,7 @@ from spokeflow.functions.times import DAY, HOUR, MINUTE, epoch_micros, local_mic
 from spokeflow.maps.documents import well_timed, with_fix, with_position
 from spokeflow.operators.ranking import last_rows, top_rows
 from spokeflow.operators.sequences import with_neighbours
+from spokeflow.operators.skew import with_parts
 from spokeflow.operators.spatial import join_boxes, nearest_point_candidates
 from spokeflow.sources.workspace import broadcast_if_small, materialize, text_weight
 from spokeflow.telemetry.tracks import LOW_BATTERY, POSITION_LIFETIME
@@ -75,14 +76,22 @@ def reports_in_view(documents: DataFrame, view: Viewport) -> DataFrame:
     )
 
 
-def request_tiles(documents: DataFrame, requests: DataFrame) -> DataFrame:
+def request_tiles(documents: DataFrame, requests: DataFrame, part_size: int = 100_000) -> DataFrame:
     """The tiles and counts that each logged view would draw, all in one pass over the documents.
 
     Views meet documents by place and by day. A view of more than `_MOST_DAYS`, or with an open end, is
     filed once for all days instead.
+
+    Documents are shuffled by bike before they meet the views, so a task can count its bikes in every tile by itself
+    and no match is shuffled, however many views overlap. A bike with more than `part_size` documents is dealt over
+    several tasks, and only such bikes are told apart once more.
     """
-    points = well_timed(with_position(documents).dropna(subset=["lon", "lat"])).select(
-        "bike_num", "index_name", "date_position", "lon", "lat", *tile("lon", "lat", MAX_ZOOM)
+    dealt = with_position(with_parts(documents, "bike_num", "document_id", part_size))
+    points = (
+        well_timed(dealt.dropna(subset=["lon", "lat"]))
+        .select("bike_num", "part", "index_name", "date_position", "lon", "lat")
+        .repartition("bike_num", "part")
+        .select("*", *tile("lon", "lat", MAX_ZOOM))
     )
     views = requests.where("zoom IS NOT NULL").withColumn("z", clamp("zoom", 0, MAX_ZOOM))
     time, names = F.col("date_position"), F.col("index_names")
@@ -96,16 +105,20 @@ def request_tiles(documents: DataFrame, requests: DataFrame) -> DataFrame:
         & (names.isNull() | F.array_contains(names, F.col("index_name")))
     )
     levels = MAX_ZOOM - F.col("z")
+    drawn, is_split = ["request_id", "z", "x", "y"], F.col("part").isNotNull()
+    sums = [F.sum(name).alias(name) for name in ("reports", "lon", "lat")]
+    bikes = F.when(F.col("split_bike").isNull(), F.col("bikes")).otherwise(1)
     return (
         join_boxes(points, views, weight=text_weight(F.array_join(names, " ")), on=["day"])
         .where(chosen)
-        .groupBy("request_id", "z", zoom_out("x", levels).alias("x"), zoom_out("y", levels).alias("y"))
-        .agg(
-            F.count("*").alias("reports"),
-            F.count_distinct("bike_num").alias("bikes"),
-            F.avg("lon").alias("centre_lon"),
-            F.avg("lat").alias("centre_lat"),
-        )
+        .withColumns({"x": zoom_out("x", levels), "y": zoom_out("y", levels), "reports": F.lit(1)})
+        .groupBy(*drawn, "bike_num", "part")
+        .agg(*sums)
+        .groupBy(*drawn, F.when(is_split, F.col("bike_num")).alias("split_bike"))
+        .agg(*sums, F.count("bike_num").alias("bikes"))
+        .groupBy(*drawn)
+        .agg(*sums, F.sum(bikes).alias("bikes"))
+        .selectExpr(*drawn, "reports", "bikes", "lon / reports AS centre_lon", "lat / reports AS centre_lat")
     )
 
 

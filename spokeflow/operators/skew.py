@@ -1,10 +1,12 @@
-"""Joins in which one key may hold a large share of all rows."""
+"""Joins and shuffles in which one key may hold a large share of all rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.sources.workspace import broadcast_if_small, text_weight
+
 SALTS = 64
 
 
@@ -17,3 +19,14 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, ho
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     copies = salted.select(key, "_salt").distinct().join(lookup, key)
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def with_parts(rows: DataFrame, key: str, spread_by: str, part_size: int) -> DataFrame:
+    """Deal the rows of a text `key`, null included, into parts of about `part_size` by their `spread_by`.
+
+    `part` is null for a key that fits in one. Finding the others reads only the key's column.
+    """
+    sizes = rows.groupBy(F.col(key).alias("_key")).agg(F.ceil(F.count("*") / part_size).alias("_parts"))
+    crowded = broadcast_if_small(sizes.where("_parts > 1"), text_weight("_key"))
+    dealt = rows.join(crowded, F.col(key).eqNullSafe(F.col("_key")), "left")
+    return dealt.withColumn("part", F.pmod(F.xxhash64(spread_by), F.col("_parts"))).drop("_key", "_parts")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokeflow.indices.daily import import_documents, open_index
-from spokeflow.maps.views import reports_in_view
+from spokeflow.maps.views import reports_in_view, request_tiles
 from spokeflow.plans import fleet, ingest, maps
 from spokeflow.sources import workspace
 from spokeflow.sources.tables import read_table
@@ -53,6 +53,14 @@ def test_a_view_reads_only_its_indices_and_pushes_its_box_down(spark, sample_dir
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(location.lon.*LessThanOrEqual\(date_position", plan)
 
 
+def test_matches_of_views_are_not_shuffled_and_a_split_bike_counts_once(spark, sample_dir):
+    documents, requests = (read_table(spark, sample_dir, name) for name in ("indexed_docs", "map_requests"))
+    tiles = request_tiles(documents, requests, part_size=150)
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", final_plan(tiles))
+    assert ["request_id" in keys for keys in shuffles if "bike_num" in keys] == [False]
+    assert_matches_sql(tiles, STATEMENTS[maps.viewport_request_tiles], sample_dir)
+
+
 @pytest.mark.parametrize("query", [fleet.bike_rides, fleet.gps_spikes, fleet.daily_bike_summary])
 def test_tracks_are_scanned_once_and_sorted_by_bike_and_day(spark, sample_dir, query):
     plan = final_plan(query(spark, sample_dir))
