@@ -14,9 +14,11 @@ from datetime import date
 from typing import Literal, get_args, get_origin, get_type_hints
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from spokeflow import schemas
 from spokeflow.fleet.open_data import OpenTrips, trip_groups
+from spokeflow.functions.times import SECOND
 from spokeflow.indices import maintenance
 from spokeflow.indices.backfill import backfill as backfill_indices
 from spokeflow.indices.backfill import open_daily_quarantine
@@ -189,6 +191,7 @@ def live_map(
     zone_counts: str | None = None,
     moves: str | None = None,
     seed_archive: str | None = None,
+    clock_slack_seconds: int | None = None,
 ) -> None:
     """Keep each bike's current position from the raw topic, and if wanted the map's tiles, zones and moves."""
     if bool(zones) != bool(zone_counts):
@@ -199,7 +202,16 @@ def live_map(
     tiles = LiveLayer(spark, layer) if layer else None
     areas = LiveZones(spark, zone_counts, spark.read.schema(schemas.MAP_ZONE).parquet(zones)) if zones else None
     log = BatchLog(spark, moves, current.MOVE) if moves else None
-    await_jobs(current.start_position_job(source, table, _quarantine(spark, quarantine), run, tiles, areas, log))
+    slack = None if clock_slack_seconds is None else clock_slack_seconds * SECOND
+    await_jobs(current.start_position_job(source, table, _quarantine(spark, quarantine), run, tiles, areas, log, slack))
+
+
+@command
+def live_view(spark: SparkSession, layer: str, west: float, south: float, east: float, north: float, zoom: int) -> None:
+    """Print the occupied tiles of one view of the live map, as lines of JSON."""
+    tiles = LiveLayer(spark, layer).in_view(west, south, east, north, zoom)
+    for (line,) in tiles.select(F.to_json(F.struct("*"))).toLocalIterator():
+        print(line)
 
 
 @command
@@ -398,8 +410,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, k
         settings |= {"action": "append", "type": _key_and_value, "metavar": "KEY=VALUE"}
     elif list in kinds:
         settings["action"] = "append"
-    elif date in kinds or int in kinds:
-        settings["type"] = int if int in kinds else date.fromisoformat
+    elif date in kinds:
+        settings["type"] = date.fromisoformat
+    elif int in kinds or float in kinds:
+        settings["type"] = int if int in kinds else float
     parser.add_argument("--" + parameter.name.replace("_", "-"), **settings)
 
 

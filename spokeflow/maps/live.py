@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.functions.geo import MAX_ZOOM, has_fix, tile
+from spokeflow.functions.geo import MAX_ZOOM, has_fix, tile, tile_x, tile_y
 from spokeflow.maps.tiles import at_every_zoom
 from spokeflow.operators.polygons import ZoneIndex
 from spokeflow.sources.sinks import Batch
@@ -75,6 +75,17 @@ class LiveLayer(LiveTotals):
     def placed(self, changes: DataFrame) -> DataFrame:
         return at_every_zoom(changes.select(*tile("coord_x", "coord_y", MAX_ZOOM), *_TOTALS))
 
+    def in_view(self, west: float, south: float, east: float, north: float, zoom: int) -> DataFrame:
+        """The occupied tiles that a box touches, each with all its bikes. Only their changes are read and added up.
+
+        A `west` beyond `east` is a view across the date line. Past the map's finest zoom, that one is drawn.
+        """
+        zoom, x = min(max(zoom, 0), MAX_ZOOM), F.col("x")
+        from_west, to_east = x >= tile_x(F.lit(west), zoom), x <= tile_x(F.lit(east), zoom)
+        columns = from_west & to_east if west <= east else from_west | to_east
+        rows = F.col("y").between(tile_y(F.lit(north), zoom), tile_y(F.lit(south), zoom))
+        return self.read().where((F.col("z") == zoom) & columns & rows)
+
 
 class LiveZones(LiveTotals):
     """The zones in which bikes with a fix stand now. Writing needs the `zones`, and other ones need another path."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokeflow.functions.times import MINUTE
 from spokeflow.indices import maintenance
 from spokeflow.indices.backfill import backfill, open_daily_quarantine
 from spokeflow.indices.daily import import_documents, open_index
@@ -11,6 +12,7 @@ from spokeflow.indices.dock_history import DockHistory
 from spokeflow.indices.history import History, deliveries
 from spokeflow.indices.reconcile import DAY_BALANCE, compare_days, repair_days
 from spokeflow.maps.live import LiveLayer, LiveZones
+from spokeflow.plans.maps import TOWN_CENTRE_VIEW
 from spokeflow.plans.trial import Trial
 from spokeflow.sources.sinks import local_rows
 from spokeflow.streaming import upserts
@@ -27,6 +29,15 @@ def raw_to_live_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return layer.read()
 
 
+def trusted_live_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the live map from the reports with a fix and a sound clock, and draw the town centre at street level."""
+    trial, view = Trial(spark, data_dir, "live-view"), TOWN_CENTRE_VIEW
+    positions, layer = open_current_positions(spark, trial.path("positions")), LiveLayer(spark, trial.path("layer"))
+    raw = trial.source("raw_messages")
+    await_jobs(start_position_job(raw, positions, trial.quarantine, trial.run, layer, clock_slack=5 * MINUTE))
+    return layer.in_view(view.west, view.south, view.east, view.north, zoom=16)
+
+
 def raw_to_live_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the bikes that are in each zone now: first by the archive, then by their moves in the raw stream."""
     trial = Trial(spark, data_dir, "live-zones")

@@ -1,6 +1,19 @@
 """What the queries of `storage` return, in DuckDB's SQL."""
 
-from spokeflow.plans.common_sql import BY_BIKE, HAS_FIX, TIMES, index_of, readings, tile, utc, well_formed, zones_around
+from spokeflow.plans.common_sql import (
+    BY_BIKE,
+    HAS_FIX,
+    TIMES,
+    fix,
+    index_of,
+    readings,
+    tile,
+    tile_x,
+    tile_y,
+    utc,
+    well_formed,
+    zones_around,
+)
 from spokeflow.plans.ingest_sql import RAW_REPORTS, RECORD, STAGE_DOCUMENTS
 
 NEWEST_MESSAGE = "position_time DESC, update_time DESC, msg_partition DESC, msg_offset DESC"
@@ -18,6 +31,19 @@ SELECT CAST(z AS INT) AS z, {tile("z", "coord_x", "coord_y")}, count(*) AS bikes
 FROM (SELECT *, unnest(range(21)) AS z FROM newest) GROUP BY 1, 2, 3
 """
 
+TRUSTED_CENTRE_TILES_SQL = f"""
+WITH {RAW_REPORTS}, newest AS (
+    SELECT {RECORD}, {tile(16, "coord_x", "coord_y")} FROM reports
+    WHERE typed_reason IS NULL AND {fix("coord_x", "coord_y")} AND position_time <= arrived + INTERVAL 5 MINUTE
+    QUALIFY row_number() OVER (PARTITION BY bike_num ORDER BY {NEWEST_MESSAGE}) = 1
+)
+SELECT 16 AS z, x, y, count(*) AS bikes, count(*) FILTER (bike_in_station = 1) AS docked, avg(battery) AS mean_battery
+FROM newest
+WHERE x BETWEEN {tile_x("-3.72", 16)} AND {tile_x("-3.68", 16)}
+  AND y BETWEEN {tile_y("40.44", 16)} AND {tile_y("40.40", 16)}
+GROUP BY x, y
+"""
+
 CURRENT_POSITIONS_SQL = f"""
 WITH {_NEWEST_REPORTS}, archived AS (
     SELECT * EXCLUDE (report_id, received_ts) FROM bike_reports WHERE bike_num IS NOT NULL

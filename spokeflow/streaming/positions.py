@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokeflow import schemas
+from spokeflow.functions.geo import has_fix
+from spokeflow.functions.times import local_micros
 from spokeflow.maps.live import LiveLayer, LiveTotals, LiveZones, open_live_table
 from spokeflow.operators.combining import thinned
 from spokeflow.operators.ranking import last_rows
@@ -27,7 +29,7 @@ from spokeflow.sources.topics import Topic
 from spokeflow.streaming.keyed import Fold, Step, fold_by_key
 from spokeflow.streaming.runner import Route, Run, start_routes
 from spokeflow.streaming.upserts import ARRIVAL, DOCUMENT_POSITION, identified_documents
-from spokeflow.telemetry.decode import accepted, decode_typed_reports, rejected
+from spokeflow.telemetry.decode import accepted, decode_typed_reports, reject_where, rejected
 from spokeflow.telemetry.reshape import as_records
 
 send_with_tasks(__name__)
@@ -125,11 +127,15 @@ def start_position_job(
     layer: LiveLayer | None = None,
     zones: LiveZones | None = None,
     moves: Sink | None = None,
+    clock_slack: int | None = None,
 ) -> StreamingQuery:
     """Keep the `positions` current from the raw topic, and the map's `layer` and `zones` in step with them.
 
     `moves` gets the moves themselves, as `MOVE`. The first start reads the stored positions into the state. If
     anything else changes them afterwards, the job refuses to resume, and needs a new checkpoint.
+
+    One report from a clock that runs a year ahead would pin its bike for a year. With `clock_slack`, in microseconds,
+    a report dated further than that after its arrival goes to the quarantine, and so does one without a fix.
     """
     known = _claim(positions, run)
     moved = F.col("after").isNotNull()
@@ -142,7 +148,11 @@ def start_position_job(
         routes.append(Route(None, moves, moved))
     # The positions go last: a first batch that is redone starts from them, and finds no move that they hold.
     routes.append(Route("moved", positions, moved, _arrivals))
-    records = as_records(decode_typed_reports(run.follow(raw))).withColumn("origin", F.lit("stream"))
+    reports = decode_typed_reports(run.follow(raw))
+    if clock_slack is not None:
+        is_ahead = local_micros("position_time") > F.unix_micros("msg_ts") + clock_slack
+        reports = reject_where(reports, no_fix=~has_fix("coord_x", "coord_y"), dated_ahead=is_ahead)
+    records = as_records(reports).withColumn("origin", F.lit("stream"))
     return start_routes("positions", position_moves(records, CURRENT_POSITION, known), routes, run, keyed_state=True)
 
 

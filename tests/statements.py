@@ -23,6 +23,7 @@ STATEMENTS = {
     ingest.raw_to_lean_topic_job: ingest_sql.LEAN_KEYS_SQL,
     ingest.raw_schema_drift: ingest_sql.KEY_TYPES_SQL,
     storage.raw_to_live_map_job: storage_sql.LIVE_LAYER_SQL,
+    storage.trusted_live_view: storage_sql.TRUSTED_CENTRE_TILES_SQL,
     storage.raw_to_live_zones_job: storage_sql.LIVE_ZONES_SQL,
     storage.current_positions_upsert: storage_sql.CURRENT_POSITIONS_SQL,
     storage.index_upsert_by_report: storage_sql.REPORT_VERSIONS_SQL,

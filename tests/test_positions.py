@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
+import re
 from contextlib import contextmanager
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from spokeflow import cli
+from spokeflow.functions.times import MINUTE
 from spokeflow.maps.live import LiveLayer, LiveZones
 from spokeflow.operators.combining import thinned
 from spokeflow.sources.sinks import Batch
@@ -124,6 +128,31 @@ def test_a_layer_that_has_missed_batches_is_drawn_anew_and_changed_positions_sto
         live.start(layer=live.layer)
 
 
+def test_with_a_clock_slack_neither_a_wrong_clock_nor_a_lost_fix_pins_a_bike(live):
+    with live.running(clock_slack=5 * MINUTE) as deliver:
+        deliver(at(20, 1), at(36, 2), at(25, 181))
+        assert column(live.positions.read(), "coord_x") == [1]
+        deliver(at(35, 3))
+    assert column(live.positions.read(), "coord_x") == [3]
+    assert column(live.quarantine.read(), "reject_reason") == ["dated_ahead", "no_fix"]
+
+
+def test_a_view_reads_only_its_own_tiles_also_across_the_date_line(live, monkeypatch, capsys):
+    with live.running(layer=live.layer) as deliver:
+        deliver(at(30, 179, "a"), at(30, -179, "b"), at(30, 179, "c"))
+        deliver(at(31, 1, "c"))
+    centre = live.layer.in_view(0, 30, 10, 50, zoom=25)
+    assert centre.select("z", "bikes").collect() == [(20, 1)]
+    centre.explain("formatted")
+    pushed = re.search(r"PushedFilters: .*", capsys.readouterr().out)[0]
+    assert all(test in pushed for test in ("EqualTo(z,20)", "GreaterThanOrEqual(x", "LessThanOrEqual(y"))
+
+    monkeypatch.setattr(cli, "build_session", lambda _: live.spark)
+    cli.main(f"live-view --layer {live.path('layer')} --west 170.5 --south 30 --east -170 --north 50 --zoom 3".split())
+    tiles = map(json.loads, capsys.readouterr().out.splitlines())
+    assert sorted((tile["x"], tile["bikes"]) for tile in tiles) == [(0, 1), (7, 1)]
+
+
 def test_a_payload_that_is_not_text_reaches_the_quarantine_byte_for_byte(live):
     # Made-up bytes that are not UTF-8.
     garbled = messages(live.spark, [None]).withColumn("msg_value", F.unhex(F.lit("ACED00FF")).cast("string"))
