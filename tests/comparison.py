@@ -8,15 +8,26 @@ import os
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.sources.tables import SCHEMAS, table_path
 
 JSON_COLUMNS = {"stage_json", "feature"}
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def _borrow_function(connection: duckdb.DuckDBPyConnection, spark: SparkSession, name: str) -> None:
+    def compute(values):
+        return spark.createDataFrame(pa.table({"x": values})).selectExpr(f"{name}(x)").toArrow().column(0)
+
+    connection.create_function(f"spark_{name}", compute, ["DOUBLE"], "DOUBLE", type="arrow")
+    connection.execute(f"CREATE MACRO {name}(x) AS spark_{name}(x)")
+
+
+def run_sql(sql: str, data_dir: str, rounding_of: SparkSession | None = None) -> pa.Table:
+    """With `rounding_of`, DuckDB takes `tan`, `cos` and `ln` from Spark. Their last bit differs between platforms."""
     with duckdb.connect() as connection:
+        for name in ("tan", "cos", "ln") if rounding_of else ():
+            _borrow_function(connection, rounding_of, name)
         for name in SCHEMAS:
             path = table_path(data_dir, name)
             if os.path.exists(path):

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from spokeflow.plans import fleet
+from spokeflow.plans import fleet, maps
 from spokeflow.plans.catalogue import named_queries
 from tests import awkward
 from tests.comparison import assert_same_table, run_sql
@@ -41,8 +41,10 @@ def results(spark, request):
 
 
 @pytest.mark.parametrize(("query", "tables"), CASES, ids=lambda value: getattr(value, "__name__", value))
-def test_query_equals_its_sql(results, request, query, tables):
-    expected = run_sql(STATEMENTS[query], request.getfixturevalue(tables))
+def test_query_equals_its_sql(spark, results, request, query, tables):
+    # The last bit of a projected position is about 2 nanometres, and metres ridden are compared more finely.
+    rounding_of = spark if query is maps.ride_traffic_map else None
+    expected = run_sql(STATEMENTS[query], request.getfixturevalue(tables), rounding_of)
     assert expected.num_rows > 0
     assert_same_table(results[query, tables].result(), expected)
 
