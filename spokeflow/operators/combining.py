@@ -25,13 +25,14 @@ def thinned(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), bot
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             ranked = pc.sort_indices(batch, sorting, null_placement="at_start")
-            ends = np.logical_or.reduce([_differs_from_next(batch[key].take(ranked)) for key in keys])
+            ends = np.logical_or.reduce([differs_from_next(batch[key].take(ranked)) for key in keys])
             yield batch.take(ranked.to_numpy()[ends | np.roll(ends, 1) if both_ends else ends])
 
     return rows.mapInArrow(thin, rows.schema)
 
 
-def _differs_from_next(values: pa.Array) -> np.ndarray:
+def differs_from_next(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Whether each value ends a run of equal ones."""
     this, following = values[:-1], values[1:]
     differs = pc.coalesce(pc.not_equal(this, following), pc.xor(this.is_null(), following.is_null()))
     return np.append(differs.to_numpy(zero_copy_only=False), True)

@@ -25,6 +25,13 @@ ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For large batches that each replace most of the state. Whoever opens that state would have to replay a changelog
+# of all the rows that have passed through it, and counting its rows costs a lookup for each write.
+BACKLOG_STATE = {
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 _LOCAL_DEFAULTS = {
     # A backlog of small files would be looked up with one task each.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",

@@ -10,6 +10,7 @@ from abc import abstractmethod
 from collections.abc import Iterable
 from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,10 +19,12 @@ from spokeflow.functions.geo import EARTH_RADIUS_M, has_fix
 from spokeflow.functions.times import SECOND, local_time
 from spokeflow.operators.polygons import ZoneIndex
 from spokeflow.operators.workers import send_with_tasks
+from spokeflow.session import BACKLOG_STATE
 from spokeflow.sources.sinks import no_rows
 from spokeflow.streaming.keyed import Fold, Step, fold_by_key, fold_to_end, saved_states
 from spokeflow.streaming.runner import Route, Run, start_routes
 from spokeflow.streaming.settling import SettlingJob
+from spokeflow.streaming.shards import Sharded, parcels
 from spokeflow.telemetry.tracks import MAX_SPEED_M_S, MAX_STEP, MIN_SPEED_M_S, NEWEST_VERSION, plausible_battery
 
 send_with_tasks(__name__)
@@ -50,8 +53,9 @@ class BikeFollower(SettlingJob):
         """Add the columns of `output_schema` to what the fold emits."""
 
     def start(self, reports: DataFrame) -> StreamingQuery:
-        emitted = self.present(fold_by_key(self.settled(reports), ["bike_num"], self.fold))
-        return start_routes(self.name, emitted, [Route("emitted", self.output)], self.run, keyed_state=True)
+        emitted = self.present(fold_by_key(parcels(self.settled(reports), "bike_num"), ["shard"], self._sharded()))
+        routes, settings = [Route("emitted", self.output)], {} if self.run.interval else BACKLOG_STATE
+        return start_routes(self.name, emitted, routes, self.run, keyed_state=True, settings=settings)
 
     def group(self, reports: DataFrame) -> DataFrame:
         usable = self.usable(reports.where("bike_num IS NOT NULL"))
@@ -63,10 +67,13 @@ class BikeFollower(SettlingJob):
         return self.readings(groups.select("bike_num", F.unix_micros("event_time").alias("t"), "newest.*"))
 
     def conclude(self, groups: DataFrame) -> DataFrame:
-        states = no_rows(self.spark, f"bike_num string, {self.fold.state_schema}")
+        states = no_rows(self.spark, f"shard int, {Sharded.state_schema}")
         if self.run.has_begun(self.spark):
             states = saved_states(self.spark, self.run.checkpoint)
-        return self.present(fold_to_end(states, groups, "bike_num", self.fold))
+        return self.present(fold_to_end(states, parcels(groups, "bike_num"), "shard", self._sharded()))
+
+    def _sharded(self) -> Sharded:
+        return Sharded(self.fold, "bike_num", "t")
 
 
 class _TrackFollower(BikeFollower):
@@ -143,6 +150,9 @@ class _OpenAlert(Fold):
             emitted.append(alert)
         return alert, emitted
 
+    def levels(self, readings: pa.Table) -> pa.ChunkedArray:
+        return readings["low"]
+
 
 class LowBatteryAlerts(BikeFollower):
     """Writes a row when an alert is raised and when it is cleared; one row if both fall in a batch.

@@ -36,6 +36,10 @@ class Fold(ABC):
     def advance(self, state: dict | None, rows: Iterable[dict]) -> Step:
         """Take in a key's rows of one micro-batch, which come in no order."""
 
+    def levels(self, rows: pa.Table) -> pa.ChunkedArray | None:
+        """A value for each row, if a row does nothing where its key's previous row had the same value."""
+        return None
+
     def due(self, state: dict) -> int | None:
         """The watermark, in milliseconds, at which `expire` is to be called, if at any."""
         return None
@@ -44,6 +48,10 @@ class Fold(ABC):
         """The state that this leaves must not be due again."""
         return state, []
 
+    def expire_by(self, state: dict, watermark: int) -> Step:
+        """`expire`, for a state whose parts fall due one by one. What this leaves may be due after `watermark`."""
+        return self.expire(state)
+
 
 def fold_by_key(rows: DataFrame, keys: Sequence[str], fold: Fold, initial: DataFrame | None = None) -> DataFrame:
     """The `keys` and the output of `fold` over a stream. The first batch starts from the `initial` states.
@@ -107,8 +115,10 @@ class _Processor(StatefulProcessor):
         return self._rows(key, emitted)
 
     def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        new, emitted = self._fold.expire(self._load())
+        new, emitted = self._fold.expire_by(self._load(), timerValues.getCurrentWatermarkInMs())
         self._save(new)
+        if (due := _due(self._fold, new)) is not None:
+            self._handle.registerTimer(due)
         return self._rows(key, emitted)
 
     def close(self) -> None:

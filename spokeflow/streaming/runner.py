@@ -74,12 +74,17 @@ class Route:
 
 
 def start_routes(
-    job: str, stream: DataFrame, routes: Sequence[Route], run: Run, keyed_state: bool = False
+    job: str,
+    stream: DataFrame,
+    routes: Sequence[Route],
+    run: Run,
+    keyed_state: bool = False,
+    settings: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a job that feeds all routes, in their order, from one reading of the stream.
 
     If it stops between two routes, Spark redoes the batch, and each sink skips what it already has.
-    A stream with `keyed_state` gets the state store that this needs.
+    A stream with `keyed_state` gets the state store that this needs. The `settings` hold for this job alone.
     """
     for route in routes:
         if isinstance(route.sink, BatchLog | FolderTopic):
@@ -111,7 +116,7 @@ def start_routes(
         .foreachBatch(deliver)
     )
     partitions = {"spark.sql.shuffle.partitions": str(run.state_partitions)} if run.state_partitions else {}
-    with _settings(stream.sparkSession, partitions | (ROCKSDB_STATE if keyed_state else {})):
+    with _settings(stream.sparkSession, partitions | (ROCKSDB_STATE if keyed_state else {}) | (settings or {})):
         query = writer.start()
     query_id.set_result(query.id)
     return query
