@@ -11,6 +11,7 @@ from collections.abc import Iterable
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -200,6 +201,9 @@ class _ZonesAround(Fold):
             state = {"zone_ids": now}
         return state, events
 
+    def levels(self, points: pa.Table) -> pa.ChunkedArray:
+        return pc.binary_join(points["zone_ids"].cast(pa.list_(pa.string())), ",")
+
 
 class GeofenceEvents(_TrackFollower):
     """Writes an event whenever two consecutive points of a bike differ in a watched zone."""

@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 
 from spokeflow.streaming import shards
-from spokeflow.streaming.followers import LowBatteryAlerts, RideDetection
+from spokeflow.streaming.followers import GeofenceEvents, LowBatteryAlerts, RideDetection
 from spokeflow.streaming.shards import SHARDS, Sharded, parcels
-from tests.builders import column, records, report
+from tests.builders import column, records, report, table
 from tests.test_stateful import HOUR, Arrivals
 
 FLEET = 3 * SHARDS
@@ -60,3 +60,21 @@ def test_rides_in_one_shard_are_written_each_when_it_falls_due(arrivals, monkeyp
 def test_only_changes_between_low_and_charged_are_folded(spark, monkeypatch):
     readings = spark.range(1000).selectExpr("'b' AS bike_num", "999 - id AS t", "t BETWEEN 400 AND 599 AS low")
     assert times_folded(LowBatteryAlerts.fold, readings, monkeypatch) == [0, 400, 600]
+
+
+def test_the_crossings_of_a_backlog_take_one_state_write_per_shard(spark, arrivals):
+    ring = [dict(lon=lon, lat=lat) for lon, lat in [(-10.0, 40.0), (10.0, 40.0), (10.0, 41.0), (-10.0, 41.0)]]
+    zones = table(spark, "map_zones", [dict(zone_id=7, zone_kind="service_area", boundary=ring)])
+    inside = [report(bike, 0, bike_num=str(bike), lat=40.5) for bike in range(FLEET)]
+    later = [report(FLEET + bike, 5 * HOUR, bike_num=str(bike), lat=40.5 + bike % 2) for bike in range(FLEET)]
+    job = arrivals.follow(lambda *arguments: GeofenceEvents(*arguments, zones), *inside, *later)
+    assert 0 < most_state_writes(arrivals) <= SHARDS
+    crossings = sorted((int(row["bike_num"]), row["zone_id"], row["crossing"]) for row in records(job.results()))
+    assert crossings == [(bike, 7, "exit") for bike in range(1, FLEET, 2)]
+
+
+def test_only_points_in_other_zones_than_the_one_before_are_folded(spark, monkeypatch):
+    around = [[], [], [1, 23], [1, 23], [12, 3], [123], [123], []]
+    points = [("b", t, zone_ids) for t, zone_ids in reversed(list(enumerate(around)))]
+    rows = spark.createDataFrame(points, "bike_num string, t bigint, zone_ids array<bigint>")
+    assert times_folded(GeofenceEvents.fold, rows, monkeypatch) == [0, 2, 4, 5, 7]
